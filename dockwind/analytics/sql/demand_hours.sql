@@ -6,7 +6,7 @@ WITH demand AS (
            list(precipitation ORDER BY observation_timestamp) FILTER (precipitation >= 0) AS totals
     FROM weather_readings GROUP BY ALL
 )
-SELECT city, hour_start, demand, totals[-1] > totals[1] AS wet, temperature
+SELECT station_id, hour_start, city, demand, totals[-1] > totals[1] AS wet, temperature
 FROM demand
 JOIN nearest_weather_station USING (station_id)
 JOIN weather USING (weather_station_id, hour_start)

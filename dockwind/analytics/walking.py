@@ -7,7 +7,7 @@ between sites, so a position that many stations share costs no more than any oth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import MINUTE, hour_start, slot
+from dockwind.functions.clock import HOUR, MINUTE, slot
 from dockwind.models.feeds import BIKE
 from dockwind.models.readings import bike_readings, is_usable, positions
 from dockwind.operators.graph import into_blocks, least_over_chains
@@ -86,6 +86,8 @@ def hub_walk_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         sited.join(metres.toDF("site", "path_m"), "site", "left")
         .join(walks.toDF("site", "min_links"), "site", "left")
         .select("station_id", "is_hub", "path_m", "min_links")
+        # A station that shares its site with a hub is still one link away from it.
+        .withColumn("min_links", F.expr("if(min_links = 0 AND NOT is_hub, 1, min_links)"))
     )
 
 
@@ -157,7 +159,7 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly transfers from nearly full to nearly empty stations, the closest pairs first."""
     usable, sited = _readings_and_sites(spark, data_dir)
     members = (
-        usable.groupBy("station_id", hour_start(BIKE.instant).alias("period"))
+        usable.groupBy("station_id", slot(BIKE.instant, HOUR).alias("period"))
         .agg(
             F.max_by("available_bikes", BIKE.instant).alias("bikes"),
             F.max_by("total_docks", BIKE.instant).alias("docks"),
@@ -181,7 +183,7 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         needs = members.selectExpr("period", f"member AS {role}", f"off_target AS {role}_off_target")
         pairs = pairs.join(needs, ["period", role])
     return pairs.selectExpr(
-        "period AS hour_start",
+        f"timestamp_micros(period * {HOUR}) AS hour_start",
         "donor AS donor_id",
         "receiver AS receiver_id",
         "distance AS distance_m",

@@ -8,6 +8,7 @@ Expressions are composed as SQL text: a wide projection then reaches Spark in on
 several hundred.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -36,9 +37,10 @@ def _time_pattern(separator: str) -> str:
 
 @dataclass(frozen=True)
 class Form:
-    """A way of writing values: the pattern that text must match and the SQL that converts it."""
+    """A way of writing values: an example, the pattern to match, and the SQL that converts."""
 
     name: str
+    example: str
     pattern: str
     conversion: str
 
@@ -53,17 +55,19 @@ class Form:
         return F.expr(f"if({self.matches_sql(text)}, {self.convert_sql(text)}, NULL)")
 
 
-TEXT = Form("text", "(?s:.*)", "{0}")
-INTEGER = Form("integer", r" *[+-]?\d{1,18} *", "try_cast({0} AS bigint)")
-NUMBER = Form("number", r" *[+-]?\d{1,18}(?:\.\d+)? *", "try_cast({0} AS double)")
+TEXT = Form("text", "", "(?s:.*)", "{0}")
+INTEGER = Form("integer", "0", r" *[+-]?\d{1,18} *", "try_cast({0} AS bigint)")
+NUMBER = Form("number", "0", r" *[+-]?\d{1,18}(?:\.\d+)? *", "try_cast({0} AS double)")
 INSTANT = Form(
     "instant",
+    "2000-01-01T00:00:00Z",
     rf"{date_pattern('-')}T{_time_pattern(':')}(?:\.\d{{1,9}})?"
     r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))",
     "try_cast({0} AS timestamp_ltz)",
 )
 CIVIL = Form(
     "civil",
+    "20000101000000",
     date_pattern("") + _time_pattern(""),
     "try_cast(concat(substr({0}, 1, 4), '-', substr({0}, 5, 2), '-', substr({0}, 7, 2), ' ',"
     " substr({0}, 9, 2), ':', substr({0}, 11, 2), ':', substr({0}, 13, 2)) AS timestamp_ntz)",
@@ -80,12 +84,11 @@ class Field:
     sentinel: bool = False
 
     @property
-    def readable_sql(self) -> str:
-        """True for null, for the sentinel and for text in the field's form; never null."""
-        tests = [self.form.matches_sql(self.path)]
+    def pattern(self) -> str:
+        """What the raw text may be if it is not null."""
         if self.sentinel and self.form is INSTANT:
-            tests.insert(0, f"{self.path} = '{SENTINEL}'")
-        return f"coalesce({' OR '.join(tests)}, true)"
+            return f"(?:{SENTINEL}|{self.form.pattern})"
+        return self.form.pattern
 
     @property
     def value_sql(self) -> str:
@@ -97,6 +100,20 @@ class Field:
         return self.form.convert_sql(f"nullif({self.path}, '{SENTINEL}')")
 
 
+def all_readable(fields: Iterable[Field]) -> str:
+    """A condition, as SQL and never null, that holds if none of the fields is unreadable.
+
+    The texts are joined by a character that no form allows and matched in one go, which spares a
+    string conversion and a matcher per field.
+    """
+    typed = [field for field in fields if field.form is not TEXT]
+    if not typed:
+        return "true"
+    texts = ", ".join(f"coalesce({field.path}, '{field.form.example}')" for field in typed)
+    pattern = ";".join(f"(?>{field.pattern})" for field in typed)
+    return rf"concat_ws(';', {texts}) RLIKE r'\A{pattern}\z'"
+
+
 def nearest_integer(text: str) -> Column:
     """The whole number nearest to a decimal text, halves away from zero, without float error."""
     return F.expr(f"try_cast(try_cast({text} AS decimal(20, 0)) AS bigint)")

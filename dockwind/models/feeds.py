@@ -1,5 +1,6 @@
 """What the two feeds deliver: their raw tables and the model columns read from them."""
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,11 @@ ELEMENT = "element"
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's raw table, the list that staging unnests, and the fields that it reads."""
+    """A feed's raw table, the list that staging unnests, and the fields that it reads.
+
+    `labels` are the descriptive texts. `shared_fields` belong to many elements at once, and so are
+    read before the list is unnested.
+    """
 
     kind: str
     table: str
@@ -24,6 +29,7 @@ class Feed:
     instant: str
     fields: tuple[Field, ...]
     labels: frozenset[str]
+    shared_fields: tuple[str, ...] = ()
 
     @property
     def typed_fields(self) -> list[Field]:
@@ -40,8 +46,7 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw table, narrowed to this feed's fields."""
-        paths = [field.path.replace(f"{ELEMENT}.", f"{self.list_path}.", 1)
-                 if in_element(field) else field.path for field in self.fields]
+        paths = [re.sub(rf"^{ELEMENT}\b", self.list_path, field.path) for field in self.fields]
         return read_table(spark, data_dir, self.table, [self.row_id, "feed_id", "landed_at", *paths])
 
     def lineage(self, rows: DataFrame) -> list[str]:
@@ -55,10 +60,6 @@ class Feed:
         return [name for name in known if name in staged.columns]
 
 
-def in_element(field: Field) -> bool:
-    return field.path.startswith(f"{ELEMENT}.")
-
-
 BIKE = Feed(
     kind="bike",
     table="bike_snapshots",
@@ -68,6 +69,7 @@ BIKE = Feed(
     element_filter="true",
     instant="api_request_at",
     labels=frozenset({"station_name", "district", "address", "city"}),
+    shared_fields=("api_request_at",),
     # The model's column names, and the keys under which the bike feed sends their values.
     fields=(
         Field("station_id", "element.sno", INTEGER),

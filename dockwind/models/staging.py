@@ -9,51 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.errors import UnreadableValueError
-from dockwind.functions.forms import TEXT, Field
-from dockwind.models.feeds import BIKE, ELEMENT, WEATHER, Feed, in_element
+from dockwind.functions.forms import all_readable
+from dockwind.models.feeds import BIKE, ELEMENT, WEATHER, Feed
 from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
 from dockwind.workspace import new_folder
 
 
-def all_readable(fields: Iterable[Field]) -> str:
-    """A condition, as SQL, that holds if none of the fields is unreadable."""
-    return " AND ".join(field.readable_sql for field in fields if field.form is not TEXT)
-
-
-def _unnest(feed: Feed, rows: DataFrame, list_path: str) -> DataFrame:
-    kept = [name for name in rows.columns if name != list_path]
+def candidates(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Each bike entry or WGS84 coordinate, still as text, with its raw row and its place."""
+    kept = [name for name in raw.columns if name != feed.list_path]
     return (
-        rows.selectExpr(*kept, f"posexplode({list_path}) AS (position, {ELEMENT})")
+        raw.selectExpr(*kept, f"posexplode({feed.list_path}) AS (position, {ELEMENT})")
         .where(feed.element_filter)
         .selectExpr(*kept, f"position + 1 AS {feed.place}", ELEMENT)
     )
 
 
-def candidates(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Each bike entry or WGS84 coordinate, still as text, with its raw row and its place."""
-    return _unnest(feed, raw, feed.list_path)
-
-
 def stage(feed: Feed, raw: DataFrame) -> DataFrame:
     """The candidates without an unreadable value, under their model names, with their lineage."""
     lineage = feed.lineage(raw)
-    outer = [field for field in feed.fields if not in_element(field)]
-    # Values outside the list are read before it is unnested, so once and not once per element.
-    rows = raw.where(all_readable(outer)).selectExpr(
-        *lineage,
-        *(f"{field.value_sql} AS {field.name}" for field in outer),
-        f"{feed.list_path} AS elements",
-    )
-    return (
-        _unnest(feed, rows, "elements")
-        .where(all_readable(filter(in_element, feed.fields)))
-        .selectExpr(
-            *lineage,
-            feed.place,
-            *(f"{f.value_sql} AS {f.name}" if in_element(f) else f.name for f in feed.fields),
-        )
+    early = [feed.field(name) for name in feed.shared_fields]
+    late = [field for field in feed.fields if field not in early]
+    rows = raw.where(all_readable(early)).selectExpr(
+        "*", *(f"{field.value_sql} AS {field.name}" for field in early)
     )
+    values = (f"{f.value_sql} AS {f.name}" if f in late else f.name for f in feed.fields)
+    return candidates(feed, rows).where(all_readable(late)).selectExpr(*lineage, feed.place, *values)
 
 
 def rejects(feed: Feed, raw: DataFrame, required: Iterable[str] = ()) -> DataFrame:
@@ -61,9 +43,11 @@ def rejects(feed: Feed, raw: DataFrame, required: Iterable[str] = ()) -> DataFra
 
     A null in one of the `required` fields is a reason too.
     """
-    tests = {field: field.readable_sql for field in feed.typed_fields}
+    tests = {field: all_readable([field]) for field in feed.typed_fields}
+    accepted = [all_readable(feed.fields)]
     for field in map(feed.field, required):
-        tests[field] = f"{field.path} IS NOT NULL AND {tests.get(field, 'true')}"
+        tests[field] = f"{field.path} IS NOT NULL AND {all_readable([field])}"
+        accepted.append(f"{field.path} IS NOT NULL")
     reasons = ", ".join(
         f"if({test}, NULL, named_struct('column_name', '{field.name}',"
         f" 'field_name', '{field.path.rpartition('.')[2]}', 'raw_value', {field.path},"
@@ -72,7 +56,7 @@ def rejects(feed: Feed, raw: DataFrame, required: Iterable[str] = ()) -> DataFra
     )
     return (
         candidates(feed, raw)
-        .where(f"NOT ({' AND '.join(tests.values())})")
+        .where(f"NOT ({' AND '.join(accepted)})")
         .selectExpr("*", f"array_compact(array({reasons})) AS reasons")
     )
 

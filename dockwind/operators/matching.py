@@ -25,8 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def greedy_matching(members: DataFrame, routes: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """The chosen `period`, `donor`, `receiver` and `distance`.
 
-    `members` has `period`, `member`, `site` and `is_donor`. `routes` has `donor_site`,
-    `receiver_site` and `distance`. Both are read several times, so they should be stored.
+    `members` has the integers `period`, `member` and `site`, and `is_donor`. `routes` has
+    `donor_site`, `receiver_site` and `distance`. Both are read repeatedly, and should be stored.
     """
     matches = None
     while True:

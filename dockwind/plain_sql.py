@@ -13,6 +13,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The named statement, complete with everything that it uses."""
     parts: dict[str, str] = {}

@@ -104,12 +104,18 @@ def run_day(
     return store
 
 
-def catch_up(spark: SparkSession, landing_root: str, warehouse_root: str, **options: bool) -> Store:
-    """`run_day` for each landed day after the warehouse's last one, in order."""
+def catch_up(
+    spark: SparkSession,
+    landing_root: str,
+    warehouse_root: str,
+    run_on: date = date.max,
+    **options: bool,
+) -> Store:
+    """`run_day` for each landed day after the warehouse's last one and before `run_on`, in order."""
     store = Store(spark, warehouse_root)
-    last = max(store.days(RUN_SUMMARY), default=None)
+    loaded = store.days(RUN_SUMMARY)
     for day in _folder_days(_zones(spark, landing_root)):
-        if last is None or day > last:
+        if day < run_on and (not loaded or day > loaded[-1]):
             store = run_day(spark, landing_root, warehouse_root, run_date(day), **options)
     return store
 

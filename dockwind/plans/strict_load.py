@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwind.functions.forms import all_readable
 from dockwind.functions.json_text import is_well_formed
 from dockwind.models.feeds import FEEDS, Feed
 from dockwind.models.raw import raw_rows
-from dockwind.models.staging import all_readable, candidates, stage
+from dockwind.models.staging import candidates, stage
 from dockwind.operators.incremental import distinct_days
 from dockwind.sources.landing_zone import day_files
 from dockwind.sources.tables import read_table
@@ -30,7 +31,7 @@ def judge_loads(feed: Feed, files: DataFrame, raw: DataFrame, expected: DataFram
     )
     per_candidate = (
         candidates(feed, raw)
-        .selectExpr(*LOAD, "file_id", f"NOT ({all_readable(feed.typed_fields)}) AS bad")
+        .selectExpr(*LOAD, "file_id", f"NOT ({all_readable(feed.fields)}) AS bad")
         .selectExpr("*", "1 AS candidate_rows", "int(bad) AS unreadable_rows")
     )
     tallies = expected
