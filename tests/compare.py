@@ -1,4 +1,4 @@
-"""Hold a Spark result to the plain SQL statement of the same name."""
+"""Bring Spark and DuckDB results into a form in which they can be compared."""
 
 import json
 import math
@@ -6,10 +6,11 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dockwind.plain_sql import statement
 from dockwind.sources.schemas import TABLE_SCHEMAS
+from tests.builders import frame
 
 
 def expected(name: str, data_dir: str) -> list[dict]:
@@ -25,6 +26,26 @@ def rows_of(result: DataFrame) -> list[dict]:
     return _plain(result.toArrow())
 
 
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Those columns of a Spark result, or all, as tuples in ascending order with nulls first."""
+    rows = rows_of(result.selectExpr(*columns) if columns else result)
+    return in_order(tuple(row.values()) for row in rows)
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in tuples_of(result, column)]
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluate(spark: SparkSession, column: Column, values: Iterable, data_type="string") -> list:
+    """An expression over the column `v`, for each of the values."""
+    rows = frame(spark, f"v {data_type}", [(value,) for value in values])
+    return [row["result"] for row in rows_of(rows.select(column.alias("result")))]
+
+
 def assert_same_rows(actual: list[dict], wanted: list[dict], ignore: Iterable[str] = ()) -> None:
     """Both lists hold the same rows equally often, in any order; floats may differ by noise."""
     actual = [{key: value for key, value in row.items() if key not in ignore} for row in actual]
@@ -35,12 +56,15 @@ def assert_same_rows(actual: list[dict], wanted: list[dict], ignore: Iterable[st
     assert len(actual) == len(wanted)
 
 
+def _zoneless(data_type: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(data_type):
+        return pa.list_(_zoneless(data_type.value_type))
+    return pa.timestamp("us") if pa.types.is_timestamp(data_type) else data_type
+
+
 def _plain(table: pa.Table) -> list[dict]:
-    zoneless = [
-        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
-        for field in table.schema
-    ]
-    rows = table.cast(pa.schema(zoneless)).to_pylist()
+    schema = pa.schema((field.name, _zoneless(field.type)) for field in table.schema)
+    rows = table.cast(schema).to_pylist()
     for row in rows:
         if "station_json" in row:
             row["station_json"] = json.dumps(json.loads(row["station_json"]), sort_keys=True)
