@@ -1,14 +1,21 @@
 """Bikes and weather together, linked by where their stations stand."""
 
-from collections.abc import Sequence
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.analytics.flows import hourly_flows
+from dockwind.analytics.flows import flow_figures, with_steps
 from dockwind.functions.clock import HOUR, hour_start, local_hour, utc_day
 from dockwind.models.feeds import BIKE, WEATHER
-from dockwind.models.readings import bike_readings, is_usable, positions, stations, weather_readings
+from dockwind.models.readings import (
+    POSITION,
+    bike_readings,
+    per_hour,
+    stations,
+    weather_readings,
+)
 from dockwind.operators.series import asof_join
 from dockwind.operators.spatial import nearest
 from dockwind.store import Table, publish_table
@@ -21,26 +28,12 @@ BIKE_WEATHER = Table(
 OLDEST_OBSERVATION = HOUR
 # A weather station's timeline is copied once for this many of the bike stations that it serves.
 STATIONS_PER_LANE = 256
-TEMPERATURE_SOURCES = 3
+SOURCES = 3
 SOURCE_RADIUS_M = 15_000
 
-_POSITION = ("latitude", "longitude")
-
-
-def _both_readings(
-    spark: SparkSession, data_dir: str, bike_columns: Sequence[str], weather_columns: Sequence[str]
-) -> list[DataFrame]:
-    """The bike and the weather readings with keys, coordinates and those columns, computed once."""
-
-    def bikes() -> DataFrame:
-        rows = bike_readings(spark, data_dir, *bike_columns).withColumn("usable", is_usable())
-        return checkpointed(rows.select("station_id", BIKE.instant, *_POSITION, *bike_columns))
-
-    def weather() -> DataFrame:
-        rows = weather_readings(spark, data_dir, *weather_columns)
-        return checkpointed(rows.select("station_id", WEATHER.instant, *_POSITION, *weather_columns))
 
-    return concurrently(spark, bikes, weather)
+def _computed_together(*results: DataFrame) -> list[DataFrame]:
+    return concurrently(results[0].sparkSession, *(partial(checkpointed, rows) for rows in results))
 
 
 def _as_weather(rows: DataFrame) -> DataFrame:
@@ -48,28 +41,28 @@ def _as_weather(rows: DataFrame) -> DataFrame:
 
 
 def nearest_weather(
-    bike_stations: DataFrame, weather: DataFrame, count: int = 1, within_m: float = float("inf")
+    bike_stations: DataFrame, weather_stations: DataFrame, count: int = 1, within_m: float = math.inf
 ) -> DataFrame:
     """The `weather_station_id` and `distance_m` nearest to each placed bike `station_id`."""
-    placed = bike_stations.where("latitude IS NOT NULL")
-    targets = _as_weather(positions(WEATHER, weather))
-    return nearest(placed, "station_id", targets, "weather_station_id", count, within_m)
+    probes, targets = (rows.where("latitude IS NOT NULL") for rows in (bike_stations, weather_stations))
+    return nearest(probes, "station_id", _as_weather(targets), "weather_station_id", count, within_m)
 
 
 def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bridge from every bike station to its nearest weather station, however far."""
-    bike_stations = checkpointed(stations(BIKE, bike_readings(spark, data_dir)))
-    links = nearest_weather(bike_stations, weather_readings(spark, data_dir))
-    return publish_table(BRIDGE, bike_stations.join(links, "station_id", "left"))
+    bikes, weather = _computed_together(
+        stations(bike_readings(spark, data_dir), BIKE.instant),
+        stations(weather_readings(spark, data_dir), WEATHER.instant),
+    )
+    return publish_table(BRIDGE, bikes.join(nearest_weather(bikes, weather), "station_id", "left"))
 
 
 def attach_observations(bikes: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
     """Give each bike reading the latest recent observation of its linked `weather_station_id`."""
-    lanes = links.groupBy("weather_station_id").agg(
-        F.ceil(F.count("*") / STATIONS_PER_LANE).alias("lanes")
-    )
-    lanes = checkpointed(lanes)
-    routed = written(links.select("station_id", "weather_station_id").join(lanes, "weather_station_id"))
+    links = checkpointed(links.select("station_id", "weather_station_id"))
+    served = links.groupBy("weather_station_id")
+    lanes = written(served.agg(F.ceil(F.count("*") / STATIONS_PER_LANE).alias("lanes")))
+    routed = written(links.join(lanes, "weather_station_id"))
     # A bike station without a link meets no observation, and so can have a lane of its own.
     lane = F.expr("coalesce(pmod(xxhash64(station_id), lanes), station_id)")
     requests = bikes.join(routed, "station_id", "left").withColumn("lane", lane).drop("lanes")
@@ -85,33 +78,33 @@ def attach_observations(bikes: DataFrame, links: DataFrame, observations: DataFr
 
 def bike_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every bike reading with the weather that its nearest station had last observed."""
-    bikes, weather = _both_readings(
-        spark,
-        data_dir,
-        ["available_bikes", "empty_docks"],
-        ["air_temperature", "relative_humidity", "precipitation", "weather_description"],
+    counts = ("available_bikes", "empty_docks")
+    measures = ("air_temperature", "relative_humidity", "precipitation", "weather_description")
+    observations = weather_readings(spark, data_dir, "weather_description")
+    bikes, weather = _computed_together(
+        bike_readings(spark, data_dir).select("station_id", BIKE.instant, *POSITION, *counts),
+        observations.select("station_id", WEATHER.instant, *POSITION, *measures),
     )
-    links = checkpointed(nearest_weather(stations(BIKE, bikes), weather))
-    joined = attach_observations(bikes.drop(*_POSITION), links, _as_weather(weather.drop(*_POSITION)))
+    links = nearest_weather(stations(bikes, BIKE.instant), stations(weather, WEATHER.instant))
+    joined = attach_observations(bikes.drop(*POSITION), links, _as_weather(weather.drop(*POSITION)))
     stored = publish_table(BIKE_WEATHER, joined.withColumn("utc_day", utc_day(BIKE.instant)))
     return stored.drop("utc_day")
 
 
 def bike_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly temperature at each bike station, from nearby stations by inverse squared distance."""
-    bikes, weather = _both_readings(spark, data_dir, [], ["air_temperature"])
-    hourly = (
-        _as_weather(weather.where("air_temperature IS NOT NULL"))
-        .groupBy("weather_station_id", hour_start(WEATHER.instant).alias("hour_start"))
-        .agg(F.avg("air_temperature").alias("temperature"))
+    """The hourly temperature at each bike station, weighing sources by inverse squared distance."""
+    mean = F.avg("air_temperature").alias("temperature")
+    bikes, hours = _computed_together(
+        stations(bike_readings(spark, data_dir), BIKE.instant),
+        per_hour(weather_readings(spark, data_dir), WEATHER.instant, mean),
     )
+    sources = nearest_weather(bikes, stations(hours, "hour_start"), SOURCES, SOURCE_RADIUS_M)
     weight = 1 / F.pow(F.greatest("distance_m", F.lit(1.0)), 2)
     estimate = F.sum(weight * F.col("temperature")) / F.sum(weight)
     # Float error must not push a mean outside the range of its values.
     estimate = F.least(F.greatest(estimate, F.min("temperature")), F.max("temperature"))
     return (
-        nearest_weather(stations(BIKE, bikes), weather, TEMPERATURE_SOURCES, SOURCE_RADIUS_M)
-        .join(hourly, "weather_station_id")
+        sources.join(_as_weather(hours.where("temperature IS NOT NULL")), "weather_station_id")
         .groupBy("station_id", "hour_start")
         .agg(
             F.count("*").cast("int").alias("source_count"),
@@ -122,34 +115,35 @@ def bike_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bike station and hour: `city`, `demand`, and `wet` and `temperature` at the nearest station.
+    """The bikes taken per station and hour, with rain and temperature at the nearest station.
 
-    An hour is wet if the rain total rose within it, so it needs two totals to be judged at all.
+    An hour is `wet` if the rain total rose within it, so it needs two totals to be judged at all.
     """
-    bikes, weather = _both_readings(
-        spark, data_dir, ["city", "usable", "available_bikes"], ["precipitation", "air_temperature"]
-    )
     gauged = "FILTER (WHERE precipitation >= 0)"
-    weather_hours = (
-        _as_weather(weather)
-        .groupBy("weather_station_id", hour_start(WEATHER.instant).alias("hour_start"))
-        .agg(
+    first_total, last_total = (f"{end}(precipitation, {WEATHER.instant})" for end in ("min_by", "max_by"))
+    bikes, weather = _computed_together(
+        per_hour(
+            with_steps(bike_readings(spark, data_dir, "city")),
+            BIKE.instant,
+            F.max_by("city", BIKE.instant).alias("city"),
+            *flow_figures(),
+        ),
+        per_hour(
+            weather_readings(spark, data_dir),
+            WEATHER.instant,
             F.expr(f"count(*) {gauged} AS totals"),
-            F.expr(
-                f"max_by(precipitation, observation_timestamp) {gauged}"
-                f" > min_by(precipitation, observation_timestamp) {gauged} AS wet"
-            ),
+            F.expr(f"{last_total} {gauged} > {first_total} {gauged} AS wet"),
             F.avg("air_temperature").alias("temperature"),
-        )
-        .where("totals >= 2")
+        ),
     )
-    bike_stations = checkpointed(stations(BIKE, bikes, "city"))
-    links = bike_stations.join(nearest_weather(bike_stations, weather), "station_id")
+    bike_stations = stations(bikes, "hour_start", "city")
+    links = nearest_weather(bike_stations, stations(weather, "hour_start"))
     return (
-        hourly_flows(bikes.where("usable"))
-        .join(links, "station_id")
-        .join(weather_hours, ["weather_station_id", "hour_start"])
-        .selectExpr("station_id", "hour_start", "city", "bikes_taken AS demand", "wet", "temperature")
+        bikes.where("step_count > 0")
+        .selectExpr("station_id", "hour_start", "bikes_taken AS demand")
+        .join(links.join(bike_stations, "station_id"), "station_id")
+        .join(_as_weather(weather.where("totals >= 2")), ["weather_station_id", "hour_start"])
+        .select("station_id", "hour_start", "city", "demand", "wet", "temperature")
     )
 
 

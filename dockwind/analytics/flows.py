@@ -12,31 +12,37 @@ TRUCK_BIKES = 8
 RELAPSE_REACH = 6 * HOUR
 
 
-def with_steps(usable: DataFrame) -> DataFrame:
-    """Add `previous_at`, `bikes_before` and `change`, null where no reading shortly precedes."""
-    previous = {"previous_at": "api_request_at", "bikes_before": "available_bikes"}
-    steps = with_neighbours(usable, ["station_id"], "api_request_at", LONGEST_STEP, previous=previous)
-    return steps.withColumn("change", F.col("available_bikes") - F.col("bikes_before"))
+def with_steps(readings: DataFrame) -> DataFrame:
+    """Add `previous_at`, `bikes_before` and `change` from the usable reading shortly before.
 
-
-def hourly_flows(usable: DataFrame) -> DataFrame:
-    """Per station and clock hour in which steps end, the bikes taken and returned."""
-    return (
-        with_steps(usable)
-        .where("change IS NOT NULL")
-        .groupBy("station_id", hour_start("api_request_at").alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS step_count"),
-            F.expr("sum(greatest(-change, 0)) AS bikes_taken"),
-            F.expr("sum(greatest(change, 0)) AS bikes_returned"),
-        )
+    `change` is null without such a reading, and for readings that are not usable themselves.
+    """
+    steps = with_neighbours(
+        readings.withColumn("usable", is_usable()),
+        ["station_id", "usable"],
+        "api_request_at",
+        LONGEST_STEP,
+        previous={"previous_at": "api_request_at", "bikes_before": "available_bikes"},
     )
+    return steps.withColumn("change", F.expr("if(usable, available_bikes - bikes_before, NULL)"))
+
+
+def flow_figures() -> list[Column]:
+    """The aggregates of a group of steps."""
+    return [
+        F.expr("count(change) AS step_count"),
+        F.expr("sum(greatest(-change, 0)) AS bikes_taken"),
+        F.expr("sum(greatest(change, 0)) AS bikes_returned"),
+    ]
 
 
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes taken and returned per station and local day, with the busiest hour."""
     return (
-        hourly_flows(bike_readings(spark, data_dir).where(is_usable()))
+        with_steps(bike_readings(spark, data_dir).where(is_usable()))
+        .where("change IS NOT NULL")
+        .groupBy("station_id", hour_start("api_request_at").alias("hour_start"))
+        .agg(*flow_figures())
         .withColumn("hour", local_hour("hour_start"))
         .groupBy("station_id", local_day("hour_start").alias("local_day"))
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwind.functions.clock import HOUR, MINUTE, slot
 from dockwind.models.feeds import BIKE
-from dockwind.models.readings import bike_readings, is_usable, positions
+from dockwind.models.readings import POSITION, bike_readings, is_usable, per_hour, positions
 from dockwind.operators.graph import into_blocks, least_over_chains
 from dockwind.operators.matching import greedy_matching
 from dockwind.operators.series import with_neighbours
@@ -23,15 +23,13 @@ OLDEST_STATUS = 15 * MINUTE
 # Links are stored tile by tile, which keeps those of one town together.
 TILE_DEGREES = 0.25
 
-_POSITION = ["latitude", "longitude"]
-
 
 def with_sites(placed: DataFrame) -> DataFrame:
     """Store placed stations with their `site` and the `site_size`, its number of stations."""
-    sites = placed.groupBy(*_POSITION).agg(
+    sites = placed.groupBy(*POSITION).agg(
         F.min("station_id").alias("site"), F.count("*").alias("site_size")
     )
-    return written(placed.join(sites, _POSITION))
+    return written(placed.join(written(sites), list(POSITION)))
 
 
 def _sites(sited: DataFrame, *columns: str) -> DataFrame:
@@ -39,22 +37,22 @@ def _sites(sited: DataFrame, *columns: str) -> DataFrame:
 
 
 def _site_pairs(sited: DataFrame, radius_m: float) -> DataFrame:
-    return pairs_within(_sites(sited, *_POSITION), radius_m)
+    return pairs_within(_sites(sited, *POSITION), radius_m)
 
 
 def walk_links(sited: DataFrame) -> DataFrame:
     """The walks between sites, in both directions and from each to itself, in blocks."""
-    tiles = _sites(sited, *_POSITION).selectExpr(
-        "*", *(f"floor({name} / {TILE_DEGREES}D) AS tile_{name}" for name in _POSITION)
+    tiles = _sites(sited, *POSITION).selectExpr(
+        "*", *(f"floor({name} / {TILE_DEGREES}D) AS tile_{name}" for name in POSITION)
     )
     links = _site_pairs(sited, WALK_M).join(tiles, "site")
     links = links.withColumnsRenamed({"site": "source", "other_site": "target"})
-    return into_blocks(links, ["tile_latitude", "tile_longitude", *_POSITION])
+    return into_blocks(links, ["tile_latitude", "tile_longitude", *POSITION])
 
 
 def station_walk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of bike stations that short walks connect; an isolated station is one too."""
-    sited = with_sites(positions(BIKE, bike_readings(spark, data_dir)))
+    sited = with_sites(positions(bike_readings(spark, data_dir), BIKE.instant))
     links = walk_links(sited)
     sizes = _sites(sited, "site_size")
     own_ids = sizes.selectExpr("site AS node", "site AS value")
@@ -67,13 +65,13 @@ def station_walk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("source").alias("site"))
         .agg((F.sum("site_size") - 1).alias("link_count"))
     )
-    per_site = clusters.join(link_counts, "site").join(checkpointed(cluster_sizes), "cluster_id")
+    per_site = clusters.join(link_counts, "site").join(written(cluster_sizes), "cluster_id")
     return sited.join(per_site, "site").select("station_id", "cluster_id", "cluster_size", "link_count")
 
 
 def hub_walk_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far, and how few walks, each bike station is from a large hub via other stations."""
-    placed = positions(BIKE, bike_readings(spark, data_dir), "total_docks")
+    placed = positions(bike_readings(spark, data_dir), BIKE.instant, "total_docks")
     sited = with_sites(placed.withColumn("is_hub", F.zeroifnull("total_docks") >= HUB_DOCKS))
     links = walk_links(sited)
     hubs = sited.where("is_hub").select(F.col("site").alias("node")).distinct()
@@ -91,16 +89,6 @@ def hub_walk_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _readings_and_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The usable readings, and the stations placed by all readings."""
-    readings = checkpointed(
-        bike_readings(spark, data_dir)
-        .withColumn("usable", is_usable())
-        .select("station_id", BIKE.instant, *_POSITION, "usable", "available_bikes", "total_docks")
-    )
-    return readings.where("usable").drop(*_POSITION), with_sites(positions(BIKE, readings))
-
-
 def stocked_periods(usable: DataFrame, site_of: DataFrame) -> DataFrame:
     """Per site and period `since` to `until`, inclusive: the `stations` with a bike, and the `first`."""
     steps = with_neighbours(
@@ -123,7 +111,12 @@ def stocked_periods(usable: DataFrame, site_of: DataFrame) -> DataFrame:
 
 def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading of an empty station, the stations a short walk away that had a bike."""
-    usable, sited = _readings_and_sites(spark, data_dir)
+    readings = checkpointed(
+        bike_readings(spark, data_dir).select(
+            "station_id", BIKE.instant, *POSITION, "available_bikes", is_usable().alias("usable")
+        )
+    )
+    usable, sited = readings.where("usable"), with_sites(positions(readings, BIKE.instant))
     site_of = sited.select("station_id", "site")
     empty = usable.where("available_bikes = 0").join(site_of, "station_id", "left")
     slots = F.sequence(slot("since", OLDEST_STATUS), slot("until", OLDEST_STATUS))
@@ -157,14 +150,19 @@ def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly transfers from nearly full to nearly empty stations, the closest pairs first."""
-    usable, sited = _readings_and_sites(spark, data_dir)
-    members = (
-        usable.groupBy("station_id", slot(BIKE.instant, HOUR).alias("period"))
-        .agg(
-            F.max_by("available_bikes", BIKE.instant).alias("bikes"),
-            F.max_by("total_docks", BIKE.instant).alias("docks"),
+    usable_at = F.when(is_usable(), F.col(BIKE.instant))
+    hours = checkpointed(
+        per_hour(
+            bike_readings(spark, data_dir),
+            BIKE.instant,
+            F.max_by("available_bikes", usable_at).alias("bikes"),
+            F.max_by("total_docks", usable_at).alias("docks"),
         )
-        .where("5 * bikes >= 4 * docks OR 5 * bikes <= docks")
+    )
+    sited = with_sites(positions(hours, "hour_start"))
+    members = (
+        hours.where("5 * bikes >= 4 * docks OR 5 * bikes <= docks")
+        .withColumn("period", slot("hour_start", HOUR))
         .join(sited, "station_id")
         .selectExpr(
             "period",

@@ -124,7 +124,7 @@ def interpolate(series: DataFrame, measure: str) -> DataFrame:
         checkpointed(series.select("station_id", at, measure)),
         "station_id",
         [at],
-        {"before": Running("max", known), "after": Running("min", known, later=True)},
+        {"before": Running(F.max, known), "after": Running(F.min, known, later=True)},
     ).where(F.col(measure).isNull())
     span = micros_between("before.at", "after.at")
     rise = (F.col("after.value") - F.col("before.value")) * (micros_between("before.at", at) / span)

@@ -13,8 +13,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 # The feeds' wall clock: UTC+8, without daylight saving.
 LOCAL_OFFSET = 8 * HOUR
-# An instant, as SQL, that sorts before every real one.
-BEFORE_ALL = "TIMESTAMP_LTZ'0001-01-01T00:00:00Z'"
 
 
 def _floor_div(number: str, divisor: int) -> str:

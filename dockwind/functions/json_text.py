@@ -31,9 +31,24 @@ def is_well_formed(body: str) -> Column:
     return F.expr(f"from_json({wrapped}, 'array<struct<__end: string>>', {_STRICT}) <=> {expected}")
 
 
+def is_plain(body: str, schema: StructType) -> Column:
+    """Whether a body is one bare line of JSON that Spark's JSON source cannot misread unnoticed.
+
+    That source returns an object or list in a leaf's place as text, and a string in a list without
+    its quotes. Text that merely looks like either also fails this test, which only costs time.
+    """
+    # A string that neither follows nor precedes a colon stands in a list.
+    string_in_list = r'[\[,](?<!",)\s*+"(?:[^"\\]++|\\.)*+"\s*+[,\]]'
+    text = F.col(body)
+    one_line = ~text.contains("\n") & ~text.contains("\r")
+    bare_line = text.startswith("{") & text.endswith("}") & one_line
+    misread = text.rlike(_container_as_leaf(schema)) | text.rlike(string_in_list)
+    return bare_line & F.is_valid_utf8(text) & is_well_formed(body) & ~misread
+
+
 def text_at(body: str, path: str) -> Column:
     """The text under a dotted path of keys, null where a level is missing."""
-    return _follow(F.from_json(body, _nest(path, StringType())), path)
+    return _follow(F.from_json(body, nest(path, StringType())), path)
 
 
 def parse(body: str, schema: StructType) -> Column:
@@ -42,10 +57,9 @@ def parse(body: str, schema: StructType) -> Column:
     Keys match by case and a bare number keeps its exact spelling. Missing keys and values of the
     wrong shape become null, each without harming its siblings.
     """
-    leaves = "|".join(sorted(set(_leaf_names(schema))))
     quoted = F.regexp_replace(body, _KEYED_NUMBER, '$1"$2"')
     # Renaming a leaf's key where it holds an object or a list makes that leaf missing.
-    text = F.regexp_replace(quoted, rf'"(?=\s*+:\s*+[{{\[])(?<="(?:{leaves})")', '?"')
+    text = F.regexp_replace(quoted, _container_as_leaf(schema), '?"')
     # Variants refuse repeated keys, which JSON allows; `from_json` keeps the last of them.
     return F.coalesce(
         F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString()),
@@ -59,7 +73,7 @@ def list_elements(body: str, path: str) -> Column:
     variants = F.try_variant_get(F.try_parse_json(marked), f"$.{path}", "array<variant>")
     lines = F.coalesce(
         F.transform(variants, lambda element: F.to_json(element)),
-        _follow(F.from_json(marked, _nest(path, ArrayType(StringType()))), path),
+        _follow(F.from_json(marked, nest(path, ArrayType(StringType()))), path),
     )
     return F.transform(
         lines,
@@ -69,7 +83,8 @@ def list_elements(body: str, path: str) -> Column:
     )
 
 
-def _nest(path: str, inner: DataType) -> DataType:
+def nest(path: str, inner: DataType) -> DataType:
+    """The schema that has nothing but `inner` under a dotted path."""
     for key in reversed(path.split(".")):
         inner = StructType().add(key, inner)
     return inner
@@ -81,6 +96,12 @@ def _follow(value: Column, path: str) -> Column:
     return value
 
 
+def _container_as_leaf(schema: StructType) -> str:
+    """A pattern for the quote that closes a leaf's key where an object or a list follows."""
+    leaves = "|".join(sorted(set(_leaf_names(schema))))
+    return rf'"(?=\s*+:\s*+[{{\[])(?<="(?:{leaves})")'
+
+
 def _leaf_names(schema: StructType) -> Iterator[str]:
     for field in schema:
         inner = field.dataType

@@ -98,10 +98,10 @@ def dim_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_history(readings: DataFrame) -> DataFrame:
     """A version for every stretch of readings in which a station's attributes stay the same."""
     versions = checkpointed(runs(readings, "station_id", "api_request_at", BIKE_ATTRIBUTES))
-    counted = {"versions_before": Running("sum", F.lit(1))}
+    counted = {"versions_before": Running(F.sum, F.lit(1))}
     return with_running(versions, "station_id", ["first_at"], counted).selectExpr(
         "station_id",
-        "int(versions_before + 1) AS version_no",
+        "int(zeroifnull(versions_before) + 1) AS version_no",
         *BIKE_ATTRIBUTES,
         "first_at AS valid_from",
         "next_at AS valid_to",

@@ -44,10 +44,14 @@ class Feed:
         dropped = self.labels.difference(labels)
         return replace(self, fields=tuple(f for f in self.fields if f.name not in dropped))
 
+    @property
+    def paths(self) -> list[str]:
+        """The part of the raw table that staging reads."""
+        fields = [re.sub(rf"^{ELEMENT}\b", self.list_path, field.path) for field in self.fields]
+        return [self.row_id, "feed_id", "landed_at", *fields]
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The raw table, narrowed to this feed's fields."""
-        paths = [re.sub(rf"^{ELEMENT}\b", self.list_path, field.path) for field in self.fields]
-        return read_table(spark, data_dir, self.table, [self.row_id, "feed_id", "landed_at", *paths])
+        return read_table(spark, data_dir, self.table, self.paths)
 
     def lineage(self, rows: DataFrame) -> list[str]:
         """The columns that say where rows came from; rows loaded from files name their file."""

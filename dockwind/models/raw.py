@@ -1,18 +1,12 @@
-"""From well-formed answer files to the nested raw rows that staging reads. Values stay text."""
+"""From parsed answers to the nested raw rows that staging reads. Values stay text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockwind.functions.json_text import is_well_formed, list_elements, parse
-from dockwind.functions.paths import cleaned_path
+from dockwind.functions.json_text import is_well_formed, parse
 from dockwind.models.feeds import BIKE, Feed
-from dockwind.sources.schemas import (
-    BIKE_ANSWER,
-    WEATHER_ANSWER,
-    WEATHER_STATION,
-    WEATHER_STATIONS_PATH,
-)
+from dockwind.sources.schemas import ANSWERS, BIKE_ANSWER, WEATHER_STATION, WEATHER_STATIONS_PATH
 
 _ORIGIN = ("file_id", "feed_id", "landed_at", "folder_day")
 
@@ -25,48 +19,27 @@ def malformed(files: DataFrame) -> DataFrame:
     return files.where(~is_well_formed("body"))
 
 
-def _parsed(rows: DataFrame, name: str, body: str, schema: StructType) -> DataFrame:
-    # Spark copies a projected expression into each filter that it pushes down. The output of a
-    # generator is never copied, so this way every body is parsed exactly once.
-    return rows.withColumn(name, F.explode(F.array(parse(body, schema))))
-
-
-def bike_answers(files: DataFrame) -> DataFrame:
-    """One nested row per well-formed bike file."""
-    fields = (f"answer.{name} AS {name.lower()}" for name in BIKE_ANSWER.names)
-    return _parsed(well_formed(files), "answer", "body", BIKE_ANSWER).selectExpr(*_ORIGIN, *fields)
-
+def bike_rows(files: DataFrame, answer: str) -> DataFrame:
+    """One raw row per file, from the struct column `answer`."""
+    return files.selectExpr(*_ORIGIN, *_as_columns(answer, BIKE_ANSWER))
 
-def station_lines(files: DataFrame) -> DataFrame:
-    """Well-formed weather files without their envelope: one line of JSON per station."""
-    stations = F.posexplode(list_elements("body", WEATHER_STATIONS_PATH))
-    return (
-        well_formed(files)
-        .select(*_ORIGIN, cleaned_path("file_path").alias("cleaned_path"), stations)
-        .selectExpr(*_ORIGIN, "cleaned_path", "pos + 1 AS line_no", "col AS station_json")
-    )
 
-
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """One nested row per station line that holds an object."""
-    objects = lines.where(F.col("station_json").startswith("{"))
-    return _records(_parsed(objects, "station", "station_json", WEATHER_STATION))
-
-
-def records_from_files(files: DataFrame) -> DataFrame:
-    """One nested row per station of the well-formed weather files, all null for a null station."""
-    return _records(
-        _parsed(well_formed(files), "answer", "body", WEATHER_ANSWER)
-        .selectExpr(*_ORIGIN, f"posexplode(answer.{WEATHER_STATIONS_PATH}) AS (pos, station)")
-        .withColumn("line_no", F.col("pos") + 1)
-    )
+def weather_rows(lines: DataFrame, station: str) -> DataFrame:
+    """One raw row per line, from the struct column `station`."""
+    return lines.selectExpr(*_ORIGIN, "line_no", *_as_columns(station, WEATHER_STATION))
 
 
 def raw_rows(feed: Feed, files: DataFrame) -> DataFrame:
-    """The raw rows of that feed's day files, parsed in one step."""
-    return bike_answers(files) if feed.kind == BIKE.kind else records_from_files(files)
+    """The raw rows in the `body` of a feed's well-formed day files; a null station is all null."""
+    # Spark copies a projected expression into each filter that it pushes down. The output of a
+    # generator is never copied, so this way every body is parsed exactly once.
+    answer = F.explode(F.array(parse("body", ANSWERS[feed.kind])))
+    answers = well_formed(files).withColumn("answer", answer)
+    if feed.kind == BIKE.kind:
+        return bike_rows(answers, "answer")
+    stations = answers.select(*_ORIGIN, F.posexplode(f"answer.{WEATHER_STATIONS_PATH}"))
+    return weather_rows(stations.withColumn("line_no", F.col("pos") + 1), "col")
 
 
-def _records(stations: DataFrame) -> DataFrame:
-    fields = (f"station.{name} AS {name.lower()}" for name in WEATHER_STATION.names)
-    return stations.selectExpr(*_ORIGIN, "line_no", *fields)
+def _as_columns(struct: str, schema: StructType) -> list[str]:
+    return [f"{struct}.{name} AS {name.lower()}" for name in schema.names]

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import MINUTE
+from dockwind.functions.clock import MINUTE, hour_start
 from dockwind.functions.geo import is_position
 from dockwind.models.feeds import BIKE, WEATHER, Feed
 from dockwind.models.staging import keyed, read_staged
 from dockwind.operators.latest import last_per_key
 
+POSITION = ("latitude", "longitude")
 # Readings further apart than this say nothing about what happened between them.
 LONGEST_STEP = 30 * MINUTE
 # The standard atmosphere cools by this many degrees per metre of altitude.
@@ -50,18 +51,29 @@ def sea_level_temperature() -> Column:
     return F.col("air_temperature") + LAPSE_RATE * F.col("station_altitude")
 
 
-def stations(feed: Feed, rows: DataFrame, *newest: str) -> DataFrame:
-    """Per station its position, null if it has none, and the `newest` reading's other columns.
+def _newest_position(time: str) -> list[Column]:
+    placed_at = F.when(is_position(*POSITION), F.col(time))
+    return [F.max_by(name, placed_at).alias(name) for name in POSITION]
 
-    The position is that of the newest reading with plausible coordinates.
+
+def per_hour(rows: DataFrame, time: str, *figures: Column) -> DataFrame:
+    """Readings summed up per station and `hour_start`, with the hour's newest position.
+
+    `stations` gives the same positions from these rows as from the many more readings.
     """
-    placed_at = F.when(is_position("latitude", "longitude"), F.col(feed.instant))
-    return rows.groupBy("station_id").agg(
-        *(F.max_by(name, placed_at).alias(name) for name in ("latitude", "longitude")),
-        *(F.max_by(name, feed.instant).alias(name) for name in newest),
-    )
+    hours = rows.groupBy("station_id", hour_start(time).alias("hour_start"))
+    return hours.agg(*_newest_position(time), *figures)
+
+
+def stations(rows: DataFrame, time: str, *newest: str) -> DataFrame:
+    """Per station its position, null if it has none, and the `newest` row's other columns.
+
+    The position is that of the newest row with plausible coordinates.
+    """
+    others = (F.max_by(name, time).alias(name) for name in newest)
+    return rows.groupBy("station_id").agg(*_newest_position(time), *others)
 
 
-def positions(feed: Feed, rows: DataFrame, *newest: str) -> DataFrame:
+def positions(rows: DataFrame, time: str, *newest: str) -> DataFrame:
     """The `stations` that have a position."""
-    return stations(feed, rows, *newest).where("latitude IS NOT NULL")
+    return stations(rows, time, *newest).where("latitude IS NOT NULL")

@@ -4,6 +4,7 @@ Every step here works row by row; nothing is shuffled.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,40 @@ from dockwind.store import Store, Table
 from dockwind.workspace import new_folder
 
 
-def candidates(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Each bike entry or WGS84 coordinate, still as text, with its raw row and its place."""
-    kept = [name for name in raw.columns if name != feed.list_path]
+def _unnest(feed: Feed, rows: DataFrame, elements: str) -> DataFrame:
+    kept = [name for name in rows.columns if name != elements]
     return (
-        raw.selectExpr(*kept, f"posexplode({feed.list_path}) AS (position, {ELEMENT})")
+        rows.selectExpr(*kept, f"posexplode({elements}) AS (position, {ELEMENT})")
         .where(feed.element_filter)
         .selectExpr(*kept, f"position + 1 AS {feed.place}", ELEMENT)
     )
 
 
+def candidates(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Each bike entry or WGS84 coordinate, still as text, with its raw row and its place."""
+    return _unnest(feed, raw, feed.list_path)
+
+
 def stage(feed: Feed, raw: DataFrame) -> DataFrame:
     """The candidates without an unreadable value, under their model names, with their lineage."""
     lineage = feed.lineage(raw)
-    early = [feed.field(name) for name in feed.shared_fields]
-    late = [field for field in feed.fields if field not in early]
-    rows = raw.where(all_readable(early)).selectExpr(
-        "*", *(f"{field.value_sql} AS {field.name}" for field in early)
+    shared = [feed.field(name) for name in feed.shared_fields]
+    outer = [f for f in feed.fields if f not in shared and not f.path.startswith(f"{ELEMENT}.")]
+    # Pulling the nested texts up before unnesting reads each once, and splits the generated code
+    # into methods that are small enough for the JVM to compile.
+    rows = raw.where(all_readable(shared)).selectExpr(
+        *lineage,
+        *(f"{field.value_sql} AS {field.name}" for field in shared),
+        *(f"{field.path} AS {field.name}" for field in outer),
+        f"{feed.list_path} AS elements",
+    )
+    texts = [replace(f, path=f.name) if f in outer else f for f in feed.fields if f not in shared]
+    values = {field.name: f"{field.value_sql} AS {field.name}" for field in texts}
+    return (
+        _unnest(feed, rows, "elements")
+        .where(all_readable(texts))
+        .selectExpr(*lineage, feed.place, *(values.get(f.name, f.name) for f in feed.fields))
     )
-    values = (f"{f.value_sql} AS {f.name}" if f in late else f.name for f in feed.fields)
-    return candidates(feed, rows).where(all_readable(late)).selectExpr(*lineage, feed.place, *values)
 
 
 def rejects(feed: Feed, raw: DataFrame, required: Iterable[str] = ()) -> DataFrame:

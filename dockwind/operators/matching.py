@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockwind.workspace import written
 
-TASK_PAIRS = 250_000
+TASK_PAIRS = 100_000
 MATCH = ("period", "donor", "receiver", "distance")
 
 # Tasks then need no installed copy of this package.

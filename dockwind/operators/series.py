@@ -108,23 +108,16 @@ def asof_join(
 
 @dataclass(frozen=True)
 class Running:
-    """The `max`, `min` or `sum` of a value over all of a key's earlier rows, or its `later` ones."""
+    """`F.max`, `F.min` or `F.sum` of a value over all of a key's earlier rows, or its `later` ones."""
 
-    aggregate: str
-    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    value: Column
     later: bool = False
 
-    def of(self, value: Column | str) -> Column:
-        return {"max": F.max, "min": F.min, "sum": F.sum}[self.aggregate](value)
-
-    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
-        ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if self.later else F.asc, order))
-        return self.of(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-
-    def combine(self, first: Column, second: Column) -> Column:
-        if self.aggregate == "sum":
-            return F.zeroifnull(first) + F.zeroifnull(second)
-        return {"max": F.greatest, "min": F.least}[self.aggregate](first, second)
+    def over(self, column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        direction = F.desc_nulls_first if self.later else F.asc_nulls_first
+        ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        return self.aggregate(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def with_running(
@@ -132,29 +125,33 @@ def with_running(
     key: str,
     order: Sequence[str],
     columns: Mapping[str, Running],
+    *,
+    initial: DataFrame | None = None,
     width: int = SLICE,
 ) -> DataFrame:
     """Add running aggregates of unlimited reach; the first of `order` is the time.
 
-    Each slice is summed up to one row, the aggregate runs over those, and the slices then start
-    from what precedes them. `rows` is read twice, so it should be stored or cheap.
+    Each slice is summed up to one row and the aggregate runs over those. The result enters each
+    slice as an extra row without a time, which sorts first. `initial` holds, per key, values of
+    the columns to start from. `rows` is read twice, so it should be stored or cheap.
     """
-    sliced = rows.withColumn("_slice", slot(order[0], width))
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(*(spec.of(spec.value).alias(name) for name, spec in columns.items()))
-        .select(
-            key,
-            "_slice",
-            *(spec.over(name, [key], ["_slice"]).alias(name) for name, spec in columns.items()),
-        )
+
+    def running(keys: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+        return {name: spec.over(name, keys, by) for name, spec in columns.items()}
+
+    values = {name: spec.value for name, spec in columns.items()}
+    sliced = rows.withColumns({**values, "_slice": slot(order[0], width)})
+    totals = sliced.groupBy(key, "_slice").agg(
+        *(spec.aggregate(name).alias(name) for name, spec in columns.items())
     )
-    return sliced.join(carried, [key, "_slice"]).select(
-        *rows.columns,
-        *(
-            spec.combine(F.col(name), spec.over(spec.value, [key, "_slice"], order)).alias(name)
-            for name, spec in columns.items()
-        ),
+    if initial is not None:
+        totals = totals.unionByName(initial, allowMissingColumns=True)
+    carried = totals.withColumns(running([key], ["_slice"]))
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns(running([key, "_slice"], order))
+        .where(F.col(order[0]).isNotNull())
+        .drop("_slice")
     )
 
 

@@ -36,27 +36,29 @@ def pairs_within(sites: DataFrame, radius_m: float) -> DataFrame:
     at most eight of them.
     """
     side = 2 * (radius_m + SLACK_M)
-    located = _with_xyz(sites).withColumn(
-        "cell", F.expr(f"xxhash64({', '.join(f'floor({axis} / {side}D)' for axis in AXES)})")
+
+    def cell(shift: float, steps: tuple[int, ...]) -> str:
+        indexes = (f"floor({a} / {side}D - {shift}D) + {step}" for a, step in zip(AXES, steps))
+        return f"xxhash64({', '.join(indexes)})"
+
+    located = _with_xyz(sites).withColumn("cell", F.expr(cell(0, (0, 0, 0))))
+    touched = ", ".join(cell(0.5, steps) for steps in product((0, 1), repeat=len(AXES)))
+    crowded = written(
+        located.groupBy("cell")
+        .agg(F.ceil(F.count("*") / CELL_LANE_POINTS).alias("lanes"))
+        .where("lanes > 1")
     )
-    lanes = located.groupBy("cell").agg(F.ceil(F.count("*") / CELL_LANE_POINTS).alias("lanes"))
-    residents = located.join(lanes, "cell").selectExpr(
+    residents = located.join(crowded, "cell", "left").selectExpr(
         "cell",
-        "pmod(xxhash64(site), lanes) AS lane",
+        "pmod(xxhash64(site), coalesce(lanes, 1)) AS lane",
         "site AS other_site",
         "latitude AS other_latitude",
         "longitude AS other_longitude",
     )
-    touched = ", ".join(
-        "xxhash64({})".format(
-            ", ".join(f"floor({axis} / {side}D - 0.5D) + {step}" for axis, step in zip(AXES, steps))
-        )
-        for steps in product((0, 1), repeat=len(AXES))
-    )
     visitors = (
         located.withColumn("cell", F.expr(f"explode(array({touched}))"))
-        .join(lanes, "cell")
-        .withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+        .join(crowded, "cell", "left")
+        .withColumn("lane", F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))"))
     )
     distance = distance_m("latitude", "longitude", "other_latitude", "other_longitude")
     return (

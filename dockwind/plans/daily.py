@@ -201,20 +201,24 @@ def _record_checks(store: Store, day: date) -> None:
 
 
 def _record_summary(store: Store, day: date) -> None:
-    def describe(table: Table, station: str, instant: str) -> DataFrame:
-        return store.read(table).selectExpr(
-            f"DATE'{day}' AS load_day",
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {station}) AS station_count",
-            f"max({instant}) AS newest_at",
-        )
-
-    figures = []
+    models = []
     for mart in MARTS:
-        figures += [
-            describe(mart.staging, "station_id", mart.feed.instant),
-            describe(mart.dimension, "station_id", "timestamp(NULL)"),
-            describe(mart.fact, mart.station_key, mart.feed.instant),
-        ]
-    store.replace_partitions(RUN_SUMMARY, reduce(DataFrame.unionByName, figures))
+        for table, station, instant in (
+            (mart.staging, "station_id", mart.feed.instant),
+            (mart.dimension, "station_id", "timestamp(NULL)"),
+            (mart.fact, mart.station_key, mart.feed.instant),
+        ):
+            columns = (f"'{table.name}' AS table_name", f"string({station}) AS station", f"{instant} AS at")
+            models.append(store.read(table).selectExpr(*columns))
+            # A row of nulls keeps an empty model in the summary, and is not counted.
+            models.append(store.spark.range(1, numPartitions=1).selectExpr(columns[0], "NULL", "NULL"))
+    summary = (
+        reduce(DataFrame.union, models)
+        .groupBy("table_name")
+        .agg(
+            (F.count("*") - 1).alias("row_count"),
+            F.count_distinct("station").alias("station_count"),
+            F.max("at").alias("newest_at"),
+        )
+    )
+    store.replace_partitions(RUN_SUMMARY, summary.select(F.lit(day).alias("load_day"), "*"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import BEFORE_ALL, MINUTE, local_day
+from dockwind.functions.clock import MINUTE, local_day
 from dockwind.functions.forms import INSTANT
 from dockwind.functions.json_text import is_well_formed, text_at
 from dockwind.functions.paths import landing_path
@@ -25,39 +25,39 @@ LANDED_RUNS = Table("landed_runs")
 ABANDONED_RUNS = Table("abandoned_runs")
 
 
-def _as_day_files(kind: str, requests: DataFrame, request_id: str, at: str, *extra: str) -> DataFrame:
+def _as_day_files(kind: str, requests: DataFrame, request_id: str, at: str) -> DataFrame:
     return requests.select(
         F.col(request_id).alias("file_id"),
         "feed_id",
         landing_path(kind, at).alias("file_path"),
         F.col(at).alias("landed_at"),
         "body",
-        *extra,
         local_day(at).alias("folder_day"),
     )
 
 
+def _with_version(answers: DataFrame, answered: Column) -> DataFrame:
+    sent_text = F.when(answered, text_at("body", WEATHER_VERSION_PATH))
+    return answers.withColumn("sent", sent_text).withColumn("sent", INSTANT.read("sent"))
+
+
 def poll_versions(polls: DataFrame) -> DataFrame:
     """Each poll with `sent`, the version of its answer; null unless it got a sound answer."""
     answered = (F.col("http_status") == 200) & is_well_formed("body")
-    sent_text = F.when(answered, text_at("body", WEATHER_VERSION_PATH))
-    return polls.withColumn("sent", sent_text).select(
-        "poll_id", "feed_id", "polled_at", INSTANT.read("sent").alias("sent")
-    )
+    return _with_version(polls, answered).select("poll_id", "feed_id", "polled_at", "sent")
 
 
 def gate_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Give `poll_versions` the feed's `previous_version` and their `outcome`.
 
-    `stored` has the version `sent` that each `feed_id` had reached before these polls. It joins
-    the running maximum as a poll from before all others.
+    `stored` has the version `sent` that each `feed_id` had reached before these polls.
     """
-    before_all = stored.withColumn("polled_at", F.expr(BEFORE_ALL))
     gated = with_running(
-        versions.unionByName(before_all, allowMissingColumns=True),
+        versions,
         "feed_id",
         ["polled_at", "poll_id"],
-        {"previous_version": Running("max", "sent")},
+        {"previous_version": Running(F.max, F.col("sent"))},
+        initial=stored.withColumnRenamed("sent", "previous_version"),
         width=10 * MINUTE,
     )
     outcome = F.expr(
@@ -66,7 +66,7 @@ def gate_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
                 WHEN sent = previous_version THEN 'repeated'
                 ELSE 'older' END"""
     )
-    return gated.where("poll_id IS NOT NULL").withColumn("outcome", outcome)
+    return gated.withColumn("outcome", outcome)
 
 
 def land_weather(polls: DataFrame, zone: LandingZone) -> DataFrame:
@@ -79,10 +79,13 @@ def land_weather(polls: DataFrame, zone: LandingZone) -> DataFrame:
     zone.declare(FEED_VERSIONS, versions.select("feed_id", "sent").schema)
     outcomes = checkpointed(gate_versions(versions, zone.read(FEED_VERSIONS)))
     stored = outcomes.where("outcome = 'stored'")
-    answers = polls.join(stored.select("poll_id", "sent"), "poll_id")
-    zone.append(zone.answers, _as_day_files("weather", answers, "poll_id", "polled_at", "sent"))
+    answers = polls.join(stored, "poll_id", "left_semi")
     newest = MergeRule(keys=("feed_id",), order=("sent",))
-    upsert(zone, FEED_VERSIONS, stored.select("feed_id", "sent"), newest)
+    concurrently(
+        zone.spark,
+        lambda: zone.add(_as_day_files("weather", answers, "poll_id", "polled_at")),
+        lambda: upsert(zone, FEED_VERSIONS, stored.select("feed_id", "sent"), newest),
+    )
     return outcomes
 
 
@@ -90,7 +93,7 @@ def weather_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the weather answers whose version is new, and list what the zone then holds."""
     with LandingZone(spark, new_folder(spark, "landing"), "weather") as zone:
         land_weather(read_table(spark, data_dir, "weather_polls"), zone)
-    return zone.files().selectExpr(
+    return _with_version(zone.files(), answered=F.lit(True)).selectExpr(
         "file_id AS poll_id",
         "feed_id",
         "sent",
@@ -154,7 +157,7 @@ def land_bikes(fetches: DataFrame, zone: LandingZone) -> None:
     )
     concurrently(
         zone.spark,
-        lambda: zone.append(zone.answers, _as_day_files("bike", answers, "fetch_id", "fetched_at")),
+        lambda: zone.add(_as_day_files("bike", answers, "fetch_id", "fetched_at")),
         lambda: zone.append(LANDED_RUNS, landed),
         lambda: zone.replace(ABANDONED_RUNS, abandoned),
     )

@@ -5,18 +5,27 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwind.errors import MalformedFileError, MissingDayError
 from dockwind.functions.json_text import parse
+from dockwind.functions.paths import cleaned_path
 from dockwind.models.feeds import BIKE, WEATHER, Feed
-from dockwind.models.raw import bike_answers, malformed, raw_rows, records_from_lines, station_lines
+from dockwind.models.raw import bike_rows, raw_rows, weather_rows
+from dockwind.sources.json_lines import JsonLines
 from dockwind.sources.landing_zone import LandingZone, load_day, run_date
-from dockwind.sources.schemas import WEATHER_STATION, narrow
+from dockwind.sources.schemas import (
+    BIKE_ANSWER,
+    STATION_LINE_HEADER,
+    WEATHER_STATION,
+    WEATHER_STATIONS_PATH,
+    narrow,
+)
 from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
 from dockwind.workspace import concurrently, new_folder
 
-CLEANED = Table("weather_cleaned", partition_by=("folder_day",), format="json")
+CLEANED = JsonLines("weather_cleaned", STATION_LINE_HEADER, "station_json")
 
 
 def raw_table(feed: Feed) -> Table:
@@ -36,31 +45,43 @@ def quarantine_malformed(
 ) -> None:
     """Set aside the malformed files of those days; if `strict`, stop at any."""
     table = malformed_table(zone.kind)
-    store.replace_partitions(table, malformed(zone.files(days)), days)
+    store.replace_partitions(table, zone.answers.malformed(zone, days), days)
     if strict and (bad := store.read(table, days).select("feed_id", "file_path").first()):
         raise MalformedFileError(f"{bad.file_path} of feed {bad.feed_id} is malformed")
 
 
-def clean_weather(zone: LandingZone, store: Store, days: Sequence[date], strict: bool = False) -> None:
-    """Replace those days of the cleaned zone with one line per station."""
-    concurrently(
-        store.spark,
-        lambda: quarantine_malformed(zone, store, days, strict),
-        lambda: store.replace_partitions(CLEANED, station_lines(zone.files(days)), days),
+def clean_weather(zone: LandingZone, store: Store, days: Sequence[date]) -> None:
+    """Replace those days of the cleaned zone: the files' stations, one per line, no envelope."""
+    stations = (
+        zone.answers.lists(zone, days, WEATHER_STATIONS_PATH)
+        # A plain explode would make Spark compute the list again for a filter on its length.
+        .select("*", F.posexplode_outer("body"))
+        .where("pos IS NOT NULL")
+        .withColumns(
+            {
+                "cleaned_path": cleaned_path("file_path"),
+                "line_no": F.col("pos") + 1,
+                "station_json": F.coalesce("col", F.lit("null")),
+            }
+        )
     )
+    lines = CLEANED.encode(stations, F.col("plain") & F.col("station_json").startswith("{"))
+    store.replace_partitions(CLEANED.table, lines, days)
 
 
 def load_raw(zone: LandingZone, store: Store, days: Sequence[date], strict: bool = False) -> None:
     """Replace the content of the zone's raw table with those days; weather is cleaned first."""
-    if zone.kind == WEATHER.kind:
-        clean_weather(zone, store, days, strict)
-        store.replace(raw_table(WEATHER), records_from_lines(store.read(CLEANED, days)))
-    else:
-        concurrently(
-            store.spark,
-            lambda: quarantine_malformed(zone, store, days, strict),
-            lambda: store.replace(raw_table(BIKE), bike_answers(zone.files(days))),
-        )
+
+    def load() -> None:
+        if zone.kind == BIKE.kind:
+            answers = zone.answers.documents(zone, days, BIKE_ANSWER)
+            store.replace(raw_table(BIKE), bike_rows(answers, "body"))
+        else:
+            clean_weather(zone, store, days)
+            stations = CLEANED.documents(store, days, WEATHER_STATION)
+            store.replace(raw_table(WEATHER), weather_rows(stations, "station_json"))
+
+    concurrently(store.spark, load, lambda: quarantine_malformed(zone, store, days, strict))
 
 
 def load_previous_day(zone: LandingZone, store: Store, run_on: date, strict: bool = False) -> None:
@@ -91,11 +112,16 @@ def _after_each_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFram
 def weather_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the envelope from all landed weather files and return the cleaned zone."""
     zone = _filled_zone(spark, data_dir, WEATHER)
+    days = zone.folder_days()
     with Store(spark, new_folder(spark, "warehouse")) as store:
-        clean_weather(zone, store, zone.folder_days())
+        concurrently(
+            spark,
+            lambda: quarantine_malformed(zone, store, days),
+            lambda: clean_weather(zone, store, days),
+        )
     identity = parse("station_json", narrow(WEATHER_STATION, ["StationId", "ObsTime"]))
     return (
-        store.read(CLEANED)
+        CLEANED.texts(store)
         .withColumn("station", identity)
         .selectExpr(
             "file_id",

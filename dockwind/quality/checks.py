@@ -1,11 +1,12 @@
 """Declarative data checks: not null, between, unique and relationships.
 
-All row-level checks of a table share one scan. Checks on keys count per key before they shuffle.
+All row-level checks of a table share one scan. All checks on keys share one shuffle, and count per
+key before it.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -78,9 +79,6 @@ class Unique:
     test_name: ClassVar[str] = "unique"
     column: str
 
-    def failures(self, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return counts.selectExpr("*", "bigint(value IS NOT NULL AND row_count > 1) AS failures")
-
 
 @dataclass(frozen=True)
 class Relationship:
@@ -91,36 +89,58 @@ class Relationship:
     parent: str
     parent_column: str
 
-    def failures(self, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        known = tables[self.parent].selectExpr(f"{self.parent_column} AS value", "true AS known")
-        return counts.join(known.distinct(), "value", "left").selectExpr(
-            "value", "row_count", "if(value IS NULL OR known, 0, row_count) AS failures"
-        )
-
 
 Check = RowCheck | Unique | Relationship
 Suite = Mapping[str, Sequence[Check]]
+LABELS = ("table_name", "column_name", "test_name")
 
 
 def run_checks(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """One row per check of the suite: how many values it `checked`, and its `failures`."""
-    results = []
-    for name, checks in suite.items():
-        if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-            totals = {check: (check.checked_sql, check.failures_sql) for check in row_checks}
-            results.append(_summarise(tables[name], name, totals))
-        for check in checks:
-            if not isinstance(check, RowCheck):
-                per_value = _judge_values(tables, name, check)
-                results.append(_summarise(per_value, name, {check: ("row_count", "failures")}))
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
+    results = [_scan(tables[name], name, checks) for name, checks in suite.items()]
+    if _key_checks(suite):
+        results.append(failing_keys(tables, suite).selectExpr(*LABELS, "0 AS checked", "failures"))
+    return (
+        reduce(DataFrame.unionByName, results)
+        .groupBy(*LABELS)
+        .agg(F.sum("checked").alias("checked"), F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
-def failing_values(
-    tables: Mapping[str, DataFrame], name: str, check: Unique | Relationship
-) -> DataFrame:
-    """The duplicated or orphaned values behind a key check, with their `row_count`."""
-    return _judge_values(tables, name, check).where("failures > 0").drop("failures")
+def failing_keys(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+    """Each duplicated or orphaned `value`, as text, with its `row_count` and its `failures`."""
+    declared = _key_checks(suite)
+    # Values keep their type, each type in a column of its own, so that all share one shuffle.
+    seen, types = [], set()
+    for number, (name, check) in enumerate(declared):
+        data_type = tables[name].schema[check.column].dataType.simpleString()
+        types.add(f"`{data_type}`")
+        sources = [(name, check.column, "false")]
+        if isinstance(check, Relationship):
+            sources.append((check.parent, check.parent_column, "true"))
+        seen += [
+            tables[table].selectExpr(
+                f"{number} AS number", f"{column} AS `{data_type}`", f"{is_parent} AS is_parent"
+            )
+            for table, column, is_parent in sources
+        ]
+    labels = ", ".join(f"named_struct({_labels_sql(name, check)})" for name, check in declared)
+    failures = f"if(test_name = '{Unique.test_name}', int(row_count > 1), if(known, 0, row_count))"
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seen)
+        .groupBy("number", *sorted(types))
+        .agg(F.expr("count_if(NOT is_parent) AS row_count"), F.max("is_parent").alias("known"))
+        .withColumn("labels", F.expr(f"array({labels})[number]"))
+        .selectExpr(
+            "labels.*",
+            f"coalesce({', '.join(f'string({column})' for column in sorted(types))}) AS value",
+            "row_count",
+            "known",
+        )
+        .selectExpr(*LABELS, "value", "row_count", f"{failures} AS failures")
+        .where("failures > 0 AND value IS NOT NULL")
+    )
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[RowCheck], *keep: str) -> DataFrame:
@@ -147,18 +167,24 @@ def require(rows: DataFrame, checks: Sequence[RowCheck | Unique]) -> None:
         raise VerificationError(f"failed checks: {', '.join(failed)}")
 
 
-def _judge_values(
-    tables: Mapping[str, DataFrame], name: str, check: Unique | Relationship
-) -> DataFrame:
-    per_value = tables[name].groupBy(F.col(check.column).alias("value"))
-    return check.failures(per_value.agg(F.count("*").alias("row_count")), tables)
+def _key_checks(suite: Suite) -> list[tuple[str, Unique | Relationship]]:
+    declared = ((name, check) for name, checks in suite.items() for check in checks)
+    return [(name, check) for name, check in declared if not isinstance(check, RowCheck)]
 
 
-def _summarise(rows: DataFrame, name: str, totals: Mapping[Check, tuple[str, str]]) -> DataFrame:
-    results = ", ".join(
-        f"named_struct('table_name', '{name}', 'column_name', '{check.column}',"
-        f" 'test_name', '{check.test_name}', 'checked', coalesce(sum({checked}), 0),"
-        f" 'failures', coalesce(sum({failures}), 0))"
-        for check, (checked, failures) in totals.items()
-    )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+def _labels_sql(name: str, check: Check) -> str:
+    values = (name, check.column, check.test_name)
+    return ", ".join(f"'{label}', '{value}'" for label, value in zip(LABELS, values))
+
+
+def _scan(rows: DataFrame, name: str, checks: Sequence[Check]) -> DataFrame:
+    """The results of a table's row checks, and for its key checks the number of rows."""
+    results = []
+    for check in checks:
+        is_row_check = isinstance(check, RowCheck)
+        checked, failures = (check.checked_sql, check.failures_sql) if is_row_check else (1, 0)
+        results.append(
+            f"named_struct({_labels_sql(name, check)}, 'checked', coalesce(sum({checked}), 0),"
+            f" 'failures', coalesce(sum({failures}), 0))"
+        )
+    return rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")

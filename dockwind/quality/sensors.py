@@ -14,7 +14,9 @@ from dockwind.functions.clock import (
 from dockwind.models.feeds import WEATHER
 from dockwind.models.readings import (
     LONGEST_STEP,
+    POSITION,
     bike_readings,
+    per_hour,
     positions,
     sea_level_temperature,
     weather_readings,
@@ -47,6 +49,7 @@ def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(lag > STALE_SECONDS).alias("stale_count"),
             F.count_if(lag < 0).alias("ahead_count"),
             F.max(lag).alias("max_lag_seconds"),
+            # The median keeps a counter per distinct second of lag, not the readings themselves.
             F.median(lag).alias("median_lag_seconds"),
         )
     )
@@ -133,22 +136,11 @@ def weather_neighbours(placed: DataFrame) -> DataFrame:
 
 def weather_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly temperature, reduced to sea level, against its neighbours' median."""
-    observed = checkpointed(
-        weather_readings(spark, data_dir).select(
-            "station_id",
-            WEATHER.instant,
-            "latitude",
-            "longitude",
-            sea_level_temperature().alias("sea_level_temp"),
-        )
-    )
-    hourly = (
-        observed.where("sea_level_temp IS NOT NULL")
-        .groupBy("station_id", hour_start(WEATHER.instant).alias("hour_start"))
-        .agg(F.avg("sea_level_temp").alias("sea_level_temp"))
-    )
+    mean = F.avg(sea_level_temperature()).alias("sea_level_temp")
+    hours = checkpointed(per_hour(weather_readings(spark, data_dir), WEATHER.instant, mean))
+    hourly = hours.where("sea_level_temp IS NOT NULL").drop(*POSITION)
     surroundings = (
-        weather_neighbours(positions(WEATHER, observed))
+        weather_neighbours(positions(hours, "hour_start"))
         .join(hourly.withColumnRenamed("station_id", "neighbour_id"), "neighbour_id")
         .groupBy("station_id", "hour_start")
         .agg(

@@ -1,7 +1,7 @@
 """The landing zone: every answer exactly as it arrived, in one folder per kind and local day.
 
-An answer is one JSON line that carries its `body` as text next to its id, feed, path and landing
-time. Many answers share a file, since a file each would make listing slower than loading.
+An answer is one JSON line that carries its body next to its id, feed, path and landing time. Many
+answers share a file, since a file each would make listing slower than loading.
 """
 
 from collections.abc import Iterable
@@ -10,10 +10,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwind.functions.json_text import is_plain
 from dockwind.functions.paths import file_kind, folder_day
 from dockwind.operators.incremental import distinct_days
-from dockwind.sources.schemas import DAY_FILE
-from dockwind.store import Store, Table
+from dockwind.sources.json_lines import JsonLines
+from dockwind.sources.schemas import ANSWERS, FILE_HEADER
+from dockwind.store import Store
 
 
 def load_day(run_date: date) -> date:
@@ -42,15 +44,19 @@ class LandingZone(Store):
     def __init__(self, spark: SparkSession, root: str, kind: str):
         super().__init__(spark, f"{root}/{kind}")
         self.kind = kind
-        self.answers = Table(f"{kind}_raw", partition_by=("folder_day",), format="json")
-        self.declare(self.answers, DAY_FILE)
+        self.answers = JsonLines(f"{kind}_raw", FILE_HEADER, "body")
 
     def folder_days(self) -> list[date]:
-        return self.days(self.answers)
+        return self.days(self.answers.table)
 
     def files(self, days: Iterable[date] | None = None) -> DataFrame:
         """The answers in those day folders; other folders are not even listed."""
-        return self.read(self.answers, days)
+        return self.answers.texts(self, days)
+
+    def add(self, files: DataFrame) -> None:
+        """Write new files, which have a `folder_day`, without publishing them yet."""
+        lines = self.answers.encode(files, is_plain("body", ANSWERS[self.kind]))
+        self.append(self.answers.table, lines)
 
     def deposit(self, files: DataFrame) -> "LandingZone":
         """Publish this kind's day files among `files`, except those that are here already."""
@@ -58,6 +64,6 @@ class LandingZone(Store):
         if self.folder_days():
             present = self.files(distinct_days(new, "folder_day"))
             new = new.join(present.select("file_id"), "file_id", "left_anti")
-        self.append(self.answers, new.select(*DAY_FILE.names))
+        self.add(new)
         self.publish()
         return self

@@ -1,16 +1,23 @@
-"""Replay stored tables as file streams, to bring a streaming job up to date from history."""
+"""Replay stored tables as file streams, to bring a streaming job up to date from history.
 
-from collections.abc import Callable
+A job is called as `job(*streams, root)`. It consumes what has arrived, keeps its tables and its
+progress under `root`, and returns. Tables are given by name, each with the nested paths that the
+job reads, or with None for all.
+"""
+
+import math
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.files import FileSystem
-from dockwind.sources.schemas import TABLE_SCHEMAS
+from dockwind.sources.schemas import table_schema
 from dockwind.sources.tables import read_table, scan_table
 from dockwind.workspace import concurrently, new_folder
 
+BATCHES = 3
 ARRIVAL = {
     "weather_polls": "polled_at",
     "bike_fetches": "fetched_at",
@@ -19,41 +26,68 @@ ARRIVAL = {
     "weather_records": "landed_at",
 }
 
+Tables = Mapping[str, list[str] | None]
+
 
-def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, inbox: str, name: str, paths: list[str] | None = None, **options: int
+) -> DataFrame:
     """The Parquet files that appear anywhere under `inbox`, with the declared schema of a table."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(table_schema(name, paths)).options(**options)
+    return reader.parquet(inbox, recursiveFileLookup=True)
+
+
+def replay(spark: SparkSession, data_dir: str, tables: Tables, job: Callable[..., None]) -> str:
+    """Stream tables through a job in several batches, in any order; return the job's `root`.
+
+    Tables that have enough files are streamed where they lie, without being copied.
+    """
+    files = {name: len(scan_table(spark, data_dir, name).inputFiles()) for name in tables}
+    if min(files.values()) < BATCHES:
+        return replay_in_order(spark, data_dir, tables, job)
+    streams = []
+    for name, paths in tables.items():
+        share = math.ceil(files[name] / BATCHES)
+        folder = f"{data_dir}/{name}.parquet"
+        streams.append(read_stream(spark, folder, name, paths, maxFilesPerTrigger=share))
+    root = new_folder(spark, "replay")
+    job(*streams, root)
+    return root
 
 
-def replay(
-    spark: SparkSession, data_dir: str, names: list[str], job: Callable[..., None], batches: int = 3
+def replay_in_order(
+    spark: SparkSession, data_dir: str, tables: Tables, job: Callable[..., None]
 ) -> str:
-    """Deliver tables in equal spans of arrival time, calling `job(*streams, root)` after each.
+    """Stream tables through a job in equal spans of arrival time; return the job's `root`.
 
-    The job consumes what has arrived and returns, so every call resumes from saved progress.
-    Returns the new `root` under which the job has kept its tables.
+    The job is started anew for every span, and so resumes from its saved progress each time.
     """
     folder = new_folder(spark, "replay")
     files = FileSystem(spark, folder)
-    concurrently(spark, *(partial(_cut, spark, data_dir, name, folder, batches) for name in names))
-    streams = [read_stream(spark, f"{folder}/inbox/{name}", name) for name in names]
-    for batch in range(batches):
-        for name in names:
-            if files.exists(waiting := f"{folder}/waiting/{name}/batch={batch}"):
-                files.rename(waiting, f"{folder}/inbox/{name}/{batch}")
+    cut = partial(_cut_into_spans, spark, data_dir, f"{folder}/waiting")
+    concurrently(spark, *(partial(cut, name, paths) for name, paths in tables.items()))
+    streams = []
+    for name, paths in tables.items():
+        files.make_folder(f"{folder}/inbox/{name}")
+        streams.append(read_stream(spark, f"{folder}/inbox/{name}", name, paths))
+    for span in range(BATCHES):
+        for name in tables:
+            if files.exists(waiting := f"{folder}/waiting/{name}/span={span}"):
+                files.rename(waiting, f"{folder}/inbox/{name}/{span}")
         job(*streams, f"{folder}/tables")
     return f"{folder}/tables"
 
 
-def _cut(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> None:
+def _cut_into_spans(
+    spark: SparkSession, data_dir: str, folder: str, name: str, paths: list[str] | None
+) -> None:
     arrival = F.unix_micros(ARRIVAL[name])
     first, last = scan_table(spark, data_dir, name).agg(F.min(arrival), F.max(arrival)).first()
-    rows = read_table(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name, paths)
     if first is None:
         # An empty table is delivered as one empty file, on which the job creates its tables.
-        rows.write.parquet(f"{folder}/waiting/{name}/batch=0")
-    else:
-        span = (last - first) // batches + 1
-        batch = F.expr(f"(unix_micros({ARRIVAL[name]}) - {first}L) div {span}L")
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting/{name}")
-    FileSystem(spark, folder).make_folder(f"{folder}/inbox/{name}")
+        rows.write.parquet(f"{folder}/{name}/span=0")
+        return
+    length = (last - first) // BATCHES + 1
+    span = F.expr(f"(unix_micros({ARRIVAL[name]}) - {first}L) div {length}L")
+    rows.withColumn("span", span).write.partitionBy("span").parquet(f"{folder}/{name}")

@@ -7,7 +7,6 @@ Typing is left to staging, where an unreadable value can be set aside with its r
 from pyspark.sql.types import (
     ArrayType,
     DataType,
-    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -52,6 +51,7 @@ WEATHER_STATION = _record(
 WEATHER_ANSWER = _record(
     cwaopendata=_record("sent", dataset=_record(Station=ArrayType(WEATHER_STATION)))
 )
+ANSWERS = {"bike": BIKE_ANSWER, "weather": WEATHER_ANSWER}
 WEATHER_VERSION_PATH = "cwaopendata.sent"
 WEATHER_STATIONS_PATH = "cwaopendata.dataset.Station"
 
@@ -85,7 +85,18 @@ TABLE_SCHEMAS = {
         **{field.name.lower(): field.dataType for field in WEATHER_STATION},
     ),
 }
-DAY_FILE = StructType([*TABLE_SCHEMAS["landed_files"], StructField("folder_day", DateType())])
+FILE_HEADER = _record(file_id=_ID, feed_id=_ID, file_path=StringType(), landed_at=_INSTANT)
+STATION_LINE_HEADER = _record(
+    file_id=_ID, feed_id=_ID, cleaned_path=StringType(), landed_at=_INSTANT, line_no=IntegerType()
+)
+
+
+def table_schema(name: str, paths: list[str] | None = None) -> StructType:
+    """The schema of an input table, or only the nested `paths` of it.
+
+    Spark does not prune the fields of a list that is exploded, so readers name the ones they use.
+    """
+    return TABLE_SCHEMAS[name] if paths is None else narrow(TABLE_SCHEMAS[name], paths)
 
 
 def narrow(schema: StructType, paths: list[str]) -> StructType:

@@ -5,18 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwind.operators.incremental import distinct_days, with_landing_day
-from dockwind.sources.schemas import TABLE_SCHEMAS, narrow
+from dockwind.sources.schemas import table_schema
 
 
 def scan_table(
     spark: SparkSession, data_dir: str, name: str, paths: list[str] | None = None
 ) -> DataFrame:
-    """A table with its declared schema, or only the nested `paths` of it.
-
-    Spark does not prune the fields of a list that is exploded, so callers name the ones they use.
-    """
-    schema = TABLE_SCHEMAS[name] if paths is None else narrow(TABLE_SCHEMAS[name], paths)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared schema, or only the nested `paths` of it."""
+    return spark.read.schema(table_schema(name, paths)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_table(

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from dockwind.errors import ConcurrentWriteError
@@ -20,10 +20,6 @@ from dockwind.files import FileSystem
 from dockwind.workspace import new_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
-}
 
 
 @dataclass(frozen=True)
@@ -73,18 +69,20 @@ class Store:
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """A whole table, or only the folders of some days of a day-partitioned one."""
         entry = self._tables[table.name]
-        wanted = entry["partitions"] if days is None else _day_partitions(table, days)
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.format(entry["format"]).schema(schema)
+        return self.load(table, reader, days).selectExpr(*schema.names)
+
+    def load(self, table: Table, reader: DataFrameReader, days: Iterable[date] | None) -> DataFrame:
+        """Point a reader with a schema at the table's folders, or at those of some days."""
+        stored = self._partitions(table)
         base = f"{self.root}/{table.name}"
         folders = [
             f"{base}/{write}/{partition}"
-            for partition in wanted
-            for write in entry["partitions"].get(partition, ())
+            for partition in (stored if days is None else _day_partitions(table, days))
+            for write in stored.get(partition, ())
         ]
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[entry["format"]])
-        if folders:
-            reader = reader.option("basePath", base)
-        return reader.load(folders, entry["format"]).selectExpr(*schema.names)
+        return reader.load(folders, basePath=base) if folders else reader.load([])
 
     def declare(self, table: Table, schema: StructType) -> None:
         """Create the table, empty, if it is missing."""
@@ -151,8 +149,7 @@ class Store:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
         write = f"write={self._number + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{table.name}/{write}"
-        writer = rows.write.partitionBy(*table.partition_by).options(**FORMAT_OPTIONS[table.format])
-        writer.save(folder, table.format)
+        rows.write.partitionBy(*table.partition_by).save(folder, table.format)
         partitions = [""]
         for _ in table.partition_by:
             partitions = [

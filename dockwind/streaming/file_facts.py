@@ -70,12 +70,13 @@ def load_weather_files(files: DataFrame, root: str, every: str | None = None) ->
 
 def stream_bike_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed files into the bike status fact, and return it."""
-    fact = Store(spark, replay(spark, data_dir, ["landed_files"], load_bike_files)).read(FACT_BIKE)
+    root = replay(spark, data_dir, {"landed_files": None}, load_bike_files)
+    fact = Store(spark, root).read(FACT_BIKE)
     place = ["file_id", "entry_no"]
     return fact.select(*place, *fact.drop(*place, "utc_day").columns)
 
 
 def stream_weather_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed files into a weather fact without duplicates, and return it."""
-    store = Store(spark, replay(spark, data_dir, ["landed_files"], load_weather_files))
+    store = Store(spark, replay(spark, data_dir, {"landed_files": None}, load_weather_files))
     return store.read(FACT_WEATHER).drop("landed_at", "line_no", "coordinate_no", "utc_day")

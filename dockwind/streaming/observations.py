@@ -11,7 +11,7 @@ from dockwind.models.readings import is_rainy
 from dockwind.models.staging import keyed, stage
 from dockwind.operators.incremental import distinct_days, upsert_days
 from dockwind.operators.latest import MergeRule
-from dockwind.sources.replay import replay
+from dockwind.sources.replay import replay, replay_in_order
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume
 from dockwind.workspace import checkpointed, concurrently
@@ -24,6 +24,9 @@ RAIN_SPELLS = Table("rain_spells", _BY_DAY, cluster_by=("station_id", "started_a
 
 # A record is timely if it lands at most this long before or after its observation.
 TIMELY = 2 * HOUR
+# A stream cannot thin out duplicates before it shuffles them, so the copies of an observation that
+# every feed relays are first spread over this many keys.
+COPY_SALTS = 256
 LONGEST_LULL = 30 * MINUTE
 
 _FULLEST_WINDOW = MergeRule(keys=("county_name", "window_start"), order=("observation_count",))
@@ -40,9 +43,10 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
     is_timely = F.abs(micros_between("observation_timestamp", "landed_at")) <= TIMELY
     windows = (
         measured.where(is_timely)
-        .select(*observation)
+        .select(*observation, (F.spark_partition_id() % COPY_SALTS).alias("salt"))
         .withWatermark("observation_timestamp", f"{2 * TIMELY // MINUTE + 1} minutes")
         .dropDuplicates()
+        .dropDuplicates(observation)
         .groupBy("county_name", F.window("observation_timestamp", "60 minutes", "10 minutes"))
         .agg(
             F.count("*").alias("observation_count"),
@@ -71,8 +75,8 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
 
 def stream_county_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather records into sliding one-hour summaries per county, and return them."""
-    store = Store(spark, replay(spark, data_dir, [WEATHER.table], summarise_counties))
-    return store.read(COUNTY_WINDOWS).drop("utc_day")
+    root = replay_in_order(spark, data_dir, {WEATHER.table: WEATHER.paths}, summarise_counties)
+    return Store(spark, root).read(COUNTY_WINDOWS).drop("utc_day")
 
 
 def join_spells(pieces: DataFrame) -> DataFrame:
@@ -137,5 +141,5 @@ def track_rain(records: DataFrame, root: str, every: str | None = None) -> None:
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather records into rain spells per station, and return them."""
-    store = Store(spark, replay(spark, data_dir, [WEATHER.table], track_rain))
+    store = Store(spark, replay(spark, data_dir, {WEATHER.table: WEATHER.paths}, track_rain))
     return store.read(RAIN_SPELLS).drop("utc_day")

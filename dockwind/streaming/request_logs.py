@@ -10,7 +10,7 @@ from dockwind.functions.clock import MINUTE, micros_between, seconds_between, sl
 from dockwind.operators.incremental import distinct_days
 from dockwind.plans.landing import is_good_fetch, land_weather, poll_versions
 from dockwind.sources.landing_zone import LandingZone
-from dockwind.sources.replay import replay
+from dockwind.sources.replay import replay, replay_in_order
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume
 from dockwind.workspace import checkpointed
@@ -37,7 +37,7 @@ def gate_polls(polls: DataFrame, root: str, every: str | None = None) -> None:
 
 def stream_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather polls through the gate, and return what became of each."""
-    root = replay(spark, data_dir, ["weather_polls"], gate_polls)
+    root = replay_in_order(spark, data_dir, {"weather_polls": None}, gate_polls)
     outcomes = LandingZone(spark, root, "weather").read(POLL_OUTCOMES)
     return outcomes.select("poll_id", "feed_id", "sent", "previous_version", "outcome")
 
@@ -95,5 +95,5 @@ def pair_feeds(polls: DataFrame, fetches: DataFrame, root: str, every: str | Non
 
 def stream_feed_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both logs to verify that a bike fetch follows each weather version in ten minutes."""
-    root = replay(spark, data_dir, ["weather_polls", "bike_fetches"], pair_feeds)
+    root = replay(spark, data_dir, {"weather_polls": None, "bike_fetches": None}, pair_feeds)
     return Store(spark, root).read(FEED_PAIRS).drop("utc_day")

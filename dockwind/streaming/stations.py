@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockwind.functions.clock import BEFORE_ALL, utc_day
+from dockwind.functions.clock import utc_day
 from dockwind.models.feeds import BIKE
 from dockwind.models.staging import keyed, stage
 from dockwind.operators.incremental import upsert, upsert_days
 from dockwind.operators.latest import MergeRule, first_per_key
 from dockwind.operators.series import Running, runs, with_running
-from dockwind.sources.replay import replay
+from dockwind.sources.replay import replay, replay_in_order
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume
 from dockwind.workspace import checkpointed, concurrently
@@ -20,6 +20,8 @@ OPEN_RUNS = Table("station_open_runs")
 ALERTS = Table("stockout_alerts", partition_by=("utc_day",), cluster_by=("station_id", "raised_at"))
 EMPTY_ROWS_TO_ALERT = 3
 
+_STATUS_FEED = BIKE.with_labels("station_name", "city")
+_ALERT_FEED = BIKE.with_labels()
 _DELIVERY = ("landed_at", "snapshot_id", "entry_no")
 _NEWEST_STATUS = MergeRule(
     keys=("station_id",), order=("api_request_at", *_DELIVERY), least=("first_seen_at",)
@@ -33,7 +35,7 @@ _RUN_COLUMNS = (
 
 def track_status(snapshots: DataFrame, root: str, every: str | None = None) -> None:
     """Keep one row per station with its newest status, from snapshots in any order."""
-    statuses = keyed(BIKE, stage(BIKE, snapshots)).selectExpr(
+    statuses = keyed(BIKE, stage(_STATUS_FEED, snapshots)).selectExpr(
         "station_id",
         "snapshot_id",
         "api_request_at",
@@ -57,21 +59,20 @@ def track_status(snapshots: DataFrame, root: str, every: str | None = None) -> N
 
 def stream_station_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bike snapshots into the live status table, and return it."""
-    store = Store(spark, replay(spark, data_dir, [BIKE.table], track_status))
+    store = Store(spark, replay(spark, data_dir, {BIKE.table: _STATUS_FEED.paths}, track_status))
     return store.read(STATION_STATUS).drop("landed_at", "entry_no")
 
 
 def _advancing_rows(batch: DataFrame, open_runs: DataFrame) -> DataFrame:
     """The rows that are strictly newer than all that their station delivered before."""
     first_deliveries = first_per_key(batch, ["station_id", "api_request_at"], _DELIVERY)
-    reached = open_runs.selectExpr(
-        "station_id", "last_at AS api_request_at", f"{BEFORE_ALL} AS landed_at"
-    )
-    rows = checkpointed(first_deliveries.unionByName(reached, allowMissingColumns=True))
-    newest = {"newest_before": Running("max", "api_request_at")}
-    return with_running(rows, "station_id", _DELIVERY, newest).where(
-        "snapshot_id IS NOT NULL AND (newest_before IS NULL OR api_request_at > newest_before)"
-    )
+    return with_running(
+        checkpointed(first_deliveries),
+        "station_id",
+        _DELIVERY,
+        {"reached": Running(F.max, F.col("api_request_at"))},
+        initial=open_runs.selectExpr("station_id", "last_at AS reached"),
+    ).where("reached IS NULL OR api_request_at > reached")
 
 
 def update_alerts(batch: DataFrame, store: Store) -> None:
@@ -112,7 +113,7 @@ def update_alerts(batch: DataFrame, store: Store) -> None:
 
 def raise_alerts(snapshots: DataFrame, root: str, every: str | None = None) -> None:
     """Keep a table of stockout alerts, from snapshots whose batches follow the delivery order."""
-    rows = keyed(BIKE, stage(BIKE, snapshots)).selectExpr(
+    rows = keyed(BIKE, stage(_ALERT_FEED, snapshots)).selectExpr(
         "station_id",
         "api_request_at",
         *_DELIVERY,
@@ -123,5 +124,5 @@ def raise_alerts(snapshots: DataFrame, root: str, every: str | None = None) -> N
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bike snapshots, and return the alerts for stations empty three times in a row."""
-    store = Store(spark, replay(spark, data_dir, [BIKE.table], raise_alerts))
-    return store.read(ALERTS).drop("utc_day")
+    root = replay_in_order(spark, data_dir, {BIKE.table: _ALERT_FEED.paths}, raise_alerts)
+    return Store(spark, root).read(ALERTS).drop("utc_day")

@@ -1,57 +1,77 @@
-"""Reading JSON bodies. The broken documents here are made up for the tests."""
+"""Reading JSON bodies, from a column and from day folders. The broken ones are made up."""
 
 import json
+from datetime import date
 
+import pytest
 from pyspark.sql.types import StructType
 
-from dockwind.functions.json_text import is_well_formed, list_elements, parse, text_at
+from dockwind.functions.json_text import is_plain, is_well_formed, list_elements, parse, text_at
 from dockwind.quality.landed_files import infer_schemas
-from tests.builders import landed_file, table, utc
-from tests.compare import evaluate, rows_of
+from dockwind.sources.json_lines import JsonLines
+from tests.builders import frame, landed_file, table, utc
+from tests.compare import evaluate, tuples_of, values_of
+
+SCHEMA = "a string, items array<struct<x string>>"
+NUMBERS = ["1.50", "0.00001", "-0", "1e3", "-99.0", "1234567890" * 5]
+JSON_LOOKALIKES = [": 5,", 'x":5,', '"a":{', '{"x": 1.50}', "\\", 'a\\":1}', "😀\n", "}]", ""]
+# Each well-formed body, with its `a` and the `x` of its items.
+SOUND = {
+    "{}": (None, None),
+    **{f'{{"測": "站", "a" : {n} , "items":[{{"x":{n}}}]}}': (n, [n]) for n in NUMBERS},
+    **{json.dumps({"other": text, "a": text}): (text, None) for text in JSON_LOOKALIKES},
+    ' {"a": 1.50,\r\n"items": [{"x":\n2.50, "@u": [true, 2]}]}\n': ("1.50", ["2.50"]),
+    '{"a": {"b": 1}, "items": [{"x": []}, {"x": 2}]}': (None, [None, "2"]),
+    '{"items": [1, {"x": 2.0}, [3], null], "a": "kept"}': ("kept", [None, "2.0", None, None]),
+    '{"items": [{"x": 1}, "7", "{}"]}': (None, ["1", None, None]),
+    '{"items": {"x": 1}, "a": "kept"}': ("kept", None),
+    '{"A": "other key", "text": "x", "document": 1}': (None, None),
+    '{"a": "first", "a": "last", "items": []}': ("last", []),
+}
+BROKEN = [
+    *(None, "", " ", "null", "[]", "[{}]", '"a"', "1", "<html>\0é"),
+    *('{"a": 1', '{"a": "x', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": 01}', '{"a": NaN}'),
+    *('{"a": {"b": tru}}', '{"a": "\t"}', '{"a": "\\x"}', chr(0xFEFF) + "{}"),
+    *("{} x", "{}{}", "{},{}", "{}]", '{},{"__end":"1"}]', '{},"n":{}'),
+]
+BODIES = [*SOUND, *BROKEN]
+
+
+@pytest.fixture
+def lines(spark, store) -> JsonLines:
+    """All bodies, numbered, written to a day folder."""
+    written = JsonLines("lines", StructType.fromDDL("n int, at timestamp"), "body")
+    rows = [(n, utc("18 00:00:00.000001"), body, date(2026, 5, 18)) for n, body in enumerate(BODIES)]
+    files = frame(spark, "n int, at timestamp, body string, folder_day date", rows)
+    store.replace(written.table, written.encode(files, is_plain("body", StructType.fromDDL(SCHEMA))))
+    return written
+
+
+def assert_same_items(found: list[list[str] | None]) -> None:
+    def exactly(text: str):
+        return json.loads(text, parse_int=lambda n: (n,), parse_float=lambda n: (n,))
+
+    for body, elements in zip(SOUND, found, strict=True):
+        items = exactly(body).get("items")
+        if isinstance(items, list):
+            assert [exactly(element or "null") for element in elements] == items
+            assert not any("\n" in element for element in filter(None, elements))
+        else:
+            assert elements is None
 
 
-def parsed(spark, *bodies: str) -> list[dict]:
-    schema = StructType.fromDDL("a string, items array<struct<x string>>")
-    return evaluate(spark, parse("v", schema), bodies)
+def test_exactly_one_valid_object_is_well_formed(spark):
+    assert evaluate(spark, is_well_formed("v"), BODIES) == [body in SOUND for body in BODIES]
 
 
-def test_exactly_one_valid_object_is_well_formed(spark):
-    sound = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"a": "}]"}']
-    broken = [
-        *(None, "", " ", "null", "[]", "[{}]", '"a"', "1", "<html>"),
-        *('{"a": 1', '{"a": "x', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": 01}', '{"a": NaN}'),
-        *('{"a": {"b": tru}}', '{"a": "\t"}', '{"a": "\\x"}', "﻿{}"),
-        *("{} x", "{}{}", "{},{}", "{}]", '{},{"__end":"1"}]'),
-    ]
-    verdicts = evaluate(spark, is_well_formed("v"), sound + broken)
-    assert [body for body, verdict in zip(sound + broken, verdicts) if verdict] == sound
-    assert None not in verdicts
-
-
-def test_bare_numbers_keep_their_spelling(spark):
-    numbers = ["1.50", "0.00001", "-0", "1e3", "-99.0", "12345678901234567890123456789012345678901"]
-    assert [row["a"] for row in parsed(spark, *(f'{{"a" : {n}}}' for n in numbers))] == numbers
-
-
-def test_text_that_looks_like_json_is_left_alone(spark):
-    texts = [': 5,', 'x":5,', '"a":{', '{"x": 1.50}', "\\", 'a\\":1}', "😀\n"]
-    bodies = [json.dumps({"other": text, "a": text}) for text in texts]
-    assert [row["a"] for row in parsed(spark, *bodies)] == texts
-
-
-def test_a_wrong_shape_is_null_and_spares_its_siblings(spark):
-    assert parsed(
-        spark,
-        '{"a": {"b": 1}, "items": [1, {"x": 2}, [3], {"x": []}, null]}',
-        '{"items": {"x": 1}, "a": "kept"}',
-        '{"A": "other key"}',
-        '{"a": "first", "a": "last"}',
-    ) == [
-        {"a": None, "items": [None, {"x": "2"}, None, {"x": None}, None]},
-        {"a": "kept", "items": None},
-        {"a": None, "items": None},
-        {"a": "last", "items": None},
-    ]
+def test_numbers_keep_their_spelling_and_wrong_shapes_become_null(spark):
+    parsed = parse("v", StructType.fromDDL(SCHEMA))
+    found = zip(evaluate(spark, parsed["a"], SOUND), evaluate(spark, parsed["items"]["x"], SOUND))
+    assert list(found) == list(SOUND.values())
+
+
+def test_list_elements_keep_their_values_and_fit_on_one_line(spark):
+    assert_same_items(evaluate(spark, list_elements("v", "items"), SOUND))
 
 
 def test_a_missing_level_is_null(spark):
@@ -59,12 +79,21 @@ def test_a_missing_level_is_null(spark):
     assert evaluate(spark, text_at("v", "a.b"), bodies) == ["x", None, None, None, None]
 
 
-def test_list_elements_keep_their_values_and_fit_on_one_line(spark):
-    body = '{"a": {"items": [{"n": 1.50,\n "t": "1.50\\n", "@u": [true, 2]}, null, "text", 7]}}'
-    lines, missing = evaluate(spark, list_elements("v", "a.items"), [body, '{"a": 1}'])
-    assert [json.loads(line) for line in lines] == json.loads(body)["a"]["items"]
-    assert '"n":1.50' in lines[0] and "\n" not in lines[0]
-    assert missing is None
+def test_day_folders_return_every_byte_and_microsecond(store, lines):
+    assert tuples_of(lines.texts(store), "n", "body") == list(enumerate(BODIES))
+    assert set(values_of(lines.texts(store), "at")) == {utc("18 00:00:00.000001")}
+    assert [body for _, body in tuples_of(lines.malformed(store), "n", "body")] == BROKEN
+
+
+def test_plain_bodies_are_stored_verbatim(store, lines):
+    assert any(BODIES[1] in line for line in values_of(store.read(lines.table), "value"))
+
+
+def test_day_folders_parse_as_the_expressions_do(store, lines):
+    documents = lines.documents(store, None, StructType.fromDDL(SCHEMA))
+    found = [row[1:] for row in tuples_of(documents, "n", "body.a", "body.items.x")]
+    assert found == list(SOUND.values())
+    assert_same_items([items for _, items in tuples_of(lines.lists(store, None, "items"), "n", "body")])
 
 
 def test_schema_inference_types_leaves_by_their_spelling(spark):
@@ -73,12 +102,12 @@ def test_schema_inference_types_leaves_by_their_spelling(spark):
         '{"i": 123456789012345678901234567890, "f": 1.0, "s": "1", "mixed": 0, "none": [{}]}',
     ]
     files = [landed_file(n, "bike", utc("18 01:00"), body) for n, body in enumerate(bodies)]
-    found = rows_of(infer_schemas(table(spark, "landed_files", files)).where("field_path IS NOT NULL"))
-    assert {row["field_path"]: (row["inferred_type"], row["file_count"]) for row in found} == {
-        "i": ("integer", 2),
-        "f": ("float", 2),
-        "s": ("string", 2),
-        "b": ("boolean", 1),
-        "mixed": ("string", 2),
-        "deep[][].@k": ("float", 1),
-    }
+    found = infer_schemas(table(spark, "landed_files", files)).where("field_path IS NOT NULL")
+    assert tuples_of(found, "field_path", "inferred_type", "file_count") == [
+        ("b", "boolean", 1),
+        ("deep[][].@k", "float", 1),
+        ("f", "float", 2),
+        ("i", "integer", 2),
+        ("mixed", "string", 2),
+        ("s", "string", 2),
+    ]

@@ -109,7 +109,7 @@ def test_cleaning_changes_no_value_and_a_rerun_replaces_its_day(spark, tmp_path,
     zone = LandingZone(spark, str(tmp_path), "weather").deposit(landed)
     for _ in range(2):
         load_previous_day(zone, store, TUESDAY)
-    assert tuples_of(store.read(CLEANED), "cleaned_path", "line_no") == [
+    assert tuples_of(CLEANED.texts(store), "cleaned_path", "line_no") == [
         ("weather_cleaned/2026/05/18/1.json", 1),
         ("weather_cleaned/2026/05/18/1.json", 2),
     ]

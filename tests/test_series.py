@@ -68,9 +68,9 @@ def test_neighbours(spark, rows):
 @given(rows=series)
 def test_running_aggregates(spark, rows):
     columns = {
-        "count_before": Running("sum", F.lit(1)),
-        "most_before": Running("max", "v"),
-        "least_after": Running("min", "v", later=True),
+        "count_before": Running(F.sum, F.lit(1)),
+        "most_before": Running(F.max, F.col("v")),
+        "least_after": Running(F.min, F.col("v"), later=True),
     }
     wanted = []
     for key, moment, value in rows:
@@ -78,7 +78,7 @@ def test_running_aggregates(spark, rows):
         after = [v for k, t, v in rows if k == key and t > moment]
         most = max((v for v in before if v is not None), default=None)
         least = min((v for v in after if v is not None), default=None)
-        wanted.append((key, moment, value, len(before), most, least))
+        wanted.append((key, moment, value, len(before) or None, most, least))
     assert tuples_of(with_running(frame(spark, COLUMNS, rows), "k", ["t"], columns)) == wanted
 
 

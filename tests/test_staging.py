@@ -12,7 +12,7 @@ from dockwind.quality.checks import (
     NotNull,
     Relationship,
     Unique,
-    failing_values,
+    failing_keys,
     require,
     run_checks,
 )
@@ -99,7 +99,11 @@ def test_every_kind_of_check_can_fail_without_stopping_the_others(spark):
         ("text", "between", 6, 4, False),
         ("text", "not_null", 6, 0, True),
     ]
-    assert tuples_of(failing_values(tables, "child", orphans)) == [("b", 2)]
+    assert tuples_of(failing_keys(tables, {"child": checks}), "test_name", "value", "row_count") == [
+        ("relationships", "b", 2),
+        ("unique", "a", 2),
+        ("unique", "b", 2),
+    ]
     with pytest.raises(VerificationError, match="unique on id"):
         require(tables["parent"], [Unique("id")])
 
