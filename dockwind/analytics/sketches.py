@@ -7,7 +7,7 @@ from dockwind.analytics.availability import occupancy
 from dockwind.functions.clock import is_weekend, local_hour, seconds_between
 from dockwind.models.feeds import FEEDS, WEATHER
 from dockwind.models.readings import bike_readings, is_usable
-from dockwind.models.staging import keyed, read_staged
+from dockwind.models.staging import read_staged
 from dockwind.operators.incremental import with_landing_day
 from dockwind.store import Table, publish_table
 
@@ -28,7 +28,7 @@ def coverage_sketches(staged: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 
     return (
-        with_landing_day(keyed(WEATHER, staged))
+        with_landing_day(staged)
         .groupBy("county_name", "landing_day")
         .agg(
             F.count("*").alias("row_count"),
@@ -50,7 +50,8 @@ def coverage_estimates(sketches: DataFrame) -> DataFrame:
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stations and observations per county, estimated from stored daily sketches."""
-    sketches = coverage_sketches(read_staged(spark, data_dir, WEATHER, "county_name"))
+    staged = read_staged(spark, data_dir, WEATHER, "county_name", required=WEATHER.keys)
+    sketches = coverage_sketches(staged)
     return coverage_estimates(publish_table(COVERAGE_SKETCHES, sketches))
 
 
@@ -75,8 +76,7 @@ def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows land, far into the tail: it tells how far back an incremental load must look."""
     bikes, weather = (
-        with_landing_day(read_staged(spark, data_dir, feed))
-        .where(F.col(feed.instant).isNotNull())
+        with_landing_day(read_staged(spark, data_dir, feed, required=[feed.instant]))
         .select(
             F.lit(feed.kind).alias("kind"),
             "landing_day",

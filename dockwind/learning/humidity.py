@@ -1,66 +1,85 @@
-"""Relative humidity learned from the other measures, to fill missing and impossible values."""
+"""Relative humidity learned from the other measures, to fill missing and impossible values.
 
-from pyspark.sql import DataFrame, SparkSession
+The model is each station's climate, its mean humidity and temperature, plus a linear correction
+for the conditions of the moment. It learns only from the days before the latest.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.functions.clock import local_day, local_hour
-from dockwind.learning.linear import fit_linear
+from dockwind.learning.linear import clamp, fit_linear
 from dockwind.models.readings import is_rainy, weather_readings
-from dockwind.store import Store
-from dockwind.workspace import checkpointed, new_folder, written
+from dockwind.store import Store, Table
+from dockwind.workspace import checkpointed, new_folder
 
-FEATURES = ("station_offset", "warmth", "rainy", "wind", "uv", "hour_sin", "hour_cos")
+# The row with a null station holds the climate of all stations together.
+CLIMATES = Table("station_climates")
 # Temperatures further than this from a station's mean are mostly spikes, and count as this far.
 WIDEST_WARMTH = 8
 # The guess when there is no earlier humidity at all.
 MIDDLE_HUMIDITY = 50.0
 
 
+def _features() -> dict[str, Column]:
+    warmth = F.col("air_temperature") - F.col("usual_temperature")
+    hour_angle = F.radians(local_hour("observation_timestamp") * 15)
+    return {
+        "warmth": clamp(F.zeroifnull(warmth), -WIDEST_WARMTH, WIDEST_WARMTH),
+        "rain": F.zeroifnull(F.col("rainy").cast("int")),
+        "wind": clamp(F.zeroifnull("wind_speed"), 0, 30),
+        "uv": clamp(F.zeroifnull("uv_index"), 0, 15),
+        "hour_sin": F.sin(hour_angle),
+        "hour_cos": F.cos(hour_angle),
+    }
+
+
+def _with_climate(readings: DataFrame, climates: DataFrame) -> DataFrame:
+    overall = climates.where("station_id IS NULL").drop("station_id").first()
+    fallback = overall.asDict() if overall else {"usual_humidity": MIDDLE_HUMIDITY}
+    return readings.join(climates, "station_id", "left").fillna(fallback)
+
+
 def impute_humidity(readings: DataFrame, store: Store) -> DataFrame:
-    """Predict the humidity of the last day and wherever it is invalid; store the model and error."""
+    """Predict the humidity of the last day and wherever it is invalid; store model and error."""
+    keys = ["station_id", "observation_timestamp"]
+    humidity = F.col("relative_humidity")
     kept = checkpointed(
         readings.where("air_temperature IS NOT NULL").select(
-            "station_id",
-            "observation_timestamp",
+            *keys,
             "air_temperature",
-            local_day("observation_timestamp").alias("local_day"),
-            F.expr("if(relative_humidity BETWEEN 0 AND 100, relative_humidity, NULL) AS actual_humidity"),
-            F.zeroifnull(is_rainy().cast("int")).alias("rainy"),
-            F.expr("least(greatest(wind_speed, 0), 30) AS wind"),
-            F.expr("least(greatest(uv_index, 0), 15) AS uv"),
-            F.sin(F.radians(local_hour("observation_timestamp") * 15)).alias("hour_sin"),
-            F.cos(F.radians(local_hour("observation_timestamp") * 15)).alias("hour_cos"),
+            "wind_speed",
+            "uv_index",
+            is_rainy().alias("rainy"),
+            F.when(humidity.between(0, 100), humidity).alias("actual_humidity"),
         )
     )
-    test_day = F.lit(kept.agg(F.max("local_day")).first()[0]).cast("date")
-    is_train = (F.col("local_day") < test_day) & F.col("actual_humidity").isNotNull()
-    usual_humidity, usual_temperature = (
-        kept.where(is_train)
-        .selectExpr(f"coalesce(avg(actual_humidity), {MIDDLE_HUMIDITY}D)", "avg(air_temperature)")
-        .first()
-    )
-    climates = written(
+    day = local_day("observation_timestamp")
+    test_day = F.lit(kept.agg(F.max(day)).first()[0]).cast("date")
+    is_train = (day < test_day) & F.col("actual_humidity").isNotNull()
+
+    climates = (
         kept.where(is_train)
-        .groupBy("station_id")
-        .agg(F.avg("actual_humidity").alias("humidity"), F.avg("air_temperature").alias("temperature"))
-    )
-    warmth = F.col("air_temperature") - F.coalesce("temperature", F.lit(usual_temperature))
-    examples = kept.join(climates, "station_id", "left").withColumns(
-        {
-            "station_offset": F.zeroifnull(F.col("humidity") - usual_humidity),
-            "warmth": F.least(F.greatest(warmth, F.lit(-WIDEST_WARMTH)), F.lit(WIDEST_WARMTH)),
-        }
-    )
-    model = fit_linear(examples.where(is_train), F.col("actual_humidity") - usual_humidity, FEATURES)
-    predicted = F.least(F.greatest(usual_humidity + model.score(), F.lit(0.0)), F.lit(100.0))
-    imputed = examples.where(~is_train).select(
-        "station_id", "observation_timestamp", "actual_humidity", predicted.alias("predicted_humidity")
+        .rollup("station_id")
+        .agg(
+            F.avg("actual_humidity").alias("usual_humidity"),
+            F.avg("air_temperature").alias("usual_temperature"),
+        )
     )
-    error = imputed.selectExpr(
+    store.replace(CLIMATES, climates)
+    features = _features()
+    examples = _with_climate(kept, store.read(CLIMATES)).withColumns(features)
+    unexplained = F.col("actual_humidity") - F.col("usual_humidity")
+    model = fit_linear(examples.where(is_train), unexplained, list(features))
+
+    predicted = clamp(F.col("usual_humidity") + model.score(), 0, 100).alias("predicted_humidity")
+    imputed = examples.where(~is_train).select(*keys, "actual_humidity", predicted)
+    earlier_mean = store.read(CLIMATES).where("station_id IS NULL").select("usual_humidity")
+    error = imputed.withColumn("baseline", earlier_mean.scalar()).selectExpr(
         "'mean_absolute_error' AS metric",
         "count(actual_humidity) AS examples",
         "avg(abs(predicted_humidity - actual_humidity)) AS model_error",
-        f"avg(abs({usual_humidity}D - actual_humidity)) AS baseline_error",
+        "avg(abs(baseline - actual_humidity)) AS baseline_error",
     )
     model.save(store, error)
     return imputed

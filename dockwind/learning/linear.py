@@ -50,6 +50,10 @@ class LinearModel:
         return cls(weights.pop("intercept"), weights)
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def small_table(spark: SparkSession, **columns: list) -> DataFrame:
     """A model's few parameters as a one-file table."""
     return spark.createDataFrame(pa.table(columns)).coalesce(1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockwind.analytics.availability import station_hours
 from dockwind.functions.clock import HOUR, local_day, local_hour, micros_between
-from dockwind.learning.linear import fit_linear, fit_logistic
+from dockwind.learning.linear import clamp, fit_linear, fit_logistic
 from dockwind.models.readings import bike_readings, is_usable
 from dockwind.store import Store
 from dockwind.workspace import checkpointed, new_folder
@@ -72,7 +72,7 @@ def forecast_bikes(usable: DataFrame, store: Store) -> DataFrame:
     examples = hourly_examples(usable)
     change = F.col("actual_bikes") - F.col("current_bikes")
     model = fit_linear(examples.where("is_train"), change, CHANGE_FEATURES)
-    predicted = F.least(F.greatest(F.col("current_bikes") + model.score(), F.lit(0.0)), "total_docks")
+    predicted = clamp(F.col("current_bikes") + model.score(), 0, F.col("total_docks"))
     tested = examples.where("is_test").select(
         "station_id",
         "hour_start",

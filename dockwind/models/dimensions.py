@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockwind.models.feeds import BIKE, WEATHER
 from dockwind.models.readings import bike_readings
-from dockwind.models.staging import keyed, read_staged
+from dockwind.models.staging import read_staged
 from dockwind.operators.incremental import apply_daily, upsert, with_landing_day
 from dockwind.operators.latest import MergeRule
 from dockwind.operators.series import Running, runs, with_running
@@ -20,7 +20,10 @@ WEATHER_ATTRIBUTES = (*WEATHER_LABELS, "station_altitude", "latitude", "longitud
 
 DIM_BIKE = Table("dim_bike_stations")
 DIM_WEATHER = Table(
-    "dim_weather_stations", partition_by=("county_key",), cluster_by=("town_name", "station_name")
+    "dim_weather_stations",
+    partition_by=("county_key",),
+    cluster_by=("town_name", "station_name"),
+    many_partitions=True,
 )
 DIM_WEATHER_CURRENT = Table("dim_weather_current")
 DIM_BIKE_HISTORY = Table("dim_bike_history")
@@ -65,8 +68,8 @@ def dim_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_station_rows(staged: DataFrame) -> DataFrame:
-    """Staged weather rows in the shape of the current-station dimension."""
-    return with_landing_day(keyed(WEATHER, staged)).selectExpr(
+    """Staged weather rows with both keys, in the shape of the current-station dimension."""
+    return with_landing_day(staged).selectExpr(
         "station_id",
         *WEATHER_ATTRIBUTES,
         "observation_timestamp AS first_seen_at",
@@ -86,8 +89,9 @@ def upsert_current_stations(store: Store, rows: DataFrame) -> None:
 
 def dim_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per weather station, merged day by day; silent stations are retained."""
-    rows = current_station_rows(read_staged(spark, data_dir, WEATHER, *WEATHER_LABELS))
-    daily = _NEWEST_OBSERVATION.per("landing_day").merge(
+    staged = read_staged(spark, data_dir, WEATHER, *WEATHER_LABELS, required=WEATHER.keys)
+    rows = current_station_rows(staged)
+    daily = _NEWEST_OBSERVATION.within("landing_day").merge(
         rows.withColumn("landing_day", F.col("last_landing_day"))
     )
     store = Store(spark, new_folder(spark, "warehouse"))

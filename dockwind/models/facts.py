@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwind.functions.clock import utc_day
 from dockwind.functions.keys import row_key, stable_uuid, unique_uuid
 from dockwind.models.feeds import BIKE, WEATHER
-from dockwind.models.staging import keyed, read_staged
+from dockwind.models.staging import read_staged
 from dockwind.store import Table, publish_table
 
 FACT_BIKE = Table(
@@ -62,9 +62,9 @@ def weather_fact(staged: DataFrame, *extra: str) -> DataFrame:
 
 
 def observation_fact(staged: DataFrame, *extra: str) -> DataFrame:
-    """Fact rows to be merged: the UUID depends on station and instant, and so survives updates."""
+    """Fact rows to be merged: the UUID depends only on the two keys, and so survives updates."""
     key = stable_uuid(f"unix_micros({WEATHER.instant})", "station_id")
-    return _weather_columns(keyed(WEATHER, staged).withColumn("surrogate_key", key), extra)
+    return _weather_columns(staged.withColumn("surrogate_key", key), extra)
 
 
 def _weather_columns(rows: DataFrame, extra: tuple[str, ...]) -> DataFrame:

@@ -32,9 +32,9 @@ class Feed:
     shared_fields: tuple[str, ...] = ()
 
     @property
-    def typed_fields(self) -> list[Field]:
-        """The fields whose text can be unreadable."""
-        return [field for field in self.fields if field.form is not TEXT]
+    def keys(self) -> tuple[str, str]:
+        """The fields that tell one reading from another."""
+        return "station_id", self.instant
 
     def field(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]

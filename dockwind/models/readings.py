@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockwind.functions.clock import MINUTE, hour_start
 from dockwind.functions.geo import is_position
 from dockwind.models.feeds import BIKE, WEATHER, Feed
-from dockwind.models.staging import keyed, read_staged
+from dockwind.models.staging import read_staged
 from dockwind.operators.latest import last_per_key
 
 POSITION = ("latitude", "longitude")
@@ -19,19 +19,18 @@ RAIN = "雨"
 
 
 def readings(feed: Feed, staged: DataFrame) -> DataFrame:
-    """Drop keyless rows, and repeats and corrected rows in favour of the last delivery."""
-    keys = ["station_id", feed.instant]
-    return last_per_key(keyed(feed, staged), keys, feed.delivery_order(staged))
+    """Of staged rows that have both keys, drop repeats and corrected rows for the last delivered."""
+    return last_per_key(staged, feed.keys, feed.delivery_order(staged))
 
 
 def bike_readings(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
     """The bike readings; of the descriptive texts only `labels` are read."""
-    return readings(BIKE, read_staged(spark, data_dir, BIKE, *labels))
+    return readings(BIKE, read_staged(spark, data_dir, BIKE, *labels, required=BIKE.keys))
 
 
 def weather_readings(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
     """The weather readings; of the descriptive texts only `labels` are read."""
-    return readings(WEATHER, read_staged(spark, data_dir, WEATHER, *labels))
+    return readings(WEATHER, read_staged(spark, data_dir, WEATHER, *labels, required=WEATHER.keys))
 
 
 def is_usable() -> Column:

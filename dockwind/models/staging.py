@@ -3,14 +3,14 @@
 Every step here works row by row; nothing is shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.errors import UnreadableValueError
-from dockwind.functions.forms import all_readable
+from dockwind.functions.forms import TEXT, Field, all_readable
 from dockwind.models.feeds import BIKE, ELEMENT, WEATHER, Feed
 from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
@@ -31,14 +31,22 @@ def candidates(feed: Feed, raw: DataFrame) -> DataFrame:
     return _unnest(feed, raw, feed.list_path)
 
 
-def stage(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The candidates without an unreadable value, under their model names, with their lineage."""
+def _accepted(fields: Sequence[Field], required: Collection[str]) -> str:
+    present = [f"{field.path} IS NOT NULL" for field in fields if field.name in required]
+    return " AND ".join([*present, all_readable(fields)])
+
+
+def stage(feed: Feed, raw: DataFrame, required: Collection[str] = ()) -> DataFrame:
+    """The candidates without an unreadable value, under their model names, with their lineage.
+
+    Those with a null text in one of the `required` fields are left out too.
+    """
     lineage = feed.lineage(raw)
     shared = [feed.field(name) for name in feed.shared_fields]
     outer = [f for f in feed.fields if f not in shared and not f.path.startswith(f"{ELEMENT}.")]
     # Pulling the nested texts up before unnesting reads each once, and splits the generated code
     # into methods that are small enough for the JVM to compile.
-    rows = raw.where(all_readable(shared)).selectExpr(
+    rows = raw.where(_accepted(shared, required)).selectExpr(
         *lineage,
         *(f"{field.value_sql} AS {field.name}" for field in shared),
         *(f"{field.path} AS {field.name}" for field in outer),
@@ -48,46 +56,36 @@ def stage(feed: Feed, raw: DataFrame) -> DataFrame:
     values = {field.name: f"{field.value_sql} AS {field.name}" for field in texts}
     return (
         _unnest(feed, rows, "elements")
-        .where(all_readable(texts))
+        .where(_accepted(texts, required))
         .selectExpr(*lineage, feed.place, *(values.get(f.name, f.name) for f in feed.fields))
     )
 
 
-def rejects(feed: Feed, raw: DataFrame, required: Iterable[str] = ()) -> DataFrame:
-    """The candidates that `stage` leaves out, whole, with one of `reasons` per unreadable value.
-
-    A null in one of the `required` fields is a reason too.
-    """
-    tests = {field: all_readable([field]) for field in feed.typed_fields}
-    accepted = [all_readable(feed.fields)]
-    for field in map(feed.field, required):
-        tests[field] = f"{field.path} IS NOT NULL AND {all_readable([field])}"
-        accepted.append(f"{field.path} IS NOT NULL")
+def rejects(feed: Feed, raw: DataFrame, required: Collection[str] = ()) -> DataFrame:
+    """The candidates that `stage` leaves out, whole, with one of `reasons` per field at fault."""
     reasons = ", ".join(
-        f"if({test}, NULL, named_struct('column_name', '{field.name}',"
+        f"if({_accepted([field], required)}, NULL, named_struct('column_name', '{field.name}',"
         f" 'field_name', '{field.path.rpartition('.')[2]}', 'raw_value', {field.path},"
         f" 'expected_form', '{field.form.name}'))"
-        for field, test in tests.items()
+        for field in feed.fields
+        if field.form is not TEXT or field.name in required
     )
     return (
         candidates(feed, raw)
-        .where(f"NOT ({' AND '.join(accepted)})")
+        .where(f"NOT ({_accepted(feed.fields, required)})")
         .selectExpr("*", f"array_compact(array({reasons})) AS reasons")
     )
 
 
-def read_staged(spark: SparkSession, data_dir: str, feed: Feed, *labels: str) -> DataFrame:
+def read_staged(
+    spark: SparkSession, data_dir: str, feed: Feed, *labels: str, required: Collection[str] = ()
+) -> DataFrame:
     """The staged rows of a feed's raw table; of the descriptive texts only `labels` are read."""
     feed = feed.with_labels(*labels)
-    return stage(feed, feed.read(spark, data_dir))
-
-
-def keyed(feed: Feed, staged: DataFrame) -> DataFrame:
-    """The staged rows that name both a station and an instant."""
-    return staged.where(f"station_id IS NOT NULL AND {feed.instant} IS NOT NULL")
+    return stage(feed, feed.read(spark, data_dir), required)
 
 
-def quarantine(feed: Feed, raw: DataFrame, store: Store, required: Iterable[str] = ()) -> DataFrame:
+def quarantine(feed: Feed, raw: DataFrame, store: Store, required: Collection[str] = ()) -> DataFrame:
     """Replace the feed's quarantine table with the rejects of `raw`, each once with its `copies`."""
     table = Table(f"{feed.kind}_quarantine", cluster_by=(feed.row_id,))
     rejected = rejects(feed, raw, required)

@@ -1,6 +1,7 @@
 """Ways to bring a batch into a stored table that is partitioned by `utc_day`."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -99,6 +100,12 @@ def upsert_days(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -
         store.replace(table, batch)
         return
     stored = store.read(table, distinct_days(batch, "utc_day"))
-    if changed := distinct_days(rule.changes(batch, stored), "utc_day"):
-        known = store.read(table, changed).unionByName(batch.where(F.col("utc_day").isin(changed)))
-        store.replace_partitions(table, rule.merge(known))
+    changed = distinct_days(rule.changes(batch, stored), "utc_day")
+    if not changed:
+        return
+    known = store.read(table, changed).unionByName(batch.where(F.col("utc_day").isin(changed)))
+    # With at most two rows per key there is nothing to combine before the shuffle, and the one
+    # shuffle leaves the rows evenly spread for the write.
+    merged = rule.within("utc_day").merge(known.repartition(*rule.keys))
+    merged = merged.sortWithinPartitions("utc_day", *table.cluster_by)
+    store.replace_partitions(replace(table, cluster_by=()), merged)

@@ -34,9 +34,9 @@ class MergeRule:
     least: tuple[str, ...] = ()
     greatest: tuple[str, ...] = ()
 
-    def per(self, *columns: str) -> "MergeRule":
+    def within(self, *columns: str) -> "MergeRule":
         """This rule, applied separately for each value of `columns`."""
-        return replace(self, keys=(*self.keys, *columns))
+        return replace(self, keys=(*columns, *self.keys))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         settled = (*self.keys, *self.order, *self.least, *self.greatest)

@@ -4,8 +4,7 @@ A run publishes all its tables together at its end. If it stops earlier, the war
 was, and running it again neither loses nor doubles the day.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockwind.errors import MissingDayError
-from dockwind.models.dimensions import DIM_BIKE, DIM_WEATHER, bike_dimension, weather_dimension
-from dockwind.models.facts import FACT_BIKE, FACT_WEATHER, bike_fact, weather_fact
-from dockwind.models.feeds import BIKE, FEEDS, WEATHER, Feed
+from dockwind.models.feeds import FEEDS, Feed
+from dockwind.models.marts import MARTS, Mart
 from dockwind.models.staging import refuse_rejects, rejects, stage
 from dockwind.operators.incremental import load_newer
 from dockwind.plans.landing import land_bikes, land_weather
@@ -35,37 +33,6 @@ RUN_SUMMARY_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Mart:
-    """A feed with the dimension and the fact that are built from it."""
-
-    feed: Feed
-    dimension: Table
-    dimension_rows: Callable[[DataFrame], DataFrame]
-    fact: Table
-    fact_rows: Callable[[DataFrame], DataFrame]
-    station_key: str
-    main_measure: str
-
-    @property
-    def staging(self) -> Table:
-        return Table(f"{self.feed.kind}_staging")
-
-
-MARTS = (
-    Mart(BIKE, DIM_BIKE, bike_dimension, FACT_BIKE, bike_fact, "station_id_key", "available_bikes"),
-    Mart(
-        WEATHER,
-        DIM_WEATHER,
-        weather_dimension,
-        FACT_WEATHER,
-        weather_fact,
-        "weather_station_id_key",
-        "air_temperature",
-    ),
-)
-
-
 def run_day(
     spark: SparkSession,
     landing_root: str,
@@ -100,7 +67,7 @@ def run_day(
             *(partial(_quarantine_rows, store, feed, days, strict) for feed in FEEDS),
             *(partial(_build_mart, store, mart, full_refresh, complete_days) for mart in MARTS),
         )
-        concurrently(spark, partial(_record_checks, store, day), partial(_record_summary, store, day))
+        _record_run(store, day)
     return store
 
 
@@ -194,31 +161,34 @@ def _build_mart(store: Store, mart: Mart, full_refresh: bool, complete_days: boo
     )
 
 
-def _record_checks(store: Store, day: date) -> None:
+def _summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    def describe(table: Table, station: str, instant: str) -> DataFrame:
+        return tables[table.name].selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {station}) AS station_count",
+            f"max({instant}) AS newest_at",
+        )
+
+    figures = []
+    for mart in MARTS:
+        figures += [
+            describe(mart.staging, "station_id", mart.feed.instant),
+            describe(mart.dimension, "station_id", "timestamp(NULL)"),
+            describe(mart.fact, mart.station_key, mart.feed.instant),
+        ]
+    return reduce(DataFrame.unionByName, figures)
+
+
+def _record_run(store: Store, day: date) -> None:
     suite = SOURCE_SUITE | MODEL_SUITE
-    results = run_checks({name: store.read(Table(name)) for name in suite}, suite)
-    store.replace_partitions(CHECK_RESULTS, results.select(F.lit(day).alias("load_day"), "*"))
+    tables = store.tables(suite)
 
+    def record(table: Table, rows: DataFrame) -> None:
+        store.replace_partitions(table, rows.select(F.lit(day).alias("load_day"), "*"))
 
-def _record_summary(store: Store, day: date) -> None:
-    models = []
-    for mart in MARTS:
-        for table, station, instant in (
-            (mart.staging, "station_id", mart.feed.instant),
-            (mart.dimension, "station_id", "timestamp(NULL)"),
-            (mart.fact, mart.station_key, mart.feed.instant),
-        ):
-            columns = (f"'{table.name}' AS table_name", f"string({station}) AS station", f"{instant} AS at")
-            models.append(store.read(table).selectExpr(*columns))
-            # A row of nulls keeps an empty model in the summary, and is not counted.
-            models.append(store.spark.range(1, numPartitions=1).selectExpr(columns[0], "NULL", "NULL"))
-    summary = (
-        reduce(DataFrame.union, models)
-        .groupBy("table_name")
-        .agg(
-            (F.count("*") - 1).alias("row_count"),
-            F.count_distinct("station").alias("station_count"),
-            F.max("at").alias("newest_at"),
-        )
+    concurrently(
+        store.spark,
+        lambda: record(CHECK_RESULTS, run_checks(tables, suite)),
+        lambda: record(RUN_SUMMARY, _summary(tables)),
     )
-    store.replace_partitions(RUN_SUMMARY, summary.select(F.lit(day).alias("load_day"), "*"))

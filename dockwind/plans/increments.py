@@ -55,8 +55,9 @@ def increment_daily(
     return store.read(table).drop("utc_day")
 
 
-def _landed_bike_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bike_fact(with_landing_day(read_staged(spark, data_dir, BIKE)), "landing_day")
+def _landed_bike_facts(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+    staged = read_staged(spark, data_dir, BIKE, required=required)
+    return bike_fact(with_landing_day(staged), "landing_day")
 
 
 def fact_bike_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +87,9 @@ def merge_weather_daily(store: Store, records: DataFrame) -> DataFrame:
 
     Unreadable and keyless rows go to the quarantine. Returns the fact.
     """
-    quarantine(WEATHER, records, store, required=("station_id", WEATHER.instant))
+    quarantine(WEATHER, records, store, required=WEATHER.keys)
     rows = observation_fact(
-        with_landing_day(stage(WEATHER, records)),
+        with_landing_day(stage(WEATHER, records, required=WEATHER.keys)),
         "record_id",
         "landed_at AS first_landed_at",
         "landed_at",
@@ -99,7 +100,7 @@ def merge_weather_daily(store: Store, records: DataFrame) -> DataFrame:
     def merge(batch: DataFrame) -> None:
         upsert_days(store, FACT_WEATHER_MERGED, batch, LAST_RECORD)
 
-    apply_daily(store, FACT_WEATHER_MERGED, LAST_RECORD.per("landing_day").merge(rows), merge)
+    apply_daily(store, FACT_WEATHER_MERGED, LAST_RECORD.within("landing_day").merge(rows), merge)
     return store.read(FACT_WEATHER_MERGED).drop("landed_at", "coordinate_no", "utc_day")
 
 
@@ -125,7 +126,7 @@ def repair_days(store: Store, table: Table, source: DataFrame) -> list[date]:
 
 def fact_bike_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the late rows that daily loads skipped, and compare the fact before and after."""
-    landed = written(_landed_bike_facts(spark, data_dir).where("api_request_at IS NOT NULL"))
+    landed = written(_landed_bike_facts(spark, data_dir, BIKE.instant))
     let_through = with_high_mark(landed, BIKE.instant).where(
         "high_mark IS NULL OR api_request_at > high_mark"
     )

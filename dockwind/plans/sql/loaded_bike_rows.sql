@@ -1,4 +1,7 @@
--- uses: bike_staged, loaded_rows
+-- uses: bike_staged, high_marks
+-- The rows that pass the newer-than filter, from the last batch that replaced the whole fact.
 SELECT s.*
-FROM bike_staged s
-SEMI JOIN loaded_rows l ON l.kind = 'bike' AND l.row_id = s.row_id AND l.place = s.place
+FROM bike_staged s JOIN high_marks USING (landing_day)
+WHERE kind = 'bike' AND (high_mark IS NULL OR api_request_at > high_mark)
+  AND landing_day >= (SELECT max(landing_day) FROM high_marks
+                      WHERE kind = 'bike' AND high_mark IS NULL)

@@ -11,7 +11,7 @@ from dockwind.functions.clock import MINUTE, micros_between, seconds_between, sl
 from dockwind.models.dimensions import BIKE_ATTRIBUTES, BIKE_LABELS
 from dockwind.models.feeds import BIKE, FEEDS, Feed
 from dockwind.models.readings import readings
-from dockwind.models.staging import candidates, keyed, read_staged
+from dockwind.models.staging import candidates, read_staged
 from dockwind.operators.incremental import with_high_mark, with_landing_day
 from dockwind.sources.tables import landing_days, scan_table
 from dockwind.workspace import checkpointed
@@ -35,7 +35,7 @@ def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def duplicates(feed: Feed) -> DataFrame:
         return (
-            keyed(feed, read_staged(spark, data_dir, feed))
+            read_staged(spark, data_dir, feed, required=feed.keys)
             .groupBy("station_id", F.col(feed.instant).alias("event_at"))
             .agg(
                 F.count("*").alias("row_count"),
@@ -133,9 +133,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = scan_table(spark, data_dir, feed.table, paths)
         staged = read_staged(spark, data_dir, feed)
         staged = checkpointed(
-            staged.select("feed_id", *feed.delivery_order(staged), "station_id", feed.instant)
+            staged.select("feed_id", *feed.delivery_order(staged), *feed.keys)
         )
-        steps = [raw, candidates(feed, raw), staged, keyed(feed, staged), readings(feed, staged)]
+        keyed = staged.dropna(subset=feed.keys)
+        steps = [raw, candidates(feed, raw), staged, keyed, readings(feed, keyed)]
         survivors = reduce(
             DataFrame.unionByName,
             (

@@ -1,12 +1,6 @@
--- uses: bike_staged, weather_staged
-WITH dim_bike AS (
-    SELECT DISTINCT station_id, station_name, district, address, latitude, longitude
-    FROM bike_staged WHERE landing_day = (SELECT max(landing_day) FROM bike_raw)
-), dim_weather AS (
-    SELECT DISTINCT station_id, station_name, county_name, town_name, station_altitude, latitude,
-                    longitude
-    FROM weather_staged WHERE landing_day = (SELECT max(landing_day) FROM weather_raw)
-), results(model_name, column_name, test_name, checked, failures) AS (
+-- uses: bike_staged, weather_staged, dim_bike=last_bike_dimension
+-- uses: dim_weather=last_weather_dimension
+WITH results(model_name, column_name, test_name, checked, failures) AS (
     SELECT 'bike_staging', unnest(['station_id', 'available_bikes']), 'not_null', count(*),
            count(*) - unnest([count(station_id), count(available_bikes)])
     FROM bike_staged

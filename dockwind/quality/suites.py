@@ -1,25 +1,28 @@
 """The 34 checks declared on the raw tables and the models, and the jobs that run them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.models.dimensions import (
-    DIM_BIKE,
-    DIM_WEATHER,
-    WEATHER_ATTRIBUTES,
-    bike_dimension,
-    weather_dimension,
-)
-from dockwind.models.facts import FACT_BIKE, FACT_WEATHER, bike_fact, weather_fact
-from dockwind.models.feeds import BIKE, FEEDS, WEATHER, Feed
+from dockwind.functions.clock import local_day
+from dockwind.models.dimensions import DIM_BIKE, DIM_WEATHER, WEATHER_ATTRIBUTES
+from dockwind.models.facts import FACT_BIKE, FACT_WEATHER
+from dockwind.models.feeds import BIKE, FEEDS, WEATHER
+from dockwind.models.marts import MARTS, Mart
 from dockwind.models.staging import read_staged
-from dockwind.operators.incremental import with_landing_day
-from dockwind.quality.checks import Between, NotNull, Relationship, Unique, failing_rows, run_checks
+from dockwind.quality.checks import (
+    Between,
+    NotNull,
+    Relationship,
+    Unique,
+    failing_keys,
+    failing_rows,
+    run_checks,
+)
 from dockwind.sources.tables import landing_days, scan_table
-from dockwind.store import Table, publish_table
-from dockwind.workspace import concurrently, new_folder, written
+from dockwind.store import Store, Table, publish_table
+from dockwind.workspace import concurrently, new_folder
 
 SOURCE_SUITE = {
     BIKE.table: [
@@ -78,28 +81,39 @@ def source_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(Table("source_check_failures"), counted)
 
 
-def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the six models, run their 22 checks and store the results.
+def _built_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six models as after a daily run: facts of all days, dimensions of the last one only."""
+    store = Store(spark, new_folder(spark, "warehouse"))
 
-    As after a daily run, the facts hold all days and each dimension only the last one.
-    """
+    def build(mart: Mart) -> None:
+        feed = mart.feed
+        store.replace(mart.staging, read_staged(spark, data_dir, feed, *feed.labels))
+        staged = store.read(mart.staging)
+        is_last = local_day("landed_at").isin(landing_days(spark, data_dir, feed.table)[-1:])
+        concurrently(
+            spark,
+            lambda: store.replace(mart.dimension, mart.dimension_rows(staged.where(is_last))),
+            lambda: store.replace(mart.fact, mart.fact_rows(staged)),
+        )
 
-    def staged_and_last_day(feed: Feed) -> tuple[DataFrame, DataFrame]:
-        staged = with_landing_day(read_staged(spark, data_dir, feed, *feed.labels))
-        staged = written(staged)
-        last_day = landing_days(spark, data_dir, feed.table)[-1:]
-        return staged, staged.where(F.col("landing_day").isin(last_day))
+    with store:
+        concurrently(spark, *(partial(build, mart) for mart in MARTS))
+    return store.tables(MODEL_SUITE)
 
-    (bikes, last_bikes), (weather, last_weather) = concurrently(
-        spark, lambda: staged_and_last_day(BIKE), lambda: staged_and_last_day(WEATHER)
-    )
-    models = {
-        "bike_staging": bikes,
-        "weather_staging": weather,
-        DIM_BIKE.name: bike_dimension(last_bikes),
-        DIM_WEATHER.name: weather_dimension(last_weather),
-        FACT_BIKE.name: bike_fact(bikes),
-        FACT_WEATHER.name: weather_fact(weather),
+
+def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six models, run their 22 checks and store the results."""
+    results = run_checks(_built_models(spark, data_dir), MODEL_SUITE)
+    return publish_table(Table("model_checks"), results.withColumnRenamed("table_name", "model_name"))
+
+
+def station_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the stations behind failed model checks: doubled in a dimension or missing from it."""
+    suite = {
+        name: [check for check in checks if check.column != "surrogate_key"]
+        for name, checks in MODEL_SUITE.items()
     }
-    results = run_checks(models, MODEL_SUITE).withColumnRenamed("table_name", "model_name")
-    return publish_table(Table("model_checks"), results)
+    failures = failing_keys(_built_models(spark, data_dir), suite).selectExpr(
+        "table_name AS model_name", "test_name", "value AS station_id", "row_count"
+    )
+    return publish_table(Table("station_key_failures"), failures)

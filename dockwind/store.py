@@ -24,12 +24,27 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout. With `cluster_by`, files are evened out in size and sorted."""
+    """A table's name and layout. With `cluster_by`, files are evened out in size and sorted.
+
+    `many_partitions` marks a table whose write is bound by opening files, not by its bytes.
+    """
 
     name: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     format: str = "parquet"
+    many_partitions: bool = False
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they should reach the writing tasks. Large partitions get several tasks."""
+        if not self.cluster_by:
+            return rows
+        order = (*self.partition_by, *self.cluster_by)
+        if self.many_partitions:
+            rows = rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *order)
+        else:
+            rows = rows.hint("rebalance", *(self.partition_by or self.cluster_by))
+        return rows.sortWithinPartitions(*order)
 
 
 class Store:
@@ -84,6 +99,9 @@ class Store:
         ]
         return reader.load(folders, basePath=base) if folders else reader.load([])
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: self.read(Table(name)) for name in names}
+
     def declare(self, table: Table, schema: StructType) -> None:
         """Create the table, empty, if it is missing."""
         if table not in self:
@@ -119,8 +137,8 @@ class Store:
 
     def register_views(self) -> list[str]:
         """Offer every table to `spark.sql` under its name, and return the names."""
-        for name in self._tables:
-            self.read(Table(name)).createOrReplaceTempView(name)
+        for name, rows in self.tables(self._tables).items():
+            rows.createOrReplaceTempView(name)
         return sorted(self._tables)
 
     def unused_folders(self) -> list[str]:
@@ -143,13 +161,9 @@ class Store:
         }
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        if table.cluster_by:
-            # Unlike repartition, rebalance spreads a large day over as many tasks as it needs.
-            rows = rows.hint("rebalance", *(table.partition_by or table.cluster_by))
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
         write = f"write={self._number + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{table.name}/{write}"
-        rows.write.partitionBy(*table.partition_by).save(folder, table.format)
+        table.arrange(rows).write.partitionBy(*table.partition_by).save(folder, table.format)
         partitions = [""]
         for _ in table.partition_by:
             partitions = [

@@ -35,7 +35,7 @@ def _consume_files(
     every: str | None,
     load: Callable[[DataFrame, Store], None],
 ) -> None:
-    """Hand `load` each batch's staged rows, and quarantine what cannot be staged."""
+    """Hand `load` each batch's raw rows, and quarantine what cannot be staged."""
 
     def apply(batch: DataFrame, store: Store) -> None:
         raw = checkpointed(raw_rows(feed, batch))
@@ -43,7 +43,7 @@ def _consume_files(
             store.spark,
             lambda: store.append(malformed_table(feed.kind), malformed(batch)),
             lambda: store.append(rejected_table(feed.kind), rejects(feed, raw)),
-            lambda: load(stage(feed, raw), store),
+            lambda: load(raw, store),
         )
 
     consume(day_files(files, feed.kind).drop("kind"), root, f"{feed.kind}_fact", apply, every=every)
@@ -52,8 +52,8 @@ def _consume_files(
 def load_bike_files(files: DataFrame, root: str, every: str | None = None) -> None:
     """Append the entries of each bike file to the status fact, exactly once."""
 
-    def load(staged: DataFrame, store: Store) -> None:
-        store.append(FACT_BIKE, bike_fact(staged, "file_id", "entry_no"))
+    def load(raw: DataFrame, store: Store) -> None:
+        store.append(FACT_BIKE, bike_fact(stage(BIKE, raw), "file_id", "entry_no"))
 
     _consume_files(BIKE, files, root, every, load)
 
@@ -61,7 +61,8 @@ def load_bike_files(files: DataFrame, root: str, every: str | None = None) -> No
 def load_weather_files(files: DataFrame, root: str, every: str | None = None) -> None:
     """Upsert the observations of each weather file; the last delivery of an observation wins."""
 
-    def load(staged: DataFrame, store: Store) -> None:
+    def load(raw: DataFrame, store: Store) -> None:
+        staged = stage(WEATHER, raw, required=WEATHER.keys)
         observations = LAST_FILE.merge(observation_fact(staged, *LAST_FILE.order))
         upsert_days(store, FACT_WEATHER, checkpointed(observations), LAST_FILE)
 

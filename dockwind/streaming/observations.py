@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockwind.functions.clock import HOUR, MINUTE, micros_between, slot, utc_day
 from dockwind.models.feeds import WEATHER
 from dockwind.models.readings import is_rainy
-from dockwind.models.staging import keyed, stage
+from dockwind.models.staging import stage
 from dockwind.operators.incremental import distinct_days, upsert_days
 from dockwind.operators.latest import MergeRule
 from dockwind.sources.replay import replay, replay_in_order
@@ -39,7 +39,7 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
     twice the tolerance, so the watermark frees old state without ever dropping a row.
     """
     observation = ["station_id", "observation_timestamp", "air_temperature", "county_name"]
-    measured = keyed(WEATHER, stage(WEATHER, records)).where("air_temperature IS NOT NULL")
+    measured = stage(WEATHER, records, required=WEATHER.keys).where("air_temperature IS NOT NULL")
     is_timely = F.abs(micros_between("observation_timestamp", "landed_at")) <= TIMELY
     windows = (
         measured.where(is_timely)
@@ -131,7 +131,7 @@ def track_rain(records: DataFrame, root: str, every: str | None = None) -> None:
     A session window would need a watermark, which drops late records and withholds open spells.
     """
     rainy = (
-        keyed(WEATHER, stage(WEATHER, records))
+        stage(WEATHER, records, required=WEATHER.keys)
         .where(is_rainy())
         .select("station_id", F.col(WEATHER.instant).alias("at"))
         .withColumn("utc_day", utc_day("at"))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from dockwind.functions.clock import utc_day
 from dockwind.models.feeds import BIKE
-from dockwind.models.staging import keyed, stage
+from dockwind.models.staging import stage
 from dockwind.operators.incremental import upsert, upsert_days
 from dockwind.operators.latest import MergeRule, first_per_key
 from dockwind.operators.series import Running, runs, with_running
@@ -35,7 +35,7 @@ _RUN_COLUMNS = (
 
 def track_status(snapshots: DataFrame, root: str, every: str | None = None) -> None:
     """Keep one row per station with its newest status, from snapshots in any order."""
-    statuses = keyed(BIKE, stage(_STATUS_FEED, snapshots)).selectExpr(
+    statuses = stage(_STATUS_FEED, snapshots, required=BIKE.keys).selectExpr(
         "station_id",
         "snapshot_id",
         "api_request_at",
@@ -113,7 +113,7 @@ def update_alerts(batch: DataFrame, store: Store) -> None:
 
 def raise_alerts(snapshots: DataFrame, root: str, every: str | None = None) -> None:
     """Keep a table of stockout alerts, from snapshots whose batches follow the delivery order."""
-    rows = keyed(BIKE, stage(_ALERT_FEED, snapshots)).selectExpr(
+    rows = stage(_ALERT_FEED, snapshots, required=BIKE.keys).selectExpr(
         "station_id",
         "api_request_at",
         *_DELIVERY,
