@@ -19,47 +19,41 @@ TOP_STATIONS = 10
 GRID_STEP = 10 * MINUTE
 GRID_REACH = HOUR
 
+_NEXT_INSTANT = {"next_at": "api_request_at"}
+
 
 def occupancy() -> Column:
     """The share of a usable reading's docks that hold a bike."""
     return F.try_divide("available_bikes", "total_docks")
 
 
-def station_hours(usable: DataFrame) -> DataFrame:
-    """Usable readings summarised per station and clock hour."""
-    return usable.groupBy("station_id", hour_start("api_request_at").alias("hour_start")).agg(
-        F.count("*").alias("reading_count"),
-        F.min("available_bikes").alias("min_bikes"),
-        F.max("available_bikes").alias("max_bikes"),
-        F.avg("available_bikes").alias("mean_bikes"),
-        F.max_by("available_bikes", "api_request_at").alias("closing_bikes"),
-        F.max_by("total_docks", "api_request_at").alias("closing_docks"),
-        F.avg(occupancy()).alias("mean_occupancy"),
-        F.expr("avg(int(available_bikes = 0)) AS empty_share"),
-        F.expr("avg(int(empty_docks = 0)) AS full_share"),
-        F.avg("electric_bikes").alias("mean_electric_bikes"),
+def station_hours(readings: DataFrame) -> DataFrame:
+    """The usable bike readings, summarised per station and clock hour."""
+    return (
+        readings.where(is_usable())
+        .groupBy("station_id", hour_start("api_request_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.min("available_bikes").alias("min_bikes"),
+            F.max("available_bikes").alias("max_bikes"),
+            F.avg("available_bikes").alias("mean_bikes"),
+            F.max_by("available_bikes", "api_request_at").alias("closing_bikes"),
+            F.max_by("total_docks", "api_request_at").alias("closing_docks"),
+            F.avg(occupancy()).alias("mean_occupancy"),
+            F.expr("avg(int(available_bikes = 0)) AS empty_share"),
+            F.expr("avg(int(empty_docks = 0)) AS full_share"),
+            F.avg("electric_bikes").alias("mean_electric_bikes"),
+        )
     )
 
 
-def bike_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Availability per bike station and hour, the base table for dashboards."""
-    return station_hours(bike_readings(spark, data_dir).where(is_usable())).drop("closing_docks")
-
-
-def _with_newest_labels(station_days: DataFrame) -> DataFrame:
-    """Give all days of a station the `labels` of its last one; there is one row per day."""
-    newest = F.max_by("labels", "local_day").over(Window.partitionBy("station_id"))
-    return station_days.withColumn("labels", newest).select("*", "labels.*")
-
-
-def district_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_rollup(readings: DataFrame) -> DataFrame:
     """Daily availability by district, by city and overall, each station placed where it is now."""
     station_days = (
-        bike_readings(spark, data_dir, "city", "district")
-        .withColumn("usable", is_usable())
+        readings.withColumn("usable", is_usable())
         .groupBy("station_id", local_day("api_request_at").alias("local_day"))
         .agg(
-            F.expr("max_by(struct(city, district), api_request_at) AS labels"),
+            F.expr("max_by(struct(city, district), api_request_at) AS area"),
             F.expr("count_if(usable) AS readings"),
             F.expr("sum(double(available_bikes)) FILTER (WHERE usable) AS bikes"),
             F.expr("sum(double(total_docks)) FILTER (WHERE usable) AS docks"),
@@ -67,38 +61,33 @@ def district_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(usable AND empty_docks = 0) AS full_readings"),
         )
     )
-    area = ["local_day", "city", "district"]
+    figures = {
+        "station_count": "count(*)",
+        "reading_count": "sum(readings)",
+        "occupancy": "sum(bikes) / sum(docks)",
+        "empty_share": "sum(empty_readings) / sum(readings)",
+        "full_share": "sum(full_readings) / sum(readings)",
+    }
+    newest_area = F.max_by("area", "local_day").over(Window.partitionBy("station_id"))
+    levels = ["local_day", "city", "district"]
     return (
-        _with_newest_labels(station_days)
+        station_days.withColumn("area", newest_area)
         .where("readings > 0")
-        .groupingSets([area, area[:2], area[:1]], *area)
+        .select("*", "area.*")
+        .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(
             F.expr("decode(grouping_id(), 0, 'district', 1, 'city', 'all') AS area_level"),
-            F.expr("count(*) AS station_count"),
-            F.expr("sum(readings) AS reading_count"),
-            F.expr("sum(bikes) / sum(docks) AS occupancy"),
-            F.expr("sum(empty_readings) / sum(readings) AS empty_share"),
-            F.expr("sum(full_readings) / sum(readings) AS full_share"),
-        )
-        .select(
-            "local_day",
-            "area_level",
-            "city",
-            "district",
-            "station_count",
-            "reading_count",
-            "occupancy",
-            "empty_share",
-            "full_share",
+            *(F.expr(f"{figure} AS {name}") for name, figure in figures.items()),
         )
+        .select("local_day", "area_level", "city", "district", *figures)
     )
 
 
-def find_stockouts(usable: DataFrame) -> DataFrame:
+def find_stockouts(readings: DataFrame) -> DataFrame:
     """The unbroken runs of usable readings in which a station was empty, or full."""
-    state = F.expr("CASE WHEN available_bikes = 0 THEN 'empty' WHEN empty_docks = 0 THEN 'full' END")
+    state = "CASE WHEN available_bikes = 0 THEN 'empty' WHEN empty_docks = 0 THEN 'full' END"
     episodes = runs(
-        usable.withColumn("dock_state", state),
+        readings.where(is_usable()).withColumn("dock_state", F.expr(state)),
         "station_id",
         "api_request_at",
         ["dock_state"],
@@ -116,56 +105,62 @@ def find_stockouts(usable: DataFrame) -> DataFrame:
     )
 
 
-def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period in which a station had no bike to take or no dock to return one to."""
-    return find_stockouts(bike_readings(spark, data_dir).where(is_usable()))
-
-
-def top_stockout_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's ten stations that spent the most time without a bike.
+def time_without_bikes(readings: DataFrame) -> DataFrame:
+    """Per station, its newest city and name, and its `empty_seconds` of `observed_seconds`.
 
     A usable reading holds until the next, but for half an hour at most; the last holds no time.
     """
-    readings = bike_readings(spark, data_dir, "city", "station_name").withColumn("usable", is_usable())
     steps = with_neighbours(
-        readings,
+        readings.withColumn("usable", is_usable()),
         ["station_id", "usable"],
         "api_request_at",
         LONGEST_STEP,
-        following={"next_at": "api_request_at"},
+        following=_NEXT_INSTANT,
     )
     held = F.coalesce(micros_between("api_request_at", "next_at"), F.lit(LONGEST_STEP))
-    # Every reading without a close successor was credited the full half hour, the last one too.
+    # That credits the last reading with half an hour too, which is taken off again here.
     last_bikes = "max_by(available_bikes, api_request_at) FILTER (WHERE usable)"
     empty_time = (
         "sum(held) FILTER (WHERE usable AND available_bikes = 0)"
         f" - if({last_bikes} = 0, {LONGEST_STEP}, 0)"
     )
     observed_time = f"sum(held) FILTER (WHERE usable) - {LONGEST_STEP}"
-    totals = (
+    return (
         steps.withColumn("held", held)
         .groupBy("station_id")
         .agg(
-            F.expr("max_by(struct(city, station_name), api_request_at) AS labels"),
-            F.expr(f"({empty_time}) div {SECOND} AS empty_seconds"),
-            F.expr(f"({observed_time}) div {SECOND} AS observed_seconds"),
+            F.max_by("city", "api_request_at").alias("city"),
+            F.max_by("station_name", "api_request_at").alias("station_name"),
+            F.expr(f"zeroifnull({empty_time}) div {SECOND} AS empty_seconds"),
+            F.expr(f"zeroifnull({observed_time}) div {SECOND} AS observed_seconds"),
         )
-        .where("empty_seconds > 0")
-        .select("*", "labels.*")
     )
+
+
+def emptiest_stations(readings: DataFrame, per_city: int = TOP_STATIONS) -> DataFrame:
+    """Each city's stations that spent the most time without a bike, ranked."""
     worst_first = Window.partitionBy("city").orderBy(F.desc("empty_seconds"), "station_id")
     return (
-        totals.withColumn("city_rank", F.row_number().over(worst_first))
-        .where(F.col("city_rank") <= TOP_STATIONS)
-        .select("city", "city_rank", "station_id", "station_name", "empty_seconds", "observed_seconds")
-        .withColumn("empty_share", F.col("empty_seconds") / F.col("observed_seconds"))
+        time_without_bikes(readings)
+        .where("empty_seconds > 0")
+        .withColumn("city_rank", F.row_number().over(worst_first))
+        .where(F.col("city_rank") <= per_city)
+        .selectExpr(
+            "city",
+            "city_rank",
+            "station_id",
+            "station_name",
+            "empty_seconds",
+            "observed_seconds",
+            "empty_seconds / observed_seconds AS empty_share",
+        )
     )
 
 
 def resample(readings: DataFrame) -> DataFrame:
     """Repeat each reading at every grid mark until the next reading, for less than an hour."""
     steps = with_neighbours(
-        readings, ["station_id"], "api_request_at", GRID_REACH, following={"next_at": "api_request_at"}
+        readings, ["station_id"], "api_request_at", GRID_REACH, following=_NEXT_INSTANT
     )
     expires_at = f"coalesce(next_at, timestamp_micros(unix_micros(api_request_at) + {GRID_REACH}))"
     first_mark = slot("api_request_at", GRID_STEP, GRID_STEP - 1)
@@ -174,20 +169,39 @@ def resample(readings: DataFrame) -> DataFrame:
         steps.where(first_mark <= last_mark)
         .withColumn("mark", F.explode(F.sequence(first_mark, last_mark)))
         .withColumn("grid_at", F.timestamp_micros(F.col("mark") * GRID_STEP))
-        .withColumn("carried", micros_between("api_request_at", "grid_at") >= GRID_STEP)
-        .drop("mark", "next_at")
+        .select(
+            "station_id",
+            "grid_at",
+            F.col("api_request_at").alias("source_at"),
+            "available_bikes",
+            "empty_docks",
+            "total_docks",
+            "is_active",
+            (micros_between("api_request_at", "grid_at") >= GRID_STEP).alias("carried"),
+        )
     )
 
 
+def bike_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability per bike station and hour, the base table for dashboards."""
+    return station_hours(bike_readings(spark, data_dir)).drop("closing_docks")
+
+
+def district_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bike availability by district, by city and overall."""
+    return area_rollup(bike_readings(spark, data_dir, "city", "district"))
+
+
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period in which a station had no bike to take or no dock to return one to."""
+    return find_stockouts(bike_readings(spark, data_dir))
+
+
+def top_stockout_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's ten stations that spent the most time without a bike."""
+    return emptiest_stations(bike_readings(spark, data_dir, "city", "station_name"))
+
+
 def bike_status_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike readings on a regular ten-minute grid, carried over short outages."""
-    return resample(bike_readings(spark, data_dir)).selectExpr(
-        "station_id",
-        "grid_at",
-        "api_request_at AS source_at",
-        "available_bikes",
-        "empty_docks",
-        "total_docks",
-        "is_active",
-        "carried",
-    )
+    return resample(bike_readings(spark, data_dir))

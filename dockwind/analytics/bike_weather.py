@@ -1,4 +1,7 @@
-"""Bikes and weather together, linked by where their stations stand."""
+"""Bikes and weather together, linked by where their stations stand.
+
+The functions here take the bike readings and the weather readings.
+"""
 
 import math
 from functools import partial
@@ -7,24 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.analytics.flows import flow_figures, with_steps
-from dockwind.functions.clock import HOUR, hour_start, local_hour, utc_day
+from dockwind.functions.clock import HOUR, local_hour, utc_day
 from dockwind.models.feeds import BIKE, WEATHER
-from dockwind.models.readings import (
-    POSITION,
-    bike_readings,
-    per_hour,
-    stations,
-    weather_readings,
-)
+from dockwind.models.readings import POSITION, bike_readings, per_hour, stations, weather_readings
 from dockwind.operators.series import asof_join
 from dockwind.operators.spatial import nearest
 from dockwind.store import Table, publish_table
 from dockwind.workspace import checkpointed, concurrently, written
 
 BRIDGE = Table("bridge_bike_weather")
-BIKE_WEATHER = Table(
-    "fact_bike_weather", partition_by=("utc_day",), cluster_by=("station_id", "api_request_at")
-)
+BIKE_WEATHER = Table("fact_bike_weather", partition_by=("utc_day",), cluster_by=BIKE.keys)
 OLDEST_OBSERVATION = HOUR
 # A weather station's timeline is copied once for this many of the bike stations that it serves.
 STATIONS_PER_LANE = 256
@@ -40,65 +35,60 @@ def _as_weather(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("station_id", "weather_station_id")
 
 
-def nearest_weather(
-    bike_stations: DataFrame, weather_stations: DataFrame, count: int = 1, within_m: float = math.inf
+def _nearest_weather(
+    bike_stations: DataFrame,
+    weather_stations: DataFrame,
+    count: int = 1,
+    within_m: float = math.inf,
 ) -> DataFrame:
     """The `weather_station_id` and `distance_m` nearest to each placed bike `station_id`."""
-    probes, targets = (rows.where("latitude IS NOT NULL") for rows in (bike_stations, weather_stations))
-    return nearest(probes, "station_id", _as_weather(targets), "weather_station_id", count, within_m)
+    probes = bike_stations.where("latitude IS NOT NULL")
+    targets = _as_weather(weather_stations.where("latitude IS NOT NULL"))
+    return nearest(probes, "station_id", targets, "weather_station_id", count, within_m)
 
 
-def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bridge from every bike station to its nearest weather station, however far."""
-    bikes, weather = _computed_together(
-        stations(bike_readings(spark, data_dir), BIKE.instant),
-        stations(weather_readings(spark, data_dir), WEATHER.instant),
+def bridge(bikes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every bike station with its position and its nearest weather station, however far."""
+    docks, masts = _computed_together(
+        stations(bikes, BIKE.instant), stations(weather, WEATHER.instant)
     )
-    return publish_table(BRIDGE, bikes.join(nearest_weather(bikes, weather), "station_id", "left"))
+    return docks.join(_nearest_weather(docks, masts), "station_id", "left")
+
 
+def with_latest_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Give each bike reading the latest recent observation of its nearest weather station.
 
-def attach_observations(bikes: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
-    """Give each bike reading the latest recent observation of its linked `weather_station_id`."""
-    links = checkpointed(links.select("station_id", "weather_station_id"))
+    Apart from the station and its coordinates, the two sides must not share column names.
+    """
+    bikes, weather = _computed_together(bikes, weather)
+    links = _nearest_weather(stations(bikes, BIKE.instant), stations(weather, WEATHER.instant))
+    links = checkpointed(links.drop("distance_m"))
     served = links.groupBy("weather_station_id")
     lanes = written(served.agg(F.ceil(F.count("*") / STATIONS_PER_LANE).alias("lanes")))
-    routed = written(links.join(lanes, "weather_station_id"))
-    # A bike station without a link meets no observation, and so can have a lane of its own.
-    lane = F.expr("coalesce(pmod(xxhash64(station_id), lanes), station_id)")
-    requests = bikes.join(routed, "station_id", "left").withColumn("lane", lane).drop("lanes")
+    requests = (
+        bikes.join(written(links.join(lanes, "weather_station_id")), "station_id", "left")
+        # A bike station without a link meets no observation, and so can have a lane of its own.
+        .withColumn("lane", F.expr("coalesce(pmod(xxhash64(station_id), lanes), station_id)"))
+        .drop("lanes", *POSITION)
+    )
     timelines = (
-        observations.join(lanes, "weather_station_id")
+        _as_weather(weather)
+        .join(lanes, "weather_station_id")
         .withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
-        .drop("lanes")
+        .drop("lanes", *POSITION)
     )
     keys = ["weather_station_id", "lane"]
     joined = asof_join(requests, timelines, keys, BIKE.instant, WEATHER.instant, OLDEST_OBSERVATION)
     return joined.drop("lane")
 
 
-def bike_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every bike reading with the weather that its nearest station had last observed."""
-    counts = ("available_bikes", "empty_docks")
-    measures = ("air_temperature", "relative_humidity", "precipitation", "weather_description")
-    observations = weather_readings(spark, data_dir, "weather_description")
-    bikes, weather = _computed_together(
-        bike_readings(spark, data_dir).select("station_id", BIKE.instant, *POSITION, *counts),
-        observations.select("station_id", WEATHER.instant, *POSITION, *measures),
-    )
-    links = nearest_weather(stations(bikes, BIKE.instant), stations(weather, WEATHER.instant))
-    joined = attach_observations(bikes.drop(*POSITION), links, _as_weather(weather.drop(*POSITION)))
-    stored = publish_table(BIKE_WEATHER, joined.withColumn("utc_day", utc_day(BIKE.instant)))
-    return stored.drop("utc_day")
-
-
-def bike_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_temperatures(bikes: DataFrame, weather: DataFrame) -> DataFrame:
     """The hourly temperature at each bike station, weighing sources by inverse squared distance."""
-    mean = F.avg("air_temperature").alias("temperature")
-    bikes, hours = _computed_together(
-        stations(bike_readings(spark, data_dir), BIKE.instant),
-        per_hour(weather_readings(spark, data_dir), WEATHER.instant, mean),
+    docks, hours = _computed_together(
+        stations(bikes, BIKE.instant),
+        per_hour(weather, WEATHER.instant, F.avg("air_temperature").alias("temperature")),
     )
-    sources = nearest_weather(bikes, stations(hours, "hour_start"), SOURCES, SOURCE_RADIUS_M)
+    sources = _nearest_weather(docks, stations(hours, "hour_start"), SOURCES, SOURCE_RADIUS_M)
     weight = 1 / F.pow(F.greatest("distance_m", F.lit(1.0)), 2)
     estimate = F.sum(weight * F.col("temperature")) / F.sum(weight)
     # Float error must not push a mean outside the range of its values.
@@ -114,44 +104,43 @@ def bike_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def demand_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bikes taken per station and hour, with rain and temperature at the nearest station.
+def demand_with_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per bike station and hour: its newest `city`, the bikes taken, and the nearest weather.
 
     An hour is `wet` if the rain total rose within it, so it needs two totals to be judged at all.
     """
-    gauged = "FILTER (WHERE precipitation >= 0)"
-    first_total, last_total = (f"{end}(precipitation, {WEATHER.instant})" for end in ("min_by", "max_by"))
-    bikes, weather = _computed_together(
+    gauged_at = F.when(F.col("precipitation") >= 0, F.col(WEATHER.instant))
+    has_risen = F.max_by("precipitation", gauged_at) > F.min_by("precipitation", gauged_at)
+    bike_hours, weather_hours = _computed_together(
         per_hour(
-            with_steps(bike_readings(spark, data_dir, "city")),
+            with_steps(bikes),
             BIKE.instant,
             F.max_by("city", BIKE.instant).alias("city"),
             *flow_figures(),
         ),
         per_hour(
-            weather_readings(spark, data_dir),
+            weather,
             WEATHER.instant,
-            F.expr(f"count(*) {gauged} AS totals"),
-            F.expr(f"{last_total} {gauged} > {first_total} {gauged} AS wet"),
+            F.count(gauged_at).alias("totals"),
+            has_risen.alias("wet"),
             F.avg("air_temperature").alias("temperature"),
         ),
     )
-    bike_stations = stations(bikes, "hour_start", "city")
-    links = nearest_weather(bike_stations, stations(weather, "hour_start"))
+    docks = stations(bike_hours, "hour_start", "city")
+    links = _nearest_weather(docks, stations(weather_hours, "hour_start"))
     return (
-        bikes.where("step_count > 0")
+        bike_hours.where("step_count > 0")
         .selectExpr("station_id", "hour_start", "bikes_taken AS demand")
-        .join(links.join(bike_stations, "station_id"), "station_id")
-        .join(_as_weather(weather.where("totals >= 2")), ["weather_station_id", "hour_start"])
+        .join(links.join(docks, "station_id"), "station_id")
+        .join(_as_weather(weather_hours.where("totals >= 2")), ["weather_station_id", "hour_start"])
         .select("station_id", "hour_start", "city", "demand", "wet", "temperature")
     )
 
 
-def rain_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes taken in wet against dry hours, per city and local hour of the day."""
+def compare_wet_and_dry(hours: DataFrame) -> DataFrame:
+    """The mean of `demand_with_weather` in wet and in dry hours, per city and hour of the day."""
     return (
-        demand_hours(spark, data_dir)
-        .groupBy("city", local_hour("hour_start").alias("local_hour"))
+        hours.groupBy("city", local_hour("hour_start").alias("local_hour"))
         .agg(
             F.expr("count_if(wet) AS wet_hours"),
             F.expr("count_if(NOT wet) AS dry_hours"),
@@ -160,3 +149,37 @@ def rain_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("wet_to_dry", F.try_divide("wet_mean", "dry_mean"))
     )
+
+
+def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bridge from every bike station to its nearest weather station."""
+    links = bridge(bike_readings(spark, data_dir), weather_readings(spark, data_dir))
+    return publish_table(BRIDGE, links)
+
+
+def bike_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every bike reading with the weather that its nearest station had last observed."""
+    counts = ("available_bikes", "empty_docks")
+    measures = ("air_temperature", "relative_humidity", "precipitation", "weather_description")
+    joined = with_latest_weather(
+        bike_readings(spark, data_dir).select(*BIKE.keys, *POSITION, *counts),
+        weather_readings(spark, data_dir, *measures).select(*WEATHER.keys, *POSITION, *measures),
+    )
+    stored = publish_table(BIKE_WEATHER, joined.withColumn("utc_day", utc_day(BIKE.instant)))
+    return stored.drop("utc_day")
+
+
+def bike_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly temperature at each bike station, estimated from the weather stations near it."""
+    return estimate_temperatures(bike_readings(spark, data_dir), weather_readings(spark, data_dir))
+
+
+def demand_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes taken per station and hour, with rain and temperature at the nearest station."""
+    bikes = bike_readings(spark, data_dir, "city")
+    return demand_with_weather(bikes, weather_readings(spark, data_dir))
+
+
+def rain_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bike demand in wet against dry hours, per city and local hour of the day."""
+    return compare_wet_and_dry(demand_hours(spark, data_dir))

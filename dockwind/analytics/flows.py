@@ -36,10 +36,11 @@ def flow_figures() -> list[Column]:
     ]
 
 
-def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_flows(readings: DataFrame) -> DataFrame:
     """The bikes taken and returned per station and local day, with the busiest hour."""
+    busiest = "min_by(hour, (-bikes_taken, hour)) FILTER (WHERE bikes_taken > 0)"
     return (
-        with_steps(bike_readings(spark, data_dir).where(is_usable()))
+        with_steps(readings.where(is_usable()))
         .where("change IS NOT NULL")
         .groupBy("station_id", hour_start("api_request_at").alias("hour_start"))
         .agg(*flow_figures())
@@ -50,14 +51,14 @@ def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("bikes_taken").alias("bikes_taken"),
             F.sum("bikes_returned").alias("bikes_returned"),
             F.expr("sum(bikes_returned - bikes_taken) AS net_change"),
-            F.expr("min_by(hour, (-bikes_taken, hour)) FILTER (WHERE bikes_taken > 0) AS peak_hour"),
+            F.expr(f"{busiest} AS peak_hour"),
         )
     )
 
 
-def rebalancing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def truck_visits(readings: DataFrame) -> DataFrame:
     """The jumps in a station's bikes that point to a truck, and when the station next ran out."""
-    steps = with_steps(bike_readings(spark, data_dir).where(is_usable()))
+    steps = with_steps(readings.where(is_usable()))
     is_jump = F.expr(f"abs(change) >= {TRUCK_BIKES} AND 5 * abs(change) >= 2 * total_docks")
     is_stockout = F.expr("available_bikes = 0 OR empty_docks = 0")
 
@@ -83,3 +84,13 @@ def rebalancing_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("change") > 0, "delivery").otherwise("removal").alias("move_type"),
         F.when(soon, F.col("stockout_at")).alias("next_stockout_at"),
     )
+
+
+def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes taken and returned per station and day, estimated from the snapshots."""
+    return daily_flows(bike_readings(spark, data_dir))
+
+
+def rebalancing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jumps in bike counts that point to a service truck, and how long they helped."""
+    return truck_visits(bike_readings(spark, data_dir))

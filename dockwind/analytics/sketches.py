@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockwind.analytics.availability import occupancy
 from dockwind.functions.clock import is_weekend, local_hour, seconds_between
-from dockwind.models.feeds import FEEDS, WEATHER
+from dockwind.models.feeds import FEEDS, WEATHER, Feed
 from dockwind.models.readings import bike_readings, is_usable
 from dockwind.models.staging import read_staged
 from dockwind.operators.incremental import with_landing_day
@@ -48,19 +48,11 @@ def coverage_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct stations and observations per county, estimated from stored daily sketches."""
-    staged = read_staged(spark, data_dir, WEATHER, "county_name", required=WEATHER.keys)
-    sketches = coverage_sketches(staged)
-    return coverage_estimates(publish_table(COVERAGE_SKETCHES, sketches))
-
-
-def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_quantiles(readings: DataFrame) -> DataFrame:
     """The spread of station occupancy per city, type of day and local hour."""
     quantiles = F.percentile_approx(occupancy(), [0.1, 0.5, 0.9], OCCUPANCY_ACCURACY)
     return (
-        bike_readings(spark, data_dir, "city")
-        .where(is_usable())
+        readings.where(is_usable())
         .groupBy(
             "city",
             is_weekend("api_request_at").alias("is_weekend"),
@@ -73,28 +65,38 @@ def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late rows land, far into the tail: it tells how far back an incremental load must look."""
-    bikes, weather = (
-        with_landing_day(read_staged(spark, data_dir, feed, required=[feed.instant]))
-        .select(
-            F.lit(feed.kind).alias("kind"),
-            "landing_day",
-            seconds_between(feed.instant, "landed_at").alias("delay"),
-        )
-        for feed in FEEDS
-    )
+def landing_delays(feed: Feed, staged: DataFrame) -> DataFrame:
+    """Quantiles of how late a feed's rows landed, per day and, with a null day, over all days."""
     quantiles = F.percentile_approx("delay", [0.5, 0.99, 0.999], DELAY_ACCURACY)
+    names = ("p50_seconds", "p99_seconds", "p999_seconds")
     by_day = ["kind", "landing_day"]
     return (
-        bikes.unionByName(weather)
+        with_landing_day(staged)
+        .withColumn("kind", F.lit(feed.kind))
+        .withColumn("delay", seconds_between(feed.instant, "landed_at"))
         .groupingSets([by_day, by_day[:1]], *by_day)
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("delay").alias("row_count"),
             F.max("delay").alias("max_seconds"),
-            *(
-                quantiles[index].alias(f"{name}_seconds")
-                for index, name in enumerate(("p50", "p99", "p999"))
-            ),
+            *(quantiles[index].alias(name) for index, name in enumerate(names)),
         )
+        .where("row_count > 0")
     )
+
+
+def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stations and observations per county, estimated from stored daily sketches."""
+    staged = read_staged(spark, data_dir, WEATHER, "county_name", required=WEATHER.keys)
+    sketches = coverage_sketches(staged)
+    return coverage_estimates(publish_table(COVERAGE_SKETCHES, sketches))
+
+
+def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated deciles and median of occupancy per city, type of day and hour."""
+    return occupancy_quantiles(bike_readings(spark, data_dir, "city"))
+
+
+def approx_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows land, far into the tail, and so how far back an incremental load must look."""
+    bikes, weather = (landing_delays(feed, read_staged(spark, data_dir, feed)) for feed in FEEDS)
+    return bikes.unionByName(weather)

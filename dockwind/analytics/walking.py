@@ -1,13 +1,16 @@
-"""Bike stations within walking distance of each other: alternatives, networks and transfers.
+"""Bike stations within walking distance of each other: networks, alternatives and transfers.
 
 Stations at one position form a site, named after its smallest station. Distances are measured
 between sites, so a position that many stations share costs no more than any other.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.functions.clock import HOUR, MINUTE, slot
+from dockwind.functions.geo import cube
 from dockwind.models.feeds import BIKE
 from dockwind.models.readings import POSITION, bike_readings, is_usable, per_hour, positions
 from dockwind.operators.graph import into_blocks, least_over_chains
@@ -20,65 +23,68 @@ WALK_M = 500
 TRANSFER_M = 1000
 HUB_DOCKS = 40
 OLDEST_STATUS = 15 * MINUTE
-# Links are stored tile by tile, which keeps those of one town together.
-TILE_DEGREES = 0.25
+# Any two stations in a cube with this side are within a walk of each other.
+PATCH_M = math.floor(WALK_M / math.sqrt(3))
+# Links are stored region by region, which keeps those of one town together.
+REGION_M = 30_000
 
 
 def with_sites(placed: DataFrame) -> DataFrame:
-    """Store placed stations with their `site` and the `site_size`, its number of stations."""
+    """Store placed stations with their `site`, its number of stations, its `patch` and `region`."""
+    placed = checkpointed(placed)
     sites = placed.groupBy(*POSITION).agg(
         F.min("station_id").alias("site"), F.count("*").alias("site_size")
     )
-    return written(placed.join(written(sites), list(POSITION)))
-
-
-def _sites(sited: DataFrame, *columns: str) -> DataFrame:
-    return sited.where("station_id = site").select("site", *columns)
+    cubes = {"patch": cube(*POSITION, PATCH_M), "region": cube(*POSITION, REGION_M)}
+    return written(placed.join(written(sites), list(POSITION)).withColumns(cubes))
 
 
 def _site_pairs(sited: DataFrame, radius_m: float) -> DataFrame:
-    return pairs_within(_sites(sited, *POSITION), radius_m)
+    return pairs_within(sited.where("station_id = site"), radius_m)
 
 
-def walk_links(sited: DataFrame) -> DataFrame:
-    """The walks between sites, in both directions and from each to itself, in blocks."""
-    tiles = _sites(sited, *POSITION).selectExpr(
-        "*", *(f"floor({name} / {TILE_DEGREES}D) AS tile_{name}" for name in POSITION)
-    )
-    links = _site_pairs(sited, WALK_M).join(tiles, "site")
-    links = links.withColumnsRenamed({"site": "source", "other_site": "target"})
-    return into_blocks(links, ["tile_latitude", "tile_longitude", *POSITION])
+def walk_clusters(readings: DataFrame) -> DataFrame:
+    """Each placed station's network of short walks, the network's size, and its direct links.
 
-
-def station_walk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks of bike stations that short walks connect; an isolated station is one too."""
-    sited = with_sites(positions(bike_readings(spark, data_dir), BIKE.instant))
-    links = walk_links(sited)
-    sizes = _sites(sited, "site_size")
-    own_ids = sizes.selectExpr("site AS node", "site AS value")
-    clusters = least_over_chains(links, own_ids, F.lit(0)).toDF("site", "cluster_id")
-    cluster_sizes = (
-        clusters.join(sizes, "site").groupBy("cluster_id").agg(F.sum("site_size").alias("cluster_size"))
+    A patch is connected within, so only the links between patches are kept. A patch has a bounded
+    number of them, however crowded it is.
+    """
+    sited = with_sites(positions(readings, BIKE.instant))
+    sites = checkpointed(
+        _site_pairs(sited, WALK_M)
+        .groupBy("site", "site_size", "patch", "region")
+        .agg(
+            (F.sum("other_site_size") - 1).alias("link_count"),
+            F.collect_set("other_patch").alias("reached"),
+        )
     )
-    link_counts = (
-        links.join(sizes.withColumnRenamed("site", "target"), "target")
-        .groupBy(F.col("source").alias("site"))
-        .agg((F.sum("site_size") - 1).alias("link_count"))
+    links = (
+        sites.selectExpr("patch AS source", "explode(reached) AS target", "region")
+        .groupBy("source", "target")
+        .agg(F.min("region").alias("region"))
+    )
+    smallest = sites.groupBy(F.col("patch").alias("node")).agg(F.min("site").alias("value"))
+    clusters = least_over_chains(into_blocks(links, "region"), smallest, cost=F.lit(0))
+    sites = sites.join(clusters.toDF("patch", "cluster_id"), "patch")
+    sizes = written(sites.groupBy("cluster_id").agg(F.sum("site_size").alias("cluster_size")))
+    return sited.join(sites.join(sizes, "cluster_id"), "site").select(
+        "station_id", "cluster_id", "cluster_size", "link_count"
     )
-    per_site = clusters.join(link_counts, "site").join(written(cluster_sizes), "cluster_id")
-    return sited.join(per_site, "site").select("station_id", "cluster_id", "cluster_size", "link_count")
 
 
-def hub_walk_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far, and how few walks, each bike station is from a large hub via other stations."""
-    placed = positions(bike_readings(spark, data_dir), BIKE.instant, "total_docks")
+def hub_distances(readings: DataFrame) -> DataFrame:
+    """How far, and how few walks, each placed station is from a large hub via other stations."""
+    placed = positions(readings, BIKE.instant, "total_docks")
     sited = with_sites(placed.withColumn("is_hub", F.zeroifnull("total_docks") >= HUB_DOCKS))
-    links = walk_links(sited)
+    links = _site_pairs(sited, WALK_M).selectExpr(
+        "site AS source", "other_site AS target", "distance_m", "region", "patch"
+    )
+    blocks = into_blocks(links, "region", "patch")
     hubs = sited.where("is_hub").select(F.col("site").alias("node")).distinct()
     metres, walks = concurrently(
-        spark,
-        lambda: least_over_chains(links, hubs.withColumn("value", F.lit(0.0)), F.col("distance_m")),
-        lambda: least_over_chains(links, hubs.withColumn("value", F.lit(0)), F.lit(1)),
+        readings.sparkSession,
+        lambda: least_over_chains(blocks, hubs.selectExpr("*", "0D AS value"), F.col("distance_m")),
+        lambda: least_over_chains(blocks, hubs.selectExpr("*", "0 AS value"), F.lit(1)),
     )
     return (
         sited.join(metres.toDF("site", "path_m"), "site", "left")
@@ -89,8 +95,8 @@ def hub_walk_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stocked_periods(usable: DataFrame, site_of: DataFrame) -> DataFrame:
-    """Per site and period `since` to `until`, inclusive: the `stations` with a bike, and the `first`."""
+def _stocked_periods(usable: DataFrame, site_of: DataFrame) -> DataFrame:
+    """Per site and period, both ends included: how many `stations` had a bike, and the first."""
     steps = with_neighbours(
         usable, ["station_id"], BIKE.instant, OLDEST_STATUS, following={"next_at": BIKE.instant}
     )
@@ -109,19 +115,17 @@ def stocked_periods(usable: DataFrame, site_of: DataFrame) -> DataFrame:
     )
 
 
-def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reading of an empty station, the stations a short walk away that had a bike."""
+def find_alternatives(readings: DataFrame) -> DataFrame:
+    """For each usable reading without a bike, the stations a short walk away that had one."""
     readings = checkpointed(
-        bike_readings(spark, data_dir).select(
-            "station_id", BIKE.instant, *POSITION, "available_bikes", is_usable().alias("usable")
-        )
+        readings.select(*BIKE.keys, *POSITION, "available_bikes", is_usable().alias("usable"))
     )
     usable, sited = readings.where("usable"), with_sites(positions(readings, BIKE.instant))
     site_of = sited.select("station_id", "site")
     empty = usable.where("available_bikes = 0").join(site_of, "station_id", "left")
     slots = F.sequence(slot("since", OLDEST_STATUS), slot("until", OLDEST_STATUS))
     supply = (
-        stocked_periods(usable, site_of)
+        _stocked_periods(usable, site_of)
         .withColumnRenamed("site", "other_site")
         .withColumn("slot", F.explode(slots))
     )
@@ -139,8 +143,7 @@ def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return empty.join(answers, ["site", BIKE.instant], "left").selectExpr(
-        "station_id",
-        BIKE.instant,
+        *BIKE.keys,
         "coalesce(stations, 0) AS alternative_count",
         "nearest.alternative_id",
         "nearest.distance_m",
@@ -148,42 +151,60 @@ def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def propose_transfers(readings: DataFrame) -> DataFrame:
     """Hourly transfers from nearly full to nearly empty stations, the closest pairs first."""
     usable_at = F.when(is_usable(), F.col(BIKE.instant))
     hours = checkpointed(
         per_hour(
-            bike_readings(spark, data_dir),
+            readings,
             BIKE.instant,
             F.max_by("available_bikes", usable_at).alias("bikes"),
             F.max_by("total_docks", usable_at).alias("docks"),
         )
     )
     sited = with_sites(positions(hours, "hour_start"))
-    members = (
+    members = written(
         hours.where("5 * bikes >= 4 * docks OR 5 * bikes <= docks")
-        .withColumn("period", slot("hour_start", HOUR))
         .join(sited, "station_id")
-        .selectExpr(
-            "period",
-            "station_id AS member",
+        .select(
+            slot("hour_start", HOUR).alias("period"),
+            F.col("station_id").alias("member"),
             "site",
-            "5 * bikes >= 4 * docks AS is_donor",
-            "abs(bikes - docks div 2) AS off_target",
+            F.expr("5 * bikes >= 4 * docks AS is_donor"),
+            F.expr("abs(bikes - docks div 2) AS off_target"),
         )
     )
     routes = _site_pairs(sited, TRANSFER_M).selectExpr(
         "site AS donor_site", "other_site AS receiver_site", "floor(distance_m + 0.5D) AS distance"
     )
-    members, routes = concurrently(spark, lambda: written(members), lambda: written(routes))
-    pairs = greedy_matching(members, routes)
+    pairs = greedy_matching(members, written(routes))
     for role in ("donor", "receiver"):
-        needs = members.selectExpr("period", f"member AS {role}", f"off_target AS {role}_off_target")
+        needs = members.selectExpr("period", f"member AS {role}", f"off_target AS {role}_needs")
         pairs = pairs.join(needs, ["period", role])
     return pairs.selectExpr(
         f"timestamp_micros(period * {HOUR}) AS hour_start",
         "donor AS donor_id",
         "receiver AS receiver_id",
         "distance AS distance_m",
-        "least(donor_off_target, receiver_off_target) AS bikes_to_move",
+        "least(donor_needs, receiver_needs) AS bikes_to_move",
     )
+
+
+def station_walk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks of bike stations that short walks connect; an isolated station is one too."""
+    return walk_clusters(bike_readings(spark, data_dir))
+
+
+def hub_walk_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bike station is from a large hub, walking from station to station."""
+    return hub_distances(bike_readings(spark, data_dir))
+
+
+def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every moment at which a station was empty, the nearest one that had a bike."""
+    return find_alternatives(bike_readings(spark, data_dir))
+
+
+def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed hourly transfers between nearly full and nearly empty stations close by."""
+    return propose_transfers(bike_readings(spark, data_dir))

@@ -21,7 +21,7 @@ SPEED_CLASSES = {"calm": 0.5, "light": 3, "moderate": 8}
 LONGEST_INTERPOLATION = 2 * HOUR
 
 
-def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarise_days(readings: DataFrame) -> DataFrame:
     """Each weather station's local day, next to the extremes that the station itself reported."""
 
     def last_reported(name: str) -> str:
@@ -32,20 +32,19 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_temp": "min(air_temperature)",
         "max_temp": "max(air_temperature)",
         "mean_temp": "avg(air_temperature)",
-        "mean_humidity": "avg(relative_humidity) FILTER (WHERE relative_humidity BETWEEN 0 AND 100)",
+        "mean_humidity": "avg(if(relative_humidity BETWEEN 0 AND 100, relative_humidity, NULL))",
         "max_wind_speed": "max(wind_speed)",
         "rain_mm": "max(precipitation) FILTER (WHERE precipitation >= 0)",
         "reported_low": last_reported("daily_low_temp"),
         "reported_high": last_reported("daily_high_temp"),
     }
     return (
-        weather_readings(spark, data_dir)
-        .groupBy("station_id", local_day("observation_timestamp").alias("local_day"))
+        readings.groupBy("station_id", local_day("observation_timestamp").alias("local_day"))
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
     )
 
 
-def hourly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_per_hour(readings: DataFrame) -> DataFrame:
     """Hourly rain with trailing sums, from the totals that stations count up since midnight.
 
     The windows run over one row per station and hour, however often a station measures.
@@ -54,8 +53,7 @@ def hourly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     trailing = Window.partitionBy("station_id").orderBy(slot("hour_start", HOUR))
     total_before = F.lag("day_total_mm", default=0.0).over(so_far)
     return (
-        weather_readings(spark, data_dir)
-        .where("precipitation >= 0")
+        readings.where("precipitation >= 0")
         .groupBy("station_id", hour_start("observation_timestamp").alias("hour_start"))
         .agg(F.max("precipitation").alias("day_total_mm"))
         .repartition("station_id")
@@ -70,7 +68,7 @@ def hourly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def county_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_extremes(readings: DataFrame) -> DataFrame:
     """Each county's hottest, coldest, gustiest and windiest station per day, and when it was so."""
     offers = ", ".join(
         f"named_struct('extreme_type', '{name}', 'rank', {-sign} * {value},"
@@ -79,8 +77,7 @@ def county_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     contest = ["county_name", "local_day", "extreme_type"]
     return (
-        weather_readings(spark, data_dir, "county_name")
-        .selectExpr("county_name", "station_id", f"inline(array({offers}))")
+        readings.selectExpr("county_name", "station_id", f"inline(array({offers}))")
         .where("extreme_value IS NOT NULL AND occurred_at IS NOT NULL")
         # A station repeats its extreme in every reading until it is beaten.
         .distinct()
@@ -90,16 +87,17 @@ def county_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(struct(rank, occurred_at, station_id, extreme_value)) AS winner"),
             F.count_distinct("station_id").alias("station_count"),
         )
-        .select(
-            *contest, "winner.extreme_value", "winner.occurred_at", "winner.station_id", "station_count"
-        )
+        .select("*", "winner.*")
+        .select(*contest, "extreme_value", "occurred_at", "station_id", "station_count")
     )
 
 
-def county_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_roses(readings: DataFrame) -> DataFrame:
     """Each county's wind, tabulated by compass sector and strength."""
     width = 360 / len(COMPASS)
-    classes = " ".join(f"WHEN wind_speed < {top} THEN '{name}'" for name, top in SPEED_CLASSES.items())
+    classes = " ".join(
+        f"WHEN wind_speed < {limit} THEN '{name}'" for name, limit in SPEED_CLASSES.items()
+    )
     sectors = " ".join(
         f"WHEN wind_direction < {width * (index + 0.5)} THEN '{name}'"
         for index, name in enumerate(COMPASS)
@@ -107,8 +105,7 @@ def county_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     sector = f"CASE WHEN speed_class = 'calm' THEN 'calm' {sectors} ELSE '{COMPASS[0]}' END"
     county_total = F.sum("reading_count").over(Window.partitionBy("county_name"))
     return (
-        weather_readings(spark, data_dir, "county_name")
-        .withColumn("speed_class", F.expr(f"CASE {classes} ELSE 'strong' END"))
+        readings.withColumn("speed_class", F.expr(f"CASE {classes} ELSE 'strong' END"))
         .where("wind_speed >= 0 AND (speed_class = 'calm' OR wind_direction BETWEEN 0 AND 360)")
         .groupBy("county_name", F.expr(sector).alias("sector"), "speed_class")
         .agg(F.count("*").alias("reading_count"), F.avg("wind_speed").alias("mean_speed"))
@@ -117,7 +114,7 @@ def county_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate(series: DataFrame, measure: str) -> DataFrame:
-    """The readings without the measure, with their known neighbours in time and a `filled` value."""
+    """The readings without the measure, with their neighbours that have it and a `filled` value."""
     at = "observation_timestamp"
     known = F.expr(f"if({measure} IS NULL, NULL, struct({at} AS at, {measure} AS value))")
     gaps = with_running(
@@ -137,6 +134,26 @@ def interpolate(series: DataFrame, measure: str) -> DataFrame:
     )
 
 
+def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature, humidity, wind and rain per weather station and local day."""
+    return summarise_days(weather_readings(spark, data_dir))
+
+
+def hourly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain per weather station and hour, with trailing 3-hour and 24-hour sums."""
+    return rain_per_hour(weather_readings(spark, data_dir))
+
+
+def county_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that set each county's daily records of heat, cold, gusts and wind."""
+    return county_extremes(weather_readings(spark, data_dir, "county_name"))
+
+
+def county_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the wind blew from each sector, and how hard, in each county."""
+    return wind_roses(weather_readings(spark, data_dir, "county_name"))
+
+
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing temperatures, interpolated between observations at most two hours apart."""
     filled = interpolate(weather_readings(spark, data_dir), "air_temperature")

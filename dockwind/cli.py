@@ -61,7 +61,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that appear under INBOX/TABLE."""
     job, tables = STREAMS[args.job]
-    job(*(read_stream(spark, f"{args.inbox}/{name}", name) for name in tables), args.root, args.every)
+    streams = [read_stream(spark, f"{args.inbox}/{name}", name) for name in tables]
+    job(*streams, args.root, args.every)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

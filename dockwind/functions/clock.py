@@ -4,6 +4,8 @@ All of it is integer arithmetic on epoch microseconds, so the session's time zon
 Instants are passed as column names or SQL expressions; durations are microseconds.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,14 @@ def hour_start(instant: str) -> Column:
 
 
 def utc_day(instant: str) -> Column:
-    return F.expr(f"date_from_unix_date(int({_slot(instant, DAY, 0)}))")
+    """The day by which tables are partitioned.
+
+    An offset can push a placeholder time out of the years 1 to 9999. It then counts on their first
+    or last day, so that every partition has a date that Python can hold.
+    """
+    day = f"date_from_unix_date(int({_slot(instant, DAY, 0)}))"
+    bounded = f"least(greatest({day}, DATE'{date.min}'), DATE'{date.max}')"
+    return F.expr(f"if({instant} IS NULL, NULL, {bounded})")
 
 
 def local_day(instant: str) -> Column:

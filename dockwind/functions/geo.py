@@ -36,3 +36,12 @@ def earth_centred(latitude: str, longitude: str) -> dict[str, Column]:
         "y": F.expr(f"{from_axis} * sin(radians({longitude}))"),
         "z": F.expr(f"{EARTH_RADIUS_M} * sin(radians({latitude}))"),
     }
+
+
+def cube(latitude: str, longitude: str, side_m: int) -> Column:
+    """The number of the cube, at least 7 m wide, of that grid in which a position lies."""
+    per_axis = 2 * EARTH_RADIUS_M // side_m + 1
+    number = F.lit(0)
+    for metres in earth_centred(latitude, longitude).values():
+        number = number * per_axis + F.floor((metres + EARTH_RADIUS_M) / side_m)
+    return number

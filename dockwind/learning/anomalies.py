@@ -66,7 +66,9 @@ def station_day_figures(readings: DataFrame) -> DataFrame:
         )
     )
     # One row per clock hour, whatever the number of stations.
-    network = hours.groupBy("hour_start").agg(*(F.avg(name).alias(f"all_{name}") for name in LEVELS))
+    network = hours.groupBy("hour_start").agg(
+        *(F.avg(name).alias(f"all_{name}") for name in LEVELS)
+    )
     swing = f"if(count({{0}}) >= {FEWEST_HOURS}, ln(stddev_pop({{0}}) + {LEAST_SWING}D), NULL)"
     return (
         hours.join(F.broadcast(network), "hour_start")
@@ -108,20 +110,19 @@ def learn_normal(days: DataFrame) -> NormalBehaviour:
 
 def score_days(days: DataFrame, normal: NormalBehaviour) -> DataFrame:
     """Score station-days, about 1 for a typical one, and name the figure that contributes most."""
-    weighted = "aggregate(zip_with(line, z, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    # Each figure's share of the squared distance: its deviation times its row of the precision.
+    shares = (
+        f"z[{row}] * ({' + '.join(f'({weight}D) * z[{at}]' for at, weight in enumerate(weights))})"
+        for row, weights in enumerate(normal.precision)
+    )
     return (
-        days.withColumns(
-            {
-                "z": _standardised(normal.medians, normal.spreads),
-                "precision": F.from_json(F.lit(str(normal.precision.tolist())), "array<array<double>>"),
-                "names": F.lit(list(FIGURES)),
-            }
-        )
-        .selectExpr("*", f"zip_with(precision, z, (line, own) -> own * {weighted}) AS shares")
+        days.withColumn("z", _standardised(normal.medians, normal.spreads))
+        .withColumn("shares", F.expr(f"array({', '.join(shares)})"))
+        .withColumn("names", F.lit(list(FIGURES)))
         .selectExpr(
             "*",
             "int(array_position(shares, array_max(shares))) - 1 AS strongest",
-            f"sqrt(aggregate(shares, 0D, (total, share) -> total + share) / {len(FIGURES)}) AS score",
+            "sqrt(aggregate(shares, 0D, (total, share) -> total + share) / size(z)) AS score",
         )
         .selectExpr(
             "station_id",

@@ -86,6 +86,6 @@ def impute_humidity(readings: DataFrame, store: Store) -> DataFrame:
 
 
 def humidity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted humidity for invalid readings and the last day; the baseline is the earlier mean."""
+    """Predicted humidity for invalid readings and the last day, against the earlier mean."""
     with Store(spark, new_folder(spark, "humidity_imputation")) as store:
         return impute_humidity(weather_readings(spark, data_dir, "weather_description"), store)

@@ -85,4 +85,5 @@ def _assemble(examples: DataFrame, label: Column, features: Sequence[str]) -> Da
 
 
 def _describe_labels(training: DataFrame) -> tuple[int, float, bool | None]:
-    return training.selectExpr("count(*)", "zeroifnull(avg(label))", "min(label) < max(label)").first()
+    figures = ("count(*)", "zeroifnull(avg(label))", "min(label) < max(label)")
+    return training.selectExpr(*figures).first()

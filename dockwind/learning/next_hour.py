@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from dockwind.analytics.availability import station_hours
 from dockwind.functions.clock import HOUR, local_day, local_hour, micros_between
 from dockwind.learning.linear import clamp, fit_linear, fit_logistic
-from dockwind.models.readings import bike_readings, is_usable
+from dockwind.models.readings import bike_readings
 from dockwind.store import Store
 from dockwind.workspace import checkpointed, new_folder
 
-# All in bikes: what the station usually does at this hour, where it stands, and where it is heading.
+# All in bikes: what the station usually does at this hour, where it stands, and its trend.
 CHANGE_FEATURES = ("usual_change", "below_usual", "below_half", "hour_trend", "closing_trend")
 RISK_FEATURES = (*CHANGE_FEATURES, "log_bikes", "occupancy", "usually_empty", "was_empty")
 
 
-def hourly_examples(usable: DataFrame) -> DataFrame:
-    """Each station-hour that is followed by another: features, outcomes, `is_train` and `is_test`."""
-    hours = checkpointed(station_hours(usable))
+def hourly_examples(readings: DataFrame) -> DataFrame:
+    """Each station-hour that another follows: features, outcomes, `is_train` and `is_test`."""
+    hours = checkpointed(station_hours(readings))
     test_day = F.lit(hours.agg(F.max(local_day("hour_start"))).first()[0]).cast("date")
     in_order = Window.partitionBy("station_id").orderBy("hour_start")
 
@@ -48,7 +48,8 @@ def hourly_examples(usable: DataFrame) -> DataFrame:
     def on_other_days(value: Column) -> Column:
         """The mean over the training days but the row's own, so that no row sees its outcome."""
         own, counted = F.when(F.col("is_train"), value).otherwise(0), F.col("is_train").cast("int")
-        return F.try_divide(F.sum(own).over(same_hour) - own, F.sum(counted).over(same_hour) - counted)
+        total, count = (F.sum(part).over(same_hour) - part for part in (own, counted))
+        return F.try_divide(total, count)
 
     actual = F.col("actual_bikes")
     return checkpointed(
@@ -67,9 +68,9 @@ def hourly_examples(usable: DataFrame) -> DataFrame:
     )
 
 
-def forecast_bikes(usable: DataFrame, store: Store) -> DataFrame:
+def forecast_bikes(readings: DataFrame, store: Store) -> DataFrame:
     """Learn the hourly change in bikes, store the model and its error, and return the test day."""
-    examples = hourly_examples(usable)
+    examples = hourly_examples(readings)
     change = F.col("actual_bikes") - F.col("current_bikes")
     model = fit_linear(examples.where("is_train"), change, CHANGE_FEATURES)
     predicted = clamp(F.col("current_bikes") + model.score(), 0, F.col("total_docks"))
@@ -91,9 +92,9 @@ def forecast_bikes(usable: DataFrame, store: Store) -> DataFrame:
     return tested
 
 
-def predict_stockouts(usable: DataFrame, store: Store) -> DataFrame:
+def predict_stockouts(readings: DataFrame, store: Store) -> DataFrame:
     """Learn the risk of running empty, store the model and its error, and return the test day."""
-    examples = hourly_examples(usable).where("current_bikes > 0")
+    examples = hourly_examples(readings).where("current_bikes > 0")
     model = fit_logistic(examples.where("is_train"), F.col("ran_empty"), RISK_FEATURES)
     tested = examples.where("is_test").select(
         "station_id", "hour_start", "current_bikes", "ran_empty", model.probability().alias("risk")
@@ -111,10 +112,10 @@ def predict_stockouts(usable: DataFrame, store: Store) -> DataFrame:
 def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's bikes forecast an hour ahead on the last day; the baseline is no change."""
     with Store(spark, new_folder(spark, "availability_forecast")) as store:
-        return forecast_bikes(bike_readings(spark, data_dir).where(is_usable()), store)
+        return forecast_bikes(bike_readings(spark, data_dir), store)
 
 
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a station runs empty in the next hour; the baseline is the best constant."""
     with Store(spark, new_folder(spark, "stockout_risk")) as store:
-        return predict_stockouts(bike_readings(spark, data_dir).where(is_usable()), store)
+        return predict_stockouts(bike_readings(spark, data_dir), store)

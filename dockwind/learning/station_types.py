@@ -18,10 +18,12 @@ HOURS = 24
 SEEDS = range(8)
 
 
-def occupancy_profiles(usable: DataFrame) -> DataFrame:
-    """Per station, the mean occupancy in each local hour; its overall mean fills unobserved hours."""
+def occupancy_profiles(readings: DataFrame) -> DataFrame:
+    """Per station, the mean occupancy in each local hour; their mean fills unobserved hours."""
+    profile = f"transform(sequence(0, {HOURS - 1}), h -> coalesce(by_hour[h], mean_occupancy))"
     return (
-        usable.groupBy("station_id", local_hour("api_request_at").alias("hour"))
+        readings.where(is_usable())
+        .groupBy("station_id", local_hour("api_request_at").alias("hour"))
         .agg(F.avg(occupancy()).alias("occupancy"))
         .groupBy("station_id")
         .agg(
@@ -29,12 +31,7 @@ def occupancy_profiles(usable: DataFrame) -> DataFrame:
             F.expr("avg(occupancy) AS mean_occupancy"),
             F.expr("map_from_entries(collect_list((hour, occupancy))) AS by_hour"),
         )
-        .selectExpr(
-            "station_id",
-            "hours_observed",
-            "mean_occupancy",
-            f"transform(sequence(0, {HOURS - 1}), h -> coalesce(by_hour[h], mean_occupancy)) AS profile",
-        )
+        .selectExpr("station_id", "hours_observed", "mean_occupancy", f"{profile} AS profile")
     )
 
 
@@ -56,9 +53,9 @@ def _distance(first: str, second: str) -> Column:
     return F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
 
 
-def cluster_stations(usable: DataFrame, store: Store) -> DataFrame:
+def cluster_stations(readings: DataFrame, store: Store) -> DataFrame:
     """Split the stations by k-means, store the centres, and return each station's place."""
-    members = _assign(checkpointed(occupancy_profiles(usable)))
+    members = _assign(checkpointed(occupancy_profiles(readings)))
     mean_profile = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS))
     centres = (
         members.groupBy("prediction")
@@ -68,6 +65,7 @@ def cluster_stations(usable: DataFrame, store: Store) -> DataFrame:
         .select("cluster_no", "found.*")
     )
     store.replace(CENTRES, centres)
+    # At most CLUSTERS rows.
     return members.join(F.broadcast(store.read(CENTRES)), "prediction").select(
         "station_id",
         "hours_observed",
@@ -80,4 +78,4 @@ def cluster_stations(usable: DataFrame, store: Store) -> DataFrame:
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike station's type, one of four, and how far its profile is from that type's centre."""
     with Store(spark, new_folder(spark, "station_usage_clusters")) as store:
-        return cluster_stations(bike_readings(spark, data_dir).where(is_usable()), store)
+        return cluster_stations(bike_readings(spark, data_dir), store)

@@ -1,5 +1,7 @@
 """Station dimensions: rebuilt from a load, kept current by upserts, or kept as a history."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ def dim_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.withColumn("landing_day", F.col("last_landing_day"))
     )
     store = Store(spark, new_folder(spark, "warehouse"))
-    apply_daily(store, DIM_WEATHER_CURRENT, daily, lambda batch: upsert_current_stations(store, batch))
+    apply_daily(store, DIM_WEATHER_CURRENT, daily, partial(upsert_current_stations, store))
     return store.read(DIM_WEATHER_CURRENT).drop("landed_at", "record_id", "coordinate_no")
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwind.functions.forms import CIVIL, INSTANT, INTEGER, NUMBER, TEXT, Field
+from dockwind.functions.forms import CIVIL, INSTANT, INTEGER, NUMBER, TEXT, Field, Form
 from dockwind.sources.tables import read_table
 
 # A field's path starts with this name if the field lies in the list that staging unnests.
@@ -28,7 +28,7 @@ class Feed:
     element_filter: str
     instant: str
     fields: tuple[Field, ...]
-    labels: frozenset[str]
+    labels: tuple[str, ...]
     shared_fields: tuple[str, ...] = ()
 
     @property
@@ -41,7 +41,7 @@ class Feed:
 
     def with_labels(self, *labels: str) -> "Feed":
         """This feed without the descriptive texts, its widest columns, other than `labels`."""
-        dropped = self.labels.difference(labels)
+        dropped = set(self.labels) - set(labels)
         return replace(self, fields=tuple(f for f in self.fields if f.name not in dropped))
 
     @property
@@ -72,7 +72,7 @@ BIKE = Feed(
     place="entry_no",
     element_filter="true",
     instant="api_request_at",
-    labels=frozenset({"station_name", "district", "address", "city"}),
+    labels=("station_name", "district", "address", "city"),
     shared_fields=("api_request_at",),
     # The model's column names, and the keys under which the bike feed sends their values.
     fields=(
@@ -95,7 +95,7 @@ BIKE = Feed(
 )
 
 
-def _measure(name: str, path: str, form=NUMBER) -> Field:
+def _measure(name: str, path: str, form: Form = NUMBER) -> Field:
     return Field(name, f"weatherelement.{path}", form, sentinel=True)
 
 
@@ -110,8 +110,12 @@ WEATHER = Feed(
     place="coordinate_no",
     element_filter="element.CoordinateName = 'WGS84'",
     instant="observation_timestamp",
-    labels=frozenset(
-        {"station_name", "town_name", "county_name", "visibility_description", "weather_description"}
+    labels=(
+        "station_name",
+        "town_name",
+        "county_name",
+        "visibility_description",
+        "weather_description",
     ),
     # The model's column names, and the keys under which the weather feed sends their values.
     fields=(

@@ -19,7 +19,7 @@ RAIN = "雨"
 
 
 def readings(feed: Feed, staged: DataFrame) -> DataFrame:
-    """Of staged rows that have both keys, drop repeats and corrected rows for the last delivered."""
+    """Drop repeats and corrected rows from staged rows, all of which must have both keys."""
     return last_per_key(staged, feed.keys, feed.delivery_order(staged))
 
 

@@ -85,8 +85,10 @@ def read_staged(
     return stage(feed, feed.read(spark, data_dir), required)
 
 
-def quarantine(feed: Feed, raw: DataFrame, store: Store, required: Collection[str] = ()) -> DataFrame:
-    """Replace the feed's quarantine table with the rejects of `raw`, each once with its `copies`."""
+def quarantine(
+    feed: Feed, raw: DataFrame, store: Store, required: Collection[str] = ()
+) -> DataFrame:
+    """Replace the feed's quarantine table with its `rejects`, each once with its `copies`."""
     table = Table(f"{feed.kind}_quarantine", cluster_by=(feed.row_id,))
     rejected = rejects(feed, raw, required)
     store.replace(table, rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies")))

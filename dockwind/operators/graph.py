@@ -23,7 +23,7 @@ BLOCK_LINKS = 250_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def into_blocks(links: DataFrame, locality: list[str], block_links: int = BLOCK_LINKS) -> DataFrame:
+def into_blocks(links: DataFrame, *locality: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Store directed links from `source` to `target` with a `block`, filled in `locality` order."""
     order = [*locality, "source", "target"]
     return written(

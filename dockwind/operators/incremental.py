@@ -70,19 +70,13 @@ def load_newer(
         store.replace_partitions(table, newer)
 
 
-def with_high_mark(rows: DataFrame, instant: str, *keys: str) -> DataFrame:
+def with_high_mark(rows: DataFrame, instant: str) -> DataFrame:
     """Add `high_mark`, the newest instant that `load_newer` had stored before the `landing_day`."""
-    earlier = Window.partitionBy(*keys).orderBy("landing_day")
-    marks = (
-        rows.groupBy(*keys, "landing_day")
-        .agg(F.max(instant).alias("high_mark"))
-        .withColumn(
-            "high_mark",
-            F.max("high_mark").over(earlier.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-    )
-    # One row per calendar day, whatever the size of the data.
-    return rows.join(F.broadcast(marks), [*keys, "landing_day"])
+    # One row per calendar day, whatever the size of the data, is ordered and then broadcast.
+    newest = rows.groupBy("landing_day").agg(F.max(instant).alias("high_mark"))
+    earlier = Window.orderBy("landing_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.withColumn("high_mark", F.max("high_mark").over(earlier))
+    return rows.join(F.broadcast(marks), "landing_day")
 
 
 def upsert(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> None:

@@ -22,7 +22,9 @@ MATCH = ("period", "donor", "receiver", "distance")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def greedy_matching(members: DataFrame, routes: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+def greedy_matching(
+    members: DataFrame, routes: DataFrame, task_pairs: int = TASK_PAIRS
+) -> DataFrame:
     """The chosen `period`, `donor`, `receiver` and `distance`.
 
     `members` has the integers `period`, `member` and `site`, and `is_donor`. `routes` has
@@ -71,7 +73,8 @@ def _certain(open_routes: DataFrame, members: DataFrame) -> DataFrame:
     Otherwise only their heads are certain.
     """
     for role, partner in (("donor", "receiver"), ("receiver", "donor")):
-        choices = Window.partitionBy("period", f"{role}_site").orderBy("distance", f"first_{partner}")
+        at_site = Window.partitionBy("period", f"{role}_site")
+        choices = at_site.orderBy("distance", f"first_{partner}")
         open_routes = open_routes.withColumns(
             {
                 f"{role}_prefers": F.row_number().over(choices) == 1,

@@ -108,7 +108,7 @@ def asof_join(
 
 @dataclass(frozen=True)
 class Running:
-    """`F.max`, `F.min` or `F.sum` of a value over all of a key's earlier rows, or its `later` ones."""
+    """`F.max`, `F.min` or `F.sum` of a value over all a key's earlier rows, or `later` ones."""
 
     aggregate: Callable[[Column | str], Column]
     value: Column

@@ -30,10 +30,10 @@ def _with_xyz(points: DataFrame) -> DataFrame:
 
 
 def pairs_within(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Every `site` with each `other_site` up to `distance_m` away, itself included.
+    """Every `site` with each one in the radius, itself included, and their `distance_m`.
 
-    Sites are distinct positions. Cells are twice the radius wide, so the ball around a site meets
-    at most eight of them.
+    Sites are distinct positions. The second site's columns get the prefix `other_`. Cells are twice
+    the radius wide, so the ball around a site meets at most eight of them.
     """
     side = 2 * (radius_m + SLACK_M)
 
@@ -51,9 +51,7 @@ def pairs_within(sites: DataFrame, radius_m: float) -> DataFrame:
     residents = located.join(crowded, "cell", "left").selectExpr(
         "cell",
         "pmod(xxhash64(site), coalesce(lanes, 1)) AS lane",
-        "site AS other_site",
-        "latitude AS other_latitude",
-        "longitude AS other_longitude",
+        *(f"{name} AS other_{name}" for name in sites.columns),
     )
     visitors = (
         located.withColumn("cell", F.expr(f"explode(array({touched}))"))
@@ -63,7 +61,8 @@ def pairs_within(sites: DataFrame, radius_m: float) -> DataFrame:
     distance = distance_m("latitude", "longitude", "other_latitude", "other_longitude")
     return (
         visitors.join(residents, ["cell", "lane"])
-        .select("site", "other_site", distance.alias("distance_m"))
+        .drop("cell", "lane", "lanes", *AXES)
+        .withColumn("distance_m", distance)
         .where(F.col("distance_m") <= radius_m)
     )
 

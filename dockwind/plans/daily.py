@@ -78,7 +78,7 @@ def catch_up(
     run_on: date = date.max,
     **options: bool,
 ) -> Store:
-    """`run_day` for each landed day after the warehouse's last one and before `run_on`, in order."""
+    """`run_day` in turn for each landed day after the warehouse's last and before `run_on`."""
     store = Store(spark, warehouse_root)
     loaded = store.days(RUN_SUMMARY)
     for day in _folder_days(_zones(spark, landing_root)):

@@ -111,7 +111,7 @@ def fact_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_days(store: Store, table: Table, source: DataFrame) -> list[date]:
-    """Rebuild from `source` the days on which the fact lacks some of its rows; return those days."""
+    """Rebuild from `source` the days on which the fact lacks rows, and return those days."""
     balance = (
         source.select("utc_day", F.lit(1).alias("missing"))
         .unionByName(store.read(table).select("utc_day", F.lit(-1).alias("missing")))

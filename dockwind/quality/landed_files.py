@@ -24,10 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _INTEGER, _FLOAT, _STRING, _BOOLEAN = range(4)
 
 
-def landing_day_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest(files: DataFrame) -> DataFrame:
     """What each daily load would pick up; a feed's strays, which no load sees, have a null day."""
     return (
-        with_folder(scan_table(spark, data_dir, "landed_files"))
+        with_folder(files)
         .groupBy(*LOAD, F.date_add("folder_day", 1).alias("run_date"))
         .agg(
             F.count("*").alias("file_count"),
@@ -58,7 +58,7 @@ def _leaf_types(body: str) -> dict[str, list[int]]:
 
 
 def _tally_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per file and path. Each file also gives a null path, so that no load is overlooked."""
+    """One row per file and path. Each file also gives a null path, so no load is overlooked."""
     for batch in batches:
         rows = []
         for index, body in enumerate(batch["body"].to_pylist()):
@@ -99,14 +99,9 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
 
 
-def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily load's schema, inferred from all its files."""
-    return infer_schemas(read_table(spark, data_dir, "landed_files")).where("field_path IS NOT NULL")
-
-
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_changes(files: DataFrame) -> DataFrame:
     """The fields that appear, vanish or change type from one of a feed's loads to its next."""
-    schemas = checkpointed(infer_schemas(read_table(spark, data_dir, "landed_files")))
+    schemas = checkpointed(infer_schemas(files))
     in_feed = Window.partitionBy("feed_id", "kind").orderBy("folder_day")
     steps = (
         schemas.where("field_path IS NULL")
@@ -133,3 +128,19 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             "new_type",
         )
     )
+
+
+def landing_day_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that each daily load would pick up, and those that no load would ever see."""
+    return manifest(scan_table(spark, data_dir, "landed_files"))
+
+
+def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily load's schema, inferred from all its files."""
+    files = read_table(spark, data_dir, "landed_files")
+    return infer_schemas(files).where("field_path IS NOT NULL")
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feed's fields changed between daily loads, before that breaks the models."""
+    return schema_changes(read_table(spark, data_dir, "landed_files"))

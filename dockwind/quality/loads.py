@@ -1,7 +1,8 @@
 """Audits of the daily loads: what they duplicate, orphan, skip, overwrite and never received."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from dockwind.models.readings import readings
 from dockwind.models.staging import candidates, read_staged
 from dockwind.operators.incremental import with_high_mark, with_landing_day
 from dockwind.sources.tables import landing_days, scan_table
-from dockwind.workspace import checkpointed
+from dockwind.workspace import checkpointed, concurrently
 
 DELIVERY_SECONDS = 600
 LONGEST_PAUSE = 15 * MINUTE
@@ -23,89 +24,76 @@ COMPARED_MEASURES = {
     "bike": ("available_bikes", "empty_docks", "total_docks"),
     "weather": ("air_temperature", "relative_humidity", "precipitation"),
 }
+# All that has to be read of a raw row's list to count its candidates.
+COUNTED_PATHS = {"bike": "retval.sno", "weather": "geoinfo.Coordinates.CoordinateName"}
 
 
-def _both_kinds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
-    bikes, weather = (rows_of(feed).selectExpr(f"'{feed.kind}' AS kind", "*") for feed in FEEDS)
-    return bikes.unionByName(weather)
-
-
-def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations and instants that a fact holds more than once, and whether the copies differ."""
-
-    def duplicates(feed: Feed) -> DataFrame:
-        return (
-            read_staged(spark, data_dir, feed, required=feed.keys)
-            .groupBy("station_id", F.col(feed.instant).alias("event_at"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(feed.row_id).alias("deliveries"),
-                F.count_distinct(F.struct(*COMPARED_MEASURES[feed.kind])).alias("variants"),
-                F.min("landed_at").alias("first_landed_at"),
-                F.max("landed_at").alias("last_landed_at"),
-            )
-            .where("row_count > 1")
-            .withColumn("station_id", F.col("station_id").cast("string"))
+def duplicated_keys(feed: Feed, staged: DataFrame) -> DataFrame:
+    """The stations and instants with several staged rows, and how many of those disagree."""
+    return (
+        staged.groupBy("station_id", F.col(feed.instant).alias("event_at"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(feed.row_id).alias("deliveries"),
+            F.count_distinct(F.struct(*COMPARED_MEASURES[feed.kind])).alias("variants"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
         )
+        .where("row_count > 1")
+        .withColumn("station_id", F.col("station_id").cast("string"))
+    )
 
-    return _both_kinds(duplicates)
-
-
-def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations whose fact rows find no dimension row after a day on which they were silent."""
 
-    def orphans(feed: Feed) -> DataFrame:
-        load_days = F.lit(landing_days(spark, data_dir, feed.table)).cast("array<date>")
-        in_station = Window.partitionBy("station_id").orderBy("last_seen_day")
-        return (
-            with_landing_day(read_staged(spark, data_dir, feed))
-            .groupBy("station_id", F.col("landing_day").alias("last_seen_day"))
-            .count()
-            .where("station_id IS NOT NULL")
-            .withColumns(
-                {
-                    "orphan_rows": F.sum("count").over(in_station),
-                    "returns_on": F.lead("last_seen_day").over(in_station),
-                    "load_days": load_days,
-                }
-            )
-            .selectExpr(
-                "explode(filter(load_days, day -> day > last_seen_day"
-                " AND (returns_on IS NULL OR day < returns_on))) AS landing_day",
-                "string(station_id) AS station_id",
-                "orphan_rows",
-                "last_seen_day",
-            )
+def orphans(staged: DataFrame, load_days: Sequence[date]) -> DataFrame:
+    """Per load day, the stations that have earlier rows but were not staged on that day."""
+    in_station = Window.partitionBy("station_id").orderBy("last_seen_day")
+    is_silent = "day > last_seen_day AND (returns_on IS NULL OR day < returns_on)"
+    return (
+        with_landing_day(staged)
+        .groupBy("station_id", F.col("landing_day").alias("last_seen_day"))
+        .count()
+        .where("station_id IS NOT NULL")
+        .withColumns(
+            {
+                "orphan_rows": F.sum("count").over(in_station),
+                "returns_on": F.lead("last_seen_day").over(in_station),
+                "load_days": F.lit(list(load_days)).cast("array<date>"),
+            }
         )
-
-    return _both_kinds(orphans)
+        .selectExpr(
+            f"explode(filter(load_days, day -> {is_silent})) AS landing_day",
+            "string(station_id) AS station_id",
+            "orphan_rows",
+            "last_seen_day",
+        )
+    )
 
 
-def incremental_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def increment_losses(feed: Feed, staged: DataFrame) -> DataFrame:
     """Per daily batch, the rows that the newer-than filter skips and the day overwrite deletes.
 
     No load has to be replayed for this. A fact's newest row always survives, so each batch's mark
     is the newest instant of the batches before it; and a UTC day always holds exactly the rows of
-    the last batch that touched it.
+    the last batch that touched it. The windows run over a few rows per calendar day.
     """
-    instants = _both_kinds(
-        lambda feed: with_landing_day(read_staged(spark, data_dir, feed))
+    instants = checkpointed(
+        with_landing_day(staged)
         .groupBy("landing_day", F.col(feed.instant).alias("instant"))
         .agg(F.count("*").alias("staged"))
     )
     per_utc_day = (
-        with_high_mark(checkpointed(instants), "instant", "kind")
-        .groupBy("kind", "landing_day", "high_mark", utc_day("instant").alias("utc_day"))
+        with_high_mark(instants, "instant")
+        .groupBy("landing_day", "high_mark", utc_day("instant").alias("utc_day"))
         .agg(
             F.expr("sum(staged) AS staged"),
             F.expr("sum(if(high_mark IS NULL OR instant > high_mark, staged, 0)) AS loaded"),
             F.expr("sum(if(instant <= high_mark, staged, 0)) AS old"),
         )
     )
-    loads_of_day = Window.partitionBy("kind", "utc_day", F.col("loaded") > 0).orderBy("landing_day")
+    loads_of_day = Window.partitionBy("utc_day", F.col("loaded") > 0).orderBy("landing_day")
     batches = (
         per_utc_day.withColumn("replaced", F.lag("loaded", default=0).over(loads_of_day))
-        .groupBy("kind", "landing_day", "high_mark")
+        .groupBy("landing_day", "high_mark")
         .agg(
             F.sum("staged").alias("staged_rows"),
             F.sum("loaded").alias("loaded_rows"),
@@ -114,7 +102,7 @@ def incremental_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("replaced").alias("overwritten_rows"),
         )
     )
-    in_order = Window.partitionBy("kind").orderBy("landing_day")
+    in_order = Window.orderBy("landing_day")
     # Without a mark the batch replaces the whole fact, which then held just the batch before.
     overwritten = F.when(
         F.col("high_mark").isNull(), F.lag("loaded_rows", default=0).over(in_order)
@@ -124,54 +112,45 @@ def incremental_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row on its way to a reading, per feed and landing day."""
-
-    def reconcile(feed: Feed) -> DataFrame:
-        list_field = "sno" if feed is BIKE else "CoordinateName"
-        paths = ["feed_id", "landed_at", f"{feed.list_path}.{list_field}"]
-        raw = scan_table(spark, data_dir, feed.table, paths)
-        staged = read_staged(spark, data_dir, feed)
-        staged = checkpointed(
-            staged.select("feed_id", *feed.delivery_order(staged), *feed.keys)
-        )
-        keyed = staged.dropna(subset=feed.keys)
-        steps = [raw, candidates(feed, raw), staged, keyed, readings(feed, keyed)]
-        survivors = reduce(
-            DataFrame.unionByName,
-            (
-                with_landing_day(rows).selectExpr("feed_id", "landing_day", f"{step} AS step")
-                for step, rows in enumerate(steps)
-            ),
-        )
-        raw_rows, unnested, readable, with_key, final = (
-            F.count_if(F.col("step") == step) for step in range(len(steps))
-        )
-        return survivors.groupBy("feed_id", "landing_day").agg(
+def reconcile(feed: Feed, raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per feed and landing day, how many rows each step from raw row to reading lets go."""
+    staged = checkpointed(staged.select("feed_id", *feed.delivery_order(staged), *feed.keys))
+    keyed = staged.dropna(subset=feed.keys)
+    steps = [raw, candidates(feed, raw), staged, keyed, readings(feed, keyed)]
+    survivors = (
+        with_landing_day(rows).selectExpr("feed_id", "landing_day", f"{step} AS step")
+        for step, rows in enumerate(steps)
+    )
+    raw_rows, unnested, readable, with_keys, final = (
+        F.count_if(F.col("step") == step) for step in range(len(steps))
+    )
+    return (
+        reduce(DataFrame.unionByName, survivors)
+        .groupBy("feed_id", "landing_day")
+        .agg(
             raw_rows.alias("raw_rows"),
             unnested.alias("candidate_rows"),
             (unnested - readable).alias("rejected_rows"),
-            (readable - with_key).alias("keyless_rows"),
-            (with_key - final).alias("superseded_rows"),
+            (readable - with_keys).alias("keyless_rows"),
+            (with_keys - final).alias("superseded_rows"),
             final.alias("reading_rows"),
         )
-
-    return _both_kinds(reconcile)
+    )
 
 
-def station_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bike stations added, removed or changed between successive rebuilds of the dimension."""
-    steps = list(pairwise(landing_days(spark, data_dir, BIKE.table)))
-    combinations = (
-        with_landing_day(read_staged(spark, data_dir, BIKE, *BIKE_LABELS))
-        .groupBy("station_id", *BIKE_ATTRIBUTES)
-        .agg(F.collect_set("landing_day").alias("days"))
-        .where("station_id IS NOT NULL")
-    )
+def dimension_changes(staged: DataFrame, load_days: Sequence[date]) -> DataFrame:
+    """The bike stations whose attribute combinations differ from one load day to the next."""
+    steps = F.lit([list(step) for step in pairwise(load_days)]).cast("array<array<date>>")
+    change_type = """CASE WHEN NOT bool_or(before) THEN 'added'
+                          WHEN NOT bool_or(after) THEN 'removed' ELSE 'changed' END"""
     return (
-        combinations.withColumn(
-            "step", F.explode(F.lit([list(step) for step in steps]).cast("array<array<date>>"))
-        )
+        with_landing_day(staged)
+        .where("station_id IS NOT NULL")
+        .select("station_id", *BIKE_ATTRIBUTES, "landing_day")
+        .distinct()
+        .groupBy("station_id", *BIKE_ATTRIBUTES)
+        .agg(F.collect_list("landing_day").alias("days"))
+        .withColumn("step", F.explode(steps))
         .selectExpr(
             "station_id",
             "step[0] AS previous_day",
@@ -181,10 +160,7 @@ def station_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .groupBy("landing_day", "station_id", "previous_day")
         .agg(
-            F.expr(
-                """CASE WHEN NOT bool_or(before) THEN 'added' WHEN NOT bool_or(after) THEN 'removed'
-                        ELSE 'changed' END AS change_type"""
-            ),
+            F.expr(f"{change_type} AS change_type"),
             F.expr("count_if(after AND NOT before) AS rows_added"),
             F.expr("count_if(before AND NOT after) AS rows_removed"),
         )
@@ -192,20 +168,75 @@ def station_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pauses of more than 15 minutes between a feed's deliveries."""
-    deliveries = _both_kinds(
-        lambda feed: scan_table(spark, data_dir, feed.table, ["feed_id", "landed_at"])
-    )
+def delivery_gaps(raw: DataFrame) -> DataFrame:
+    """The pauses of more than 15 minutes between the landing times of a feed."""
     # No gap fits inside a slot as short as the longest pause, so only slot ends are compared.
-    slots = deliveries.groupBy("kind", "feed_id", slot("landed_at", LONGEST_PAUSE)).agg(
+    slots = raw.groupBy("feed_id", slot("landed_at", LONGEST_PAUSE)).agg(
         F.min("landed_at").alias("gap_end"), F.max("landed_at").alias("last_at")
     )
-    in_feed = Window.partitionBy("kind", "feed_id").orderBy("gap_end")
+    in_feed = Window.partitionBy("feed_id").orderBy("gap_end")
     due = f"(gap_seconds + {DELIVERY_SECONDS // 2}) div {DELIVERY_SECONDS}"
     return (
-        slots.select("kind", "feed_id", F.lag("last_at").over(in_feed).alias("gap_start"), "gap_end")
+        slots.select("feed_id", F.lag("last_at").over(in_feed).alias("gap_start"), "gap_end")
         .where(micros_between("gap_start", "gap_end") > LONGEST_PAUSE)
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .withColumn("missed_deliveries", F.expr(f"{due} - 1"))
     )
+
+
+def _both_kinds(spark: SparkSession, audit: Callable[[Feed], DataFrame]) -> DataFrame:
+    def labelled(feed: Feed) -> DataFrame:
+        return audit(feed).selectExpr(f"'{feed.kind}' AS kind", "*")
+
+    bikes, weather = concurrently(spark, *(partial(labelled, feed) for feed in FEEDS))
+    return bikes.unionByName(weather)
+
+
+def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations and instants that a fact holds more than once, and whether the copies differ."""
+
+    def audit(feed: Feed) -> DataFrame:
+        return duplicated_keys(feed, read_staged(spark, data_dir, feed, required=feed.keys))
+
+    return _both_kinds(spark, audit)
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose fact rows find no dimension row after a day on which they were silent."""
+
+    def audit(feed: Feed) -> DataFrame:
+        load_days = landing_days(spark, data_dir, feed.table)
+        return orphans(read_staged(spark, data_dir, feed), load_days)
+
+    return _both_kinds(spark, audit)
+
+
+def incremental_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each daily increment would skip, and the stored ones that it would delete."""
+
+    def audit(feed: Feed) -> DataFrame:
+        return increment_losses(feed, read_staged(spark, data_dir, feed))
+
+    return _both_kinds(spark, audit)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw row on its way to a reading, per feed and landing day."""
+
+    def audit(feed: Feed) -> DataFrame:
+        paths = ["feed_id", "landed_at", COUNTED_PATHS[feed.kind]]
+        raw = scan_table(spark, data_dir, feed.table, paths)
+        return reconcile(feed, raw, read_staged(spark, data_dir, feed))
+
+    return _both_kinds(spark, audit)
+
+
+def station_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bike stations added, removed or changed between successive rebuilds of the dimension."""
+    staged = read_staged(spark, data_dir, BIKE, *BIKE_LABELS)
+    return dimension_changes(staged, landing_days(spark, data_dir, BIKE.table))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a feed missed its ten-minute deliveries."""
+    return _both_kinds(spark, lambda feed: delivery_gaps(scan_table(spark, data_dir, feed.table)))

@@ -10,6 +10,7 @@ from dockwind.sources.tables import read_table, scan_table
 from dockwind.store import Store
 from dockwind.workspace import new_folder
 
+COORDINATE_NAMES = f"{WEATHER.list_path}.CoordinateName"
 PROFILED_MEASURES = (
     "air_temperature",
     "air_pressure",
@@ -23,32 +24,6 @@ PROFILED_MEASURES = (
 )
 
 
-def _quarantined_values(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    with Store(spark, new_folder(spark, "quarantine")) as store:
-        rejected = quarantine(feed, read_table(spark, data_dir, feed.table), store)
-    return rejected.selectExpr("*", "inline(reasons)")
-
-
-def bike_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bike entries that staging leaves out, and list their unreadable values."""
-    return _quarantined_values(spark, data_dir, BIKE).select(
-        "snapshot_id", "entry_no", "field_name", "raw_value", "expected_form", "feed_id", "copies"
-    )
-
-
-def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the weather records that staging leaves out, and list their unreadable values."""
-    return _quarantined_values(spark, data_dir, WEATHER).selectExpr(
-        "record_id",
-        "coordinate_no",
-        "column_name",
-        "raw_value",
-        "expected_form",
-        "stationid AS station_id",
-        "copies",
-    )
-
-
 def recover_integers(feed: Feed, raw: DataFrame) -> DataFrame:
     """The decimals in integer fields, rounded, and whether that makes their row readable."""
     is_decimal = f"r.expected_form = '{INTEGER.name}' AND {NUMBER.matches_sql('r.raw_value')}"
@@ -76,19 +51,10 @@ def recover_integers(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
-def rounded_integer_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integers of both feeds that arrived as decimals, and the rows that rounding would save."""
-    bikes, weather = (
-        recover_integers(feed, feed.read(spark, data_dir))
-        for feed in (BIKE.with_labels(), WEATHER.with_labels())
-    )
-    return bikes.unionByName(weather)
-
-
-def weather_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_measures(records: DataFrame) -> DataFrame:
     """Per station and measure, how often the feed sent a value, -99, nothing or garbage."""
     fields = [WEATHER.field(name) for name in PROFILED_MEASURES]
-    values = read_table(spark, data_dir, WEATHER.table).select(
+    values = records.select(
         F.col("stationid").alias("station_id"),
         *(F.expr(f"{field.path} IS NULL AS {field.name}_absent") for field in fields),
         *(field.form.read(field.path).alias(field.name) for field in fields),
@@ -112,17 +78,17 @@ def weather_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coordinate_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_coordinates(records: DataFrame) -> DataFrame:
     """Per station, the records that the WGS84 filter silently drops or doubles."""
-    name_path = f"{WEATHER.list_path}.CoordinateName"
-    records = scan_table(spark, data_dir, WEATHER.table, ["stationid", name_path]).selectExpr(
+    matching = f"filter({WEATHER.list_path}, {ELEMENT} -> {WEATHER.element_filter})"
+    counted = records.selectExpr(
         "stationid AS station_id",
         f"coalesce(array_size({WEATHER.list_path}), 0) AS elements",
-        f"array_size(filter({WEATHER.list_path}, {ELEMENT} -> {WEATHER.element_filter})) AS matches",
-        f"{name_path} AS names",
+        f"array_size({matching}) AS matches",
+        f"{COORDINATE_NAMES} AS names",
     )
     is_near_miss = r"exists(names, name -> name RLIKE r'(?i)\A *WGS84 *\z')"
-    return records.groupBy("station_id").agg(
+    return counted.groupBy("station_id").agg(
         F.expr("count(*) AS record_count"),
         F.expr("count_if(elements = 0) AS no_list"),
         F.expr("count_if(elements > 0 AND matches = 0) AS no_match"),
@@ -131,3 +97,49 @@ def coordinate_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"count_if(matches = 0 AND {is_near_miss}) AS near_misses"),
         F.expr("coalesce(sum(matches), 0) AS rows_out"),
     )
+
+
+def _quarantined_values(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    with Store(spark, new_folder(spark, "quarantine")) as store:
+        rejected = quarantine(feed, read_table(spark, data_dir, feed.table), store)
+    return rejected.selectExpr("*", "inline(reasons)")
+
+
+def bike_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the bike entries that staging leaves out, and list their unreadable values."""
+    return _quarantined_values(spark, data_dir, BIKE).select(
+        "snapshot_id", "entry_no", "field_name", "raw_value", "expected_form", "feed_id", "copies"
+    )
+
+
+def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the weather records that staging leaves out, and list their unreadable values."""
+    return _quarantined_values(spark, data_dir, WEATHER).selectExpr(
+        "record_id",
+        "coordinate_no",
+        "column_name",
+        "raw_value",
+        "expected_form",
+        "stationid AS station_id",
+        "copies",
+    )
+
+
+def rounded_integer_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integers of both feeds that arrived as decimals, and the rows that rounding saves."""
+    bikes, weather = (
+        recover_integers(feed, feed.read(spark, data_dir))
+        for feed in (BIKE.with_labels(), WEATHER.with_labels())
+    )
+    return bikes.unionByName(weather)
+
+
+def weather_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each weather station sent a value, -99, nothing or garbage, per measure."""
+    return profile_measures(read_table(spark, data_dir, WEATHER.table))
+
+
+def coordinate_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each weather station have no WGS84 coordinate, or several."""
+    paths = ["stationid", COORDINATE_NAMES]
+    return audit_coordinates(scan_table(spark, data_dir, WEATHER.table, paths))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from dockwind.functions.clock import (
     HOUR,
-    hour_start,
     local_day,
     local_to_instant,
     micros_between,
@@ -30,17 +29,16 @@ STALE_SECONDS = 1800
 SPIKE_DEGREES = 5
 SHORTEST_FLATLINE = 3 * HOUR
 NEIGHBOURS = 8
-NEIGHBOUR_RADIUS_M = 15_000
+NEIGHBOURHOOD_M = 15_000
 FEWEST_NEIGHBOURS = 3
 SUSPECT_DEGREES = 4
 
 
-def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_lags(readings: DataFrame) -> DataFrame:
     """Per bike station and day, how far its own clock lags behind the time of the request."""
     lag = F.col("lag")
     return (
-        bike_readings(spark, data_dir)
-        .withColumn("station_clock", local_to_instant("data_updated_at"))
+        readings.withColumn("station_clock", local_to_instant("data_updated_at"))
         .withColumn("lag", seconds_between("station_clock", "api_request_at"))
         .groupBy("station_id", local_day("api_request_at").alias("local_day"))
         .agg(
@@ -55,7 +53,7 @@ def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bike_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_faults(readings: DataFrame) -> DataFrame:
     """Per bike station and day, the readings whose bikes, docks and capacity do not add up."""
     counts = ("available_bikes", "empty_docks", "total_docks", "electric_bikes", "normal_bikes")
     faults = {
@@ -66,8 +64,7 @@ def bike_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         "split_mismatch_count": "electric_bikes + normal_bikes != available_bikes",
     }
     return (
-        bike_readings(spark, data_dir)
-        .groupBy("station_id", local_day("api_request_at").alias("local_day"))
+        readings.groupBy("station_id", local_day("api_request_at").alias("local_day"))
         .agg(
             F.count("*").alias("reading_count"),
             *(F.expr(f"count_if({condition}) AS {name}") for name, condition in faults.items()),
@@ -85,7 +82,7 @@ def temperature_spikes(series: DataFrame) -> DataFrame:
         previous={"before": "air_temperature"},
         following={"after": "air_temperature"},
     )
-    rise, fall = (F.round(F.col("air_temperature") - F.col(name), 6) for name in ("before", "after"))
+    rise, fall = (F.expr(f"round(air_temperature - {name}, 6)") for name in ("before", "after"))
     peak = (rise > SPIKE_DEGREES) & (fall > SPIKE_DEGREES)
     dip = (rise < -SPIKE_DEGREES) & (fall < -SPIKE_DEGREES)
     return around.where(peak | dip).drop("before", "after")
@@ -95,15 +92,19 @@ def temperature_flatlines(series: DataFrame) -> DataFrame:
     """The runs in which a thermometer showed one value for hours."""
     lasting = micros_between("first_at", "last_at") >= SHORTEST_FLATLINE
     return runs(
-        series, "station_id", WEATHER.instant, ["air_temperature"], max_gap=LONGEST_STEP, keep=lasting
+        series,
+        "station_id",
+        WEATHER.instant,
+        ["air_temperature"],
+        max_gap=LONGEST_STEP,
+        keep=lasting,
     )
 
 
-def temperature_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def thermometer_faults(readings: DataFrame) -> DataFrame:
     """The spikes and flatlines in each weather station's temperature series."""
     series = checkpointed(
-        weather_readings(spark, data_dir)
-        .where("air_temperature IS NOT NULL")
+        readings.where("air_temperature IS NOT NULL")
         .select("station_id", WEATHER.instant, "air_temperature")
     )
     spikes = temperature_spikes(series).selectExpr(
@@ -129,15 +130,15 @@ def weather_neighbours(placed: DataFrame) -> DataFrame:
     """Each weather `station_id` with the `neighbour_id` of its nearest other stations."""
     others = placed.withColumnRenamed("station_id", "neighbour_id")
     # One more than needed, since a station is usually its own nearest.
-    found = nearest(placed, "station_id", others, "neighbour_id", NEIGHBOURS + 1, NEIGHBOUR_RADIUS_M)
+    found = nearest(placed, "station_id", others, "neighbour_id", NEIGHBOURS + 1, NEIGHBOURHOOD_M)
     found = found.where("neighbour_id != station_id")
     return first_per_key(found, ["station_id"], ["distance_m", "neighbour_id"], NEIGHBOURS)
 
 
-def weather_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_with_neighbours(readings: DataFrame) -> DataFrame:
     """Each station's hourly temperature, reduced to sea level, against its neighbours' median."""
     mean = F.avg(sea_level_temperature()).alias("sea_level_temp")
-    hours = checkpointed(per_hour(weather_readings(spark, data_dir), WEATHER.instant, mean))
+    hours = checkpointed(per_hour(readings, WEATHER.instant, mean))
     hourly = hours.where("sea_level_temp IS NOT NULL").drop(*POSITION)
     surroundings = (
         weather_neighbours(positions(hours, "hour_start"))
@@ -153,3 +154,23 @@ def weather_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.join(surroundings, ["station_id", "hour_start"]).withColumn(
         "suspect", difference > SUSPECT_DEGREES
     )
+
+
+def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bike station's clock lags per day, which gives away frozen docks."""
+    return clock_lags(bike_readings(spark, data_dir))
+
+
+def bike_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each bike station's counts were impossible or incomplete, per day."""
+    return count_faults(bike_readings(spark, data_dir))
+
+
+def temperature_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spikes and stuck thermometers among the weather stations."""
+    return thermometer_faults(weather_readings(spark, data_dir))
+
+
+def weather_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a weather station disagreed with those around it, a sign of bias."""
+    return compare_with_neighbours(weather_readings(spark, data_dir))

@@ -104,7 +104,8 @@ def _built_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the six models, run their 22 checks and store the results."""
     results = run_checks(_built_models(spark, data_dir), MODEL_SUITE)
-    return publish_table(Table("model_checks"), results.withColumnRenamed("table_name", "model_name"))
+    results = results.withColumnRenamed("table_name", "model_name")
+    return publish_table(Table("model_checks"), results)
 
 
 def station_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "20",
     # Jobs repeat a few hundred plan fragments for every day or batch; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No stream here waits for a watermark to emit, so batches without data would be wasted.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

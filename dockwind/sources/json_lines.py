@@ -24,7 +24,7 @@ Days = Iterable[date] | None
 
 @dataclass(frozen=True)
 class JsonLines:
-    """A table of such lines. Rows have the `header`, a `folder_day`, and the document in `column`."""
+    """A table of such lines. Rows have the `header`, a `folder_day` and a document in `column`."""
 
     name: str
     header: StructType
@@ -89,7 +89,7 @@ class JsonLines:
         return store.load(self.table, reader, days)
 
     def _well_formed(self, store: Store, days: Days, schema: StructType) -> DataFrame:
-        """Lines with `irregular`: the JSON to parse exactly, or null if `document` can be trusted."""
+        """Lines with `irregular`: the JSON to parse exactly, or null if `document` is right."""
         return (
             self._scan(store, days, schema)
             .where(F.expr("document IS NOT NULL OR misfit IS NOT NULL") | is_well_formed("text"))

@@ -30,7 +30,9 @@ def run_date(day: date) -> date:
 
 def with_folder(files: DataFrame) -> DataFrame:
     """Add the `kind` and `folder_day` that each `file_path` names; both are null for strays."""
-    return files.withColumns({"kind": file_kind("file_path"), "folder_day": folder_day("file_path")})
+    return files.withColumns(
+        {"kind": file_kind("file_path"), "folder_day": folder_day("file_path")}
+    )
 
 
 def day_files(files: DataFrame, kind: str | None = None) -> DataFrame:

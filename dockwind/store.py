@@ -41,7 +41,8 @@ class Table:
             return rows
         order = (*self.partition_by, *self.cluster_by)
         if self.many_partitions:
-            rows = rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *order)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(cores, *order)
         else:
             rows = rows.hint("rebalance", *(self.partition_by or self.cluster_by))
         return rows.sortWithinPartitions(*order)
@@ -113,8 +114,8 @@ class Store:
 
     def replace_partitions(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the partitions that `rows` fall in, and `days` even if no row falls in them."""
-        cleared = set(_day_partitions(table, days))
-        kept = {key: writes for key, writes in self._partitions(table).items() if key not in cleared}
+        stored, cleared = self._partitions(table), set(_day_partitions(table, days))
+        kept = {key: writes for key, writes in stored.items() if key not in cleared}
         self._record(table, rows.schema, kept | self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:

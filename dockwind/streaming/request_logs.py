@@ -1,6 +1,6 @@
 """Streams over the request logs: the version gate, and the pairing of versions with fetches."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +87,8 @@ def pair_feeds(polls: DataFrame, fetches: DataFrame, root: str, every: str | Non
         store.append(FEED_EVENTS, events)
         earliest = utc_day(f"timestamp_micros(unix_micros(at) - {FETCH_DEADLINE})")
         days = distinct_days(events.select(F.explode(F.array("utc_day", earliest))), "col")
-        known = store.read(FEED_EVENTS, [*days, *(day + timedelta(days=1) for day in days)])
+        following = [day + timedelta(days=1) for day in days if day < date.max]
+        known = store.read(FEED_EVENTS, days + following)
         store.replace_partitions(FEED_PAIRS, pair_events(known).where(F.col("utc_day").isin(days)))
 
     consume(versions.unionByName(answers), root, "feed_pairing", apply, every=every)

@@ -33,7 +33,8 @@ WEATHER_PLACES = {
     "LOST": ("0", "0"),
 }
 COUNTIES = ["Coast", "Coast", "coast", "007", "", None, " a/b=c ", "__HIVE_DEFAULT_PARTITION__"]
-JUNK = [None, None, "", "-99", "-99", "-99.0", "2.5", "-98.5", " 7 ", "NaN", "1e3", "９", "-1", "1;1"]
+JUNK = [None, None, "", "-99", "-99", "-99.0", "2.5", "-98.5", " 7 "]
+JUNK += ["NaN", "1e3", "９", "-1", "1;1"]
 BROKEN_BODIES = [None, "", "<html>busy</html>", '{"retVal": [', "[]", '{"a": 1} {"a": 2}', "{}"]
 
 
@@ -105,7 +106,8 @@ def _stations(random: Random, moment: datetime, share: float) -> list[dict]:
     for index, (name, position) in enumerate(WEATHER_PLACES.items()):
         if random.random() > share:
             continue
-        degrees = "20.0" if index % 4 == 0 else random.choice(["20.1", "20.1", "25.1", "25.2", "-99"])
+        is_stuck = index % 4 == 0
+        degrees = "20.0" if is_stuck else random.choice(["20.1", "20.1", "25.1", "25.2", "-99"])
         observed = make.station(
             name,
             _spelled(random, moment),
@@ -194,7 +196,8 @@ def _polls(random: Random) -> list[dict]:
     polls = []
     for number, moment in enumerate(moments):
         version = moment - timedelta(minutes=random.choice([0, 0, 10, 10, 30]))
-        body, status = _body(random, "weather", version, 0.1), random.choice([200] * 9 + [201, None])
+        body = _body(random, "weather", version, 0.1)
+        status = random.choice([200] * 9 + [201, None])
         polls.append(make.poll(number, moment, body, status, number % 2))
     return polls
 

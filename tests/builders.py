@@ -122,7 +122,9 @@ def poll(poll_id: int, at: datetime, body: str | None, status: int | None = 200,
     return row | {"http_status": status, "body": body}
 
 
-def fetch(fetch_id: int, run_id: int, attempt: int, at: datetime, body, status=200, feed_id=1) -> dict:
+def fetch(
+    fetch_id: int, run_id: int, attempt: int, at: datetime, body: str | None, status=200, feed_id=1
+) -> dict:
     row = {"fetch_id": fetch_id, "feed_id": feed_id, "run_id": run_id, "attempt": attempt}
     return row | {"fetched_at": at, "http_status": status, "body": body}
 

@@ -11,7 +11,7 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving, far from UTC and the feeds: no result may notice."""
+    """A session in a far-off zone with daylight saving, which no result may notice."""
     session = build_session(
         "local[4]",
         {
@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

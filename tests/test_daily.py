@@ -67,8 +67,8 @@ def test_a_stopped_run_changes_nothing_and_a_repeated_one_doubles_nothing(spark,
 def test_a_full_refresh_also_loads_the_late_rows(spark, run, tmp_path):
     run("2026-05-20")
     store = run("2026-05-20", "--full-refresh")
-    statement = "SELECT station_id FROM fact_bike_status JOIN dim_bike_stations ON station_id_key = station_id"
-    main(["sql", store.root, statement, "--output", str(tmp_path / "result")], spark)
+    joined = "SELECT * FROM fact_bike_status JOIN dim_bike_stations ON station_id_key = station_id"
+    main(["sql", store.root, joined, "--output", str(tmp_path / "result")], spark)
     assert values_of(spark.read.parquet(str(tmp_path / "result")), "station_id") == [1, 2, 3]
 
 

@@ -24,7 +24,7 @@ def batch(spark, ids):
 @pytest.mark.parametrize(
     ("batches", "overwriting", "completing"),
     [
-        pytest.param([[1, 2], [2, 3, 4]], [1, 3, 4], [1, 2, 3, 4], id="a batch starts inside a day"),
+        pytest.param([[1, 2], [2, 3, 4]], [1, 3, 4], [1, 2, 3, 4], id="a day in two batches"),
         pytest.param([[1, 2], [1, 2], []], [1, 2], [1, 2], id="repeated and empty batches"),
         pytest.param([[], [0, 0], [0, 1]], [0, 1], [0, 1], id="no instant stored yet"),
         pytest.param([[0, 2], [0, 1, 4]], [0, 2, 4], [0, 2, 4], id="late rows and null instants"),
@@ -38,6 +38,13 @@ def test_loading_newer_rows(spark, tmp_path, batches, overwriting, completing):
         assert values_of(store.read(FACT), "id") == wanted
 
 
+def test_a_placeholder_time_before_the_year_one_does_not_stop_later_loads(spark, store):
+    placeholder = spark.sql("SELECT 9 AS id, TIMESTAMP'0001-01-01T00:00:00+08:00' AS at")
+    store.replace(FACT, placeholder.withColumn("utc_day", utc_day("at")))
+    load_newer(store, FACT, batch(spark, [1]), "at", complete_days=False)
+    assert values_of(store.read(FACT), "id") == [1, 9]
+
+
 def test_a_stopped_job_goes_on_with_the_next_day(spark, store):
     rows = batch(spark, [1, 2, 3, 4]).selectExpr("*", "utc_day AS landing_day")
 

@@ -13,6 +13,7 @@ from tests.builders import frame, landed_file, table, utc
 from tests.compare import evaluate, tuples_of, values_of
 
 SCHEMA = "a string, items array<struct<x string>>"
+LANDED = utc("18 00:00:00.000001")
 NUMBERS = ["1.50", "0.00001", "-0", "1e3", "-99.0", "1234567890" * 5]
 JSON_LOOKALIKES = [": 5,", 'x":5,', '"a":{', '{"x": 1.50}', "\\", 'a\\":1}', "😀\n", "}]", ""]
 # Each well-formed body, with its `a` and the `x` of its items.
@@ -41,9 +42,10 @@ BODIES = [*SOUND, *BROKEN]
 def lines(spark, store) -> JsonLines:
     """All bodies, numbered, written to a day folder."""
     written = JsonLines("lines", StructType.fromDDL("n int, at timestamp"), "body")
-    rows = [(n, utc("18 00:00:00.000001"), body, date(2026, 5, 18)) for n, body in enumerate(BODIES)]
+    rows = [(n, LANDED, body, date(2026, 5, 18)) for n, body in enumerate(BODIES)]
     files = frame(spark, "n int, at timestamp, body string, folder_day date", rows)
-    store.replace(written.table, written.encode(files, is_plain("body", StructType.fromDDL(SCHEMA))))
+    plain = is_plain("body", StructType.fromDDL(SCHEMA))
+    store.replace(written.table, written.encode(files, plain))
     return written
 
 
@@ -81,7 +83,7 @@ def test_a_missing_level_is_null(spark):
 
 def test_day_folders_return_every_byte_and_microsecond(store, lines):
     assert tuples_of(lines.texts(store), "n", "body") == list(enumerate(BODIES))
-    assert set(values_of(lines.texts(store), "at")) == {utc("18 00:00:00.000001")}
+    assert set(values_of(lines.texts(store), "at")) == {LANDED}
     assert [body for _, body in tuples_of(lines.malformed(store), "n", "body")] == BROKEN
 
 
@@ -93,7 +95,8 @@ def test_day_folders_parse_as_the_expressions_do(store, lines):
     documents = lines.documents(store, None, StructType.fromDDL(SCHEMA))
     found = [row[1:] for row in tuples_of(documents, "n", "body.a", "body.items.x")]
     assert found == list(SOUND.values())
-    assert_same_items([items for _, items in tuples_of(lines.lists(store, None, "items"), "n", "body")])
+    lists = lines.lists(store, None, "items")
+    assert_same_items([items for _, items in tuples_of(lists, "n", "body")])
 
 
 def test_schema_inference_types_leaves_by_their_spelling(spark):

@@ -148,9 +148,11 @@ def test_archiving_a_day_again_replaces_it(spark, store):
 
 def test_a_damaged_archive_is_refused(spark, store, monkeypatch):
     write = store.replace_partitions
-    monkeypatch.setattr(
-        store, "replace_partitions", lambda to, rows: write(to, rows.withColumn("body", F.trim("body")))
-    )
+
+    def write_trimmed(to, rows):
+        write(to, rows.withColumn("body", F.trim("body")))
+
+    monkeypatch.setattr(store, "replace_partitions", write_trimmed)
     with pytest.raises(VerificationError):
         archive_days(files(spark, landed_file(1, "bike", utc("18 01:00"), "{} ")), store)
 

@@ -41,13 +41,18 @@ def column(rows: list[dict], name: str) -> np.ndarray:
     return np.array([row[name] for row in rows], dtype=float)
 
 
+def zeroed(readings, name: str, where):
+    return readings.withColumn(name, F.when(where, 0).otherwise(F.col(name)))
+
+
 def last_day(readings, instant: str):
     return F.lit(readings.agg(F.max(local_day(instant))).first()[0])
 
 
 def test_the_forecast_beats_no_change(usable, medium_dir, store):
     rows = rows_of(forecast_bikes(usable, store))
-    assert_same_rows(rows, expected("hourly_examples", medium_dir), ["predicted_bikes", "ran_empty"])
+    wanted = expected("hourly_examples", medium_dir)
+    assert_same_rows(rows, wanted, ["predicted_bikes", "ran_empty"])
     actual = column(rows, "actual_bikes")
     error, baseline = (
         math.sqrt(np.mean((column(rows, name) - actual) ** 2))
@@ -72,7 +77,7 @@ def test_predictions_do_not_depend_on_what_comes_after_their_hour(usable, store,
     honest = predict(usable, store)
     first_hour = honest.agg(F.unix_seconds(F.min("hour_start"))).first()[0]
     is_later = F.unix_seconds("api_request_at") >= first_hour + 3600
-    emptied = usable.withColumn("available_bikes", F.when(is_later, 0).otherwise(F.col("available_bikes")))
+    emptied = zeroed(usable, "available_bikes", is_later)
     before, after = (
         rows_of(result.where(F.unix_seconds("hour_start") == first_hour))
         for result in (honest, predict(emptied, store))
@@ -89,13 +94,14 @@ def test_imputed_humidity_beats_the_mean_and_ignores_the_test_day(observed, medi
     assert error <= 0.5 * np.nanmean(abs(wanted[0]["earlier_mean"] - actual))
 
     is_test = local_day("observation_timestamp") == last_day(observed, "observation_timestamp")
-    dried = observed.withColumn("relative_humidity", F.when(is_test, 1.0).otherwise(F.col("relative_humidity")))
+    dried = zeroed(observed, "relative_humidity", is_test)
     assert_same_rows(rows_of(impute_humidity(dried, store)), rows, ["actual_humidity"])
 
 
 def test_predictions_stay_in_range_on_awkward_rows(spark, awkward_dir):
     rows = rows_of(availability_forecast(spark, awkward_dir))
-    assert_same_rows(rows, expected("hourly_examples", awkward_dir), ["predicted_bikes", "ran_empty"])
+    wanted = expected("hourly_examples", awkward_dir)
+    assert_same_rows(rows, wanted, ["predicted_bikes", "ran_empty"])
     assert all(0 <= row["predicted_bikes"] <= row["total_docks"] for row in rows)
     assert all(0 <= risk <= 1 for risk in values_of(stockout_risk(spark, awkward_dir), "risk"))
     humidities = values_of(humidity_imputation(spark, awkward_dir), "predicted_humidity")
@@ -138,9 +144,9 @@ def test_every_station_is_nearest_to_its_own_centre(request, spark, tables):
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, store, bikes, clusters):
     readings = frame(
         spark,
-        "station_id bigint, api_request_at timestamp, available_bikes bigint, total_docks bigint",
-        [(number, utc("18 01:00"), count, 10) for number, count in enumerate(bikes)],
-    )
+        "station_id bigint, api_request_at timestamp, available_bikes bigint",
+        [(number, utc("18 01:00"), count) for number, count in enumerate(bikes)],
+    ).selectExpr("*", "10 AS total_docks", "0 AS empty_docks", "'1' AS is_active")
     found = cluster_stations(readings, store)
     assert tuples_of(found, "station_id", "cluster_no") == list(enumerate(clusters))
     assert store.read(CENTRES).count() == len(set(clusters))
@@ -148,7 +154,9 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, store, bikes,
 
 def test_city_fits_match_least_squares_or_are_null(spark):
     random = Random(7)
-    sound = [(random.randrange(9), random.random() < 0.3, random.uniform(20, 30)) for _ in range(40)]
+    sound = [
+        (random.randrange(9), random.random() < 0.3, random.uniform(20, 30)) for _ in range(40)
+    ]
     cities = {
         None: sound,
         "few": sound[:29],
@@ -156,7 +164,8 @@ def test_city_fits_match_least_squares_or_are_null(spark):
         "tied": [(demand, wet, 20.0 + wet) for demand, wet, _ in sound],
     }
     hours = [(city, *hour) for city, city_hours in cities.items() for hour in city_hours]
-    fits = fit_cities(frame(spark, "city string, demand bigint, wet boolean, temperature double", hours))
+    columns = "city string, demand bigint, wet boolean, temperature double"
+    fits = fit_cities(frame(spark, columns, hours))
     found, *undetermined = (row[2:] for row in tuples_of(fits))
     design = np.array([(1, wet, degrees) for _, wet, degrees in sound], dtype=float)
     assert found == pytest.approx(tuple(np.linalg.lstsq(design, [hour[0] for hour in sound])[0]))
@@ -174,12 +183,16 @@ def test_faults_within_every_range_get_the_highest_scores(spark, tmp_path, store
             humidity = 70 - 3 * warmth + (15 if number == 0 else 0) + random.gauss(0, 1)
             pressure = 1000 + (0 if number == 1 else random.gauss(0, 1))
             at = utc("18 00:00") + timedelta(hours=hour)
-            measures = {"AirTemperature": 24 + warmth, "RelativeHumidity": humidity, "AirPressure": pressure}
-            texts = {name: f"{value:.1f}" for name, value in measures.items()}
+            texts = {
+                "AirTemperature": f"{24 + warmth:.1f}",
+                "RelativeHumidity": f"{humidity:.1f}",
+                "AirPressure": f"{pressure:.1f}",
+            }
             records.append(record(len(records), at, station(f"W{number}", local_text(at), **texts)))
 
     readings = weather_readings(spark, write_tables(tmp_path / "tables", weather_records=records))
     first, second, *_ = rows_of(find_anomalies(readings, store).orderBy(F.desc("anomaly_score")))
-    assert (first["station_id"], first["main_signal"], first["is_anomaly"]) == ("W1", "pressure_swing", True)
+    assert (first["station_id"], first["main_signal"]) == ("W1", "pressure_swing")
+    assert first["is_anomaly"]
     assert second["station_id"] == "W0"
     assert second["main_signal"] in ("humidity_level", "temperature_level")

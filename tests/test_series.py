@@ -22,9 +22,8 @@ def at(quarter_hours: int, micros: int = 0):
 
 moments = st.builds(at, st.integers(-14, 26) | st.integers(90, 98), st.integers(-1, 1))
 values = st.sampled_from([None, 0, 0, 0, 1])
-series = st.dictionaries(st.tuples(st.integers(1, 2), moments), values, min_size=60, max_size=120).map(
-    lambda points: sorted((key, moment, value) for (key, moment), value in points.items())
-)
+points = st.dictionaries(st.tuples(st.integers(1, 2), moments), values, min_size=60, max_size=120)
+series = points.map(lambda drawn: sorted((*place, value) for place, value in drawn.items()))
 UNBROKEN = [(1, at(step), 0) for step in range(-30, 30)]
 few_examples = settings(max_examples=3, deadline=None, derandomize=True, database=None)
 
@@ -32,16 +31,16 @@ few_examples = settings(max_examples=3, deadline=None, derandomize=True, databas
 def brute_runs(rows: list[tuple], max_gap: timedelta) -> list[tuple]:
     found = []
     for key, moment, value in rows:
-        last = found[-1] if found and found[-1]["key"] == key else None
-        if last and last["value"] == value and moment - last["times"][-1] <= max_gap:
-            last["times"].append(moment)
-            continue
-        if last:
-            last["next"] = moment
-        found.append({"key": key, "value": value, "times": [moment], "next": None})
+        if found and found[-1][0] == key:
+            _, last_value, times, _ = found[-1]
+            if last_value == value and moment - times[-1] <= max_gap:
+                times.append(moment)
+                continue
+            found[-1] = (key, last_value, times, moment)
+        found.append((key, value, [moment], None))
     return [
-        (r["key"], r["times"][0], r["times"][-1], r["value"], len(r["times"]), r["next"], r["times"][:3])
-        for r in found
+        (key, times[0], times[-1], value, len(times), next_at, times[:3])
+        for key, value, times, next_at in found
     ]
 
 
@@ -52,9 +51,8 @@ def run_tuples(found) -> list[tuple]:
 @few_examples
 @given(rows=series)
 def test_neighbours(spark, rows):
-    found = with_neighbours(
-        frame(spark, COLUMNS, rows), ["k"], "t", 30 * MINUTE, previous={"p": "t"}, following={"n": "t"}
-    )
+    both = {"previous": {"before": "t"}, "following": {"after": "t"}}
+    found = with_neighbours(frame(spark, COLUMNS, rows), ["k"], "t", 30 * MINUTE, **both)
     wanted = []
     for key, moment, value in rows:
         near = [t for k, t, _ in rows if k == key and abs(t - moment) <= REACH]

@@ -1,6 +1,7 @@
 """Distance joins, chains of links and greedy matching against brute force."""
 
 import math
+from functools import partial
 from random import Random
 
 import pytest
@@ -29,10 +30,8 @@ def scattered(seed: int, crowd: int) -> list[tuple]:
     random = Random(seed)
 
     def around(latitude, longitude, spread, count):
-        return [
-            (latitude + random.uniform(-spread, spread), longitude + random.uniform(-spread, spread))
-            for _ in range(count)
-        ]
+        offset = partial(random.uniform, -spread, spread)
+        return [(latitude + offset(), longitude + offset()) for _ in range(count)]
 
     places = [
         *((random.uniform(-90, 90), random.uniform(-180, 180)) for _ in range(80)),
@@ -87,7 +86,7 @@ def graph(spark):
     edges += [(big + n, big + n + 4, 11.0) for n in range(0, 56, 7)] + [(1, 2, 0.0), (9, 9, 0.0)]
     edges += [(target, source, length) for source, target, length in edges]
     links = frame(spark, "source bigint, target bigint, length double", edges)
-    blocks = into_blocks(links, [], block_links=40)
+    blocks = into_blocks(links, block_links=40)
     assert blocks.select("block").distinct().count() > 3
     return edges, blocks
 
@@ -103,7 +102,8 @@ def relaxed(edges: list[tuple], best: dict) -> list[tuple]:
 def test_shortest_paths_cross_blocks(spark, graph):
     edges, blocks = graph
     starts = [(2**62, 0.0), (2**62 + 45, 0.0), (77, 0.0)]
-    found = least_over_chains(blocks, frame(spark, "node bigint, value double", starts), F.col("length"))
+    hubs = frame(spark, "node bigint, value double", starts)
+    found = least_over_chains(blocks, hubs, F.col("length"))
     assert tuples_of(found) == relaxed(edges, dict(starts))
 
 

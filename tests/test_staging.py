@@ -76,7 +76,8 @@ def test_rejects_are_quarantined_whole_and_once(spark, store):
 
 
 def test_strict_staging_stops_at_an_unreadable_value(spark, store):
-    assert build_staging_view(BIKE, snapshots(spark, [entry()]), store.root, strict=True).count() == 1
+    sound = build_staging_view(BIKE, snapshots(spark, [entry()]), store.root, strict=True)
+    assert sound.count() == 1
     with pytest.raises(UnreadableValueError, match="abc"):
         build_staging_view(BIKE, snapshots(spark, [entry(sbi="abc")]), store.root, strict=True)
 
@@ -99,7 +100,8 @@ def test_every_kind_of_check_can_fail_without_stopping_the_others(spark):
         ("text", "between", 6, 4, False),
         ("text", "not_null", 6, 0, True),
     ]
-    assert tuples_of(failing_keys(tables, {"child": checks}), "test_name", "value", "row_count") == [
+    keys = failing_keys(tables, {"child": checks})
+    assert tuples_of(keys, "test_name", "value", "row_count") == [
         ("relationships", "b", 2),
         ("unique", "a", 2),
         ("unique", "b", 2),

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from dockwind.cli import STREAMS, main
 from dockwind.models.facts import FACT_BIKE, FACT_WEATHER
-from dockwind.sources.replay import ARRIVAL
+from dockwind.sources.replay import ARRIVAL, replay
 from dockwind.store import Store
 from dockwind.streaming.observations import COUNTY_WINDOWS, RAIN_SPELLS, UNTIMELY
 from dockwind.streaming.request_logs import FEED_PAIRS
-from dockwind.streaming.stations import ALERTS, STATION_STATUS
+from dockwind.streaming.stations import ALERTS, STATION_STATUS, track_status
 from tests.builders import arrow_table, entry, local_text, record, snapshot, station, utc
 from tests.compare import assert_same_rows, expected, rows_of, tuples_of
 
@@ -63,7 +63,7 @@ def assert_matches(stored, name: str, data_dir: str) -> None:
         ("feed-pairing", FEED_PAIRS, "stream_feed_pairing"),
     ],
 )
-def test_any_order_with_a_batch_delivered_twice(spark, tmp_path, awkward_dir, job, table, statement):
+def test_any_order_with_a_repeated_batch(spark, tmp_path, awkward_dir, job, table, statement):
     stream = Harness(spark, tmp_path, job)
     for half in (0, 1):
         for name in STREAMS[job][1]:
@@ -75,6 +75,18 @@ def test_any_order_with_a_batch_delivered_twice(spark, tmp_path, awkward_dir, jo
     assert_matches(stream.run().read(table), statement, awkward_dir)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, awkward_dir):
+    name = "bike_snapshots"
+    spark.read.parquet(f"{awkward_dir}/{name}.parquet").repartition(5).write.parquet(
+        f"{tmp_path}/{name}.parquet"
+    )
+    root = replay(spark, str(tmp_path), {name: None}, track_status)
+    assert not list(Path(root).glob("**/inbox"))
+    store = Store(spark, root)
+    assert store.progress == {"station_status": 2}
+    assert_matches(store.read(STATION_STATUS), "stream_station_latest", awkward_dir)
+
+
 def test_county_windows_keep_their_state_over_stops(spark, tmp_path, awkward_dir):
     stream, name = Harness(spark, tmp_path, "county-windows"), "weather_records"
     rows = pq.read_table(f"{awkward_dir}/{name}.parquet").sort_by(ARRIVAL[name])
@@ -117,7 +129,8 @@ def test_a_late_record_joins_two_rain_spells_across_midnight(spark, tmp_path):
         rainy = [station(at=local_text(utc(time)), Weather="小雨") for time in times]
         rows = [record(number, utc("20 00:00"), seen) for number, seen in enumerate(rainy)]
         stream.deliver("weather_records", arrow_table("weather_records", rows))
-        return tuples_of(stream.run().read(RAIN_SPELLS), "started_at", "last_at", "observation_count")
+        spells = stream.run().read(RAIN_SPELLS)
+        return tuples_of(spells, "started_at", "last_at", "observation_count")
 
     assert len(spells_after("17 23:40", "18 00:40")) == 2
     assert spells_after("18 00:10", "18 00:40") == [(utc("17 23:40"), utc("18 00:40"), 3)]
