@@ -4,6 +4,7 @@ Points have `latitude` and `longitude`. Neither join compares all points with al
 neither assumes that a side fits into memory.
 """
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,13 +74,13 @@ def nearest(
     targets: DataFrame,
     target_id: str,
     count: int = 1,
-    within_m: float = float("inf"),
+    within_m: float = math.inf,
 ) -> DataFrame:
     """The ids of each probe's `count` nearest targets with `distance_m`; ties go to the smaller id.
 
     Targets are summarised in nested cells. Going from coarse to fine, a probe keeps only the cells
-    that could still hold one of its nearest targets, so it meets a few dozen of them per level
-    whether they are next door or across the globe, sparse or crowded.
+    that could still hold one of its nearest targets, so it opens only a few cells per level
+    whether the targets are next door or across the globe, sparse or crowded.
     """
     # Of the targets at one position, the tie rule can only ever pick those with the smallest ids.
     eligible = first_per_key(
@@ -88,15 +89,16 @@ def nearest(
         [target_id],
         count,
     )
-    targets = written(_with_xyz(eligible))
+    colour = F.pmod(F.xxhash64(target_id), F.lit(count))
+    targets = written(_with_xyz(eligible).withColumn("colour", colour))
     open_cells = _with_xyz(probes.select(probe_id, "latitude", "longitude"))
     open_cells = open_cells.withColumn("cell", _cell(0))
     level = 0
     for finer in _search_levels(targets):
-        boxes = _bounding_boxes(targets, level, finer)
+        boxes = _bounding_boxes(targets, level, finer, count)
         # The first level has at most FAN_OUT cells, or else the 512 into which the root divides.
-        children = open_cells.join(F.broadcast(boxes) if level == 0 else boxes, "cell")
-        open_cells = _promising(children, probe_id, count, within_m)
+        boxes = F.broadcast(boxes) if level == 0 else boxes
+        open_cells = _descend(open_cells, boxes, probe_id, count, within_m)
         level = finer
 
     members = targets.select(
@@ -115,8 +117,9 @@ def nearest(
 
 
 def _cell(level: int | str) -> Column:
-    steps = (f"floor(({axis} / {ROOT_SIDE_M} + 0.5D) * pow(8, {level})) AS {axis}" for axis in AXES)
-    return F.expr(f"struct({', '.join(steps)})")
+    """A point's cell on a level. Level 0 is the one cell that holds the earth."""
+    steps = (f"floor(({axis} / {ROOT_SIDE_M} + 0.5D) * pow(8, {level}))" for axis in AXES)
+    return F.expr(f"xxhash64({', '.join(steps)})")
 
 
 def _search_levels(targets: DataFrame) -> range:
@@ -134,25 +137,43 @@ def _search_levels(targets: DataFrame) -> range:
     return range(first, max(first, last) + 1)
 
 
-def _bounding_boxes(targets: DataFrame, level: int, finer: int) -> DataFrame:
+def _bounding_boxes(targets: DataFrame, level: int, finer: int, colours: int) -> DataFrame:
     return targets.groupBy(_cell(level).alias("cell"), _cell(finer).alias("child")).agg(
-        F.count("*").alias("members"),
         *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
+        *(F.expr(f"bool_or(colour = {colour}) AS has_{colour}") for colour in range(colours)),
     )
 
 
-def _promising(children: DataFrame, probe_id: str, count: int, within_m: float) -> DataFrame:
-    """Drop the cells that begin beyond a distance within which `count` targets are certain."""
-    closest = " + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0D), 2)" for a in AXES)
-    farthest = " + ".join(f"pow(greatest({a} - low_{a}, high_{a} - {a}), 2)" for a in AXES)
-    outward = Window.partitionBy(probe_id).orderBy("farthest")
-    everything = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _descend(
+    open_cells: DataFrame, boxes: DataFrame, probe_id: str, count: int, within_m: float
+) -> DataFrame:
+    """Swap open cells for their children that begin within a distance sure to hold the answer.
+
+    Each target has one of `count` random colours, so a distance that holds every colour will do.
+    Finding it takes only minimums, which are combined as the children stream by; the children
+    themselves are never sorted or shuffled.
+    """
+
+    def length(sides: str) -> str:
+        return f"sqrt({' + '.join(f'pow({sides.format(axis)}, 2)' for axis in AXES)})"
+
+    closest = length("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
+    farthest = length("greatest({0} - low_{0}, high_{0} - {0})")
+    reaches = {
+        f"reach_{colour}": f"min(if(has_{colour}, farthest, double('inf')))"
+        for colour in range(count)
+    }
+    per_probe = Window.partitionBy(probe_id)
+    every_colour = F.array_max(F.array(*(F.min(name).over(per_probe) for name in reaches)))
     return (
-        children.selectExpr("*", f"sqrt({closest}) AS closest", f"sqrt({farthest}) AS farthest")
-        .where(F.col("closest") <= within_m + SLACK_M)
-        .withColumn("certain", F.sum("members").over(outward) >= count)
-        .withColumn("bound", F.expr("min(if(certain, farthest, NULL))").over(everything))
-        .where(f"bound IS NULL OR closest <= bound + {SLACK_M}D")
-        .selectExpr(probe_id, "latitude", "longitude", *AXES, "child AS cell")
+        open_cells.join(boxes, "cell")
+        .withColumn("farthest", F.expr(farthest))
+        .groupBy(*open_cells.columns)
+        .agg(*(F.expr(reach).alias(name) for name, reach in reaches.items()))
+        .withColumn("bound", F.least(every_colour, F.lit(within_m)) + SLACK_M)
+        .join(boxes, "cell")
+        .where(f"{closest} <= bound")
+        .withColumn("cell", F.col("child"))
+        .select(*open_cells.columns)
     )
