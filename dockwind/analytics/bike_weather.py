@@ -107,7 +107,7 @@ def estimate_temperatures(bikes: DataFrame, weather: DataFrame) -> DataFrame:
 def demand_with_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
     """Per bike station and hour: its newest `city`, the bikes taken, and the nearest weather.
 
-    An hour is `wet` if the rain total rose within it, so it needs two totals to be judged at all.
+    An hour is `wet` if the rain total rose within it, so one with fewer than two is left out.
     """
     gauged_at = F.when(F.col("precipitation") >= 0, F.col(WEATHER.instant))
     has_risen = F.max_by("precipitation", gauged_at) > F.min_by("precipitation", gauged_at)

@@ -2,18 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from dockwind.functions.clock import local_day
 from dockwind.models.dimensions import DIM_BIKE, DIM_WEATHER, bike_dimension, weather_dimension
 from dockwind.models.facts import FACT_BIKE, FACT_WEATHER, bike_fact, weather_fact
 from dockwind.models.feeds import BIKE, WEATHER, Feed
-from dockwind.store import Table
+from dockwind.models.staging import read_staged
+from dockwind.sources.tables import landing_days
+from dockwind.store import Store, Table
+from dockwind.workspace import concurrently
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A feed's tables, and the functions that make their rows from its staged rows."""
+    """A feed's tables, and the functions that make their rows from its staged rows.
+
+    Summaries average the fact's `main_measure` and group by the dimension's `area`.
+    """
 
     feed: Feed
     staging: Table
@@ -23,6 +31,7 @@ class Mart:
     fact_rows: Callable[[DataFrame], DataFrame]
     station_key: str
     main_measure: str
+    area: str
 
 
 MARTS = (
@@ -35,6 +44,7 @@ MARTS = (
         fact_rows=bike_fact,
         station_key="station_id_key",
         main_measure="available_bikes",
+        area="district",
     ),
     Mart(
         feed=WEATHER,
@@ -45,5 +55,25 @@ MARTS = (
         fact_rows=weather_fact,
         station_key="weather_station_id_key",
         main_measure="air_temperature",
+        area="county_name",
     ),
 )
+
+
+def build_models(spark: SparkSession, data_dir: str, root: str) -> Store:
+    """Publish the six models of the raw tables: facts of all days, dimensions of the last one."""
+
+    def build(store: Store, mart: Mart) -> None:
+        feed = mart.feed
+        store.replace(mart.staging, read_staged(spark, data_dir, feed, *feed.labels))
+        staged = store.read(mart.staging)
+        is_last = local_day("landed_at").isin(landing_days(spark, data_dir, feed.table)[-1:])
+        concurrently(
+            spark,
+            lambda: store.replace(mart.dimension, mart.dimension_rows(staged.where(is_last))),
+            lambda: store.replace(mart.fact, mart.fact_rows(staged)),
+        )
+
+    with Store(spark, root) as store:
+        concurrently(spark, *(partial(build, store, mart) for mart in MARTS))
+    return store

@@ -16,6 +16,9 @@ from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
 from dockwind.workspace import new_folder
 
+# Fields that reports read but that the staging views do not show.
+REPORT_ONLY = ("city",)
+
 
 def _unnest(feed: Feed, rows: DataFrame, elements: str) -> DataFrame:
     kept = [name for name in rows.columns if name != elements]
@@ -96,30 +99,32 @@ def quarantine(
 
 
 def refuse_rejects(feed: Feed, rejected: DataFrame) -> None:
-    """Stop a strict load if any candidate was rejected."""
-    if example := rejected.select(F.to_json("reasons")).first():
+    """Stop a strict load if any candidate was rejected, and say where."""
+    described = F.to_json(F.struct(*feed.lineage(rejected), feed.place, "reasons"))
+    if example := rejected.select(described).first():
         raise UnreadableValueError(f"unreadable {feed.kind} values, for example {example[0]}")
 
 
-def build_staging_view(feed: Feed, raw: DataFrame, root: str, strict: bool = False) -> DataFrame:
-    """Quarantine the rejects under `root` and offer the staged rows as the view `KIND_staging`."""
-    with Store(raw.sparkSession, root) as store:
-        rejected = quarantine(feed, raw, store)
+def build_staging_view(feed: Feed, data_dir: str, store: Store, strict: bool = False) -> DataFrame:
+    """Offer a feed's staged rows as the view `KIND_staging`, and publish its rejects in `store`.
+
+    If `strict`, any reject stops the job instead.
+    """
+    with store:
+        rejected = quarantine(feed, read_table(store.spark, data_dir, feed.table), store)
         if strict:
             refuse_rejects(feed, rejected)
-    columns = [field.name for field in feed.fields if field.name != "city"]
-    view = stage(feed, raw).selectExpr(*columns)
+    columns = [field.name for field in feed.fields if field.name not in REPORT_ONLY]
+    view = read_staged(store.spark, data_dir, feed, *columns).selectExpr(*columns)
     view.createOrReplaceTempView(f"{feed.kind}_staging")
     return view
 
 
 def bike_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per station entry of the bike snapshots."""
-    raw = read_table(spark, data_dir, BIKE.table)
-    return build_staging_view(BIKE, raw, new_folder(spark, "bike_staging"))
+    return build_staging_view(BIKE, data_dir, Store(spark, new_folder(spark, "quarantine")))
 
 
 def weather_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per WGS84 coordinate of the weather records, with -99 turned into null."""
-    raw = read_table(spark, data_dir, WEATHER.table)
-    return build_staging_view(WEATHER, raw, new_folder(spark, "weather_staging"))
+    return build_staging_view(WEATHER, data_dir, Store(spark, new_folder(spark, "quarantine")))

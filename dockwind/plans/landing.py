@@ -111,7 +111,7 @@ def is_good_fetch() -> Column:
     return is_counted_fetch() & (F.col("http_status") < 400) & is_well_formed("body")
 
 
-def judge_runs(fetches: DataFrame) -> DataFrame:
+def assess_runs(fetches: DataFrame) -> DataFrame:
     """Per run, the `fetch_id` of its first good fetch, if any, and the `failed_attempts` before."""
     tries = checkpointed(
         fetches.select(
@@ -142,9 +142,9 @@ def land_bikes(fetches: DataFrame, zone: LandingZone) -> None:
     """Write each run's first good answer, and record the runs that landed and that gave up.
 
     `fetches` must hold all the tries that its runs have made so far. A run that has landed is
-    never judged again; one that gave up is, in case a good try was logged late.
+    never assessed again; one that gave up is, in case a good try was logged late.
     """
-    runs = judge_runs(fetches)
+    runs = assess_runs(fetches)
     zone.declare(LANDED_RUNS, runs.schema)
     zone.declare(ABANDONED_RUNS, runs.schema)
     runs = checkpointed(runs.join(zone.read(LANDED_RUNS), "run_id", "left_anti"))

@@ -24,7 +24,7 @@ def loaded_table(feed: Feed) -> Table:
     return Table(f"{feed.kind}_loaded", partition_by=("folder_day",), cluster_by=("feed_id",))
 
 
-def judge_loads(feed: Feed, files: DataFrame, raw: DataFrame, expected: DataFrame) -> DataFrame:
+def assess_loads(feed: Feed, files: DataFrame, raw: DataFrame, expected: DataFrame) -> DataFrame:
     """The verdict on each `expected` load of one kind, from its day files and their raw rows."""
     per_file = files.withColumn("bad", ~is_well_formed("body")).selectExpr(
         *LOAD, "file_id", "bad", "1 AS file_count", "int(bad) AS malformed_files"
@@ -77,7 +77,7 @@ def load_all_or_nothing(files: DataFrame, store: Store) -> DataFrame:
     def load(feed: Feed) -> DataFrame:
         own_files = day_files(files, feed.kind)
         raw = written(raw_rows(feed, own_files))
-        verdicts = written(judge_loads(feed, own_files, raw, expected))
+        verdicts = written(assess_loads(feed, own_files, raw, expected))
         sound = verdicts.where("verdict = 'ok'")
         rows = stage(feed, raw.join(sound, LOAD, "left_semi"))
         table = loaded_table(feed)

@@ -1,16 +1,14 @@
 """The 34 checks declared on the raw tables and the models, and the jobs that run them."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import local_day
 from dockwind.models.dimensions import DIM_BIKE, DIM_WEATHER, WEATHER_ATTRIBUTES
 from dockwind.models.facts import FACT_BIKE, FACT_WEATHER
 from dockwind.models.feeds import BIKE, FEEDS, WEATHER
-from dockwind.models.marts import MARTS, Mart
-from dockwind.models.staging import read_staged
+from dockwind.models.marts import build_models
 from dockwind.quality.checks import (
     Between,
     NotNull,
@@ -20,9 +18,9 @@ from dockwind.quality.checks import (
     failing_rows,
     run_checks,
 )
-from dockwind.sources.tables import landing_days, scan_table
-from dockwind.store import Store, Table, publish_table
-from dockwind.workspace import concurrently, new_folder
+from dockwind.sources.tables import scan_table
+from dockwind.store import Table, publish_table
+from dockwind.workspace import new_folder
 
 SOURCE_SUITE = {
     BIKE.table: [
@@ -82,23 +80,7 @@ def source_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six models as after a daily run: facts of all days, dimensions of the last one only."""
-    store = Store(spark, new_folder(spark, "warehouse"))
-
-    def build(mart: Mart) -> None:
-        feed = mart.feed
-        store.replace(mart.staging, read_staged(spark, data_dir, feed, *feed.labels))
-        staged = store.read(mart.staging)
-        is_last = local_day("landed_at").isin(landing_days(spark, data_dir, feed.table)[-1:])
-        concurrently(
-            spark,
-            lambda: store.replace(mart.dimension, mart.dimension_rows(staged.where(is_last))),
-            lambda: store.replace(mart.fact, mart.fact_rows(staged)),
-        )
-
-    with store:
-        concurrently(spark, *(partial(build, mart) for mart in MARTS))
-    return store.tables(MODEL_SUITE)
+    return build_models(spark, data_dir, new_folder(spark, "warehouse")).tables(MODEL_SUITE)
 
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The feeds compress extremely well. Even a small file is worth a task of its own, and its
-    # size on disk must not pass for its size in a broadcast.
+    # The feeds compress extremely well. Even a small split is worth a task of its own, and a
+    # table's size on disk must not pass for its size in a broadcast.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.fileCompressionFactor": "20",
     # Jobs repeat a few hundred plan fragments for every day or batch; the default keeps 100.

@@ -84,6 +84,8 @@ class Store:
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """A whole table, or only the folders of some days of a day-partitioned one."""
+        if table not in self:
+            raise LookupError(f"there is no table {table.name} under {self.root}")
         entry = self._tables[table.name]
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.format(entry["format"]).schema(schema)
@@ -143,12 +145,17 @@ class Store:
         return sorted(self._tables)
 
     def unused_folders(self) -> list[str]:
-        """Written folders that no table needs any more, for a retention policy to expire."""
+        """Folders that were replaced or never published, for a retention policy to expire.
+
+        Those of a job that may still be running, and so may yet publish them, are not listed.
+        """
         unused = []
         for name, entry in self._tables.items():
             used = {write for writes in entry["partitions"].values() for write in writes}
-            found = self._files.names(f"{self.root}/{name}")
-            unused += [f"{self.root}/{name}/{write}" for write in found if write not in used]
+            for write in self._files.names(f"{self.root}/{name}"):
+                meant_for = int(write.removeprefix("write=").partition("-")[0])
+                if write not in used and meant_for <= self._number:
+                    unused.append(f"{self.root}/{name}/{write}")
         return unused
 
     def _partitions(self, table: Table) -> dict[str, list[str]]:

@@ -47,14 +47,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, *partition_by: str) -> DataFrame:
+def written(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet, so that later steps can prune it and know its true size.
 
     As the lookup side of a join, such a table is broadcast if it proves small. Otherwise Spark can
     split the join's hot keys, which it cannot do directly on top of an aggregation.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -17,20 +17,28 @@ from dockwind.quality.checks import (
     run_checks,
 )
 from dockwind.quality.suites import MODEL_SUITE, SOURCE_SUITE
-from tests.builders import entry, frame, record, snapshot, station, table, utc
+from tests.builders import entry, frame, record, snapshot, station, table, utc, write_tables
 from tests.compare import rows_of, tuples_of
 
 LANDED = utc("17 21:01")
 REQUESTED = "2026-05-18T05:00:00+08:00"
 
 
-def snapshots(spark, *lists):
-    rows = [snapshot(number, LANDED, REQUESTED, entries) for number, entries in enumerate(lists)]
-    return table(spark, BIKE.table, rows)
+def snapshots(*lists) -> list[dict]:
+    return [snapshot(number, LANDED, REQUESTED, entries) for number, entries in enumerate(lists)]
 
 
-def test_a_bike_entry_becomes_a_typed_row_of_the_view(spark, store):
-    build_staging_view(BIKE, snapshots(spark, [entry("01001")], [], None), store.root)
+@pytest.fixture
+def view(store, tmp_path):
+    def build(feed, rows: list[dict], strict: bool = False):
+        data_dir = write_tables(tmp_path / "tables", **{feed.table: rows})
+        return build_staging_view(feed, data_dir, store, strict)
+
+    return build
+
+
+def test_a_bike_entry_becomes_a_typed_row_of_the_view(spark, view):
+    view(BIKE, snapshots([entry("01001")], [], None))
     assert rows_of(spark.table("bike_staging")) == [
         {
             "station_id": 1001,
@@ -51,14 +59,13 @@ def test_a_bike_entry_becomes_a_typed_row_of_the_view(spark, store):
     ]
 
 
-def test_a_null_entry_keeps_only_its_request_time(spark, store):
-    (row,) = rows_of(build_staging_view(BIKE, snapshots(spark, [None]), store.root))
+def test_a_null_entry_keeps_only_its_request_time(view):
+    (row,) = rows_of(view(BIKE, snapshots([None])))
     assert [name for name, value in row.items() if value is not None] == ["api_request_at"]
 
 
-def test_weather_keeps_wgs84_and_turns_sentinels_into_null(spark, store):
-    records = table(spark, WEATHER.table, [record(1, LANDED, station(AirTemperature="-99.0"))])
-    (row,) = rows_of(build_staging_view(WEATHER, records, store.root))
+def test_weather_keeps_wgs84_and_turns_sentinels_into_null(view):
+    (row,) = rows_of(view(WEATHER, [record(1, LANDED, station(AirTemperature="-99.0"))]))
     assert len(row) == 31
     assert (row["coordinate_name"], row["latitude"], row["county_code"]) == ("WGS84", 24.1, 66000)
     assert row["observation_timestamp"] == row["daily_low_temp_at"] == utc("17 21:00")
@@ -67,7 +74,8 @@ def test_weather_keeps_wgs84_and_turns_sentinels_into_null(spark, store):
 
 
 def test_rejects_are_quarantined_whole_and_once(spark, store):
-    raw = snapshots(spark, [entry(1), entry(2, "2.5", mday="202605180459", snaen="Kept")])
+    entries = [entry(1), entry(2, "2.5", mday="202605180459", snaen="Kept")]
+    raw = table(spark, BIKE.table, snapshots(entries))
     quarantine(BIKE, raw.union(raw), store)
     rejected = quarantine(BIKE, raw.union(raw), store)
     assert tuples_of(rejected, "entry_no", "element.snaen", "reasons.field_name", "copies") == [
@@ -75,11 +83,10 @@ def test_rejects_are_quarantined_whole_and_once(spark, store):
     ]
 
 
-def test_strict_staging_stops_at_an_unreadable_value(spark, store):
-    sound = build_staging_view(BIKE, snapshots(spark, [entry()]), store.root, strict=True)
-    assert sound.count() == 1
-    with pytest.raises(UnreadableValueError, match="abc"):
-        build_staging_view(BIKE, snapshots(spark, [entry(sbi="abc")]), store.root, strict=True)
+def test_strict_staging_stops_at_an_unreadable_value(view):
+    assert view(BIKE, snapshots([entry()]), strict=True).count() == 1
+    with pytest.raises(UnreadableValueError, match='"entry_no":2.*abc'):
+        view(BIKE, snapshots([entry(), entry(sbi="abc")]), strict=True)
 
 
 def test_every_kind_of_check_can_fail_without_stopping_the_others(spark):

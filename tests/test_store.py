@@ -41,6 +41,8 @@ def test_a_failed_run_leaves_the_earlier_tables(spark, store):
     after = Store(spark, store.root)
     assert values_of(after.read(PLAIN), "n") == [1]
     assert after.progress == {}
+    assert after.unused_folders() == []
+    after.publish()
     assert len(after.unused_folders()) == 1
 
 
