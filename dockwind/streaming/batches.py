@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dockwind.store import Store
 
@@ -12,11 +13,10 @@ def consume(
     root: str,
     name: str,
     apply: Callable[[DataFrame, Store], None],
-    *,
     every: str | None = None,
     open_store: Callable[[SparkSession, str], Store] = Store,
-) -> None:
-    """Run `apply` on what has arrived and return; with `every`, keep running at that interval.
+) -> StreamingQuery:
+    """Start a query that runs `apply` on what has arrived; with `every`, again at that interval.
 
     Spark delivers a batch again if the job stopped before it recorded its progress. The batch's
     number is therefore published together with its writes, and a known number is not applied twice.
@@ -32,14 +32,21 @@ def consume(
             apply(batch, store)
             store.progress[name] = number
 
-    query = (
+    return (
         stream.writeStream.foreachBatch(handle)
         .outputMode("update")
         .option("checkpointLocation", f"{root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Return when all the queries have ended. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()

@@ -20,7 +20,7 @@ from dockwind.plans.loading import malformed_table, rejected_table
 from dockwind.sources.landing_zone import day_files
 from dockwind.sources.replay import replay
 from dockwind.store import Store
-from dockwind.streaming.batches import consume
+from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed, concurrently
 
 LAST_FILE = MergeRule(
@@ -46,7 +46,8 @@ def _consume_files(
             lambda: load(raw, store),
         )
 
-    consume(day_files(files, feed.kind).drop("kind"), root, f"{feed.kind}_fact", apply, every=every)
+    own_files = day_files(files, feed.kind).drop("kind")
+    wait_for(consume(own_files, root, f"{feed.kind}_fact", apply, every))
 
 
 def load_bike_files(files: DataFrame, root: str, every: str | None = None) -> None:

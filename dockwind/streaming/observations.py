@@ -13,7 +13,7 @@ from dockwind.operators.incremental import distinct_days, upsert_days
 from dockwind.operators.latest import MergeRule
 from dockwind.sources.replay import replay, replay_in_order
 from dockwind.store import Store, Table
-from dockwind.streaming.batches import consume
+from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed, concurrently
 
 _BY_DAY = ("utc_day",)
@@ -66,10 +66,9 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
         store.append(UNTIMELY, batch)
 
     untimely = measured.where(~is_timely)
-    concurrently(
-        records.sparkSession,
-        lambda: consume(windows, root, "county_windows", update, every=every),
-        lambda: consume(untimely, f"{root}/set_aside", "untimely", set_aside, every=every),
+    wait_for(
+        consume(windows, root, "county_windows", update, every),
+        consume(untimely, f"{root}/set_aside", "untimely", set_aside, every),
     )
 
 
@@ -136,7 +135,7 @@ def track_rain(records: DataFrame, root: str, every: str | None = None) -> None:
         .select("station_id", F.col(WEATHER.instant).alias("at"))
         .withColumn("utc_day", utc_day("at"))
     )
-    consume(rainy, root, "rain_spells", update_spells, every=every)
+    wait_for(consume(rainy, root, "rain_spells", update_spells, every))
 
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dockwind.plans.landing import is_good_fetch, land_weather, poll_versions
 from dockwind.sources.landing_zone import LandingZone
 from dockwind.sources.replay import replay, replay_in_order
 from dockwind.store import Store, Table
-from dockwind.streaming.batches import consume
+from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed
 
 POLL_OUTCOMES = Table("poll_outcomes")
@@ -32,7 +32,7 @@ def gate_polls(polls: DataFrame, root: str, every: str | None = None) -> None:
         zone.append(POLL_OUTCOMES, land_weather(batch, zone))
 
     weather_zone = partial(LandingZone, kind="weather")
-    consume(polls, root, "version_gate", apply, every=every, open_store=weather_zone)
+    wait_for(consume(polls, root, "version_gate", apply, every, open_store=weather_zone))
 
 
 def stream_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def pair_feeds(polls: DataFrame, fetches: DataFrame, root: str, every: str | Non
         known = store.read(FEED_EVENTS, days + following)
         store.replace_partitions(FEED_PAIRS, pair_events(known).where(F.col("utc_day").isin(days)))
 
-    consume(versions.unionByName(answers), root, "feed_pairing", apply, every=every)
+    wait_for(consume(versions.unionByName(answers), root, "feed_pairing", apply, every))
 
 
 def stream_feed_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dockwind.operators.latest import MergeRule, first_per_key
 from dockwind.operators.series import Running, runs, with_running
 from dockwind.sources.replay import replay, replay_in_order
 from dockwind.store import Store, Table
-from dockwind.streaming.batches import consume
+from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed, concurrently
 
 STATION_STATUS = Table("station_status")
@@ -54,7 +54,7 @@ def track_status(snapshots: DataFrame, root: str, every: str | None = None) -> N
     def apply(batch: DataFrame, store: Store) -> None:
         upsert(store, STATION_STATUS, batch, _NEWEST_STATUS)
 
-    consume(statuses, root, "station_status", apply, every=every)
+    wait_for(consume(statuses, root, "station_status", apply, every))
 
 
 def stream_station_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def raise_alerts(snapshots: DataFrame, root: str, every: str | None = None) -> N
         *_DELIVERY,
         "is_active <=> '1' AND available_bikes <=> 0 AS is_empty",
     )
-    consume(rows, root, "stockout_alerts", update_alerts, every=every)
+    wait_for(consume(rows, root, "stockout_alerts", update_alerts, every))
 
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,22 +30,24 @@ class Harness:
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
-    def run(self) -> Store:
-        main(["stream", self.job, str(self.inbox), str(self.root)], self.spark)
+    def run(self, *options: str) -> Store:
+        main(["stream", self.job, str(self.inbox), str(self.root), *options], self.spark)
         return Store(self.spark, str(self.root))
 
-    def run_and_stop(self, *, published: bool) -> None:
+    def run_and_stop(self, *options: str, published: bool) -> None:
         """Stop in the next batch, before Spark notes it: just after or just before it publishes."""
         publish = Store.publish
 
         def stop(store: Store) -> None:
-            if published:
+            is_main = store.root == str(self.root)
+            if published or not is_main:
                 publish(store)
-            raise ConnectionAbortedError("stopped by the test")
+            if is_main:
+                raise ConnectionAbortedError("stopped by the test")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Store, "publish", stop)
-            self.run()
+            self.run(*options)
 
 
 def assert_matches(stored, name: str, data_dir: str) -> None:
@@ -105,6 +107,14 @@ def test_county_windows_keep_their_state_over_stops(spark, tmp_path, awkward_dir
     assert Store(spark, f"{stream.root}/set_aside").read(UNTIMELY).count() == len(untimely) > 0
 
 
+def test_a_failure_ends_all_queries_of_a_job_that_keeps_running(spark, tmp_path):
+    stream, name = Harness(spark, tmp_path, "county-windows"), "weather_records"
+    stream.deliver(name, arrow_table(name, [record(1, utc("17 21:01"), station())]))
+    stream.run_and_stop("--every", "1 second", published=True)
+    assert not spark.streams.active
+    assert Store(spark, str(stream.root)).read(COUNTY_WINDOWS).count() == 6
+
+
 def test_an_alert_is_written_when_raised_and_updated_when_cleared(spark, tmp_path):
     stream = Harness(spark, tmp_path, "stockout-alerts")
     delivered = []
