@@ -1,10 +1,10 @@
 """Station-days whose measures do not go together as they do elsewhere.
 
-A station-day is described by how far each measure lay from the network's mean for the same hours
-(its level) and by how much it moved (its swing). The model is the joint spread of those figures
-over all station-days, and the score is the Mahalanobis distance under it. So a station that is
-warm without being dry, or whose barometer stands still, ranks high although every single value is
-in range.
+A station-day is described by three figures per measure: how far it lay from the median of the
+stations nearby (its offset), its widest range within an hour (its jump), and the share of hours in
+which it did not move at all (its standstill). The model is the joint spread of these figures over
+all station-days, and the score is the Mahalanobis distance under it. So a station that is warm
+without being dry, or whose barometer is stuck, ranks high although every single value is in range.
 """
 
 from dataclasses import dataclass
@@ -13,28 +13,37 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import hour_start, local_day
+from dockwind.functions.clock import local_day
 from dockwind.learning.linear import small_table
-from dockwind.models.readings import sea_level_temperature, weather_readings
+from dockwind.models.readings import per_hour, positions, sea_level_temperature, weather_readings
+from dockwind.quality.sensors import weather_neighbours
 from dockwind.store import Store, Table
 from dockwind.workspace import checkpointed, new_folder
 
 NORMAL_BEHAVIOUR = Table("normal_behaviour")
 # Air pressure falls by a factor of e over this many metres of altitude.
 SCALE_HEIGHT_M = 8400
-LEVELS = ("temperature", "pressure", "humidity", "wind", "gust", "uv", "sunshine", "rain")
-SWINGS = ("temperature", "pressure", "humidity", "wind", "northing")
-FIGURES = (*(f"{name}_level" for name in LEVELS), *(f"{name}_swing" for name in SWINGS))
-# A swing needs this many hours, and one this small counts as standing still.
-FEWEST_HOURS = 6
-LEAST_SWING = 0.01
+OFFSETS = ("temperature", "pressure", "humidity", "wind", "gust", "uv", "sunshine", "rain")
+# The measures that never rest for long on a working sensor, with their columns.
+RESTLESS = {
+    "temperature": "air_temperature",
+    "pressure": "air_pressure",
+    "humidity": "relative_humidity",
+    "wind": "wind_speed",
+}
+FIGURES = (
+    *(f"{name}_offset" for name in OFFSETS),
+    *(f"{name}_{figure}" for figure in ("jump", "standstill") for name in RESTLESS),
+)
+# A range needs this many readings in its hour, and a median this many neighbours.
+FEWEST_VALUES = 3
 # While learning, figures are cut off at this many spreads, so that faults do not become normal.
 CLIP = 3.0
 # Added to each variance, so that a figure which hardly varies cannot dominate the score.
 SHRINKAGE = 0.1
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
-ALARM_SCORE = 3.0
+ALARM_SCORE = 2.0
 
 
 @dataclass(frozen=True)
@@ -46,10 +55,10 @@ class NormalBehaviour:
     precision: np.ndarray
 
 
-def station_day_figures(readings: DataFrame) -> DataFrame:
-    """Per station and local day, `hours_observed` and the FIGURES; null without such a sensor."""
+def _measures() -> dict[str, Column]:
+    """The measures in a form that stations at different altitudes can be compared in."""
     height = F.col("station_altitude") / SCALE_HEIGHT_M
-    measures = {
+    return {
         "temperature": sea_level_temperature(),
         "pressure": F.col("air_pressure") * F.exp(F.when(F.abs(height) <= 1, height)),
         "humidity": F.col("relative_humidity"),
@@ -58,25 +67,40 @@ def station_day_figures(readings: DataFrame) -> DataFrame:
         "uv": F.col("uv_index"),
         "sunshine": F.col("sunshine_duration"),
         "rain": F.log1p(F.when(F.col("precipitation") >= 0, F.col("precipitation"))),
-        "northing": F.cos(F.radians("wind_direction")),
     }
+
+
+def _if_enough(column: str, figure: Column) -> Column:
+    return F.when(F.count(column) >= FEWEST_VALUES, figure)
+
+
+def station_day_figures(readings: DataFrame) -> DataFrame:
+    """Per station and local day, `hours_observed` and the FIGURES, null for lack of values."""
     hours = checkpointed(
-        readings.groupBy("station_id", hour_start("observation_timestamp").alias("hour_start")).agg(
-            *(F.avg(value).alias(name) for name, value in measures.items())
+        per_hour(
+            readings,
+            "observation_timestamp",
+            *(F.avg(value).alias(name) for name, value in _measures().items()),
+            *(
+                _if_enough(column, F.max(column) - F.min(column)).alias(f"{name}_range")
+                for name, column in RESTLESS.items()
+            ),
         )
     )
-    # One row per clock hour, whatever the number of stations.
-    network = hours.groupBy("hour_start").agg(
-        *(F.avg(name).alias(f"all_{name}") for name in LEVELS)
+    surroundings = (
+        weather_neighbours(positions(hours, "hour_start"))
+        .join(hours.withColumnRenamed("station_id", "neighbour_id"), "neighbour_id")
+        .groupBy("station_id", "hour_start")
+        .agg(*(_if_enough(name, F.median(name)).alias(f"{name}_nearby") for name in OFFSETS))
     )
-    swing = f"if(count({{0}}) >= {FEWEST_HOURS}, ln(stddev_pop({{0}}) + {LEAST_SWING}D), NULL)"
     return (
-        hours.join(F.broadcast(network), "hour_start")
+        hours.join(surroundings, ["station_id", "hour_start"], "left")
         .groupBy("station_id", local_day("hour_start").alias("local_day"))
         .agg(
             F.expr("int(count(*)) AS hours_observed"),
-            *(F.expr(f"avg({name} - all_{name}) AS {name}_level") for name in LEVELS),
-            *(F.expr(f"{swing.format(name)} AS {name}_swing") for name in SWINGS),
+            *(F.expr(f"avg({name} - {name}_nearby) AS {name}_offset") for name in OFFSETS),
+            *(F.expr(f"max({name}_range) AS {name}_jump") for name in RESTLESS),
+            *(F.expr(f"avg(int({name}_range = 0)) AS {name}_standstill") for name in RESTLESS),
         )
     )
 
@@ -92,9 +116,13 @@ def _standardised(medians: np.ndarray, spreads: np.ndarray) -> Column:
 
 def learn_normal(days: DataFrame) -> NormalBehaviour:
     """Robust location, scale and covariance of `station_day_figures`, in two aggregations."""
-    found = days.select(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in FIGURES)).first()
-    lower, medians, upper = np.array([quartiles or [0.0] * 3 for quartiles in found]).T
-    spreads = np.where(upper - lower > 1e-9, (upper - lower) / NORMAL_IQR, 1.0)
+    quartiles = F.array(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in FIGURES))
+    deviations = F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FIGURES))
+    found, deviation = days.select(quartiles, deviations).first()
+    lower, medians, upper = np.array([values or [0.0] * 3 for values in found]).T
+    # A figure that is the same on most days has no interquartile range, and perhaps no spread.
+    choices = [(upper - lower) / NORMAL_IQR, np.array(deviation)]
+    spreads = np.select([choice > 1e-9 for choice in choices], choices, default=1.0)
     products = (
         days.select(_standardised(medians, spreads).alias("z"))
         .selectExpr(f"transform(z, v -> least(greatest(v, -{CLIP}D), {CLIP}D)) AS z")

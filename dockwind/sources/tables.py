@@ -25,7 +25,7 @@ def read_table(
     rows = scan_table(spark, data_dir, name, paths)
     cores = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, rows.columns[0])
+        return rows.repartition(cores, "_metadata.row_index")
     return rows
 
 

@@ -1,6 +1,7 @@
 """The learned models: their rows, their accuracy on held-out days, and that they cannot cheat."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -177,12 +178,12 @@ def test_faults_within_every_range_get_the_highest_scores(spark, tmp_path, store
     records = []
     for number in range(60):
         offset = random.uniform(-3, 3)
-        for hour in range(12):
-            warmth = (2.5 if number == 0 else offset) + hour / 3 + random.gauss(0, 0.2)
+        for step in range(36):
+            warmth = (2.5 if number == 0 else offset) + step / 18 + random.gauss(0, 0.2)
             # Made-up faults: station 0 is warm yet damp, and station 1's barometer is stuck.
             humidity = 70 - 3 * warmth + (15 if number == 0 else 0) + random.gauss(0, 1)
             pressure = 1000 + (0 if number == 1 else random.gauss(0, 1))
-            at = utc("18 00:00") + timedelta(hours=hour)
+            at = utc("18 00:00") + timedelta(minutes=10 * step)
             texts = {
                 "AirTemperature": f"{24 + warmth:.1f}",
                 "RelativeHumidity": f"{humidity:.1f}",
@@ -192,7 +193,25 @@ def test_faults_within_every_range_get_the_highest_scores(spark, tmp_path, store
 
     readings = weather_readings(spark, write_tables(tmp_path / "tables", weather_records=records))
     first, second, *_ = rows_of(find_anomalies(readings, store).orderBy(F.desc("anomaly_score")))
-    assert (first["station_id"], first["main_signal"]) == ("W1", "pressure_swing")
+    assert (first["station_id"], first["main_signal"]) == ("W1", "pressure_standstill")
     assert first["is_anomaly"]
     assert second["station_id"] == "W0"
-    assert second["main_signal"] in ("humidity_level", "temperature_level")
+    assert second["main_signal"] in ("humidity_offset", "temperature_offset")
+
+
+def test_days_with_faults_that_the_rules_find_rank_high(observed, medium_dir, store):
+    def station_day(row: dict, instant: str) -> tuple:
+        return row["station_id"], (row[instant] + timedelta(hours=8)).date()
+
+    scores = {
+        (row["station_id"], row["local_day"]): row["anomaly_score"]
+        for row in rows_of(find_anomalies(observed, store))
+    }
+    faults = expected("temperature_faults", medium_dir)
+    stuck = {station_day(row, "started_at") for row in faults if row["fault_type"] == "flatline"}
+    hours = expected("weather_neighbour_check", medium_dir)
+    suspect_hours = Counter(station_day(row, "hour_start") for row in hours if row["suspect"])
+    biased = {day for day, count in suspect_hours.items() if count > 12}
+    for faulty in (stuck, biased):
+        outranked = [scores[day] >= other for day in faulty for other in scores.values()]
+        assert faulty and np.mean(outranked) > 0.7
