@@ -2,7 +2,8 @@
 
 Spark's casts accept far more than the feeds may send (`NaN`, `1e3`, a date without a time), so a
 pattern decides what is readable and a cast only converts. The patterns know the calendar, which
-lets a query test a row without converting the columns it does not use.
+lets a query test a row without converting the columns it does not use. Their groups are atomic,
+`(?>...)`, only because that matches faster.
 
 Expressions are composed as SQL text: a wide projection then reaches Spark in one call instead of
 several hundred.
@@ -22,17 +23,18 @@ _LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][
 
 def date_pattern(separator: str) -> str:
     """A pattern for the real dates of the years 1 to 9999, written year, month, day."""
-    month_and_day = (
-        rf"(?:0[1-9]|1[0-2]){separator}(?:0[1-9]|1\d|2[0-8])"
-        rf"|(?:0[13-9]|1[0-2]){separator}(?:29|30)"
-        rf"|(?:0[13578]|1[02]){separator}31"
-    )
+    days_by_months = {
+        "0[13578]|1[02]": r"[12]\d|0[1-9]|3[01]",
+        "0[469]|11": r"[12]\d|0[1-9]|30",
+        "02": r"1\d|0[1-9]|2[0-8]",
+    }
+    in_year = "|".join(f"(?>{m}){separator}(?>{days})" for m, days in days_by_months.items())
     leap_day = f"{_LEAP_YEAR}{separator}02{separator}29"
-    return rf"(?!0000)(?:\d{{4}}{separator}(?:{month_and_day})|{leap_day})"
+    return rf"(?!0000)(?>\d\d\d\d{separator}(?>{in_year})|{leap_day})"
 
 
 def _time_pattern(separator: str) -> str:
-    return rf"(?:[01]\d|2[0-3]){separator}[0-5]\d{separator}[0-5]\d"
+    return rf"(?>[01]\d|2[0-3]){separator}[0-5]\d{separator}[0-5]\d"
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,8 @@ NUMBER = Form("number", "0", r" *[+-]?\d{1,18}(?:\.\d+)? *", "try_cast({0} AS do
 INSTANT = Form(
     "instant",
     "2000-01-01T00:00:00Z",
-    rf"{date_pattern('-')}T{_time_pattern(':')}(?:\.\d{{1,9}})?"
-    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))",
+    rf"{date_pattern('-')}T{_time_pattern(':')}(?>\.\d{{1,9}})?+"
+    r"(?>[+-](?>0\d|1[0-7]):[0-5]\d|Z|[+-]18:00)",
     "try_cast({0} AS timestamp_ltz)",
 )
 CIVIL = Form(

@@ -1,7 +1,5 @@
 """Station dimensions: rebuilt from a load, kept current by upserts, or kept as a history."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,47 +56,29 @@ def weather_dimension(staged: DataFrame) -> DataFrame:
     return combinations.withColumn("county_key", county_key("county_name"))
 
 
-def dim_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the bike station dimension from all snapshots and return the stored table."""
-    return publish_table(DIM_BIKE, bike_dimension(read_staged(spark, data_dir, BIKE, *BIKE_LABELS)))
-
+def merge_current_stations(store: Store, staged: DataFrame) -> DataFrame:
+    """Merge staged weather rows that have both keys into the current-station dimension.
 
-def dim_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the weather station dimension, stored by county, and return the stored table."""
-    staged = read_staged(spark, data_dir, WEATHER, *WEATHER_LABELS)
-    return publish_table(DIM_WEATHER, weather_dimension(staged)).drop("county_key")
-
-
-def current_station_rows(staged: DataFrame) -> DataFrame:
-    """Staged weather rows with both keys, in the shape of the current-station dimension."""
-    return with_landing_day(staged).selectExpr(
+    Each landing day is published only once the dimension's key has been checked. Returns the table.
+    """
+    delivery = ("landed_at", "record_id", "coordinate_no")
+    rows = with_landing_day(staged).selectExpr(
         "station_id",
         *WEATHER_ATTRIBUTES,
         "observation_timestamp AS first_seen_at",
         "observation_timestamp AS last_seen_at",
         "landing_day AS last_landing_day",
-        "landed_at",
-        "record_id",
-        "coordinate_no",
+        *delivery,
+        "landing_day",
     )
 
+    def merge(batch: DataFrame) -> None:
+        upsert(store, DIM_WEATHER_CURRENT, batch, _NEWEST_OBSERVATION)
+        require(store.read(DIM_WEATHER_CURRENT), [NotNull("station_id"), Unique("station_id")])
 
-def upsert_current_stations(store: Store, rows: DataFrame) -> None:
-    """Merge `current_station_rows` into the dimension and refuse a result with a broken key."""
-    upsert(store, DIM_WEATHER_CURRENT, rows, _NEWEST_OBSERVATION)
-    require(store.read(DIM_WEATHER_CURRENT), [NotNull("station_id"), Unique("station_id")])
-
-
-def dim_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per weather station, merged day by day; silent stations are retained."""
-    staged = read_staged(spark, data_dir, WEATHER, *WEATHER_LABELS, required=WEATHER.keys)
-    rows = current_station_rows(staged)
-    daily = _NEWEST_OBSERVATION.within("landing_day").merge(
-        rows.withColumn("landing_day", F.col("last_landing_day"))
-    )
-    store = Store(spark, new_folder(spark, "warehouse"))
-    apply_daily(store, DIM_WEATHER_CURRENT, daily, partial(upsert_current_stations, store))
-    return store.read(DIM_WEATHER_CURRENT).drop("landed_at", "record_id", "coordinate_no")
+    station_days = _NEWEST_OBSERVATION.within("landing_day").merge(rows)
+    apply_daily(store, DIM_WEATHER_CURRENT, station_days, merge)
+    return store.read(DIM_WEATHER_CURRENT).drop(*delivery)
 
 
 def bike_history(readings: DataFrame) -> DataFrame:
@@ -116,6 +96,23 @@ def bike_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def dim_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the bike station dimension from all snapshots and return the stored table."""
+    return publish_table(DIM_BIKE, bike_dimension(read_staged(spark, data_dir, BIKE, *BIKE_LABELS)))
+
+
+def dim_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the weather station dimension, stored by county, and return the stored table."""
+    staged = read_staged(spark, data_dir, WEATHER, *WEATHER_LABELS)
+    return publish_table(DIM_WEATHER, weather_dimension(staged)).drop("county_key")
+
+
+def dim_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per weather station, merged day by day; silent stations are retained."""
+    staged = read_staged(spark, data_dir, WEATHER, *WEATHER_LABELS, required=WEATHER.keys)
+    return merge_current_stations(Store(spark, new_folder(spark, "warehouse")), staged)
+
+
 def dim_bike_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the slowly changing bike station dimension and return the stored table."""
     history = bike_history(bike_readings(spark, data_dir, *BIKE_LABELS))

@@ -27,18 +27,15 @@ def apply_daily(
 ) -> None:
     """Hand `apply` the rows of each `landing_day` in ascending order, and publish after each.
 
-    The day is published with the table, so a job that stopped goes on with the next one. `rows`
-    is computed once, however many days it spans.
+    `rows` is computed once, however many days it spans. The loads and merges below ignore rows that
+    they have applied before, so a job that stopped is simply run again.
     """
-    if done := store.progress.get(table.name):
-        rows = rows.where(F.col("landing_day") > date.fromisoformat(done))
     batches = Table("batches", partition_by=("landing_day",))
     scratch = Store(store.spark, new_folder(store.spark, "batches"))
     scratch.replace(batches, rows)
     store.declare(table, rows.drop("landing_day").schema)
     for day in scratch.days(batches):
         apply(scratch.read(batches, [day]).drop("landing_day"))
-        store.progress[table.name] = day.isoformat()
         store.publish()
 
 

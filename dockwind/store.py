@@ -52,8 +52,8 @@ class Store:
     """The tables under `root` as last published, plus this object's own unpublished writes.
 
     As a context manager it publishes when the block ends without an error. `progress` is a small
-    dictionary published with the tables, in which jobs note how far they have come. One job at a
-    time writes to a store; it may write different tables from different threads.
+    dictionary published with the tables, in which streams note how far they have come. One job at
+    a time writes to a store; it may write different tables from different threads.
     """
 
     def __init__(self, spark: SparkSession, root: str):

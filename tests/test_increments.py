@@ -4,13 +4,18 @@ from datetime import date
 
 import pytest
 
-from dockwind.functions.clock import utc_day
-from dockwind.operators.incremental import apply_daily, load_newer, upsert_days
+from dockwind.errors import VerificationError
+from dockwind.functions.clock import local_day, utc_day
+from dockwind.models.dimensions import DIM_WEATHER_CURRENT, merge_current_stations
+from dockwind.models.feeds import WEATHER
+from dockwind.models.staging import stage
+from dockwind.operators.incremental import load_newer, upsert_days
 from dockwind.operators.latest import MergeRule
-from dockwind.plans.increments import merge_weather_daily, repair_days
+from dockwind.plans.increments import increment_daily, merge_weather_daily, repair_days
+from dockwind.sources.tables import scan_table
 from dockwind.store import Store, Table
 from tests.builders import frame, record, station, table, utc
-from tests.compare import tuples_of, values_of
+from tests.compare import assert_same_rows, expected, rows_of, tuples_of, values_of
 
 FACT = Table("fact", partition_by=("utc_day",), cluster_by=("id",))
 TIMES = {0: None, 1: utc("17 23:00"), 2: utc("18 05:00"), 3: utc("18 20:00"), 4: utc("19 01:00")}
@@ -45,20 +50,39 @@ def test_a_placeholder_time_before_the_year_one_does_not_stop_later_loads(spark,
     assert values_of(store.read(FACT), "id") == [1, 9]
 
 
-def test_a_stopped_job_goes_on_with_the_next_day(spark, store):
-    rows = batch(spark, [1, 2, 3, 4]).selectExpr("*", "utc_day AS landing_day")
+@pytest.mark.parametrize(("complete_days", "wanted"), [(False, [1, 3, 4]), (True, [1, 2, 3, 4])])
+def test_a_stopped_job_gives_the_same_fact_when_run_again(spark, store, complete_days, wanted):
+    rows = batch(spark, [1, 2, 3, 4]).withColumn("landing_day", local_day("at"))
+    publish, published = store.publish, []
 
-    def stop_on_the_second_day(day_rows):
-        store.append(FACT, day_rows)
-        if store.progress:
+    def stop_before_the_second_day_shows() -> None:
+        if published:
             raise InterruptedError
+        published.append(publish())
 
+    store.publish = stop_before_the_second_day_shows
     with pytest.raises(InterruptedError):
-        apply_daily(store, FACT, rows, stop_on_the_second_day)
-    resumed = Store(spark, store.root)
-    assert values_of(resumed.read(FACT), "id") == [1]
-    apply_daily(resumed, FACT, rows, lambda day_rows: resumed.append(FACT, day_rows))
-    assert values_of(Store(spark, store.root).read(FACT), "id") == [1, 2, 3, 4]
+        increment_daily(store, FACT, rows, "at", complete_days=complete_days)
+    restarted = Store(spark, store.root)
+    assert values_of(restarted.read(FACT), "id") == [1, 2]
+    fact = increment_daily(restarted, FACT, rows, "at", complete_days=complete_days)
+    assert values_of(fact, "id") == wanted
+
+
+def test_merges_do_not_depend_on_where_the_batches_are_cut(spark, store, awkward_dir):
+    records = scan_table(spark, awkward_dir, WEATHER.table)
+    for part in (records.where("feed_id > 0"), records.where("feed_id < 2")):
+        fact = merge_weather_daily(store, part)
+        dimension = merge_current_stations(store, stage(WEATHER, part, required=WEATHER.keys))
+    assert_same_rows(rows_of(fact), expected("fact_weather_merge", awkward_dir), ["surrogate_key"])
+    assert_same_rows(rows_of(dimension), expected("dim_weather_upsert", awkward_dir))
+
+
+def test_a_dimension_with_a_null_key_is_not_published(spark, store):
+    records = [record(1, utc("17 21:05"), station()), record(2, utc("19 21:05"), station(None))]
+    with pytest.raises(VerificationError, match="not_null on station_id"):
+        merge_current_stations(store, stage(WEATHER, table(spark, WEATHER.table, records)))
+    assert values_of(Store(spark, store.root).read(DIM_WEATHER_CURRENT), "station_id") == ["W1"]
 
 
 def test_an_upsert_rewrites_only_the_days_that_change(spark, store):
