@@ -90,8 +90,7 @@ def upsert_days(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -
     if not store.days(table):
         store.replace(table, batch)
         return
-    stored = store.read(table, distinct_days(batch, "utc_day"))
-    changed = distinct_days(rule.changes(batch, stored), "utc_day")
+    changed = _changed_days(store, table, batch, rule)
     if not changed:
         return
     known = store.read(table, changed).unionByName(batch.where(F.col("utc_day").isin(changed)))
@@ -100,3 +99,13 @@ def upsert_days(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -
     merged = rule.within("utc_day").merge(known.repartition(*rule.keys))
     merged = merged.sortWithinPartitions("utc_day", *table.cluster_by)
     store.replace_partitions(replace(table, cluster_by=()), merged)
+
+
+def _changed_days(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> list[date]:
+    days = set(distinct_days(batch, "utc_day"))
+    stored_days = days.intersection(store.days(table))
+    changed = sorted(days - stored_days)
+    if stored_days:
+        overlap = batch.where(F.col("utc_day").isin(stored_days))
+        changed += distinct_days(rule.changes(overlap, store.read(table, stored_days)), "utc_day")
+    return changed

@@ -63,12 +63,9 @@ def count_faults(readings: DataFrame) -> DataFrame:
         "docks_missing_count": "is_active = '1' AND available_bikes + empty_docks < total_docks",
         "split_mismatch_count": "electric_bikes + normal_bikes != available_bikes",
     }
-    return (
-        readings.groupBy("station_id", local_day("api_request_at").alias("local_day"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in faults.items()),
-        )
+    return readings.groupBy("station_id", local_day("api_request_at").alias("local_day")).agg(
+        F.count("*").alias("reading_count"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in faults.items()),
     )
 
 
@@ -104,8 +101,7 @@ def temperature_flatlines(series: DataFrame) -> DataFrame:
 def thermometer_faults(readings: DataFrame) -> DataFrame:
     """The spikes and flatlines in each weather station's temperature series."""
     series = checkpointed(
-        readings.where("air_temperature IS NOT NULL")
-        .select("station_id", WEATHER.instant, "air_temperature")
+        readings.where("air_temperature IS NOT NULL").select(*WEATHER.keys, "air_temperature")
     )
     spikes = temperature_spikes(series).selectExpr(
         "station_id",

@@ -6,7 +6,8 @@ job reads, or with None for all.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,22 @@ def replay_in_order(
     return f"{folder}/tables"
 
 
+@contextmanager
+def state_sized_for(table: DataFrame) -> Iterator[None]:
+    """Within the block, start stateful queries with no more partitions than the table can fill.
+
+    Adaptive execution cannot merge them, and each writes its state in every batch, even if empty.
+    """
+    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    useful = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
+    spark.conf.set(setting, min(configured, useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def _cut_into_spans(
     spark: SparkSession, data_dir: str, folder: str, name: str, paths: list[str] | None
 ) -> None:

@@ -11,7 +11,8 @@ from dockwind.models.readings import is_rainy
 from dockwind.models.staging import stage
 from dockwind.operators.incremental import distinct_days, upsert_days
 from dockwind.operators.latest import MergeRule
-from dockwind.sources.replay import replay, replay_in_order
+from dockwind.sources.replay import replay, replay_in_order, state_sized_for
+from dockwind.sources.tables import scan_table
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed, concurrently
@@ -74,7 +75,8 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
 
 def stream_county_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather records into sliding one-hour summaries per county, and return them."""
-    root = replay_in_order(spark, data_dir, {WEATHER.table: WEATHER.paths}, summarise_counties)
+    with state_sized_for(scan_table(spark, data_dir, WEATHER.table)):
+        root = replay_in_order(spark, data_dir, {WEATHER.table: WEATHER.paths}, summarise_counties)
     return Store(spark, root).read(COUNTY_WINDOWS).drop("utc_day")
 
 
