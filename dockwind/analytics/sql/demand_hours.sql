@@ -1,6 +1,7 @@
 -- uses: steps, weather_readings, nearest_weather_station, newest_bike_readings
 WITH demand AS (
-    SELECT station_id, hour_start, sum(greatest(-change, 0))::BIGINT AS demand FROM steps GROUP BY ALL
+    SELECT station_id, hour_start, sum(greatest(-change, 0))::BIGINT AS demand
+    FROM steps GROUP BY ALL
 ), weather AS (
     SELECT station_id AS weather_station_id, hour_start, avg(air_temperature) AS temperature,
            list(precipitation ORDER BY observation_timestamp) FILTER (precipitation >= 0) AS totals

@@ -15,7 +15,8 @@ WITH RECURSIVE closing AS (
 ), chosen(hour_start, taken) AS (
     SELECT DISTINCT hour_start, []::BIGINT[] FROM pairs
     UNION ALL
-    SELECT hour_start, taken || first([donor_id, receiver_id] ORDER BY distance_m, donor_id, receiver_id)
+    SELECT hour_start,
+           taken || first([donor_id, receiver_id] ORDER BY distance_m, donor_id, receiver_id)
     FROM chosen JOIN pairs USING (hour_start)
     WHERE NOT list_has_any(taken, [donor_id, receiver_id])
     GROUP BY hour_start, taken

@@ -6,12 +6,14 @@ WITH held AS (
     FROM usable_readings
     WINDOW w AS (PARTITION BY station_id ORDER BY api_request_at)
 ), totals AS (
-    SELECT station_id, (sum(micros) FILTER (available_bikes = 0) // 1000000)::BIGINT AS empty_seconds,
+    SELECT station_id,
+           (sum(micros) FILTER (available_bikes = 0) // 1000000)::BIGINT AS empty_seconds,
            (sum(micros) // 1000000)::BIGINT AS observed_seconds
     FROM held GROUP BY ALL HAVING empty_seconds > 0
 )
 SELECT city,
-       row_number() OVER (PARTITION BY city ORDER BY empty_seconds DESC, station_id)::INT AS city_rank,
+       row_number() OVER (PARTITION BY city ORDER BY empty_seconds DESC, station_id)::INT
+           AS city_rank,
        station_id, station_name, empty_seconds, observed_seconds,
        empty_seconds / observed_seconds AS empty_share
 FROM totals JOIN newest_bike_readings USING (station_id)

@@ -1,10 +1,13 @@
 -- uses: all_staged, last_bike_dimension, last_weather_dimension
 WITH areas(kind, station_id, area, known) AS (
-    SELECT 'bike', station_id::TEXT, min(district), true FROM last_bike_dimension GROUP BY station_id
+    SELECT 'bike', station_id::TEXT, min(district), true
+    FROM last_bike_dimension GROUP BY station_id
     UNION ALL
-    SELECT 'weather', station_id, min(county_name), true FROM last_weather_dimension GROUP BY station_id
+    SELECT 'weather', station_id, min(county_name), true
+    FROM last_weather_dimension GROUP BY station_id
 )
-SELECT if(kind = 'bike', 'fact_bike_status', 'fact_weather') AS table_name, instant::DATE AS utc_day,
+SELECT if(kind = 'bike', 'fact_bike_status', 'fact_weather') AS table_name,
+       instant::DATE AS utc_day,
        known IS TRUE AS in_dimension, area, count(DISTINCT station_id) AS station_count,
        count(*) AS row_count, avg(measures[1]) AS measure_mean
 FROM all_staged LEFT JOIN areas USING (kind, station_id)

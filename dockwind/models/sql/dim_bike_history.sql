@@ -5,7 +5,8 @@ WITH marked AS (
                lag(attributes) OVER (PARTITION BY station_id ORDER BY api_request_at) AS differs
     FROM bike_readings
 ), numbered AS (
-    SELECT *, sum(differs::INT) OVER (PARTITION BY station_id ORDER BY api_request_at)::INT AS version_no
+    SELECT *, sum(differs::INT) OVER (PARTITION BY station_id ORDER BY api_request_at)::INT
+               AS version_no
     FROM marked
 )
 SELECT station_id, version_no, station_name, district, address, latitude, longitude,

@@ -1,3 +1,4 @@
 -- uses: weather_staged
-SELECT DISTINCT station_id, station_name, county_name, town_name, station_altitude, latitude, longitude
+SELECT DISTINCT station_id, station_name, county_name, town_name, station_altitude, latitude,
+       longitude
 FROM weather_staged

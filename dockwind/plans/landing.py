@@ -170,8 +170,8 @@ def bike_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     files = zone.files().selectExpr(
         "file_id AS fetch_id", "file_path", "bigint(octet_length(body)) AS body_bytes"
     )
-    runs = zone.read(LANDED_RUNS).unionByName(zone.read(ABANDONED_RUNS))
-    return runs.join(files, "fetch_id", "left").selectExpr(
+    landed = zone.read(LANDED_RUNS).join(files, "fetch_id")
+    return landed.unionByName(zone.read(ABANDONED_RUNS), allowMissingColumns=True).selectExpr(
         "run_id",
         "feed_id",
         "fetch_id IS NOT NULL AS landed",

@@ -18,7 +18,8 @@ WITH days AS (
       ON landing_day <= load_day AND load_day < coalesce(overwritten_on, 'infinity'::DATE)
 ), expected AS (
     SELECT load_day, unnest(['bike_staging', 'weather_staging', 'dim_bike_stations',
-                             'dim_weather_stations', 'fact_bike_status', 'fact_weather']) AS table_name
+                             'dim_weather_stations', 'fact_bike_status',
+                             'fact_weather']) AS table_name
     FROM days
 )
 SELECT load_day, table_name, count(held.load_day) AS row_count,

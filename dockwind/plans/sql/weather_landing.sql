@@ -1,6 +1,7 @@
 -- uses: polls
 SELECT poll_id, feed_id, sent,
-       strftime(polled_at + INTERVAL 8 HOUR, 'weather_raw/%Y/%m/%d/%Y%m%d_%H%M%S.json') AS file_path,
+       strftime(polled_at + INTERVAL 8 HOUR, 'weather_raw/%Y/%m/%d/%Y%m%d_%H%M%S.json')
+           AS file_path,
        strlen(body) AS body_bytes
 FROM polls p
 WHERE sent IS NOT NULL AND NOT EXISTS (

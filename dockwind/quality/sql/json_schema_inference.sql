@@ -4,7 +4,8 @@ WITH RECURSIVE nodes(feed_id, kind, folder_day, file_id, path, node) AS (
     UNION ALL
     SELECT feed_id, kind, folder_day, file_id,
            path || coalesce('.' || unnest(json_keys(node)), '[]'),
-           unnest(if(json_type(node) = 'OBJECT', json_extract(node, '$.*'), json_extract(node, '$[*]')))
+           unnest(if(json_type(node) = 'OBJECT', json_extract(node, '$.*'), json_extract(node,
+                     '$[*]')))
     FROM nodes WHERE json_type(node) IN ('OBJECT', 'ARRAY')
 ), leaves AS (
     SELECT *, CASE json_type(node) WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'float'

@@ -25,7 +25,8 @@ WITH results(model_name, column_name, test_name, checked, failures) AS (
                               count(api_request_at)])
     FROM bike_staged
     UNION ALL
-    SELECT 'fact_weather', unnest(['surrogate_key', 'weather_station_id_key', 'observation_timestamp']),
+    SELECT 'fact_weather',
+           unnest(['surrogate_key', 'weather_station_id_key', 'observation_timestamp']),
            'not_null', count(*),
            count(*) - unnest([count(*), count(station_id), count(observation_timestamp)])
     FROM weather_staged

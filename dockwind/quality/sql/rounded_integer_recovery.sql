@@ -1,6 +1,7 @@
 -- uses: all_candidates
 WITH classed AS (
-    SELECT *, v.form = 'integer' AND regexp_full_match(v.raw, ' *[+-]?\d{1,18}(\.\d+)? *') AS is_decimal,
+    SELECT *, v.form = 'integer' AND regexp_full_match(v.raw, ' *[+-]?\d{1,18}(\.\d+)? *')
+               AS is_decimal,
            bool_and(is_decimal) OVER (PARTITION BY kind, row_id, place) AS recovered
     FROM (SELECT kind, row_id, place, unnest(unreadable) AS v FROM all_candidates)
 ), decimals AS (

@@ -5,7 +5,8 @@ WITH steps AS (
     QUALIFY previous_day IS NOT NULL
 ), dimensions AS (
     SELECT landing_day AS built_on, station_id,
-           list(DISTINCT to_json((station_name, district, address, latitude + 0, longitude + 0))::TEXT)
+           list(DISTINCT to_json((station_name, district, address, latitude + 0,
+                     longitude + 0))::TEXT)
                AS combinations
     FROM bike_staged WHERE station_id IS NOT NULL GROUP BY ALL
 ), compared AS (

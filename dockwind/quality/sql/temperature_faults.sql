@@ -1,8 +1,10 @@
 -- uses: weather_readings
 WITH series AS (
     SELECT station_id, observation_timestamp AS t, air_temperature,
-           CASE WHEN lag(t) OVER w >= t - INTERVAL 30 MINUTE THEN lag(air_temperature) OVER w END AS earlier,
-           CASE WHEN lead(t) OVER w <= t + INTERVAL 30 MINUTE THEN lead(air_temperature) OVER w END AS later
+           CASE WHEN lag(t) OVER w >= t - INTERVAL 30 MINUTE THEN lag(air_temperature) OVER w END
+               AS earlier,
+           CASE WHEN lead(t) OVER w <= t + INTERVAL 30 MINUTE THEN lead(air_temperature) OVER w END
+               AS later
     FROM weather_readings WHERE air_temperature IS NOT NULL
     WINDOW w AS (PARTITION BY station_id ORDER BY observation_timestamp)
 )

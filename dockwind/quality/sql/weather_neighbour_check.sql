@@ -1,6 +1,7 @@
 -- uses: weather_readings, origins=weather_positions, targets=weather_positions, distances
 WITH hourly AS (
-    SELECT station_id, hour_start, avg(air_temperature + 0.0065 * station_altitude) AS sea_level_temp
+    SELECT station_id, hour_start,
+           avg(air_temperature + 0.0065 * station_altitude) AS sea_level_temp
     FROM weather_readings GROUP BY ALL HAVING sea_level_temp IS NOT NULL
 ), neighbours AS (
     SELECT * FROM distances WHERE station_id <> other_id AND distance_m <= 15000

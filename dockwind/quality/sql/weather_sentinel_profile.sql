@@ -15,8 +15,10 @@ WITH texts AS (
     FROM texts
 )
 SELECT station_id, measure_name, count(*) - count(raw) AS null_count,
-       count(*) FILTER (number = -99) AS sentinel_count, count(raw) - count(number) AS unreadable_count,
-       count(*) FILTER (number <> -99) AS value_count, min(number) FILTER (number <> -99) AS min_value,
+       count(*) FILTER (number = -99) AS sentinel_count,
+       count(raw) - count(number) AS unreadable_count,
+       count(*) FILTER (number <> -99) AS value_count,
+       min(number) FILTER (number <> -99) AS min_value,
        max(number) FILTER (number <> -99) AS max_value
 FROM numbers
 GROUP BY ALL

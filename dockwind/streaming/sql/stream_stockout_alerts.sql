@@ -1,6 +1,7 @@
 -- uses: bike_staged
 WITH accepted AS (
-    SELECT station_id, api_request_at AS t, (is_active = '1' AND available_bikes = 0) IS TRUE AS is_empty
+    SELECT station_id, api_request_at AS t,
+           (is_active = '1' AND available_bikes = 0) IS TRUE AS is_empty
     FROM bike_staged
     WHERE station_id IS NOT NULL AND api_request_at IS NOT NULL
     QUALIFY (t <= max(t) OVER (PARTITION BY station_id ORDER BY landed_at, row_id, place
