@@ -128,7 +128,11 @@ def weather_neighbours(placed: DataFrame) -> DataFrame:
     # One more than needed, since a station is usually its own nearest.
     found = nearest(placed, "station_id", others, "neighbour_id", NEIGHBOURS + 1, NEIGHBOURHOOD_M)
     found = found.where("neighbour_id != station_id")
-    return first_per_key(found, ["station_id"], ["distance_m", "neighbour_id"], NEIGHBOURS)
+    chosen = first_per_key(found, ["station_id"], ["distance_m", "neighbour_id"], NEIGHBOURS)
+    # Callers multiply these few rows by every hour, so they must not be merged into one task.
+    # Spark would skip a repartition by the bare id, by which they are partitioned already.
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    return chosen.repartition(cores, F.xxhash64("station_id"))
 
 
 def compare_with_neighbours(readings: DataFrame) -> DataFrame:
