@@ -13,6 +13,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The absolute path with its scheme, for programs that do not share Spark's defaults."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def depth(self, folder: str) -> int:
         """The number of names in the folder's absolute path."""
         return self._system.makeQualified(self._path(folder)).depth()
@@ -48,3 +52,7 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the running job made for itself."""
+        self._system.delete(self._path(folder), True)

@@ -8,12 +8,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockwind.files import FileSystem
+
+BROADCAST_BYTES = 128 * 2**20
+# What a row of a few numbers takes in a broadcast hash table.
+ROW_BYTES = 64
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @cache
@@ -53,11 +63,63 @@ def written(rows: DataFrame) -> DataFrame:
     As the lookup side of a join, such a table is broadcast if it proves small. Otherwise Spark can
     split the join's hot keys, which it cannot do directly on top of an aggregation.
     """
-    folder = new_folder(rows.sparkSession, "rows")
+    return _written_to(new_folder(rows.sparkSession, "rows"), rows)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """A `written` for tables that only the block needs. Their new folder is removed at its end."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _written_to(f"{folder}/{uuid.uuid4().hex}", rows)
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
+def fits_broadcast(
+    table: DataFrame, extra_bytes: Column | int = 0, limit: int = BROADCAST_BYTES
+) -> bool:
+    """Whether a written table, whose rows hold `extra_bytes` beyond a few numbers, is small."""
+    size = table.agg(F.sum(F.lit(extra_bytes) + ROW_BYTES)).first()[0]
+    return (size or 0) <= limit
+
+
+def lookup(
+    table: DataFrame, extra_bytes: Column | int = 0, limit: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A written table as the side of a join: broadcast if it fits, and else shuffled."""
+    return F.broadcast(table) if fits_broadcast(table, extra_bytes, limit) else table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which so stay out of the caller's queries."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session of the same application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results. A failure is raised after all end."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
