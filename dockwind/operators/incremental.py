@@ -7,14 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import local_day
+from dockwind.functions.clock import HOUR, local_day, slot, utc_day
 from dockwind.operators.latest import MergeRule
 from dockwind.store import Store, Table
 from dockwind.workspace import new_folder
 
+# Streams rewrite what they change, so their tables are cut finer than by day.
+BY_HOUR = ("utc_day", "epoch_hour")
 
-def distinct_days(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column, ascending. The calendar, not the data, bounds how many there are."""
+
+def with_hour(rows: DataFrame, instant: str) -> DataFrame:
+    """Add the columns of BY_HOUR."""
+    return rows.withColumns({"utc_day": utc_day(instant), "epoch_hour": slot(instant, HOUR)})
+
+
+def distinct_periods(rows: DataFrame, column: str) -> list[date] | list[int]:
+    """The days or hours in a column, ascending. The calendar, not the data, bounds their number."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
@@ -82,30 +90,33 @@ def upsert(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> Non
     store.replace(table, rule.merge(known))
 
 
-def upsert_days(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> None:
-    """Merge a batch into the days that it changes; all other days keep their files.
+def upsert_periods(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> None:
+    """Merge a batch into the days or hours that it changes; all others keep their files.
 
     The batch has one row per key and is read several times, so it should be stored.
     """
     if not store.days(table):
         store.replace(table, batch)
         return
-    changed = _changed_days(store, table, batch, rule)
+    period = table.partition_by[-1]
+    touched = store.read(table, distinct_periods(batch, period))
+    changed = distinct_periods(rule.changes(batch, touched), period)
     if not changed:
         return
-    known = store.read(table, changed).unionByName(batch.where(F.col("utc_day").isin(changed)))
+    known = store.read(table, changed).unionByName(batch.where(F.col(period).isin(changed)))
     # With at most two rows per key there is nothing to combine before the shuffle, and the one
     # shuffle leaves the rows evenly spread for the write.
-    merged = rule.within("utc_day").merge(known.repartition(*rule.keys))
-    merged = merged.sortWithinPartitions("utc_day", *table.cluster_by)
+    merged = rule.within(*table.partition_by).merge(known.repartition(*rule.keys))
+    merged = merged.sortWithinPartitions(*table.partition_by, *table.cluster_by)
     store.replace_partitions(replace(table, cluster_by=()), merged)
 
 
-def _changed_days(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> list[date]:
-    days = set(distinct_days(batch, "utc_day"))
-    stored_days = days.intersection(store.days(table))
-    changed = sorted(days - stored_days)
-    if stored_days:
-        overlap = batch.where(F.col("utc_day").isin(stored_days))
-        changed += distinct_days(rule.changes(overlap, store.read(table, stored_days)), "utc_day")
-    return changed
+def refresh_by_day(
+    store: Store, fact: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep a summary per day in step with its fact, reading only the days that this run changed."""
+    changed = store.changed_days(fact)
+    if summary not in store or changed == store.days(fact):
+        store.replace(summary, summarise(store.read(fact)))
+    elif changed:
+        store.replace_partitions(summary, summarise(store.read(fact, changed)))

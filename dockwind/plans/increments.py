@@ -22,9 +22,9 @@ from dockwind.models.feeds import BIKE, WEATHER
 from dockwind.models.staging import quarantine, read_staged, stage
 from dockwind.operators.incremental import (
     apply_daily,
-    distinct_days,
+    distinct_periods,
     load_newer,
-    upsert_days,
+    upsert_periods,
     with_high_mark,
     with_landing_day,
 )
@@ -98,7 +98,7 @@ def merge_weather_daily(store: Store, records: DataFrame) -> DataFrame:
     )
 
     def merge(batch: DataFrame) -> None:
-        upsert_days(store, FACT_WEATHER_MERGED, batch, LAST_RECORD)
+        upsert_periods(store, FACT_WEATHER_MERGED, batch, LAST_RECORD)
 
     apply_daily(store, FACT_WEATHER_MERGED, LAST_RECORD.within("landing_day").merge(rows), merge)
     return store.read(FACT_WEATHER_MERGED).drop("landed_at", "coordinate_no", "utc_day")
@@ -118,7 +118,7 @@ def repair_days(store: Store, table: Table, source: DataFrame) -> list[date]:
         .groupBy("utc_day")
         .agg(F.sum("missing").alias("missing"))
     )
-    incomplete = distinct_days(balance.where("missing > 0"), "utc_day")
+    incomplete = distinct_periods(balance.where("missing > 0"), "utc_day")
     if incomplete:
         store.replace_partitions(table, source.where(F.col("utc_day").isin(incomplete)))
     return incomplete

@@ -14,13 +14,14 @@ from dockwind.sources.landing_zone import LandingZone
 from dockwind.sources.schemas import WEATHER_VERSION_PATH
 from dockwind.sources.tables import read_table
 from dockwind.store import Table
-from dockwind.workspace import checkpointed, concurrently, new_folder
+from dockwind.workspace import checkpointed, concurrently, lookup, new_folder, written
 
 MAX_ATTEMPTS = 5
 # The tries of one run are spread over up to this many tasks.
 RUN_SALTS = 1024
 
 FEED_VERSIONS = Table("feed_versions")
+POLL_OUTCOMES = Table("poll_outcomes")
 LANDED_RUNS = Table("landed_runs")
 ABANDONED_RUNS = Table("abandoned_runs")
 
@@ -163,6 +164,24 @@ def land_bikes(fetches: DataFrame, zone: LandingZone) -> None:
     )
 
 
+def land_new_polls(log: DataFrame, zone: LandingZone) -> None:
+    """`land_weather` for the polls of a growing log that have no outcome yet."""
+    zone.append(POLL_OUTCOMES, land_weather(_unsettled(log, "poll_id", zone, POLL_OUTCOMES), zone))
+
+
+def land_new_runs(log: DataFrame, zone: LandingZone) -> None:
+    """`land_bikes` for the runs of a growing log that have not landed yet."""
+    land_bikes(_unsettled(log, "run_id", zone, LANDED_RUNS), zone)
+
+
+def _unsettled(log: DataFrame, key: str, zone: LandingZone, settled: Table) -> DataFrame:
+    """Told by id, so rows that are logged late still count, and no settled body is parsed again."""
+    if settled not in zone:
+        return log
+    open_ids = log.select(key).distinct().join(zone.read(settled), key, "left_anti")
+    return log.join(lookup(written(open_ids)), key, "left_semi")
+
+
 def bike_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the bike fetch runs, and report each run with the file it left, if any."""
     with LandingZone(spark, new_folder(spark, "landing"), "bike") as zone:

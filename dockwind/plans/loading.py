@@ -13,7 +13,7 @@ from dockwind.functions.paths import cleaned_path
 from dockwind.models.feeds import BIKE, WEATHER, Feed
 from dockwind.models.raw import bike_rows, raw_rows, weather_rows
 from dockwind.sources.json_lines import JsonLines
-from dockwind.sources.landing_zone import LandingZone, load_day, run_date
+from dockwind.sources.landing_zone import LandingZone, load_day
 from dockwind.sources.schemas import (
     BIKE_ANSWER,
     STATION_LINE_HEADER,
@@ -103,7 +103,7 @@ def _after_each_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFram
     store = Store(spark, new_folder(spark, "warehouse"))
     held = [raw_rows(feed, zone.files([]))]
     for day in zone.folder_days():
-        load_previous_day(zone, store, run_date(day))
+        load_raw(zone, store, [day])
         store.publish()
         held.append(store.read(raw_table(feed)))
     return reduce(DataFrame.unionByName, held).withColumnRenamed("folder_day", "load_day")

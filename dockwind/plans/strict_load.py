@@ -10,7 +10,7 @@ from dockwind.functions.json_text import is_well_formed
 from dockwind.models.feeds import FEEDS, Feed
 from dockwind.models.raw import raw_rows
 from dockwind.models.staging import candidates, stage
-from dockwind.operators.incremental import distinct_days
+from dockwind.operators.incremental import distinct_periods
 from dockwind.sources.landing_zone import day_files
 from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
@@ -70,7 +70,7 @@ def load_all_or_nothing(files: DataFrame, store: Store) -> DataFrame:
 
     A sound load replaces its earlier rows. A failed one writes nothing and leaves them in place.
     """
-    days = distinct_days(day_files(files), "folder_day")
+    days = distinct_periods(day_files(files), "folder_day")
     every_day = F.explode(F.lit(days).cast("array<date>"))
     expected = files.select("feed_id").distinct().withColumn("folder_day", every_day)
 

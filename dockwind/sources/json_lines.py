@@ -86,7 +86,7 @@ class JsonLines:
         )
         reader = store.spark.read.format("json").schema(schema)
         reader = reader.options(columnNameOfCorruptRecord="misfit", **_TIMESTAMPS)
-        return store.load(self.table, reader, days)
+        return store.load(self.table, reader, store.folders(self.table, days))
 
     def _well_formed(self, store: Store, days: Days, schema: StructType) -> DataFrame:
         """Lines with `irregular`: the JSON to parse exactly, or null if `document` is right."""

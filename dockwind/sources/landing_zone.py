@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockwind.functions.json_text import is_plain
 from dockwind.functions.paths import file_kind, folder_day
-from dockwind.operators.incremental import distinct_days
+from dockwind.operators.incremental import distinct_periods
 from dockwind.sources.json_lines import JsonLines
 from dockwind.sources.schemas import ANSWERS, FILE_HEADER
 from dockwind.store import Store
@@ -23,11 +23,6 @@ def load_day(run_date: date) -> date:
     return run_date - timedelta(days=1)
 
 
-def run_date(day: date) -> date:
-    """The date of the run that loads a folder day."""
-    return day + timedelta(days=1)
-
-
 def with_folder(files: DataFrame) -> DataFrame:
     """Add the `kind` and `folder_day` that each `file_path` names; both are null for strays."""
     return files.withColumns(
@@ -64,7 +59,7 @@ class LandingZone(Store):
         """Publish this kind's day files among `files`, except those that are here already."""
         new = day_files(files, self.kind)
         if self.folder_days():
-            present = self.files(distinct_days(new, "folder_day"))
+            present = self.files(distinct_periods(new, "folder_day"))
             new = new.join(present.select("file_id"), "file_id", "left_anti")
         self.add(new)
         self.publish()

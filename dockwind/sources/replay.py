@@ -5,9 +5,7 @@ progress under `root`, and returns. Tables are given by name, each with the nest
 job reads, or with None for all.
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,34 +29,19 @@ Tables = Mapping[str, list[str] | None]
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, name: str, paths: list[str] | None = None, **options: int
+    spark: SparkSession, inbox: str, name: str, paths: list[str] | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under `inbox`, with the declared schema of a table."""
-    reader = spark.readStream.schema(table_schema(name, paths)).options(**options)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    """The Parquet files that appear in `inbox`, with the declared schema of a table.
 
-
-def replay(spark: SparkSession, data_dir: str, tables: Tables, job: Callable[..., None]) -> str:
-    """Stream tables through a job in several batches, in any order; return the job's `root`.
-
-    Tables that have enough files are streamed where they lie, without being copied.
+    Columns may lie in `name=value` folders, if some exist when the stream starts. A row without its
+    feed or arrival time stops the stream, since that means a column was not found.
     """
-    files = {name: len(scan_table(spark, data_dir, name).inputFiles()) for name in tables}
-    if min(files.values()) < BATCHES:
-        return replay_in_order(spark, data_dir, tables, job)
-    streams = []
-    for name, paths in tables.items():
-        share = math.ceil(files[name] / BATCHES)
-        folder = f"{data_dir}/{name}.parquet"
-        streams.append(read_stream(spark, folder, name, paths, maxFilesPerTrigger=share))
-    root = new_folder(spark, "replay")
-    job(*streams, root)
-    return root
+    rows = spark.readStream.schema(table_schema(name, paths)).parquet(inbox)
+    complete = F.isnotnull("feed_id") & F.isnotnull(ARRIVAL[name])
+    return rows.where(F.assert_true(complete, f"{name} lacks feed_id or {ARRIVAL[name]}").isNull())
 
 
-def replay_in_order(
-    spark: SparkSession, data_dir: str, tables: Tables, job: Callable[..., None]
-) -> str:
+def replay(spark: SparkSession, data_dir: str, tables: Tables, job: Callable[..., None]) -> str:
     """Stream tables through a job in equal spans of arrival time; return the job's `root`.
 
     The job is started anew for every span, and so resumes from its saved progress each time.
@@ -70,7 +53,7 @@ def replay_in_order(
     streams = []
     for name, paths in tables.items():
         files.make_folder(f"{folder}/inbox/{name}")
-        streams.append(read_stream(spark, f"{folder}/inbox/{name}", name, paths))
+        streams.append(read_stream(spark, f"{folder}/inbox/{name}/*", name, paths))
     for span in range(BATCHES):
         for name in tables:
             if files.exists(waiting := f"{folder}/waiting/{name}/span={span}"):
@@ -79,22 +62,6 @@ def replay_in_order(
     return f"{folder}/tables"
 
 
-@contextmanager
-def state_sized_for(table: DataFrame) -> Iterator[None]:
-    """Within the block, start stateful queries with no more partitions than the table can fill.
-
-    Adaptive execution cannot merge them, and each writes its state in every batch, even if empty.
-    """
-    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
-    useful = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
-    spark.conf.set(setting, min(configured, useful))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 def _cut_into_spans(
     spark: SparkSession, data_dir: str, folder: str, name: str, paths: list[str] | None
 ) -> None:

@@ -8,9 +8,11 @@ changed nothing that readers see, and can simply be run again.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,10 @@ from dockwind.files import FileSystem
 from dockwind.workspace import new_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MERGED_WRITES = 8
+
+# Days, or hours counted from the epoch, as a table's partitions name them.
+Periods = Iterable[date | int]
 
 
 @dataclass(frozen=True)
@@ -60,10 +66,10 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
-        release = {"number": 0, "tables": {}, "progress": {}}
-        if published := self._files.names(f"{self.root}/_releases"):
-            release = json.loads(self._files.read_text(f"{self.root}/_releases/{published[-1]}"))
-        self._number = release["number"]
+        self._number = self._newest_release()
+        release = {"tables": {}, "progress": {}}
+        if self._number:
+            release = json.loads(self._files.read_text(self._release_file(self._number)))
         self._tables = release["tables"]
         self.progress = release["progress"]
 
@@ -79,28 +85,31 @@ class Store:
 
     def days(self, table: Table) -> list[date]:
         """The days, ascending, for which a day-partitioned table holds rows."""
-        values = (partition.partition("=")[2] for partition in self._partitions(table))
-        return sorted(date.fromisoformat(value) for value in values if value != NULL_PARTITION)
+        return _days_of(self._partitions(table))
+
+    def changed_days(self, table: Table) -> list[date]:
+        """The `days` that were written to since the last release."""
+        unpublished = f"write={self._number + 1}-"
+        stored = self._partitions(table).items()
+        return _days_of(key for key, writes in stored if writes[-1].startswith(unpublished))
+
+    def folders(self, table: Table, periods: Periods | None = None) -> list[str]:
+        """The current folders of a table, or of some days or hours, relative to `ROOT/TABLE`."""
+        stored = self._partitions(table)
+        chosen = stored if periods is None else _within(stored, periods)
+        return [f"{write}/{key}".rstrip("/") for key in chosen for write in stored[key]]
 
-    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
-        """A whole table, or only the folders of some days of a day-partitioned one."""
+    def read(self, table: Table, periods: Periods | None = None) -> DataFrame:
+        """A whole table, or only the folders of some of its days or hours."""
         if table not in self:
             raise LookupError(f"there is no table {table.name} under {self.root}")
-        entry = self._tables[table.name]
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.format(entry["format"]).schema(schema)
-        return self.load(table, reader, days).selectExpr(*schema.names)
+        return self._read(table, self.folders(table, periods))
 
-    def load(self, table: Table, reader: DataFrameReader, days: Iterable[date] | None) -> DataFrame:
-        """Point a reader with a schema at the table's folders, or at those of some days."""
-        stored = self._partitions(table)
+    def load(self, table: Table, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        """Point a reader with a schema at some of the table's `folders`."""
         base = f"{self.root}/{table.name}"
-        folders = [
-            f"{base}/{write}/{partition}"
-            for partition in (stored if days is None else _day_partitions(table, days))
-            for write in stored.get(partition, ())
-        ]
-        return reader.load(folders, basePath=base) if folders else reader.load([])
+        paths = [f"{base}/{folder}" for folder in folders]
+        return reader.load(paths, basePath=base) if paths else reader.load([])
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(Table(name)) for name in names}
@@ -114,17 +123,24 @@ class Store:
         """Make `rows` the whole table, creating it if it is missing."""
         self._record(table, rows.schema, self._write(table, rows))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the partitions that `rows` fall in, and `days` even if no row falls in them."""
-        stored, cleared = self._partitions(table), set(_day_partitions(table, days))
-        kept = {key: writes for key, writes in stored.items() if key not in cleared}
+    def replace_partitions(self, table: Table, rows: DataFrame, periods: Periods = ()) -> None:
+        """Replace the partitions that `rows` fall in, and `periods` even if none falls in them."""
+        stored = self._partitions(table)
+        kept = {key: stored[key] for key in sorted(stored.keys() - _within(stored, periods))}
         self._record(table, rows.schema, kept | self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` without reading or rewriting the stored ones."""
-        stored = self._partitions(table)
-        added = {key: stored.get(key, []) + new for key, new in self._write(table, rows).items()}
-        self._record(table, rows.schema, stored | added)
+        """Add `rows`. Every MERGED_WRITES like-sized writes of a partition are merged into one."""
+        stored, added = dict(self._partitions(table)), self._write(table, rows)
+        self._record(table, rows.schema, stored)
+        for level in count():
+            stored |= {key: stored.get(key, []) + writes for key, writes in added.items()}
+            full = [key for key in added if _at_level(stored[key], level) == MERGED_WRITES]
+            if not full:
+                return
+            small = [f"{write}/{key}" for key in full for write in stored[key][-MERGED_WRITES:]]
+            stored |= {key: stored[key][:-MERGED_WRITES] for key in full}
+            added = self._write(table, self._read(table, small), level + 1)
 
     def publish(self) -> None:
         """Show all writes since the last release to readers, at once."""
@@ -133,7 +149,7 @@ class Store:
         draft = f"{self.root}/_releases/_{uuid.uuid4().hex}.json"
         self._files.write_text(draft, json.dumps(release))
         try:
-            self._files.rename(draft, f"{self.root}/_releases/{number:010d}.json")
+            self._files.rename(draft, self._release_file(number))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"another job has published to {self.root}") from taken
         self._number = number
@@ -158,6 +174,24 @@ class Store:
                     unused.append(f"{self.root}/{name}/{write}")
         return unused
 
+    def _release_file(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:010d}.json"
+
+    def _newest_release(self) -> int:
+        """Releases are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._release_file(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        entry = self._tables[table.name]
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.format(entry["format"]).schema(schema)
+        return self.load(table, reader, folders).selectExpr(*map(quoted, schema.names))
+
     def _partitions(self, table: Table) -> dict[str, list[str]]:
         return self._tables[table.name]["partitions"] if table in self else {}
 
@@ -168,8 +202,8 @@ class Store:
             "partitions": partitions,
         }
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        write = f"write={self._number + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, table: Table, rows: DataFrame, level: int = 0) -> dict[str, list[str]]:
+        write = f"write={self._number + 1}-{uuid.uuid4().hex[:12]}-{level}"
         folder = f"{self.root}/{table.name}/{write}"
         table.arrange(rows).write.partitionBy(*table.partition_by).save(folder, table.format)
         partitions = [""]
@@ -189,5 +223,24 @@ def publish_table(table: Table, rows: DataFrame, root: str | None = None) -> Dat
     return store.read(table)
 
 
-def _day_partitions(table: Table, days: Iterable[date]) -> list[str]:
-    return [f"{table.partition_by[0]}={day}" for day in sorted(set(days))]
+def quoted(name: str) -> str:
+    """Any column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _values(partition: str) -> list[str]:
+    return [level.partition("=")[2] for level in partition.split("/")]
+
+
+def _days_of(partitions: Iterable[str]) -> list[date]:
+    values = {_values(partition)[0] for partition in partitions} - {NULL_PARTITION}
+    return sorted(map(date.fromisoformat, values))
+
+
+def _within(partitions: Iterable[str], periods: Periods) -> list[str]:
+    wanted = set(map(str, periods))
+    return [partition for partition in partitions if wanted.intersection(_values(partition))]
+
+
+def _at_level(writes: list[str], level: int) -> int:
+    return sum(write.endswith(f"-{level}") for write in writes)

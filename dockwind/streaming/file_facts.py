@@ -1,6 +1,7 @@
 """Load both facts from a stream of landed files, in whatever order those arrive."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from dockwind.models.facts import (
 from dockwind.models.feeds import BIKE, WEATHER, Feed
 from dockwind.models.raw import malformed, raw_rows
 from dockwind.models.staging import rejects, stage
-from dockwind.operators.incremental import upsert_days
+from dockwind.operators.incremental import BY_HOUR, upsert_periods, with_hour
 from dockwind.operators.latest import MergeRule
 from dockwind.plans.loading import malformed_table, rejected_table
 from dockwind.sources.landing_zone import day_files
@@ -23,6 +24,7 @@ from dockwind.store import Store
 from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed, concurrently
 
+HOURLY_FACT_WEATHER = replace(FACT_WEATHER, partition_by=BY_HOUR)
 LAST_FILE = MergeRule(
     keys=OBSERVATION_KEY, order=("landed_at", "file_id", "line_no", "coordinate_no")
 )
@@ -65,7 +67,8 @@ def load_weather_files(files: DataFrame, root: str, every: str | None = None) ->
     def load(raw: DataFrame, store: Store) -> None:
         staged = stage(WEATHER, raw, required=WEATHER.keys)
         observations = LAST_FILE.merge(observation_fact(staged, *LAST_FILE.order))
-        upsert_days(store, FACT_WEATHER, checkpointed(observations), LAST_FILE)
+        hourly = checkpointed(with_hour(observations, WEATHER.instant))
+        upsert_periods(store, HOURLY_FACT_WEATHER, hourly, LAST_FILE)
 
     _consume_files(WEATHER, files, root, every, load)
 
@@ -81,4 +84,4 @@ def stream_bike_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed files into a weather fact without duplicates, and return it."""
     store = Store(spark, replay(spark, data_dir, {"landed_files": None}, load_weather_files))
-    return store.read(FACT_WEATHER).drop("landed_at", "line_no", "coordinate_no", "utc_day")
+    return store.read(FACT_WEATHER).drop("landed_at", "line_no", "coordinate_no", *BY_HOUR)

@@ -9,19 +9,17 @@ from dockwind.functions.clock import HOUR, MINUTE, micros_between, slot, utc_day
 from dockwind.models.feeds import WEATHER
 from dockwind.models.readings import is_rainy
 from dockwind.models.staging import stage
-from dockwind.operators.incremental import distinct_days, upsert_days
+from dockwind.operators.incremental import BY_HOUR, distinct_periods, upsert_periods, with_hour
 from dockwind.operators.latest import MergeRule
-from dockwind.sources.replay import replay, replay_in_order, state_sized_for
-from dockwind.sources.tables import scan_table
+from dockwind.sources.replay import replay
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume, wait_for
-from dockwind.workspace import checkpointed, concurrently
+from dockwind.workspace import checkpointed, concurrently, own_session
 
-_BY_DAY = ("utc_day",)
-COUNTY_WINDOWS = Table("county_windows", _BY_DAY, cluster_by=("county_name", "window_start"))
+COUNTY_WINDOWS = Table("county_windows", ("utc_day",), cluster_by=("county_name", "window_start"))
 UNTIMELY = Table("untimely_observations", cluster_by=("record_id",))
-RAINY_INSTANTS = Table("rainy_instants", _BY_DAY, cluster_by=("station_id", "at"))
-RAIN_SPELLS = Table("rain_spells", _BY_DAY, cluster_by=("station_id", "started_at"))
+RAINY_INSTANTS = Table("rainy_instants", BY_HOUR, cluster_by=("station_id", "at"))
+RAIN_SPELLS = Table("rain_spells", BY_HOUR, cluster_by=("station_id", "started_at"))
 
 # A record is timely if it lands at most this long before or after its observation.
 TIMELY = 2 * HOUR
@@ -61,7 +59,7 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
     )
 
     def update(batch: DataFrame, store: Store) -> None:
-        upsert_days(store, COUNTY_WINDOWS, checkpointed(batch), _FULLEST_WINDOW)
+        upsert_periods(store, COUNTY_WINDOWS, checkpointed(batch), _FULLEST_WINDOW)
 
     def set_aside(batch: DataFrame, store: Store) -> None:
         store.append(UNTIMELY, batch)
@@ -75,8 +73,10 @@ def summarise_counties(records: DataFrame, root: str, every: str | None = None)
 
 def stream_county_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather records into sliding one-hour summaries per county, and return them."""
-    with state_sized_for(scan_table(spark, data_dir, WEATHER.table)):
-        root = replay_in_order(spark, data_dir, {WEATHER.table: WEATHER.paths}, summarise_counties)
+    # Every partition of a stream's state is written in every batch, and Spark cannot merge them.
+    cores = str(spark.sparkContext.defaultParallelism)
+    session = own_session(spark, {"spark.sql.shuffle.partitions": cores})
+    root = replay(session, data_dir, {WEATHER.table: WEATHER.paths}, summarise_counties)
     return Store(spark, root).read(COUNTY_WINDOWS).drop("utc_day")
 
 
@@ -98,13 +98,13 @@ def join_spells(pieces: DataFrame) -> DataFrame:
 def update_spells(batch: DataFrame, store: Store) -> None:
     """Add a batch of rainy instants to the stored spells, however late they are.
 
-    Spells are stored by the day on which they end, so only those that end shortly before the
-    oldest new instant, or later, are read and rewritten.
+    Only the spells within a lull of a new instant are reopened. Spells are stored by the hour in
+    which they end, and only the hours that lose or gain one are rewritten.
     """
     instants = checkpointed(batch.distinct())
     store.declare(RAINY_INSTANTS, instants.schema)
-    days = distinct_days(instants, "utc_day")
-    fresh = instants.join(store.read(RAINY_INSTANTS, days), ["station_id", "at"], "left_anti")
+    known = store.read(RAINY_INSTANTS, distinct_periods(instants, "epoch_hour"))
+    fresh = checkpointed(instants.join(known, ["station_id", "at"], "left_anti"))
     # Instants within one lull share a spell, so a station adds at most two pieces an hour.
     pieces = (
         fresh.groupBy("station_id", slot("at", LONGEST_LULL).alias("slot"))
@@ -115,14 +115,25 @@ def update_spells(batch: DataFrame, store: Store) -> None:
         )
         .drop("slot")
     )
-    reopened = [day for day in store.days(RAIN_SPELLS) if days and days[0] - day <= timedelta(1)]
-    if reopened:
-        pieces = pieces.unionByName(store.read(RAIN_SPELLS, reopened).drop("utc_day"))
-    spells = join_spells(pieces).withColumn("utc_day", utc_day("last_at"))
+    store.declare(RAIN_SPELLS, with_hour(pieces, "last_at").schema)
+    if not (days := distinct_periods(fresh, "utc_day")):
+        return
+    ending_later = [day for day in store.days(RAIN_SPELLS) if days[0] - day <= timedelta(1)]
+    touches = (
+        F.expr("spell.station_id = piece.station_id")
+        & (micros_between("spell.last_at", "piece.started_at") <= LONGEST_LULL)
+        & (micros_between("piece.last_at", "spell.started_at") <= LONGEST_LULL)
+    )
+    stored = store.read(RAIN_SPELLS, ending_later).alias("spell")
+    reopened = checkpointed(stored.join(pieces.alias("piece"), touches, "left_semi"))
+    spells = join_spells(pieces.unionByName(reopened.drop(*BY_HOUR)))
+    spells = checkpointed(with_hour(spells, "last_at"))
+    hours = distinct_periods(spells.unionByName(reopened), "epoch_hour")
+    others = store.read(RAIN_SPELLS, hours).join(reopened, ["station_id", "started_at"], "anti")
     concurrently(
         store.spark,
         lambda: store.append(RAINY_INSTANTS, fresh),
-        lambda: store.replace_partitions(RAIN_SPELLS, spells, reopened),
+        lambda: store.replace_partitions(RAIN_SPELLS, spells.unionByName(others), hours),
     )
 
 
@@ -135,12 +146,11 @@ def track_rain(records: DataFrame, root: str, every: str | None = None) -> None:
         stage(WEATHER, records, required=WEATHER.keys)
         .where(is_rainy())
         .select("station_id", F.col(WEATHER.instant).alias("at"))
-        .withColumn("utc_day", utc_day("at"))
     )
-    wait_for(consume(rainy, root, "rain_spells", update_spells, every))
+    wait_for(consume(with_hour(rainy, "at"), root, "rain_spells", update_spells, every))
 
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather records into rain spells per station, and return them."""
     store = Store(spark, replay(spark, data_dir, {WEATHER.table: WEATHER.paths}, track_rain))
-    return store.read(RAIN_SPELLS).drop("utc_day")
+    return store.read(RAIN_SPELLS).drop(*BY_HOUR)

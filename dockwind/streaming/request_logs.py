@@ -1,23 +1,21 @@
 """Streams over the request logs: the version gate, and the pairing of versions with fetches."""
 
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import MINUTE, micros_between, seconds_between, slot, utc_day
-from dockwind.operators.incremental import distinct_days
-from dockwind.plans.landing import is_good_fetch, land_weather, poll_versions
+from dockwind.functions.clock import HOUR, MINUTE, micros_between, seconds_between, slot
+from dockwind.operators.incremental import BY_HOUR, distinct_periods, with_hour
+from dockwind.plans.landing import POLL_OUTCOMES, is_good_fetch, land_weather, poll_versions
 from dockwind.sources.landing_zone import LandingZone
-from dockwind.sources.replay import replay, replay_in_order
+from dockwind.sources.replay import replay
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed
 
-POLL_OUTCOMES = Table("poll_outcomes")
-FEED_EVENTS = Table("feed_events", partition_by=("utc_day",), cluster_by=("feed_id", "at"))
-FEED_PAIRS = Table("feed_pairs", partition_by=("utc_day",), cluster_by=("feed_id", "sent"))
+FEED_EVENTS = Table("feed_events", partition_by=BY_HOUR, cluster_by=("feed_id", "at"))
+FEED_PAIRS = Table("feed_pairs", partition_by=BY_HOUR, cluster_by=("feed_id", "sent"))
 FETCH_DEADLINE = 10 * MINUTE
 
 
@@ -37,7 +35,7 @@ def gate_polls(polls: DataFrame, root: str, every: str | None = None) -> None:
 
 def stream_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather polls through the gate, and return what became of each."""
-    root = replay_in_order(spark, data_dir, {"weather_polls": None}, gate_polls)
+    root = replay(spark, data_dir, {"weather_polls": None}, gate_polls)
     outcomes = LandingZone(spark, root, "weather").read(POLL_OUTCOMES)
     return outcomes.select("poll_id", "feed_id", "sent", "previous_version", "outcome")
 
@@ -68,7 +66,6 @@ def pair_events(events: DataFrame) -> DataFrame:
         "fetch_id",
         "fetched_at",
         seconds_between("sent", "fetched_at").alias("delay_seconds"),
-        utc_day("sent").alias("utc_day"),
     )
 
 
@@ -76,20 +73,20 @@ def pair_feeds(polls: DataFrame, fetches: DataFrame, root: str, every: str | Non
     """Keep a table of weather versions and the bike fetches that followed them.
 
     An outer join of streams needs a watermark, which drops late rows and holds back the last
-    unmatched versions. Here both streams are logged, and the days that a batch affects are paired
+    unmatched versions. Here both streams are logged, and the hours that a batch affects are paired
     anew, so the table is complete after every batch.
     """
     versions = poll_versions(polls).selectExpr("feed_id", "sent AS at", "bigint(NULL) AS fetch_id")
     answers = fetches.where(is_good_fetch()).selectExpr("feed_id", "fetched_at AS at", "fetch_id")
 
     def apply(batch: DataFrame, store: Store) -> None:
-        events = checkpointed(batch).where("at IS NOT NULL").withColumn("utc_day", utc_day("at"))
+        events = with_hour(checkpointed(batch).where("at IS NOT NULL"), "at")
         store.append(FEED_EVENTS, events)
-        earliest = utc_day(f"timestamp_micros(unix_micros(at) - {FETCH_DEADLINE})")
-        days = distinct_days(events.select(F.explode(F.array("utc_day", earliest))), "col")
-        following = [day + timedelta(days=1) for day in days if day < date.max]
-        known = store.read(FEED_EVENTS, days + following)
-        store.replace_partitions(FEED_PAIRS, pair_events(known).where(F.col("utc_day").isin(days)))
+        reached = F.array("epoch_hour", slot("at", HOUR, -FETCH_DEADLINE))
+        hours = distinct_periods(events.select(F.explode(reached)), "col")
+        known = store.read(FEED_EVENTS, [*hours, *(hour + 1 for hour in hours)])
+        pairs = with_hour(pair_events(known), "sent")
+        store.replace_partitions(FEED_PAIRS, pairs.where(F.col("epoch_hour").isin(hours)))
 
     wait_for(consume(versions.unionByName(answers), root, "feed_pairing", apply, every))
 
@@ -97,4 +94,4 @@ def pair_feeds(polls: DataFrame, fetches: DataFrame, root: str, every: str | Non
 def stream_feed_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both logs to verify that a bike fetch follows each weather version in ten minutes."""
     root = replay(spark, data_dir, {"weather_polls": None, "bike_fetches": None}, pair_feeds)
-    return Store(spark, root).read(FEED_PAIRS).drop("utc_day")
+    return Store(spark, root).read(FEED_PAIRS).drop(*BY_HOUR)

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from dockwind.functions.clock import utc_day
 from dockwind.models.feeds import BIKE
 from dockwind.models.staging import stage
-from dockwind.operators.incremental import upsert, upsert_days
+from dockwind.operators.incremental import upsert, upsert_periods
 from dockwind.operators.latest import MergeRule, first_per_key
 from dockwind.operators.series import Running, runs, with_running
-from dockwind.sources.replay import replay, replay_in_order
+from dockwind.sources.replay import replay
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume, wait_for
 from dockwind.workspace import checkpointed, concurrently
@@ -107,7 +107,7 @@ def update_alerts(batch: DataFrame, store: Store) -> None:
     concurrently(
         store.spark,
         lambda: store.replace(OPEN_RUNS, found.where("next_at IS NULL")),
-        lambda: upsert_days(store, ALERTS, alerts, _NEWEST_ALERT),
+        lambda: upsert_periods(store, ALERTS, alerts, _NEWEST_ALERT),
     )
 
 
@@ -124,5 +124,5 @@ def raise_alerts(snapshots: DataFrame, root: str, every: str | None = None) -> N
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bike snapshots, and return the alerts for stations empty three times in a row."""
-    root = replay_in_order(spark, data_dir, {BIKE.table: _ALERT_FEED.paths}, raise_alerts)
+    root = replay(spark, data_dir, {BIKE.table: _ALERT_FEED.paths}, raise_alerts)
     return Store(spark, root).read(ALERTS).drop("utc_day")

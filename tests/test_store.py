@@ -55,10 +55,22 @@ def test_replacing_partitions_touches_no_others(spark, store):
     assert values_of(store.read(BY_DAY), "n") == [1, 3, 4, 5]
     assert store.read(BY_DAY, [MONDAY]).inputFiles() == monday_files
 
-    store.replace_partitions(BY_DAY, numbers(spark), days=[TUESDAY])
+    store.replace_partitions(BY_DAY, numbers(spark), periods=[TUESDAY])
     assert store.days(BY_DAY) == [MONDAY]
 
 
+def test_small_appends_are_merged_and_the_newest_release_is_found_by_probing(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr("dockwind.store.MERGED_WRITES", 2)
+    for n in range(7):
+        with Store(spark, store.root) as batch:
+            batch.append(BY_DAY, numbers(spark, (MONDAY, n), *[(TUESDAY, -1)] * (n == 0)))
+        assert len(batch.folders(BY_DAY, [MONDAY])) == (n + 1).bit_count()
+    monkeypatch.delattr("dockwind.files.FileSystem.names")
+    assert values_of(Store(spark, store.root).read(BY_DAY), "n") == list(range(-1, 7))
+
+
 def test_an_empty_table_keeps_its_schema(spark, store):
     store.replace(BY_DAY, numbers(spark))
     assert store.read(BY_DAY).dtypes == [("day", "date"), ("n", "int")]

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables whatever the batch cuts, the order and the stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -7,14 +8,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dockwind.catalog import all_queries
 from dockwind.cli import STREAMS, main
 from dockwind.models.facts import FACT_BIKE, FACT_WEATHER
-from dockwind.sources.replay import ARRIVAL, replay
+from dockwind.plans.landing import POLL_OUTCOMES
+from dockwind.sources.replay import ARRIVAL
 from dockwind.store import Store
 from dockwind.streaming.observations import COUNTY_WINDOWS, RAIN_SPELLS, UNTIMELY
 from dockwind.streaming.request_logs import FEED_PAIRS
-from dockwind.streaming.stations import ALERTS, STATION_STATUS, track_status
-from tests.builders import arrow_table, entry, local_text, record, snapshot, station, utc
+from dockwind.streaming.stations import ALERTS, STATION_STATUS
+from tests.builders import (
+    arrow_table,
+    entry,
+    landed_file,
+    local_text,
+    record,
+    snapshot,
+    station,
+    utc,
+    weather_body,
+)
 from tests.compare import assert_same_rows, expected, rows_of, tuples_of
 
 
@@ -39,7 +52,7 @@ class Harness:
         publish = Store.publish
 
         def stop(store: Store) -> None:
-            is_main = store.root == str(self.root)
+            is_main = not store.root.endswith("/set_aside")
             if published or not is_main:
                 publish(store)
             if is_main:
@@ -77,16 +90,69 @@ def test_any_order_with_a_repeated_batch(spark, tmp_path, awkward_dir, job, tabl
     assert_matches(stream.run().read(table), statement, awkward_dir)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, awkward_dir):
-    name = "bike_snapshots"
-    spark.read.parquet(f"{awkward_dir}/{name}.parquet").repartition(5).write.parquet(
-        f"{tmp_path}/{name}.parquet"
-    )
-    root = replay(spark, str(tmp_path), {name: None}, track_status)
-    assert not list(Path(root).glob("**/inbox"))
-    store = Store(spark, root)
-    assert store.progress == {"station_status": 2}
-    assert_matches(store.read(STATION_STATUS), "stream_station_latest", awkward_dir)
+def test_tables_of_many_files_in_folders_by_feed_give_the_same_rows(spark, tmp_path, awkward_dir):
+    for name in ARRIVAL:
+        rows = spark.read.parquet(f"{awkward_dir}/{name}.parquet").repartition(3)
+        rows.write.partitionBy("feed_id").parquet(f"{tmp_path}/{name}.parquet")
+    queries = all_queries()
+
+    def compare(name: str) -> None:
+        assert_matches(queries[name](spark, str(tmp_path)), name, awkward_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        assert len(list(pool.map(compare, (n for n in queries if n.startswith("stream_"))))) == 8
+
+
+def test_an_inbox_keeps_its_folder_columns_and_refuses_rows_without_a_feed(
+    spark, tmp_path, awkward_dir
+):
+    stream = Harness(spark, tmp_path, "feed-pairing")
+    for name in STREAMS[stream.job][1]:
+        rows = spark.read.parquet(f"{awkward_dir}/{name}.parquet")
+        rows.write.partitionBy("feed_id").parquet(str(stream.inbox / name))
+    assert_matches(stream.run().read(FEED_PAIRS), "stream_feed_pairing", awkward_dir)
+
+    gate = Harness(spark, tmp_path / "gate", "version-gate")
+    polls = pq.read_table(f"{awkward_dir}/weather_polls.parquet")
+    gate.deliver("weather_polls", polls.drop_columns("feed_id"))
+    with pytest.raises(StreamingQueryException, match="lacks feed_id"):
+        gate.run()
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "table", "statement"),
+    [
+        ("version-gate", "weather", POLL_OUTCOMES, "stream_version_gate"),
+        ("stockout-alerts", "", ALERTS, "stream_stockout_alerts"),
+    ],
+)
+def test_ordered_streams_survive_stops(spark, tmp_path, awkward_dir, job, folder, table, statement):
+    stream, [name] = Harness(spark, tmp_path, job), STREAMS[job][1]
+    rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
+    rows = rows.sort_by([(key, "ascending") for key in (ARRIVAL[name], rows.column_names[0])])
+    stream.deliver(name, rows[: len(rows) // 2])
+    stream.run_and_stop(published=True)
+    stream.deliver(name, rows[len(rows) // 2 :])
+    stream.run_and_stop(published=False)
+    stream.run()
+    assert_matches(Store(spark, str(stream.root / folder)).read(table), statement, awkward_dir)
+
+
+def test_a_batch_rewrites_only_the_hours_that_it_changes(spark, tmp_path):
+    fact = Harness(spark, tmp_path / "fact", "weather-fact")
+    rain = Harness(spark, tmp_path / "rain", "rain-spells")
+
+    def folders_after(file_id: int, *times: str) -> list[set[str]]:
+        seen, at = [station(at=local_text(utc(t)), Weather="雨") for t in times], utc("20 00:00")
+        file = landed_file(file_id, "weather", at, weather_body(None, *seen))
+        fact.deliver("landed_files", arrow_table("landed_files", [file]))
+        records = [record(number, at, one) for number, one in enumerate(seen)]
+        rain.deliver("weather_records", arrow_table("weather_records", records))
+        return [set(fact.run().folders(FACT_WEATHER)), set(rain.run().folders(RAIN_SPELLS))]
+
+    before = folders_after(1, *(f"18 {hour:02d}:00" for hour in range(12)))
+    for old, new in zip(before, folders_after(2, "18 03:10")):
+        assert (len(old), len(new), len(new - old)) == (12, 12, 1)
 
 
 def test_county_windows_keep_their_state_over_stops(spark, tmp_path, awkward_dir):
