@@ -21,5 +21,13 @@ class VerificationError(JobError):
     """A freshly written table failed the check that guards its publication."""
 
 
+class ShapeConflictError(JobError):
+    """A strict load found objects, lists or plain values mixed in one field."""
+
+
+class ConvergenceError(JobError):
+    """A model could not be fitted within its limit of attempts."""
+
+
 class ConcurrentWriteError(JobError):
     """Another job published to the same store while this one was running."""

@@ -9,14 +9,15 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # In valid JSON a quote after a word character can only close a string, so this finds the keys
 # that hold a bare number and never matches inside a text.
 _KEYED_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)'
-# A Unicode noncharacter, set aside by the standard for marks that never leave a program.
-_NUMBER_MARK = chr(0xFDD0)
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Unicode noncharacters, set aside by the standard for marks that never leave a program.
+_NUMBER_MARK, _STRING_MARK = chr(0xFDD0), chr(0xFDD1)
 
 
 def is_well_formed(body: str) -> Column:
@@ -27,8 +28,24 @@ def is_well_formed(body: str) -> Column:
     """
     proof = f"string(xxhash64({body}))"
     wrapped = f"""concat('[', {body}, ',{{"__end":"', {proof}, '"}}]')"""
-    expected = f"array(named_struct('__end', string(NULL)), named_struct('__end', {proof}))"
-    return F.expr(f"from_json({wrapped}, 'array<struct<__end: string>>', {_STRICT}) <=> {expected}")
+    rest = f"slice(from_json({wrapped}, 'array<struct<__end: string>>', {_STRICT}), 2, 2)"
+    opens_object = F.col(body).rlike(r"\A\s*+\{")
+    return opens_object & F.expr(f"{rest} <=> array(named_struct('__end', {proof}))")
+
+
+def with_marked_strings(json: Column | str, mark: str) -> Column:
+    """Valid JSON with `mark` at the start of every string that is not a key.
+
+    Read as text, a value then tells by its first character whether it was a string.
+    """
+    next_string = rf'\G((?:[^"]++|"{_CONTENT}"\s*+:)*+)"({_CONTENT})"'
+    return F.regexp_replace(json, next_string, f'$1"{mark}$2"')
+
+
+def with_marked_leaves(json: Column | str, mark: str) -> Column:
+    """As `with_marked_strings`, with bare numbers and booleans turned into strings as spelled."""
+    next_leaf = rf'\G((?:[^-"\dtf]++|"{_CONTENT}"\s*+:)*+)(?:"({_CONTENT})"|([-+.\w]++))'
+    return F.regexp_replace(json, next_leaf, f'$1"{mark}$2$3"')
 
 
 def is_plain(body: str, schema: StructType) -> Column:
@@ -51,7 +68,7 @@ def text_at(body: str, path: str) -> Column:
     return _follow(F.from_json(body, nest(path, StringType())), path)
 
 
-def parse(body: str, schema: StructType) -> Column:
+def parse(body: Column | str, schema: StructType) -> Column:
     """Well-formed JSON as a struct whose leaves are all text.
 
     Keys match by case and a bare number keeps its exact spelling. Missing keys and values of the
@@ -63,7 +80,7 @@ def parse(body: str, schema: StructType) -> Column:
     # Variants refuse repeated keys, which JSON allows; `from_json` keeps the last of them.
     return F.coalesce(
         F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString()),
-        F.from_json(text, schema),
+        _parse_by_element(text, schema),
     )
 
 
@@ -71,9 +88,13 @@ def list_elements(body: str, path: str) -> Column:
     """Each element of the list under a dotted path as one line of JSON, numbers spelled as sent."""
     marked = F.regexp_replace(body, _KEYED_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     variants = F.try_variant_get(F.try_parse_json(marked), f"$.{path}", "array<variant>")
+    # Variants refuse repeated keys. `from_json` takes them, but strips a string of its quotes.
+    texts = F.from_json(
+        with_marked_strings(marked, _STRING_MARK), nest(path, ArrayType(StringType()))
+    )
     lines = F.coalesce(
         F.transform(variants, lambda element: F.to_json(element)),
-        _follow(F.from_json(marked, nest(path, ArrayType(StringType()))), path),
+        F.transform(_follow(texts, path), _as_unmarked_json),
     )
     return F.transform(
         lines,
@@ -90,6 +111,33 @@ def nest(path: str, inner: DataType) -> DataType:
     return inner
 
 
+def _parse_by_element(text: Column, schema: StructType) -> Column:
+    """`from_json`, but each element of a list is parsed on its own, and so fails on its own."""
+
+    def with_text_lists(data_type: DataType) -> DataType:
+        if isinstance(data_type, StructType):
+            return StructType([StructField(f.name, with_text_lists(f.dataType)) for f in data_type])
+        return ArrayType(StringType()) if isinstance(data_type, ArrayType) else data_type
+
+    def finished(value: Column, data_type: DataType) -> Column:
+        if data_type == with_text_lists(data_type):
+            return value
+        if isinstance(data_type, ArrayType):
+            objects = F.transform(value, lambda one: F.when(one.startswith("{"), one))
+            return F.transform(objects, lambda one: _parse_by_element(one, data_type.elementType))
+        members = (finished(value[f.name], f.dataType).alias(f.name) for f in data_type)
+        return F.when(value.isNotNull(), F.struct(*members))
+
+    parsed = F.array(F.from_json(text, with_text_lists(schema)))
+    return F.transform(parsed, lambda value: finished(value, schema))[0]
+
+
+def _as_unmarked_json(value: Column) -> Column:
+    quoted = F.to_json(F.substr(value, F.lit(2)).cast("variant"))
+    unmarked = F.replace(value, F.lit(f'"{_STRING_MARK}'), F.lit('"'))
+    return F.when(value.startswith(_STRING_MARK), quoted).otherwise(unmarked)
+
+
 def _follow(value: Column, path: str) -> Column:
     for key in path.split("."):
         value = value[key]

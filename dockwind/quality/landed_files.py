@@ -1,28 +1,17 @@
 """What lies in the landing zone: which files each load would see, and which schema they have."""
 
-import json
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwind.functions.json_text import with_marked_strings
 from dockwind.models.raw import well_formed
+from dockwind.operators.json_walk import CONTAINERS, count_shapes, dotted
 from dockwind.sources.landing_zone import day_files, with_folder
 from dockwind.sources.tables import read_table, scan_table
 from dockwind.workspace import checkpointed
 
 LOAD = ["feed_id", "kind", "folder_day"]
 
-# Tasks then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Leaf types, each able to hold the ones before it, except that booleans only widen to strings.
-_INTEGER, _FLOAT, _STRING, _BOOLEAN = range(4)
-
 
 def manifest(files: DataFrame) -> DataFrame:
     """What each daily load would pick up; a feed's strays, which no load sees, have a null day."""
@@ -39,63 +28,27 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_types(body: str) -> dict[str, list[int]]:
-    """The types of a document's non-null leaves, by path. Numbers are parsed into their type."""
-    document = json.loads(body, parse_int=lambda _: _INTEGER, parse_float=lambda _: _FLOAT)
-    leaves = defaultdict(list)
-    pending = list(document.items())
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, str):
-            leaves[path].append(_STRING)
-        elif isinstance(value, dict):
-            pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", inner) for inner in value]
-        elif value is not None:
-            leaves[path].append(_BOOLEAN if isinstance(value, bool) else value)
-    return leaves
-
-
-def _tally_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per file and path. Each file also gives a null path, so no load is overlooked."""
-    for batch in batches:
-        rows = []
-        for index, body in enumerate(batch["body"].to_pylist()):
-            rows.append((index, None, 0, 0, 0))
-            rows += [
-                (index, path.encode(errors="replace"), min(types), max(types), len(types))
-                for path, types in _leaf_types(body).items()
-            ]
-        if rows:
-            indexes, paths, *figures = zip(*rows)
-            yield pa.record_batch(
-                [*batch.select(LOAD).take(list(indexes)).columns, pa.array(paths, pa.string())]
-                + [pa.array(figure, pa.int64()) for figure in figures],
-                names=[*LOAD, "field_path", "least", "greatest", "leaves"],
-            )
-
-
 def infer_schemas(files: DataFrame) -> DataFrame:
-    """The type and frequency of every leaf path per load, plus a row with a null path per load.
-
-    Documents nest to any depth, which no built-in expression can walk, so a small Python step lists
-    each file's paths; Spark does the rest.
-    """
-    bodies = well_formed(day_files(files)).select(*LOAD, "body")
-    tallies = bodies.mapInArrow(
-        _tally_leaves,
-        "feed_id bigint, kind string, folder_day date,"
-        " field_path string, least bigint, greatest bigint, leaves bigint",
+    """The type and frequency of every leaf path per load, plus a row with a null path per load."""
+    leaf_type = F.expr(
+        r"""CASE WHEN startswith(value, 's') THEN 'string'
+                 WHEN value IN ('true', 'false') THEN 'boolean'
+                 WHEN value RLIKE r'\A-?\d+\z' THEN 'integer' ELSE 'float' END"""
+    )
+    documents = well_formed(day_files(files)).select(
+        *LOAD, "file_id", F.ltrim(with_marked_strings("body", "s"), F.lit(" \t\r\n")).alias("value")
     )
-    return tallies.groupBy(*LOAD, "field_path").agg(
-        F.when(F.max("greatest") == _INTEGER, "integer")
-        .when(F.max("greatest") == _FLOAT, "float")
-        .when(F.min("least") == _BOOLEAN, "boolean")
-        .otherwise("string")
-        .alias("inferred_type"),
-        F.sum("leaves").alias("value_count"),
-        F.count("*").alias("file_count"),
+    widest = """CASE WHEN min(shape) = max(shape) THEN min(shape)
+                     WHEN every(shape IN ('integer', 'float')) THEN 'float' ELSE 'string' END"""
+    return (
+        count_shapes(documents, leaf_type)
+        .where(~F.col("shape").isin(CONTAINERS) | (F.size("steps") == 0))
+        .groupBy(*LOAD, F.when(F.size("steps") > 0, dotted("steps")).alias("field_path"))
+        .agg(
+            F.expr(widest).alias("inferred_type"),
+            F.sum("count").alias("value_count"),
+            F.count_distinct("file_id").alias("file_count"),
+        )
     )
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from dockwind.files import FileSystem
 
 
+def day_folder(kind: str, day: date) -> str:
+    """Where one day's files lie inside a feed's folder."""
+    return f"{kind}_raw/{day.year:04d}/{day.month:02d}/{day.day:02d}"
+
+
 def day_glob(kind: str, day: date) -> str:
-    """The pattern of one day's files inside a feed's folder."""
-    return f"{kind}_raw/{day.year:04d}/{day.month:02d}/{day.day:02d}/*.json"
+    return f"{day_folder(kind, day)}/*.json"
 
 
 def read_answer_files(

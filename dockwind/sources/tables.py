@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwind.operators.incremental import distinct_days, with_landing_day
+from dockwind.operators.incremental import distinct_periods, with_landing_day
 from dockwind.sources.schemas import table_schema
 
 
@@ -31,4 +31,4 @@ def read_table(
 
 def landing_days(spark: SparkSession, data_dir: str, name: str) -> list[date]:
     """The local days, ascending, on which rows of a table landed."""
-    return distinct_days(with_landing_day(scan_table(spark, data_dir, name)), "landing_day")
+    return distinct_periods(with_landing_day(scan_table(spark, data_dir, name)), "landing_day")

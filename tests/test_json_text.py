@@ -28,6 +28,8 @@ SOUND = {
     '{"items": {"x": 1}, "a": "kept"}': ("kept", None),
     '{"A": "other key", "text": "x", "document": 1}': (None, None),
     '{"a": "first", "a": "last", "items": []}': ("last", []),
+    '{"a": 1, "a": "2", "items": ["a\\"bc", "7", {"x": "y"}]}': ("2", [None, None, "y"]),
+    '{"__end": "x", "a": "kept"}': ("kept", None),
 }
 BROKEN = [
     *(None, "", " ", "null", "[]", "[{}]", '"a"', "1", "<html>\0é"),
@@ -99,6 +101,15 @@ def test_day_folders_parse_as_the_expressions_do(store, lines):
     assert_same_items([items for _, items in tuples_of(lists, "n", "body")])
 
 
+def test_schema_inference_reaches_any_depth_and_takes_the_last_of_repeated_keys(spark):
+    body = ' {"k": "first", "k": 2, "a": ' + "[" * 30 + '"{", "object"' + "]" * 30 + "}"
+    found = infer_schemas(table(spark, "landed_files", [landed_file(1, "bike", LANDED, body)]))
+    assert tuples_of(found, "field_path", "inferred_type", "value_count")[1:] == [
+        ("a" + "[]" * 30, "string", 2),
+        ("k", "integer", 1),
+    ]
+
+
 def test_schema_inference_types_leaves_by_their_spelling(spark):
     bodies = [
         '{"i": 1, "f": 1, "s": 1, "b": true, "mixed": true, "deep": [[{"@k": 1e2}]], "none": null}',
