@@ -11,10 +11,12 @@ from dockwind.catalog import all_queries
 from dockwind.errors import JobError
 from dockwind.functions.clock import LOCAL_OFFSET
 from dockwind.models.feeds import FEEDS
+from dockwind.plans.autodetect import case_sensitive, load_detected
+from dockwind.plans.collector import load_collector
 from dockwind.plans.daily import CHECK_RESULTS, RUN_SUMMARY, catch_up, land_logs, run_day
 from dockwind.session import build_session
 from dockwind.sources.answer_files import day_glob, read_answer_files
-from dockwind.sources.landing_zone import LandingZone
+from dockwind.sources.landing_zone import LandingZone, load_day
 from dockwind.sources.replay import read_stream
 from dockwind.store import Store
 from dockwind.streaming import file_facts, observations, request_logs, stations
@@ -49,6 +51,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the previous day into the warehouse and run the checks."""
     where = (spark, args.landing_root, args.warehouse_root, args.run_date)
     options = {"strict": args.strict, "complete_days": not args.overwrite_days}
+    options["database"] = args.database
     if args.catch_up:
         store = catch_up(*where, **options)
     else:
@@ -58,8 +61,24 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         store.read(CHECK_RESULTS, last_day).where("NOT passed").show(100, truncate=False)
 
 
+def _load_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean and load the previous day of a collector's folders where they lie."""
+    with Store(spark, args.warehouse_root) as store:
+        outcomes = load_collector(args.collector_root, store, args.run_date, args.strict)
+    outcomes.groupBy("kind", "outcome").count().show()
+
+
+def _autodetect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the previous day into raw tables whose fields and types are detected."""
+    day = load_day(args.run_date)
+    with Store(case_sensitive(spark), args.warehouse_root) as store:
+        for feed in FEEDS:
+            files = LandingZone(store.spark, args.landing_root, feed.kind).files([day])
+            load_detected(files, feed.kind, day, store, args.strict)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files that appear under INBOX/TABLE."""
+    """Run a streaming job on the Parquet files that appear in INBOX/TABLE."""
     job, tables = STREAMS[args.job]
     streams = [read_stream(spark, f"{args.inbox}/{name}", name) for name in tables]
     job(*streams, args.root, args.every)
@@ -107,10 +126,18 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument(
         "--overwrite-days", action="store_true", help="new fact rows replace their UTC days"
     )
+    daily.add_argument("--database", help="offer the tables by name in this catalog database")
     extent = daily.add_mutually_exclusive_group()
     extent.add_argument("--full-refresh", action="store_true", help="rebuild from all days")
     extent.add_argument("--catch-up", action="store_true", help="run each day not yet loaded")
 
+    for loading in (
+        command("load-folders", _load_folders, "collector_root", "warehouse_root"),
+        command("autodetect", _autodetect, "landing_root", "warehouse_root"),
+    ):
+        loading.add_argument("--run-date", type=date.fromisoformat, default=today)
+        loading.add_argument("--strict", action="store_true", help="stop instead of quarantining")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")

@@ -17,12 +17,3 @@ def stable_uuid(*parts: str) -> Column:
         f"regexp_replace(md5(concat_ws('|', {texts})),"
         " '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '$1-$2-3$3-8$4-$5')"
     )
-
-
-def unique_uuid(*parts: str) -> Column:
-    """A UUID that differs in every row, even between copies.
-
-    The row's position tells copies apart. Hashing it with the row's own identity means that a
-    retried task, which may see rows in another order, cannot hand one row the key of another.
-    """
-    return stable_uuid("monotonically_increasing_id()", *parts)

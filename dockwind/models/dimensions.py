@@ -37,12 +37,18 @@ _NEWEST_OBSERVATION = MergeRule(
 
 
 def county_key(county_name: Column | str) -> Column:
-    """The partition of a county.
+    """The partition of a county: its name in hexadecimal, or a digest if that is too long.
 
-    The name itself stays in the files, because folder names cannot tell null from empty text and
-    do not hold every name.
+    Folder names could not tell null from empty text, nor hold every character.
     """
-    return F.xxhash64(county_name)
+    spelled = F.concat(F.lit("x"), F.hex(county_name))
+    return F.when(F.octet_length(county_name) <= 100, spelled).otherwise(F.md5(county_name))
+
+
+def stations_in_county(store: Store, county_name: str | None) -> DataFrame:
+    """The stored weather stations of a county, or without one. Only its folder is read."""
+    key = county_key(F.lit(county_name).cast("string"))
+    return store.read(DIM_WEATHER).where(F.col("county_key").eqNullSafe(key)).drop("county_key")
 
 
 def bike_dimension(staged: DataFrame) -> DataFrame:

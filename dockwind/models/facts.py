@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwind.functions.clock import utc_day
-from dockwind.functions.keys import row_key, stable_uuid, unique_uuid
+from dockwind.functions.keys import row_key, stable_uuid
 from dockwind.models.feeds import BIKE, WEATHER
 from dockwind.models.staging import read_staged
 from dockwind.store import Table, publish_table
@@ -55,10 +55,17 @@ def bike_fact(staged: DataFrame, *extra: str) -> DataFrame:
 
 
 def weather_fact(staged: DataFrame, *extra: str) -> DataFrame:
-    """One fact row per staged row, each with a UUID of its own; `extra` columns are kept too."""
-    _, *place = WEATHER.delivery_order(staged)
-    key = unique_uuid("unix_micros(landed_at)", *place)
-    return _weather_columns(staged.withColumn("surrogate_key", key), extra)
+    """One fact row per staged row, each with a UUID of its own; `extra` columns are kept too.
+
+    The UUID follows from the row's delivery, its values and its number among exact copies, so it is
+    the same in every run and for every layout of the input.
+    """
+    landed_at, *place = WEATHER.delivery_order(staged)
+    values = (*WEATHER.keys, *WEATHER_MEASURES)
+    key = stable_uuid(f"unix_micros({landed_at})", *place, f"xxhash64({', '.join(values)})", "copy")
+    copies = staged.groupBy(landed_at, *place, *values, *extra).count()
+    numbered = copies.selectExpr("*", "explode(sequence(1L, count)) AS copy")
+    return _weather_columns(numbered.withColumn("surrogate_key", key), extra)
 
 
 def observation_fact(staged: DataFrame, *extra: str) -> DataFrame:

@@ -4,7 +4,9 @@ A run publishes all its tables together at its end. If it stops earlier, the war
 was, and running it again neither loses nor doubles the day.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -16,12 +18,13 @@ from dockwind.errors import MissingDayError
 from dockwind.models.feeds import FEEDS, Feed
 from dockwind.models.marts import MARTS, Mart
 from dockwind.models.staging import refuse_rejects, rejects, stage
-from dockwind.operators.incremental import load_newer
-from dockwind.plans.landing import land_bikes, land_weather
+from dockwind.operators.incremental import load_newer, refresh_by_day
+from dockwind.plans.landing import land_new_polls, land_new_runs
 from dockwind.plans.loading import load_raw, raw_table, rejected_table
-from dockwind.quality.checks import run_checks
+from dockwind.plans.publishing import describe_models, publish_views
+from dockwind.quality.checks import Relationship, run_checks, total_results
 from dockwind.quality.suites import MODEL_SUITE, SOURCE_SUITE
-from dockwind.sources.landing_zone import LandingZone, load_day, run_date
+from dockwind.sources.landing_zone import LandingZone, load_day
 from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
 from dockwind.workspace import concurrently, new_folder
@@ -34,23 +37,31 @@ RUN_SUMMARY_COLUMNS = (
 
 
 def run_day(
+    spark: SparkSession, landing_root: str, warehouse_root: str, run_on: date, **options: bool | str
+) -> Store:
+    """The run of a date: `load_folder_day` for the local day before it."""
+    return load_folder_day(spark, landing_root, warehouse_root, load_day(run_on), **options)
+
+
+def load_folder_day(
     spark: SparkSession,
     landing_root: str,
     warehouse_root: str,
-    run_on: date,
+    day: date,
     *,
     full_refresh: bool = False,
     complete_days: bool = True,
     strict: bool = False,
+    database: str | None = None,
 ) -> Store:
-    """Load the local day before `run_on` into the warehouse, and return the warehouse.
+    """Load a local day into the warehouse, and return the warehouse.
 
     Dimensions are rebuilt from what was loaded; facts gain the rows newer than they hold. Without
     `complete_days` those rows overwrite the UTC days they fall on. `full_refresh` loads every day
     before `run_on` and replaces the facts. `strict` stops at a kind without files, a malformed
     file or an unreadable value; otherwise those are quarantined. Failed checks stop nothing.
+    With a `database`, the tables are then offered there by name.
     """
-    day = load_day(run_on)
     zones = _zones(spark, landing_root)
     if full_refresh:
         days = [landed for landed in _folder_days(zones) if landed <= day]
@@ -68,6 +79,8 @@ def run_day(
             *(partial(_build_mart, store, mart, full_refresh, complete_days) for mart in MARTS),
         )
         _record_run(store, day)
+    if database:
+        publish_views(store, database)
     return store
 
 
@@ -75,24 +88,37 @@ def catch_up(
     spark: SparkSession,
     landing_root: str,
     warehouse_root: str,
-    run_on: date = date.max,
-    **options: bool,
+    run_on: date | None = None,
+    **options: bool | str,
 ) -> Store:
-    """`run_day` in turn for each landed day after the warehouse's last and before `run_on`."""
+    """Load in turn each landed day after the warehouse's last and, if given, before `run_on`."""
     store = Store(spark, warehouse_root)
     loaded = store.days(RUN_SUMMARY)
     for day in _folder_days(_zones(spark, landing_root)):
-        if day < run_on and (not loaded or day > loaded[-1]):
-            store = run_day(spark, landing_root, warehouse_root, run_date(day), **options)
+        if (run_on is None or day < run_on) and (not loaded or day > loaded[-1]):
+            store = load_folder_day(spark, landing_root, warehouse_root, day, **options)
     return store
 
 
+def _run_all_days(spark: SparkSession, files: DataFrame, database: str | None = None) -> Store:
+    landing_root, warehouse_root = new_folder(spark, "landing"), new_folder(spark, "warehouse")
+    concurrently(spark, *(partial(zone.deposit, files) for zone in _zones(spark, landing_root)))
+    return catch_up(spark, landing_root, warehouse_root, complete_days=False, database=database)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily job's tables in a new database, and describe the models' columns there."""
+    database = f"warehouse_{uuid.uuid4().hex}"
+    store = _run_all_days(spark, read_table(spark, data_dir, "landed_files"), database)
+    if RUN_SUMMARY not in store:
+        nowhere = new_folder(spark, "landing")
+        load_folder_day(spark, nowhere, store.root, date.max, full_refresh=True, database=database)
+    return describe_models(spark, database)
+
+
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over all landed files, and describe the six models after each day."""
-    landing_root = new_folder(spark, "landing")
-    files = read_table(spark, data_dir, "landed_files")
-    concurrently(spark, *(partial(zone.deposit, files) for zone in _zones(spark, landing_root)))
-    store = catch_up(spark, landing_root, new_folder(spark, "warehouse"), complete_days=False)
+    store = _run_all_days(spark, read_table(spark, data_dir, "landed_files"))
     store.declare(RUN_SUMMARY, StructType.fromDDL(RUN_SUMMARY_COLUMNS))
     return store.read(RUN_SUMMARY)
 
@@ -103,8 +129,8 @@ def land_logs(spark: SparkSession, data_dir: str, landing_root: str) -> list[dat
     with bikes, weather:
         concurrently(
             spark,
-            lambda: land_bikes(read_table(spark, data_dir, "bike_fetches"), bikes),
-            lambda: land_weather(read_table(spark, data_dir, "weather_polls"), weather),
+            lambda: land_new_runs(read_table(spark, data_dir, "bike_fetches"), bikes),
+            lambda: land_new_polls(read_table(spark, data_dir, "weather_polls"), weather),
         )
     return _folder_days([bikes, weather])
 
@@ -113,7 +139,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse from the request logs, and describe each day of both facts."""
     landing_root, warehouse_root = new_folder(spark, "landing"), new_folder(spark, "warehouse")
     last_day = max(land_logs(spark, data_dir, landing_root), default=date.today())
-    store = run_day(spark, landing_root, warehouse_root, run_date(last_day), full_refresh=True)
+    store = load_folder_day(spark, landing_root, warehouse_root, last_day, full_refresh=True)
     bikes, weather = (
         store.read(mart.fact)
         .groupBy(F.lit(mart.fact.name).alias("table_name"), "utc_day")
@@ -155,40 +181,82 @@ def _build_mart(store: Store, mart: Mart, full_refresh: bool, complete_days: boo
             store.replace(mart.fact, rows)
         else:
             load_newer(store, mart.fact, rows, mart.feed.instant, complete_days=complete_days)
+        _summarise_fact(store, mart)
 
     concurrently(
         store.spark, load_fact, lambda: store.replace(mart.dimension, mart.dimension_rows(staged))
     )
 
 
-def _summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def describe(table: Table, station: str, instant: str) -> DataFrame:
-        return tables[table.name].selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
+def _station_days(mart: Mart) -> Table:
+    return Table(f"{mart.fact.name}_station_days", partition_by=("utc_day",))
+
+
+def _day_checks(mart: Mart) -> Table:
+    return Table(f"{mart.fact.name}_day_checks", partition_by=("utc_day",))
+
+
+def _summarise_fact(store: Store, mart: Mart) -> None:
+    """Count and check the fact day by day, so that a run reads only the days that it changed.
+
+    A key is made from its row's instant, so rows with equal keys lie in one day.
+    """
+    name = mart.fact.name
+    checks = [check for check in MODEL_SUITE[name] if not isinstance(check, Relationship)]
+
+    def checked(rows: DataFrame) -> DataFrame:
+        return run_checks({name: rows}, {name: checks}, "utc_day")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        newest = F.max(mart.feed.instant).alias(mart.feed.instant)
+        return rows.groupBy("utc_day", mart.station_key).agg(F.count("*").alias("held"), newest)
+
+    concurrently(
+        store.spark,
+        lambda: refresh_by_day(store, mart.fact, _day_checks(mart), checked),
+        lambda: refresh_by_day(store, mart.fact, _station_days(mart), counted),
+    )
+
+
+def _summary(store: Store) -> DataFrame:
+    def describe(name: str, table: Table, rows: str, station: str, instant: str) -> DataFrame:
+        return store.read(table).selectExpr(
+            f"'{name}' AS table_name",
+            f"coalesce(sum({rows}), 0) AS row_count",
             f"count(DISTINCT {station}) AS station_count",
             f"max({instant}) AS newest_at",
         )
 
     figures = []
     for mart in MARTS:
+        instant = mart.feed.instant
         figures += [
-            describe(mart.staging, "station_id", mart.feed.instant),
-            describe(mart.dimension, "station_id", "timestamp(NULL)"),
-            describe(mart.fact, mart.station_key, mart.feed.instant),
+            describe(mart.staging.name, mart.staging, "1", "station_id", instant),
+            describe(mart.dimension.name, mart.dimension, "1", "station_id", "timestamp(NULL)"),
+            describe(mart.fact.name, _station_days(mart), "held", mart.station_key, instant),
         ]
     return reduce(DataFrame.unionByName, figures)
 
 
-def _record_run(store: Store, day: date) -> None:
+def _check_results(store: Store) -> DataFrame:
+    """All declared checks, those of the facts answered from their summaries."""
     suite = SOURCE_SUITE | MODEL_SUITE
-    tables = store.tables(suite)
+    tables = store.tables(suite.keys() - {mart.fact.name for mart in MARTS})
+    for mart in MARTS:
+        related = [check for check in suite.pop(mart.fact.name) if isinstance(check, Relationship)]
+        if related:
+            suite[mart.fact.name] = [replace(check, checked_sql="held") for check in related]
+            tables[mart.fact.name] = store.read(_station_days(mart))
+    by_day = (store.read(_day_checks(mart)).drop("utc_day") for mart in MARTS)
+    return total_results(reduce(DataFrame.unionByName, by_day, run_checks(tables, suite)))
+
 
+def _record_run(store: Store, day: date) -> None:
     def record(table: Table, rows: DataFrame) -> None:
         store.replace_partitions(table, rows.select(F.lit(day).alias("load_day"), "*"))
 
     concurrently(
         store.spark,
-        lambda: record(CHECK_RESULTS, run_checks(tables, suite)),
-        lambda: record(RUN_SUMMARY, _summary(tables)),
+        lambda: record(CHECK_RESULTS, _check_results(store)),
+        lambda: record(RUN_SUMMARY, _summary(store)),
     )

@@ -74,20 +74,39 @@ class Between(RowCheck):
 
 @dataclass(frozen=True)
 class Unique:
-    """Fails once for every non-null value that occurs more than once."""
+    """Fails once for every non-null value that occurs more than once.
+
+    A column that is a hash is compared by the columns that it `stands_for`, as hashes can collide.
+    """
 
     test_name: ClassVar[str] = "unique"
+    checked_sql: ClassVar[str] = "1"
     column: str
+    stands_for: tuple[str, ...] = ()
+
+    @property
+    def source_sql(self) -> str:
+        if not self.stands_for:
+            return self.column
+        return f"if({self.column} IS NULL, NULL, struct({', '.join(self.stands_for)}))"
 
 
 @dataclass(frozen=True)
 class Relationship:
-    """Fails for every row whose non-null value is missing from a column of the parent table."""
+    """Fails for every row whose non-null value is missing from a column of the parent table.
+
+    In a table of counts, `checked_sql` names the number of rows that each row stands for.
+    """
 
     test_name: ClassVar[str] = "relationships"
     column: str
     parent: str
     parent_column: str
+    checked_sql: str = "1"
+
+    @property
+    def source_sql(self) -> str:
+        return self.column
 
 
 Check = RowCheck | Unique | Relationship
@@ -95,50 +114,56 @@ Suite = Mapping[str, Sequence[Check]]
 LABELS = ("table_name", "column_name", "test_name")
 
 
-def run_checks(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
-    """One row per check of the suite: how many values it `checked`, and its `failures`."""
-    results = [_scan(tables[name], name, checks) for name, checks in suite.items()]
+def run_checks(tables: Mapping[str, DataFrame], suite: Suite, *by: str) -> DataFrame:
+    """Per check of the suite and value of `by`, how many values it `checked` and its `failures`."""
+    results = [_scan(tables[name], name, checks, by) for name, checks in suite.items()]
     if _key_checks(suite):
-        results.append(failing_keys(tables, suite).selectExpr(*LABELS, "0 AS checked", "failures"))
+        failing = failing_keys(tables, suite, *by)
+        results.append(failing.selectExpr(*by, *LABELS, "0 AS checked", "failures"))
+    return total_results(reduce(DataFrame.unionByName, results), *by)
+
+
+def total_results(results: DataFrame, *by: str) -> DataFrame:
+    """Add up results of the same checks on parts of their tables."""
     return (
-        reduce(DataFrame.unionByName, results)
-        .groupBy(*LABELS)
+        results.groupBy(*by, *LABELS)
         .agg(F.sum("checked").alias("checked"), F.sum("failures").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def failing_keys(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+def failing_keys(tables: Mapping[str, DataFrame], suite: Suite, *by: str) -> DataFrame:
     """Each duplicated or orphaned `value`, as text, with its `row_count` and its `failures`."""
     declared = _key_checks(suite)
     # Values keep their type, each type in a column of its own, so that all share one shuffle.
     seen, types = [], set()
     for number, (name, check) in enumerate(declared):
-        data_type = tables[name].schema[check.column].dataType.simpleString()
+        data_type = tables[name].selectExpr(check.source_sql).dtypes[0][1]
         types.add(f"`{data_type}`")
-        sources = [(name, check.column, "false")]
+        sources = [(name, check.source_sql, check.checked_sql)]
         if isinstance(check, Relationship):
-            sources.append((check.parent, check.parent_column, "true"))
+            sources.append((check.parent, check.parent_column, "0"))
         seen += [
             tables[table].selectExpr(
-                f"{number} AS number", f"{column} AS `{data_type}`", f"{is_parent} AS is_parent"
+                *by, f"{number} AS number", f"{value} AS `{data_type}`", f"{rows} AS rows"
             )
-            for table, column, is_parent in sources
+            for table, value, rows in sources
         ]
     labels = ", ".join(f"named_struct({_labels_sql(name, check)})" for name, check in declared)
     failures = f"if(test_name = '{Unique.test_name}', int(row_count > 1), if(known, 0, row_count))"
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seen)
-        .groupBy("number", *sorted(types))
-        .agg(F.expr("count_if(NOT is_parent) AS row_count"), F.max("is_parent").alias("known"))
+        .groupBy(*by, "number", *sorted(types))
+        .agg(F.expr("sum(rows) AS row_count"), F.expr("min(rows) = 0 AS known"))
         .withColumn("labels", F.expr(f"array({labels})[number]"))
         .selectExpr(
+            *by,
             "labels.*",
             f"coalesce({', '.join(f'string({column})' for column in sorted(types))}) AS value",
             "row_count",
             "known",
         )
-        .selectExpr(*LABELS, "value", "row_count", f"{failures} AS failures")
+        .selectExpr(*by, *LABELS, "value", "row_count", f"{failures} AS failures")
         .where("failures > 0 AND value IS NOT NULL")
     )
 
@@ -177,14 +202,15 @@ def _labels_sql(name: str, check: Check) -> str:
     return ", ".join(f"'{label}', '{value}'" for label, value in zip(LABELS, values))
 
 
-def _scan(rows: DataFrame, name: str, checks: Sequence[Check]) -> DataFrame:
+def _scan(rows: DataFrame, name: str, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
     """The results of a table's row checks, and for its key checks the number of rows."""
     results = []
     for check in checks:
-        is_row_check = isinstance(check, RowCheck)
-        checked, failures = (check.checked_sql, check.failures_sql) if is_row_check else (1, 0)
+        checked = check.checked_sql
+        failures = check.failures_sql if isinstance(check, RowCheck) else 0
         results.append(
             f"named_struct({_labels_sql(name, check)}, 'checked', coalesce(sum({checked}), 0),"
             f" 'failures', coalesce(sum({failures}), 0))"
         )
-    return rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
+    totals = rows.groupBy(*by).agg(F.expr(f"array({', '.join(results)}) AS results"))
+    return totals.selectExpr(*by, "inline(results)")

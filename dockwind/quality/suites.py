@@ -44,7 +44,7 @@ MODEL_SUITE = {
     DIM_BIKE.name: [Unique("station_id"), NotNull("station_id")],
     DIM_WEATHER.name: [Unique("station_id"), *map(NotNull, ("station_id", *WEATHER_ATTRIBUTES))],
     FACT_BIKE.name: [
-        Unique("surrogate_key"),
+        Unique("surrogate_key", stands_for=("station_id_key", "api_request_at")),
         *map(NotNull, ("surrogate_key", "station_id_key", "api_request_at")),
     ],
     FACT_WEATHER.name: [

@@ -1,6 +1,7 @@
 """The daily job, driven through the command line over two days of hand-made files."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,8 +10,12 @@ from dockwind.models.dimensions import DIM_BIKE
 from dockwind.models.facts import FACT_BIKE, FACT_WEATHER
 from dockwind.plans import daily
 from dockwind.plans.loading import rejected_table
+from dockwind.plans.publishing import describe_models
+from dockwind.quality.checks import run_checks
+from dockwind.quality.suites import MODEL_SUITE, SOURCE_SUITE
+from dockwind.sources.landing_zone import LandingZone
 from dockwind.store import Store
-from tests.builders import bike_body, entry, station, weather_body
+from tests.builders import bike_body, entry, landed_file, station, table, utc, weather_body
 from tests.compare import tuples_of, values_of
 
 # The second day has no weather file, and one count that is corrupted on purpose.
@@ -60,10 +65,39 @@ def test_a_stopped_run_changes_nothing_and_a_repeated_one_doubles_nothing(spark,
         assert store.read(FACT_WEATHER).count() == 1
         assert store.read(daily.CHECK_RESULTS).count() == 2 * 34
 
+    suite = SOURCE_SUITE | MODEL_SUITE
+    last_results = store.read(daily.CHECK_RESULTS, [date(2026, 5, 19)]).drop("load_day")
+    assert tuples_of(last_results) == tuples_of(run_checks(store.tables(suite), suite))
     failed = store.read(daily.CHECK_RESULTS).where("NOT passed")
     assert tuples_of(failed, "load_day", "test_name") == [(date(2026, 5, 19), "relationships")]
 
 
+def test_a_run_does_not_read_the_fact_days_before_the_newest(spark, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    bodies = {
+        18: weather_body(None, *(station(at=f"2026-05-{day}T01:00:00Z") for day in (17, 18))),
+        19: weather_body(None, station(at="2026-05-19T01:00:00Z")),
+    }
+    files = [landed_file(day, "weather", utc(f"{day} 02:00"), bodies[day]) for day in bodies]
+    LandingZone(spark, landing, "weather").deposit(table(spark, "landed_files", files))
+    daily.run_day(spark, landing, warehouse, date(2026, 5, 19))
+    [oldest] = Path(warehouse, FACT_WEATHER.name).glob("*/utc_day=2026-05-17/*.parquet")
+    oldest.write_text("corrupted on purpose")
+    summary = daily.run_day(spark, landing, warehouse, date(2026, 5, 20)).read(daily.RUN_SUMMARY)
+    assert values_of(summary.where("table_name = 'fact_weather'"), "row_count") == [2, 3]
+
+
+def test_published_names_show_the_current_rows_with_descriptions(spark, run):
+    for run_date, stations in (("2026-05-19", [1]), ("2026-05-20", [2, 3])):
+        run(run_date, "--database", "published")
+        reader = spark.newSession()
+        assert values_of(reader.table("published.dim_bike_stations"), "station_id") == stations
+    columns = describe_models(reader, "published").where("description != ''")
+    assert columns.count() == 83
+    keys = columns.where("column_name = 'surrogate_key'")
+    assert tuples_of(keys, "data_type", "row_count") == [("bigint", 2), ("string", 1)]
+
+
 def test_a_full_refresh_also_loads_the_late_rows(spark, run, tmp_path):
     run("2026-05-20")
     store = run("2026-05-20", "--full-refresh")
