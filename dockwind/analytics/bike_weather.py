@@ -47,6 +47,19 @@ def _nearest_weather(
     return nearest(probes, "station_id", targets, "weather_station_id", count, within_m)
 
 
+def _in_lanes(links: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each weather station's links into lanes, and copy its rows into every `lane`."""
+    links = checkpointed(links)
+    served = links.groupBy("weather_station_id")
+    lanes = written(served.agg(F.ceil(F.count("*") / STATIONS_PER_LANE).alias("lanes")))
+
+    def with_lane(rows: DataFrame, lane: str) -> DataFrame:
+        return rows.join(lanes, "weather_station_id").withColumn("lane", F.expr(lane)).drop("lanes")
+
+    dealt = written(with_lane(links, "pmod(xxhash64(station_id), lanes)"))
+    return dealt, with_lane(_as_weather(weather), "explode(sequence(0L, lanes - 1))")
+
+
 def bridge(bikes: DataFrame, weather: DataFrame) -> DataFrame:
     """Every bike station with its position and its nearest weather station, however far."""
     docks, masts = _computed_together(
@@ -62,20 +75,12 @@ def with_latest_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
     """
     bikes, weather = _computed_together(bikes, weather)
     links = _nearest_weather(stations(bikes, BIKE.instant), stations(weather, WEATHER.instant))
-    links = checkpointed(links.drop("distance_m"))
-    served = links.groupBy("weather_station_id")
-    lanes = written(served.agg(F.ceil(F.count("*") / STATIONS_PER_LANE).alias("lanes")))
+    links, timelines = _in_lanes(links.drop("distance_m"), weather.drop(*POSITION))
     requests = (
-        bikes.join(written(links.join(lanes, "weather_station_id")), "station_id", "left")
+        bikes.join(links, "station_id", "left")
         # A bike station without a link meets no observation, and so can have a lane of its own.
-        .withColumn("lane", F.expr("coalesce(pmod(xxhash64(station_id), lanes), station_id)"))
-        .drop("lanes", *POSITION)
-    )
-    timelines = (
-        _as_weather(weather)
-        .join(lanes, "weather_station_id")
-        .withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
-        .drop("lanes", *POSITION)
+        .withColumn("lane", F.coalesce("lane", "station_id"))
+        .drop(*POSITION)
     )
     keys = ["weather_station_id", "lane"]
     joined = asof_join(requests, timelines, keys, BIKE.instant, WEATHER.instant, OLDEST_OBSERVATION)
@@ -89,12 +94,13 @@ def estimate_temperatures(bikes: DataFrame, weather: DataFrame) -> DataFrame:
         per_hour(weather, WEATHER.instant, F.avg("air_temperature").alias("temperature")),
     )
     sources = _nearest_weather(docks, stations(hours, "hour_start"), SOURCES, SOURCE_RADIUS_M)
+    sources, measured = _in_lanes(sources, hours.where("temperature IS NOT NULL"))
     weight = 1 / F.pow(F.greatest("distance_m", F.lit(1.0)), 2)
     estimate = F.sum(weight * F.col("temperature")) / F.sum(weight)
     # Float error must not push a mean outside the range of its values.
     estimate = F.least(F.greatest(estimate, F.min("temperature")), F.max("temperature"))
     return (
-        sources.join(_as_weather(hours.where("temperature IS NOT NULL")), "weather_station_id")
+        sources.join(measured, ["weather_station_id", "lane"])
         .groupBy("station_id", "hour_start")
         .agg(
             F.count("*").cast("int").alias("source_count"),
@@ -107,7 +113,8 @@ def estimate_temperatures(bikes: DataFrame, weather: DataFrame) -> DataFrame:
 def demand_with_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
     """Per bike station and hour: its newest `city`, the bikes taken, and the nearest weather.
 
-    An hour is `wet` if the rain total rose within it, so one with fewer than two is left out.
+    An hour is `wet` if the rain total rose within it. With fewer than two totals, or without a
+    weather station, that is unknown and null.
     """
     gauged_at = F.when(F.col("precipitation") >= 0, F.col(WEATHER.instant))
     has_risen = F.max_by("precipitation", gauged_at) > F.min_by("precipitation", gauged_at)
@@ -121,8 +128,7 @@ def demand_with_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
         per_hour(
             weather,
             WEATHER.instant,
-            F.count(gauged_at).alias("totals"),
-            has_risen.alias("wet"),
+            F.when(F.count(gauged_at) >= 2, has_risen).alias("wet"),
             F.avg("air_temperature").alias("temperature"),
         ),
     )
@@ -131,8 +137,8 @@ def demand_with_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
     return (
         bike_hours.where("step_count > 0")
         .selectExpr("station_id", "hour_start", "bikes_taken AS demand")
-        .join(links.join(docks, "station_id"), "station_id")
-        .join(_as_weather(weather_hours.where("totals >= 2")), ["weather_station_id", "hour_start"])
+        .join(docks.join(links, "station_id", "left"), "station_id")
+        .join(_as_weather(weather_hours), ["weather_station_id", "hour_start"], "left")
         .select("station_id", "hour_start", "city", "demand", "wet", "temperature")
     )
 
@@ -140,7 +146,8 @@ def demand_with_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
 def compare_wet_and_dry(hours: DataFrame) -> DataFrame:
     """The mean of `demand_with_weather` in wet and in dry hours, per city and hour of the day."""
     return (
-        hours.groupBy("city", local_hour("hour_start").alias("local_hour"))
+        hours.where("wet IS NOT NULL")
+        .groupBy("city", local_hour("hour_start").alias("local_hour"))
         .agg(
             F.expr("count_if(wet) AS wet_hours"),
             F.expr("count_if(NOT wet) AS dry_hours"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import HOUR, hour_start, local_day, local_hour, micros_between
+from dockwind.functions.clock import HOUR, SECOND, hour_start, local_day, local_hour, micros_between
 from dockwind.models.readings import LONGEST_STEP, bike_readings, is_usable
 from dockwind.operators.series import with_neighbours, with_window
 
@@ -86,6 +86,55 @@ def truck_visits(readings: DataFrame) -> DataFrame:
     )
 
 
+def lost_trips(readings: DataFrame) -> DataFrame:
+    """Per station and local day, how long it was empty or full and the trips that this cost.
+
+    A step is blocked if its earlier reading had no bike, or no dock. It would have seen the rate of
+    the station's other steps in that hour of the day, or failing those of all its other steps.
+    """
+    before = {"at": "api_request_at", "bikes": "available_bikes", "docks": "empty_docks"}
+    steps = with_neighbours(
+        readings.where(is_usable()), ["station_id"], "api_request_at", LONGEST_STEP, previous=before
+    ).where("at IS NOT NULL")
+    micros = micros_between("at", "api_request_at")
+    fall = F.col("bikes") - F.col("available_bikes")
+    sides = {"empty": ("bikes", fall, "lost_rentals"), "full": ("docks", -fall, "lost_returns")}
+    # These windows hold at most 24 rows per day of a station.
+    scopes = Window.partitionBy("station_id"), Window.partitionBy("station_id", "hour")
+
+    hourly, rates, daily = [], {}, []
+    for side, (stock, trips, lost) in sides.items():
+        is_blocked, blocked = F.col(stock) == 0, F.col(f"{side}_micros")
+        trips = F.greatest(trips, F.lit(0)).cast("double")
+        hourly += [
+            F.sum(F.when(is_blocked, micros).otherwise(0)).alias(f"{side}_micros"),
+            F.sum(F.when(~is_blocked, micros)).alias(f"{side}_open"),
+            F.sum(F.when(~is_blocked, trips)).alias(f"{side}_trips"),
+        ]
+        overall, in_hour = (
+            F.sum(f"{side}_trips").over(scope) / F.sum(f"{side}_open").over(scope)
+            for scope in scopes
+        )
+        rates[f"{side}_rate"] = F.when(blocked == 0, 0.0).otherwise(F.coalesce(in_hour, overall))
+        daily += [
+            (F.sum(blocked) / SECOND).alias(f"{side}_seconds"),
+            F.sum(blocked * F.col(f"{side}_rate")).alias(lost),
+        ]
+    day, hour = local_day("api_request_at"), local_hour("api_request_at")
+    return (
+        steps.groupBy("station_id", day.alias("local_day"), hour.alias("hour"))
+        .agg(*hourly)
+        .withColumns(rates)
+        .groupBy("station_id", "local_day")
+        .agg(*daily)
+    )
+
+
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rentals lost while a station was empty and the returns refused while it was full."""
+    return lost_trips(bike_readings(spark, data_dir))
+
+
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes taken and returned per station and day, estimated from the snapshots."""
     return daily_flows(bike_readings(spark, data_dir))

@@ -7,9 +7,9 @@ WITH demand AS (
            list(precipitation ORDER BY observation_timestamp) FILTER (precipitation >= 0) AS totals
     FROM weather_readings GROUP BY ALL
 )
-SELECT station_id, hour_start, city, demand, totals[-1] > totals[1] AS wet, temperature
+SELECT station_id, hour_start, city, demand,
+       if(len(totals) >= 2, totals[-1] > totals[1], NULL) AS wet, temperature
 FROM demand
-JOIN nearest_weather_station USING (station_id)
-JOIN weather USING (weather_station_id, hour_start)
+LEFT JOIN nearest_weather_station USING (station_id)
+LEFT JOIN weather USING (weather_station_id, hour_start)
 JOIN (SELECT station_id, city FROM newest_bike_readings) USING (station_id)
-WHERE len(totals) >= 2

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.models.marts import MARTS, Mart, build_models
+from dockwind.operators.latest import last_per_key
 from dockwind.store import Store
 from dockwind.workspace import new_folder
 
@@ -11,15 +12,17 @@ from dockwind.workspace import new_folder
 def area_days(store: Store, mart: Mart) -> DataFrame:
     """A stored fact per area and UTC day, every fact row counted exactly once.
 
-    A plain join would double the rows of a station with several dimension rows and lose those of a
-    station with none. Here the former counts in its first area by name, the latter as not
-    `in_dimension`. The fact is reduced to station-days before it is joined.
+    A station counts in the area of its newest reading; district names recur, so a district goes
+    with its `city`. A plain join would double the rows of a station with several dimension rows and
+    lose those of a station with none, which here counts as not `in_dimension`. The fact is reduced
+    to station-days before it is joined.
     """
-    areas = (
-        store.read(mart.dimension)
-        .groupBy("station_id")
-        .agg(F.min(mart.area).alias("area"), F.lit(True).alias("in_dimension"))
-    )
+    staged = store.read(mart.staging).dropna(subset=mart.feed.keys)
+    city = "city" if "city" in staged.columns else "string(NULL) AS city"
+    order = [mart.feed.instant, *mart.feed.delivery_order(staged)]
+    newest = last_per_key(staged, ["station_id"], order)
+    areas = newest.selectExpr("station_id", city, f"{mart.area} AS area")
+    listed = store.read(mart.dimension).selectExpr("station_id", "true AS in_dimension").distinct()
     station_days = (
         store.read(mart.fact)
         .groupBy(F.col(mart.station_key).alias("station_id"), "utc_day")
@@ -31,8 +34,10 @@ def area_days(store: Store, mart: Mart) -> DataFrame:
     )
     return (
         station_days.join(areas, "station_id", "left")
+        .join(listed, "station_id", "left")
         .fillna({"in_dimension": False})
-        .groupBy(F.lit(mart.fact.name).alias("table_name"), "utc_day", "in_dimension", "area")
+        .withColumn("table_name", F.lit(mart.fact.name))
+        .groupBy("table_name", "utc_day", "in_dimension", "city", "area")
         .agg(
             F.count("station_id").alias("station_count"),
             F.sum("row_count").alias("row_count"),

@@ -13,6 +13,7 @@ from dockwind.functions.clock import HOUR, MINUTE, slot
 from dockwind.functions.geo import cube
 from dockwind.models.feeds import BIKE
 from dockwind.models.readings import POSITION, bike_readings, is_usable, per_hour, positions
+from dockwind.operators.components import connected_components
 from dockwind.operators.graph import into_blocks, least_over_chains
 from dockwind.operators.matching import greedy_matching
 from dockwind.operators.series import with_neighbours
@@ -52,22 +53,20 @@ def walk_clusters(readings: DataFrame) -> DataFrame:
     sited = with_sites(positions(readings, BIKE.instant))
     sites = checkpointed(
         _site_pairs(sited, WALK_M)
-        .groupBy("site", "site_size", "patch", "region")
+        .groupBy("site", "site_size", "patch")
         .agg(
             (F.sum("other_site_size") - 1).alias("link_count"),
             F.collect_set("other_patch").alias("reached"),
         )
     )
-    links = (
-        sites.selectExpr("patch AS source", "explode(reached) AS target", "region")
-        .groupBy("source", "target")
-        .agg(F.min("region").alias("region"))
+    links = sites.selectExpr("patch AS source", "explode(reached) AS target").distinct()
+    sites = sites.join(connected_components(links).toDF("patch", "network"), "patch")
+    networks = written(
+        sites.groupBy("network").agg(
+            F.min("site").alias("cluster_id"), F.sum("site_size").alias("cluster_size")
+        )
     )
-    smallest = sites.groupBy(F.col("patch").alias("node")).agg(F.min("site").alias("value"))
-    clusters = least_over_chains(into_blocks(links, "region"), smallest, cost=F.lit(0))
-    sites = sites.join(clusters.toDF("patch", "cluster_id"), "patch")
-    sizes = written(sites.groupBy("cluster_id").agg(F.sum("site_size").alias("cluster_size")))
-    return sited.join(sites.join(sizes, "cluster_id"), "site").select(
+    return sited.join(sites.join(networks, "network"), "site").select(
         "station_id", "cluster_id", "cluster_size", "link_count"
     )
 
@@ -106,11 +105,11 @@ def _stocked_periods(usable: DataFrame, site_of: DataFrame) -> DataFrame:
     return (
         steps.where("available_bikes > 0")
         .join(site_of, "station_id")
-        .groupBy("site", F.col(BIKE.instant).alias("since"), until.alias("until"))
+        .groupBy("site", *POSITION, F.col(BIKE.instant).alias("since"), until.alias("until"))
         .agg(
             F.count("*").alias("stations"),
-            F.min("station_id").alias("alternative_id"),
-            F.min_by("available_bikes", "station_id").alias("alternative_bikes"),
+            F.min("station_id").alias("first"),
+            F.min_by("available_bikes", "station_id").alias("bikes"),
         )
     )
 
@@ -120,26 +119,22 @@ def find_alternatives(readings: DataFrame) -> DataFrame:
     readings = checkpointed(
         readings.select(*BIKE.keys, *POSITION, "available_bikes", is_usable().alias("usable"))
     )
-    usable, sited = readings.where("usable"), with_sites(positions(readings, BIKE.instant))
-    site_of = sited.select("station_id", "site")
+    usable = readings.where("usable").drop(*POSITION)
+    site_of = with_sites(positions(readings, BIKE.instant)).select("station_id", "site", *POSITION)
     empty = usable.where("available_bikes = 0").join(site_of, "station_id", "left")
     slots = F.sequence(slot("since", OLDEST_STATUS), slot("until", OLDEST_STATUS))
-    supply = (
-        _stocked_periods(usable, site_of)
-        .withColumnRenamed("site", "other_site")
-        .withColumn("slot", F.explode(slots))
-    )
+    supply = _stocked_periods(usable, site_of).withColumn("slot", F.explode(slots))
     # An empty station is never its own alternative, so all at one site and instant share an answer.
+    asking = empty.dropna(subset="site").select(
+        "site", *POSITION, BIKE.instant, slot(BIKE.instant, OLDEST_STATUS).alias("slot")
+    )
+    nearest = "distance_m, other_first AS alternative_id, other_bikes AS alternative_bikes"
     answers = (
-        empty.select("site", BIKE.instant, slot(BIKE.instant, OLDEST_STATUS).alias("slot"))
-        .distinct()
-        .join(_site_pairs(sited, WALK_M), "site")
-        .join(supply, ["other_site", "slot"])
-        .where("api_request_at BETWEEN since AND until")
+        pairs_within(asking.distinct(), WALK_M, written(supply), on=["slot"])
+        .where("api_request_at BETWEEN other_since AND other_until")
         .groupBy("site", BIKE.instant)
         .agg(
-            F.sum("stations").alias("stations"),
-            F.min(F.struct("distance_m", "alternative_id", "alternative_bikes")).alias("nearest"),
+            F.sum("other_stations").alias("stations"), F.expr(f"min(struct({nearest})) AS nearest")
         )
     )
     return empty.join(answers, ["site", BIKE.instant], "left").selectExpr(
@@ -165,17 +160,26 @@ def propose_transfers(readings: DataFrame) -> DataFrame:
     sited = with_sites(positions(hours, "hour_start"))
     members = written(
         hours.where("5 * bikes >= 4 * docks OR 5 * bikes <= docks")
+        .drop(*POSITION)
         .join(sited, "station_id")
         .select(
             slot("hour_start", HOUR).alias("period"),
             F.col("station_id").alias("member"),
             "site",
+            *POSITION,
             F.expr("5 * bikes >= 4 * docks AS is_donor"),
             F.expr("abs(bikes - docks div 2) AS off_target"),
         )
     )
-    routes = _site_pairs(sited, TRANSFER_M).selectExpr(
-        "site AS donor_site", "other_site AS receiver_site", "floor(distance_m + 0.5D) AS distance"
+    donors, receivers = (
+        members.where(role).select("period", "site", *POSITION).distinct()
+        for role in ("is_donor", "NOT is_donor")
+    )
+    routes = pairs_within(donors, TRANSFER_M, receivers, on=["period"]).selectExpr(
+        "period",
+        "site AS donor_site",
+        "other_site AS receiver_site",
+        "floor(distance_m + 0.5D) AS distance",
     )
     pairs = greedy_matching(members, written(routes))
     for role in ("donor", "receiver"):

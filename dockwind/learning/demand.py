@@ -35,7 +35,7 @@ def fit_cities(hours: DataFrame) -> DataFrame:
         f" AND abs(wet_temp) <= {STRONGEST_CORRELATION}D * sqrt(var_wet * var_temp)"
     )
     return (
-        hours.where("temperature IS NOT NULL")
+        hours.where("temperature IS NOT NULL AND wet IS NOT NULL")
         .withColumn("wet", F.col("wet").cast("int"))
         .groupBy("city")
         .agg(*(F.expr(f"{moment} AS {name}") for name, moment in moments.items()))

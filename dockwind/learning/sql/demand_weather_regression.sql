@@ -6,7 +6,7 @@ WITH moments AS (
            count(*) >= 30 AND max(w) - min(w) >= 0.001 AND max(t) - min(t) >= 0.001
                AND abs(corr(w, t)) <= 0.999 AS solvable
     FROM (SELECT city, demand, wet::INT AS w, temperature AS t FROM demand_hours)
-    WHERE t IS NOT NULL
+    WHERE t IS NOT NULL AND w IS NOT NULL
     GROUP BY city
 )
 SELECT city, hour_count, y - wet_effect * mean_w - temp_effect * mean_t AS intercept,

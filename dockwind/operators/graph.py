@@ -1,4 +1,4 @@
-"""Least values over chains of links: shortest paths, hop counts and connected components.
+"""Least values over chains of links: shortest paths and hop counts.
 
 Advancing one link per shuffle would take as many shuffles as the longest chain has links. Instead
 the links are cut into blocks of bounded size, neighbouring links together. In each pass a task
@@ -37,14 +37,14 @@ def into_blocks(links: DataFrame, *locality: str, block_links: int = BLOCK_LINKS
 def least_over_chains(blocks: DataFrame, starts: DataFrame, cost: Column) -> DataFrame:
     """Per `node` that a start reaches, the least `value` of a start plus the costs on the way.
 
-    `starts` has one `value` per `node`; `cost` is a link's cost and must not be negative. With cost
-    0 and every node starting at its own id, the result labels the connected components.
+    `starts` has one `value` per `node`; `cost` is a link's cost and must not be negative. A pass
+    writes only the nodes that it improves.
     """
     value_type = starts.schema["value"].dataType.simpleString()
     links = blocks.select("block", "source", "target", cost.cast(value_type).alias("cost"))
     entrances = blocks.select("block", F.col("source").alias("node")).distinct()
-    best = starts.select("node", "value")
-    pending = best.join(entrances, "node")
+    known = written(starts.select("node", "value"))
+    pending = known.join(entrances, "node")
     active = links
     while True:
         offers = (
@@ -52,17 +52,18 @@ def least_over_chains(blocks: DataFrame, starts: DataFrame, cost: Column) -> Dat
             .cogroup(pending.toDF(*pending.columns).groupBy("block"))
             .applyInArrow(_settle_block, f"node bigint, value {value_type}, found_in bigint")
         )
-        # A null sorts first, so an offer wins only if it is strictly better than what is known.
-        merged = written(
-            best.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
+        no_better = F.expr("offer.node = known.node AND offer.value >= known.value")
+        improved = written(
+            offers.groupBy("node")
             .agg(F.min(F.struct("value", "found_in")).alias("least"))
             .select("node", "least.*")
+            .alias("offer")
+            .join(known.alias("known"), no_better, "left_anti")
         )
-        best = merged.drop("found_in")
-        pending = merged.join(entrances, "node").where("block != found_in").drop("found_in")
+        known = known.unionByName(improved.drop("found_in"))
+        pending = improved.join(entrances, "node").where("block != found_in").drop("found_in")
         if pending.isEmpty():
-            return best
+            return known.groupBy("node").agg(F.min("value").alias("value"))
         active = links.join(pending.select("block").distinct(), "block", "left_semi")
 
 

@@ -2,51 +2,34 @@
 
 The greedy order is distance, then donor, then receiver. A pair that comes first among the open
 pairs of both its members is chosen whatever happens elsewhere, so all such pairs can be taken at
-once, by joins. Passes of that kind thin a period out until its open pairs fit into one task, which
-finishes it. Members at one site are handled as a queue, so crowded sites multiply nothing.
+once, by joins. Passes of that kind are repeated until no pair is open. Members at one site are
+handled as a queue, so crowded sites multiply nothing.
 """
 
-import sys
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwind.workspace import written
+from dockwind.workspace import scratch, written
 
-TASK_PAIRS = 100_000
 MATCH = ("period", "donor", "receiver", "distance")
 
-# Tasks then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def greedy_matching(
-    members: DataFrame, routes: DataFrame, task_pairs: int = TASK_PAIRS
-) -> DataFrame:
+def greedy_matching(members: DataFrame, routes: DataFrame) -> DataFrame:
     """The chosen `period`, `donor`, `receiver` and `distance`.
 
-    `members` has the integers `period`, `member` and `site`, and `is_donor`. `routes` has
-    `donor_site`, `receiver_site` and `distance`. Both are read repeatedly, and should be stored.
+    `members` has the integers `period`, `member` and `site`, and `is_donor`, and should be stored.
+    `routes` has `period`, `donor_site`, `receiver_site` and `distance`.
     """
-    matches = None
-    while True:
-        open_routes = written(_open_routes(members, routes))
-        crowded = written(
-            open_routes.groupBy("period")
-            .agg(F.sum(F.col("donors") * F.col("receivers")).alias("pairs"))
-            .where(F.col("pairs") > task_pairs)
-        )
-        finished = _finish(open_routes.join(crowded, "period", "left_anti"), members)
-        matches = finished if matches is None else matches.unionByName(finished)
-        if crowded.isEmpty():
-            return matches
-        members = members.join(crowded, "period", "left_semi")
-        certain = written(_certain(open_routes.join(crowded, "period", "left_semi"), members))
-        matches = matches.unionByName(certain)
-        taken = certain.select("period", F.explode(F.array("donor", "receiver")).alias("member"))
-        members = written(members.join(taken, ["period", "member"], "left_anti"))
+    with scratch(members.sparkSession) as keep:
+        open_routes, matches = keep(_open_routes(members, routes)), []
+        while not matches or not open_routes.isEmpty():
+            matches.append(keep(_certain(open_routes, members)))
+            taken = matches[-1].selectExpr("period", "explode(array(donor, receiver)) AS member")
+            members = keep(members.join(taken, ["period", "member"], "left_anti"))
+            open_routes = keep(_open_routes(members, open_routes.select(*routes.columns)))
+        return written(reduce(DataFrame.unionByName, matches))
 
 
 def _side(members: DataFrame, role: str) -> DataFrame:
@@ -63,7 +46,8 @@ def _open_routes(members: DataFrame, routes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias(f"{role}s"), F.min(role).alias(f"first_{role}"))
         for role in ("donor", "receiver")
     )
-    return donors.join(routes, "donor_site").join(receivers, ["period", "receiver_site"])
+    from_donors = routes.join(donors, ["period", "donor_site"])
+    return from_donors.join(receivers, ["period", "receiver_site"])
 
 
 def _certain(open_routes: DataFrame, members: DataFrame) -> DataFrame:
@@ -90,22 +74,3 @@ def _certain(open_routes: DataFrame, members: DataFrame) -> DataFrame:
         waiting = _side(members, role).withColumn("turn", F.row_number().over(queue))
         matches = matches.join(waiting, ["period", f"{role}_site", "turn"])
     return matches.select(*MATCH)
-
-
-def _finish(open_routes: DataFrame, members: DataFrame) -> DataFrame:
-    pairs = (
-        open_routes.join(_side(members, "donor"), ["period", "donor_site"])
-        .join(_side(members, "receiver"), ["period", "receiver_site"])
-        .select(*MATCH)
-    )
-    return pairs.groupBy("period").applyInArrow(_choose_in_order, pairs.schema)
-
-
-def _choose_in_order(pairs: pa.Table) -> pa.Table:
-    pairs = pairs.sort_by([(name, "ascending") for name in ("distance", "donor", "receiver")])
-    taken, chosen = set(), []
-    for index, pair in enumerate(zip(pairs["donor"].to_pylist(), pairs["receiver"].to_pylist())):
-        if taken.isdisjoint(pair):
-            taken.update(pair)
-            chosen.append(index)
-    return pairs.take(chosen)

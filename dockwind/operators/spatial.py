@@ -5,6 +5,7 @@ neither assumes that a side fits into memory.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,38 +31,44 @@ def _with_xyz(points: DataFrame) -> DataFrame:
     return points.withColumns(earth_centred("latitude", "longitude"))
 
 
-def pairs_within(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Every `site` with each one in the radius, itself included, and their `distance_m`.
+def pairs_within(
+    sites: DataFrame, radius_m: float, others: DataFrame | None = None, on: Sequence[str] = ()
+) -> DataFrame:
+    """Every `site` with each of the `others` in the radius that agrees `on` some columns.
 
-    Sites are distinct positions. The second site's columns get the prefix `other_`. Cells are twice
-    the radius wide, so the ball around a site meets at most eight of them.
+    Sites are distinct positions. Without others they meet each other, and themselves. The second
+    site's columns get the prefix `other_`, and `distance_m` is added. Cells are twice the radius
+    wide, so the ball around a site meets at most eight of them.
     """
+    others = sites if others is None else others
     side = 2 * (radius_m + SLACK_M)
 
     def cell(shift: float, steps: tuple[int, ...]) -> str:
         indexes = (f"floor({a} / {side}D - {shift}D) + {step}" for a, step in zip(AXES, steps))
         return f"xxhash64({', '.join(indexes)})"
 
-    located = _with_xyz(sites).withColumn("cell", F.expr(cell(0, (0, 0, 0))))
+    located = _with_xyz(others).withColumn("cell", F.expr(cell(0, (0, 0, 0))))
     touched = ", ".join(cell(0.5, steps) for steps in product((0, 1), repeat=len(AXES)))
     crowded = written(
-        located.groupBy("cell")
+        located.groupBy("cell", *on)
         .agg(F.ceil(F.count("*") / CELL_LANE_POINTS).alias("lanes"))
         .where("lanes > 1")
     )
-    residents = located.join(crowded, "cell", "left").selectExpr(
+    residents = located.join(crowded, ["cell", *on], "left").selectExpr(
         "cell",
+        *on,
         "pmod(xxhash64(site), coalesce(lanes, 1)) AS lane",
-        *(f"{name} AS other_{name}" for name in sites.columns),
+        *(f"{name} AS other_{name}" for name in others.columns if name not in on),
     )
     visitors = (
-        located.withColumn("cell", F.expr(f"explode(array({touched}))"))
-        .join(crowded, "cell", "left")
+        _with_xyz(sites)
+        .withColumn("cell", F.expr(f"explode(array({touched}))"))
+        .join(crowded, ["cell", *on], "left")
         .withColumn("lane", F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))"))
     )
     distance = distance_m("latitude", "longitude", "other_latitude", "other_longitude")
     return (
-        visitors.join(residents, ["cell", "lane"])
+        visitors.join(residents, ["cell", "lane", *on])
         .drop("cell", "lane", "lanes", *AXES)
         .withColumn("distance_m", distance)
         .where(F.col("distance_m") <= radius_m)

@@ -3,9 +3,8 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwind.functions.clock import MINUTE, micros_between, seconds_between, slot, utc_day
@@ -15,7 +14,7 @@ from dockwind.models.readings import readings
 from dockwind.models.staging import candidates, read_staged
 from dockwind.operators.incremental import with_high_mark, with_landing_day
 from dockwind.sources.tables import landing_days, scan_table
-from dockwind.workspace import checkpointed, concurrently
+from dockwind.workspace import checkpointed, concurrently, written
 
 DELIVERY_SECONDS = 600
 LONGEST_PAUSE = 15 * MINUTE
@@ -30,12 +29,16 @@ COUNTED_PATHS = {"bike": "retval.sno", "weather": "geoinfo.Coordinates.Coordinat
 
 def duplicated_keys(feed: Feed, staged: DataFrame) -> DataFrame:
     """The stations and instants with several staged rows, and how many of those disagree."""
+    compared = COMPARED_MEASURES[feed.kind]
+    staged = written(staged.select(*feed.keys, feed.row_id, "landed_at", *compared))
+    repeated = written(staged.groupBy(*feed.keys).count().where("count > 1"))
     return (
-        staged.groupBy("station_id", F.col(feed.instant).alias("event_at"))
+        staged.join(repeated, list(feed.keys), "left_semi")
+        .groupBy("station_id", F.col(feed.instant).alias("event_at"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(feed.row_id).alias("deliveries"),
-            F.count_distinct(F.struct(*COMPARED_MEASURES[feed.kind])).alias("variants"),
+            F.count_distinct(F.struct(*compared)).alias("variants"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
@@ -44,25 +47,31 @@ def duplicated_keys(feed: Feed, staged: DataFrame) -> DataFrame:
     )
 
 
+def _calendar(load_days: Sequence[date]) -> Column:
+    return F.lit(list(load_days)).cast("array<date>")
+
+
+def _with_day_no(staged: DataFrame, load_days: Sequence[date]) -> DataFrame:
+    """The rows that have a station, with their `landing_day` and its place among the load days."""
+    numbered = F.posexplode(_calendar(load_days)).alias("day_no", "landing_day")
+    numbers = F.broadcast(staged.sparkSession.range(1, numPartitions=1).select(numbered))
+    return with_landing_day(staged).where("station_id IS NOT NULL").join(numbers, "landing_day")
+
+
 def orphans(staged: DataFrame, load_days: Sequence[date]) -> DataFrame:
     """Per load day, the stations that have earlier rows but were not staged on that day."""
-    in_station = Window.partitionBy("station_id").orderBy("last_seen_day")
-    is_silent = "day > last_seen_day AND (returns_on IS NULL OR day < returns_on)"
+    in_station = Window.partitionBy("station_id").orderBy("day_no")
+    returns_on = F.lead("day_no", default=len(load_days)).over(in_station)
+    silent_days = F.slice(_calendar(load_days), F.col("day_no") + 2, F.col("silent_for"))
     return (
-        with_landing_day(staged)
-        .groupBy("station_id", F.col("landing_day").alias("last_seen_day"))
+        _with_day_no(staged, load_days)
+        .groupBy("station_id", "day_no", F.col("landing_day").alias("last_seen_day"))
         .count()
-        .where("station_id IS NOT NULL")
-        .withColumns(
-            {
-                "orphan_rows": F.sum("count").over(in_station),
-                "returns_on": F.lead("last_seen_day").over(in_station),
-                "load_days": F.lit(list(load_days)).cast("array<date>"),
-            }
-        )
-        .selectExpr(
-            f"explode(filter(load_days, day -> {is_silent})) AS landing_day",
-            "string(station_id) AS station_id",
+        .withColumn("orphan_rows", F.sum("count").over(in_station))
+        .withColumn("silent_for", returns_on - F.col("day_no") - 1)
+        .select(
+            F.explode(silent_days).alias("landing_day"),
+            F.col("station_id").cast("string"),
             "orphan_rows",
             "last_seen_day",
         )
@@ -140,29 +149,31 @@ def reconcile(feed: Feed, raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 def dimension_changes(staged: DataFrame, load_days: Sequence[date]) -> DataFrame:
     """The bike stations whose attribute combinations differ from one load day to the next."""
-    steps = F.lit([list(step) for step in pairwise(load_days)]).cast("array<array<date>>")
-    change_type = """CASE WHEN NOT bool_or(before) THEN 'added'
-                          WHEN NOT bool_or(after) THEN 'removed' ELSE 'changed' END"""
+    in_combination = Window.partitionBy("station_id", *BIKE_ATTRIBUTES).orderBy("day_no")
+    day_no, calendar = F.col("day_no"), _calendar(load_days)
+    change_type = """CASE WHEN every(after) THEN 'added'
+                          WHEN NOT any(after) THEN 'removed' ELSE 'changed' END"""
+    # A station's day is the later side of one comparison and the earlier side of the next.
+    sides = "stack(2, day_no, true, begun, 0L, day_no + 1, false, 0L, ended)"
     return (
-        with_landing_day(staged)
-        .where("station_id IS NOT NULL")
-        .select("station_id", *BIKE_ATTRIBUTES, "landing_day")
+        _with_day_no(staged, load_days)
+        .select("station_id", *BIKE_ATTRIBUTES, "day_no")
         .distinct()
-        .groupBy("station_id", *BIKE_ATTRIBUTES)
-        .agg(F.collect_list("landing_day").alias("days"))
-        .withColumn("step", F.explode(steps))
-        .selectExpr(
+        .withColumn("begins", ~F.lag(day_no).over(in_combination).eqNullSafe(day_no - 1))
+        .withColumn("ends", ~F.lead(day_no).over(in_combination).eqNullSafe(day_no + 1))
+        .groupBy("station_id", "day_no")
+        .agg(F.count_if("begins").alias("begun"), F.count_if("ends").alias("ended"))
+        .selectExpr("station_id", f"{sides} AS (day_no, after, added, removed)")
+        .where(day_no.between(1, len(load_days) - 1))
+        .groupBy(
+            F.get(calendar, day_no).alias("landing_day"),
             "station_id",
-            "step[0] AS previous_day",
-            "step[1] AS landing_day",
-            "array_contains(days, step[0]) AS before",
-            "array_contains(days, step[1]) AS after",
+            F.get(calendar, day_no - 1).alias("previous_day"),
         )
-        .groupBy("landing_day", "station_id", "previous_day")
         .agg(
             F.expr(f"{change_type} AS change_type"),
-            F.expr("count_if(after AND NOT before) AS rows_added"),
-            F.expr("count_if(before AND NOT after) AS rows_removed"),
+            F.sum("added").alias("rows_added"),
+            F.sum("removed").alias("rows_removed"),
         )
         .where("rows_added + rows_removed > 0")
     )

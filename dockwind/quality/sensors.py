@@ -122,11 +122,11 @@ def thermometer_faults(readings: DataFrame) -> DataFrame:
     return spikes.unionByName(flatlines)
 
 
-def weather_neighbours(placed: DataFrame) -> DataFrame:
+def weather_neighbours(placed: DataFrame, within_m: float = NEIGHBOURHOOD_M) -> DataFrame:
     """Each weather `station_id` with the `neighbour_id` of its nearest other stations."""
     others = placed.withColumnRenamed("station_id", "neighbour_id")
     # One more than needed, since a station is usually its own nearest.
-    found = nearest(placed, "station_id", others, "neighbour_id", NEIGHBOURS + 1, NEIGHBOURHOOD_M)
+    found = nearest(placed, "station_id", others, "neighbour_id", NEIGHBOURS + 1, within_m)
     found = found.where("neighbour_id != station_id")
     chosen = first_per_key(found, ["station_id"], ["distance_m", "neighbour_id"], NEIGHBOURS)
     # Callers multiply these few rows by every hour, so they must not be merged into one task.

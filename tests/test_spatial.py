@@ -114,8 +114,7 @@ def test_components_cross_blocks(spark, graph):
     assert tuples_of(found) == relaxed([(a, b, 0) for a, b, _ in edges], dict(starts))
 
 
-@pytest.mark.parametrize("task_pairs", [0, 40, 10_000], ids=["joins", "both", "tasks"])
-def test_greedy_matching(spark, task_pairs):
+def test_greedy_matching(spark):
     random = Random(5)
     members = [
         (period, member, random.choice([0, 0, 0, 1, 1, 2, 3, 4]), random.random() < 0.5)
@@ -139,9 +138,8 @@ def test_greedy_matching(spark, task_pairs):
         frame(spark, "period int, member int, site int, is_donor boolean", members),
         frame(
             spark,
-            "donor_site int, receiver_site int, distance int",
-            [(*sites, distance) for sites, distance in routes.items()],
+            "period int, donor_site int, receiver_site int, distance int",
+            [(period, *sites, routes[sites]) for sites in routes for period in range(3)],
         ),
-        task_pairs,
     )
     assert tuples_of(found) == sorted(wanted)
