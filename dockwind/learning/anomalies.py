@@ -1,19 +1,21 @@
 """Station-days whose measures do not go together as they do elsewhere.
 
-A station-day is described by three figures per measure: how far it lay from the median of the
-stations nearby (its offset), its widest range within an hour (its jump), and the share of hours in
-which it did not move at all (its standstill). The model is the joint spread of these figures over
-all station-days, and the score is the Mahalanobis distance under it. So a station that is warm
-without being dry, or whose barometer is stuck, ranks high although every single value is in range.
+A station-day is described by figures per measure: how far it lay from the median of the nearest
+stations, however distant (its offset), how fast that gap grew (its drift), its widest range within
+an hour (its jump), and the share of hours in which it did not move (its standstill). The model is
+the joint spread of these figures over all station-days. The score is the largest distance of any
+figure from what the others predict for it, so one fault is not diluted by twenty sound figures. A
+station that is warm without being dry ranks high although every single value is in range.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwind.functions.clock import local_day
+from dockwind.functions.clock import local_day, local_hour
 from dockwind.learning.linear import small_table
 from dockwind.models.readings import per_hour, positions, sea_level_temperature, weather_readings
 from dockwind.quality.sensors import weather_neighbours
@@ -23,7 +25,8 @@ from dockwind.workspace import checkpointed, new_folder
 NORMAL_BEHAVIOUR = Table("normal_behaviour")
 # Air pressure falls by a factor of e over this many metres of altitude.
 SCALE_HEIGHT_M = 8400
-OFFSETS = ("temperature", "pressure", "humidity", "wind", "gust", "uv", "sunshine", "rain")
+DRIFTING = ("temperature", "pressure", "humidity")
+OFFSETS = (*DRIFTING, "wind", "gust", "sustained", "northerly", "easterly", "uv", "sun", "rain")
 # The measures that never rest for long on a working sensor, with their columns.
 RESTLESS = {
     "temperature": "air_temperature",
@@ -33,6 +36,7 @@ RESTLESS = {
 }
 FIGURES = (
     *(f"{name}_offset" for name in OFFSETS),
+    *(f"{name}_drift" for name in DRIFTING),
     *(f"{name}_{figure}" for figure in ("jump", "standstill") for name in RESTLESS),
 )
 # A range needs this many readings in its hour, and a median this many neighbours.
@@ -41,9 +45,10 @@ FEWEST_VALUES = 3
 CLIP = 3.0
 # Added to each variance, so that a figure which hardly varies cannot dominate the score.
 SHRINKAGE = 0.1
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_IQR = 1.349
-ALARM_SCORE = 2.0
+# A spread is measured between these tails, as showers and gusts make quartiles far too narrow.
+# In a normal distribution they lie so many standard deviations apart.
+TAIL, NORMAL_RANGE = 0.05, 3.29
+ALARM_SCORE = 5.0
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,11 @@ def _measures() -> dict[str, Column]:
         "humidity": F.col("relative_humidity"),
         "wind": F.col("wind_speed"),
         "gust": F.col("peak_gust_speed"),
+        "sustained": F.col("max_10min_avg_wind_speed"),
+        "northerly": F.cos(F.radians("wind_direction")),
+        "easterly": F.sin(F.radians("wind_direction")),
         "uv": F.col("uv_index"),
-        "sunshine": F.col("sunshine_duration"),
+        "sun": F.col("sunshine_duration"),
         "rain": F.log1p(F.when(F.col("precipitation") >= 0, F.col("precipitation"))),
     }
 
@@ -74,6 +82,12 @@ def _if_enough(column: str, figure: Column) -> Column:
     return F.when(F.count(column) >= FEWEST_VALUES, figure)
 
 
+def _drift(name: str) -> Column:
+    """How much the gap to the neighbours grows over one standard deviation of the day's hours."""
+    gap, hour = F.col(name) - F.col(f"{name}_nearby"), local_hour("hour_start")
+    return F.regr_slope(gap, hour) * F.stddev_pop(hour)
+
+
 def station_day_figures(readings: DataFrame) -> DataFrame:
     """Per station and local day, `hours_observed` and the FIGURES, null for lack of values."""
     hours = checkpointed(
@@ -88,7 +102,7 @@ def station_day_figures(readings: DataFrame) -> DataFrame:
         )
     )
     surroundings = (
-        weather_neighbours(positions(hours, "hour_start"))
+        weather_neighbours(positions(hours, "hour_start"), math.inf)
         .join(hours.withColumnRenamed("station_id", "neighbour_id"), "neighbour_id")
         .groupBy("station_id", "hour_start")
         .agg(*(_if_enough(name, F.median(name)).alias(f"{name}_nearby") for name in OFFSETS))
@@ -98,7 +112,8 @@ def station_day_figures(readings: DataFrame) -> DataFrame:
         .groupBy("station_id", local_day("hour_start").alias("local_day"))
         .agg(
             F.expr("int(count(*)) AS hours_observed"),
-            *(F.expr(f"avg({name} - {name}_nearby) AS {name}_offset") for name in OFFSETS),
+            *(F.expr(f"median({name} - {name}_nearby) AS {name}_offset") for name in OFFSETS),
+            *(_drift(name).alias(f"{name}_drift") for name in DRIFTING),
             *(F.expr(f"max({name}_range) AS {name}_jump") for name in RESTLESS),
             *(F.expr(f"avg(int({name}_range = 0)) AS {name}_standstill") for name in RESTLESS),
         )
@@ -116,12 +131,13 @@ def _standardised(medians: np.ndarray, spreads: np.ndarray) -> Column:
 
 def learn_normal(days: DataFrame) -> NormalBehaviour:
     """Robust location, scale and covariance of `station_day_figures`, in two aggregations."""
-    quartiles = F.array(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in FIGURES))
+    shares = [TAIL, 0.5, 1 - TAIL]
+    quantiles = F.array(*(F.percentile_approx(name, shares) for name in FIGURES))
     deviations = F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FIGURES))
-    found, deviation = days.select(quartiles, deviations).first()
+    found, deviation = days.select(quantiles, deviations).first()
     lower, medians, upper = np.array([values or [0.0] * 3 for values in found]).T
-    # A figure that is the same on most days has no interquartile range, and perhaps no spread.
-    choices = [(upper - lower) / NORMAL_IQR, np.array(deviation)]
+    # A figure that is the same on nearly all days has no such range, and perhaps no spread.
+    choices = [(upper - lower) / NORMAL_RANGE, np.array(deviation)]
     spreads = np.select([choice > 1e-9 for choice in choices], choices, default=1.0)
     products = (
         days.select(_standardised(medians, spreads).alias("z"))
@@ -137,20 +153,21 @@ def learn_normal(days: DataFrame) -> NormalBehaviour:
 
 
 def score_days(days: DataFrame, normal: NormalBehaviour) -> DataFrame:
-    """Score station-days, about 1 for a typical one, and name the figure that contributes most."""
-    # Each figure's share of the squared distance: its deviation times its row of the precision.
-    shares = (
-        f"z[{row}] * ({' + '.join(f'({weight}D) * z[{at}]' for at, weight in enumerate(weights))})"
-        for row, weights in enumerate(normal.precision)
+    """Score station-days in spreads, about 2 for a typical one, and name the figure behind that."""
+    # A row of the precision, so scaled, gives a figure's residual on all the others.
+    residuals = normal.precision / np.sqrt(np.diag(normal.precision))[:, None]
+    surprises = (
+        f"abs({' + '.join(f'({weight}D) * z[{at}]' for at, weight in enumerate(weights))})"
+        for weights in residuals
     )
     return (
         days.withColumn("z", _standardised(normal.medians, normal.spreads))
-        .withColumn("shares", F.expr(f"array({', '.join(shares)})"))
+        .withColumn("surprises", F.expr(f"array({', '.join(surprises)})"))
         .withColumn("names", F.lit(list(FIGURES)))
         .selectExpr(
             "*",
-            "int(array_position(shares, array_max(shares))) - 1 AS strongest",
-            "sqrt(aggregate(shares, 0D, (total, share) -> total + share) / size(z)) AS score",
+            "int(array_position(surprises, array_max(surprises))) - 1 AS strongest",
+            "array_max(surprises) AS score",
         )
         .selectExpr(
             "station_id",

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwind.errors import ConvergenceError
 from dockwind.store import Store, Table
 from dockwind.workspace import concurrently
 
@@ -18,6 +19,7 @@ WEIGHTS = Table("weights")
 TEST_ERROR = Table("test_error")
 # Just enough ridge penalty to keep constant or collinear features from derailing a fit.
 PENALTY = 1e-4
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,9 @@ def fit_logistic(examples: DataFrame, label: Column, features: Sequence[str]) ->
     count, mean, varies = _describe_labels(training)
     if not varies:
         return LinearModel(math.log((count * mean + 1) / (count * (1 - mean) + 1)), {})
-    fitted = LogisticRegression(regParam=PENALTY, maxIter=30, tol=1e-4).fit(training)
+    fitted = LogisticRegression(regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"logistic regression did not settle in {MAX_ITERATIONS} iterations")
     return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwind.analytics.availability import occupancy
+from dockwind.errors import ConvergenceError
 from dockwind.functions.clock import local_hour
 from dockwind.models.readings import bike_readings, is_usable
 from dockwind.store import Store, Table
@@ -16,6 +17,7 @@ CLUSTERS = 4
 HOURS = 24
 # k-means can leave a cluster empty; it is then run again from another of these seeds.
 SEEDS = range(8)
+MAX_ITERATIONS = 500
 
 
 def occupancy_profiles(readings: DataFrame) -> DataFrame:
@@ -42,10 +44,12 @@ def _assign(profiles: DataFrame) -> DataFrame:
         return profiles.withColumn("prediction", F.lit(0))
     profiles = profiles.withColumn("features", array_to_vector("profile"))
     for seed in SEEDS:
-        model = KMeans(k=possible, seed=seed, initSteps=2 + seed, maxIter=60).fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(profiles)
+        k_means = KMeans(k=possible, seed=seed, initSteps=2 + seed, maxIter=MAX_ITERATIONS)
+        model = k_means.fit(profiles)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == possible and model.summary.numIter < MAX_ITERATIONS:
+            return model.transform(profiles)
+    raise ConvergenceError(f"k-means did not settle on {possible} clusters from any seed")
 
 
 def _distance(first: str, second: str) -> Column:

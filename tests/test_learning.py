@@ -199,6 +199,22 @@ def test_faults_within_every_range_get_the_highest_scores(spark, tmp_path, store
     assert second["main_signal"] in ("humidity_offset", "temperature_offset")
 
 
+def test_bias_drift_and_stuck_sensors_are_found_with_few_false_alarms(spark, tmp_path, store):
+    random, records = Random(9), []
+    for number, step in ((number, step) for number in range(100) for step in range(36)):
+        # Made-up faults: 0 and the far-off 1 are biased, 2 drifts, and 3 is stuck.
+        fault = {0: 3, 1: -3, 2: (step - 18) / 9}.get(number, 0)
+        warmth = 25 if number == 3 else 24 + step / 18 + fault + random.gauss(0, 0.3)
+        position = ("26.5" if number == 1 else f"{24 + number / 1000}", "120.6")
+        at = utc("18 00:00") + timedelta(minutes=10 * step)
+        seen = station(f"W{number}", local_text(at), position=position, AirTemperature=f"{warmth:f}")
+        records.append(record(len(records), at, seen))
+
+    readings = weather_readings(spark, write_tables(tmp_path / "tables", weather_records=records))
+    alarms = set(values_of(find_anomalies(readings, store).where("is_anomaly"), "station_id"))
+    assert alarms >= {"W0", "W1", "W2", "W3"} and len(alarms) <= 4 + 2
+
+
 def test_days_with_faults_that_the_rules_find_rank_high(observed, medium_dir, store):
     def station_day(row: dict, instant: str) -> tuple:
         return row["station_id"], (row[instant] + timedelta(hours=8)).date()
