@@ -9,7 +9,7 @@ from dockwind.functions.clock import local_day, utc_day
 from dockwind.models.dimensions import DIM_WEATHER_CURRENT, merge_current_stations
 from dockwind.models.feeds import WEATHER
 from dockwind.models.staging import stage
-from dockwind.operators.incremental import load_newer, upsert_days
+from dockwind.operators.incremental import load_newer, upsert_periods
 from dockwind.operators.latest import MergeRule
 from dockwind.plans.increments import increment_daily, merge_weather_daily, repair_days
 from dockwind.sources.tables import scan_table
@@ -87,9 +87,9 @@ def test_a_dimension_with_a_null_key_is_not_published(spark, store):
 
 def test_an_upsert_rewrites_only_the_days_that_change(spark, store):
     rule = MergeRule(keys=("id",), order=("version",))
-    upsert_days(store, FACT, batch(spark, [1, 2, 3]).selectExpr("*", "1 AS version"), rule)
+    upsert_periods(store, FACT, batch(spark, [1, 2, 3]).selectExpr("*", "1 AS version"), rule)
     untouched = store.read(FACT, [date(2026, 5, 17)]).inputFiles()
-    upsert_days(store, FACT, batch(spark, [1, 2]).selectExpr("*", "id AS version"), rule)
+    upsert_periods(store, FACT, batch(spark, [1, 2]).selectExpr("*", "id AS version"), rule)
     assert tuples_of(store.read(FACT), "id", "version") == [(1, 1), (2, 2), (3, 1)]
     assert store.read(FACT, [date(2026, 5, 17)]).inputFiles() == untouched
 
