@@ -139,12 +139,11 @@ def _promising_sets(lists: DataFrame, percent: int) -> DataFrame:
         lists.withColumn("rest", shared.over(from_commonest))
         .groupBy("doc_id", "size")
         .agg(
-            (100 * shared >= percent * F.col("size")).alias("promising"),
+            shared.alias("shared"),
             (own_share / F.col("size")).alias("novelty"),
             F.collect_list(F.struct("list", "length", "weight", "rest")).alias("lists"),
         )
-        .where("promising")
-        .drop("promising")
+        .where(100 * F.col("shared") >= percent * F.col("size"))
     )
 
 
@@ -154,12 +153,9 @@ def _seats(sets: DataFrame, block_documents: int, keep: Keep) -> DataFrame:
     A document's hub is the least novel holder of its middle lists, which are neither its own edits
     nor boilerplate. Any other choice would give the same result, with more visits.
     """
-    entries = sets.select("doc_id", "size", "novelty", F.inline("lists"))
+    entries = sets.select("doc_id", "shared", "novelty", F.inline("lists"))
     hubs = keep(entries.groupBy("list").agg(F.min(F.struct("novelty", "doc_id")).alias("hub")))
-    shared = F.array_max("lists.rest").alias("shared")
-    middle = sets.select("doc_id", shared, F.inline("lists")).where(
-        "rest > 0.4 * shared AND rest - weight < 0.6 * shared"
-    )
+    middle = entries.where("rest > 0.4D * shared AND rest - weight < 0.6D * shared")
     lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("length") / block_documents))
     chosen = keep(
         middle.join(hubs, "list")
@@ -232,7 +228,7 @@ def _visits(homes: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> Data
     may_match = F.expr("least_rank < rank AND least_size <= reach AND size <= most_reach")
     anywhere = keep(prefixes.groupBy("list").agg(*extremes))
     by_block = keep(prefixes.groupBy("list", F.col("block").alias("visited")).agg(*extremes))
-    seekers = prefixes.join(anywhere, "list").where(may_match).select(*prefixes.columns)
+    seekers = keep(prefixes.join(anywhere, "list").where(may_match).select(*prefixes.columns))
     return keep(
         seekers.join(by_block, "list")
         .where(may_match & (F.col("visited") != F.col("block")))
