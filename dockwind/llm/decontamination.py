@@ -13,8 +13,9 @@ from dockwind.llm.columns import ascii_lower, let, packed, unpacked, word_count
 from dockwind.workspace import BROADCAST_BYTES, lookup, scratch, written
 
 WINDOW_WORDS = 10
-# Digits, letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. Java looks single characters up in a table, which is
+# several times faster than testing ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # A winnowed k-gram is one number: its hash in the high bits, and its position in these low ones.
 _POSITION = 2**31 - 1
 _KEYS = ["doc_key", "text_hash"]
