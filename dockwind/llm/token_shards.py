@@ -39,7 +39,7 @@ _SETTINGS = {
     # Each step ends in files, so its shuffle need not wait for a garbage collection to go.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # An isolated session would start Python workers of its own beside the idle ones of others.
     "spark.sql.artifact.isolation.enabled": "false",
 }

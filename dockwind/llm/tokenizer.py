@@ -20,7 +20,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before merging. No piece has a space after a visible
 # character, so a text can be cut there and encoded in parts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 5 * 2**20
 
 
 @dataclass(frozen=True)
