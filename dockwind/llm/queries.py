@@ -56,7 +56,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
             "doc_id",
             *SHARD_DIMENSIONS,
             stored_size(F.col("text")).alias("size"),
-            F.crc32("text").alias("text_crc32"),
+            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         )
     )
     return assign_shards(described, SHARD_DIMENSIONS, shards=SHARDS, size=F.col("size")).select(

@@ -40,7 +40,8 @@ def test_every_occurrence_is_found_among_few_and_repeated_words(spark, broadcast
 
     items = [(k, text(k, "aAb" if k > 6 else "cdéÉ")) for k in range(1, 25)]
     items += [(30, "a " * 40), (None, "x y"), (31, None), (32, "?!"), items[12]]
-    rows = [(k, text(draw.randrange(60), draw.choice(["aAb", "cdéÉ", "aaabxy"]))) for k in range(300)]
+    alphabets = ["aAb", "cdéÉ", "aaabxy"]
+    rows = [(k, text(draw.randrange(60), draw.choice(alphabets))) for k in range(300)]
     rows += [(300, None), (301, ""), (None, "a " * 10), (302, "a " * 9), (302, "x y"), rows[0]]
     docs = documents(spark, rows).withColumns({"spans": F.lit(1), "words": F.lit("mine")})
 

@@ -36,7 +36,8 @@ def grouped_and_true(spark, vectors: np.ndarray, forest: Forest) -> tuple[np.nda
 def test_deep_trees_find_pairs_at_the_threshold_and_none_below(spark, common_offset):
     draw = np.random.default_rng(7)
     base = draw.normal(size=(1500, 32)) + common_offset
-    vectors = np.vstack([base, turned(base[:1000], 0.9801, draw), turned(base[1000:], 0.9799, draw)])
+    just_above, just_below = turned(base[:1000], 0.9801, draw), turned(base[1000:], 0.9799, draw)
+    vectors = np.vstack([base, just_above, just_below])
     found, true = grouped_and_true(spark, vectors, Forest(leaf_size=64))
     assert (found[:, 0] <= true[:, 0]).all()
     assert found[:, 0].sum() >= 0.99 * true[:, 0].sum() >= 1980
@@ -54,9 +55,10 @@ def test_a_tiled_cluster_and_exact_copies_count_each_link_once(spark):
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(20 + k, vector, 1) for k, vector in enumerate(unusable * 2)]
-    alone = [(5, [3.0, 4.0], 2), (6, [3.0, 4.0], None), (7, [3.0, 4.0], None), (8, [3.0, 4.0, 0.0], 1)]
-    linked = [(1, [3.0, 4.0], 1), (2, [3.0, 4.0], 1), (3, [3e300, 4e300], 1), (4, [3e-300, 4e-300], 1)]
-    given = frame(spark, SCHEMA, [*rows, *alone, *linked, linked[0], (None, [3.0, 4.0], 1)])
+    same = [3.0, 4.0]
+    alone = [(5, same, 2), (6, same, None), (7, same, None), (8, [3.0, 4.0, 0.0], 1)]
+    linked = [(1, same, 1), (2, same, 1), (3, [3e300, 4e300], 1), (4, [3e-300, 4e-300], 1)]
+    given = frame(spark, SCHEMA, [*rows, *alone, *linked, linked[0], (None, same, 1)])
     given = given.withColumns({name: F.lit("mine") for name in ("kept", "digest", "root")})
     assert tuples_of(embedding_groups(given)) == [
         *((k, 3, 1, k == 1) for k, _, _ in linked),

@@ -14,6 +14,7 @@ FOOTER = "All rights reserved"
 
 def test_odd_rows_have_their_stated_results(spark):
     long_text = "\n".join(f"line number {k}" for k in range(60_000))
+    unnamed = "held without an id"
     cases = [
         (1, f"{FOOTER}\nnine char\n{FOOTER}\nÉcole normale", None, 4, 0),
         (2, f"\t{FOOTER.upper()} \r\nnine char\nécole normale", "nine char\nécole normale", 3, 1),
@@ -24,8 +25,8 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, "same id\nwith other lines", None, 2, 0),
         (6, None, None, 1, 0),
         (7, "", None, 1, 0),
-        (None, f"{FOOTER}\nheld without an id", None, 2, 0),
-        (8, f"held without an id\n{FOOTER}\n{long_text}", f"held without an id\n{long_text}", 60_002, 1),
+        (None, f"{FOOTER}\n{unnamed}", None, 2, 0),
+        (8, f"{unnamed}\n{FOOTER}\n{long_text}", f"{unnamed}\n{long_text}", 60_002, 1),
         (9, f"\u00a0{FOOTER}\n" + "😀" * 9, None, 2, 0),
         (10, "😀" * 9, None, 1, 0),
     ]
@@ -56,7 +57,8 @@ def test_batches_meet_compacted_sorted_runs_and_can_be_added_again(spark, tmp_pa
             wanted.append((doc_id, "\n".join(x for x in text.split("\n") if x not in seen)))
             seen.update(text.split("\n"))
         index = LineIndex(spark, str(tmp_path), buckets=3 + number, fanout=2)
-        assert tuples_of(index.add_batch(number, documents(spark, rows)), "doc_id", "text") == wanted
+        kept = index.add_batch(number, documents(spark, rows))
+        assert tuples_of(kept, "doc_id", "text") == wanted
 
     assert tuples_of(index.add_batch(4, documents(spark, rows)), "doc_id", "text") == wanted
     assert index.runs_before(5) == [(0, 4), (2, 0)]

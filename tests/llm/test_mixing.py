@@ -18,7 +18,7 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (budget * sum(sizes.values()) - sum(full.values())) / (sum(rest.values()) or 1)
-        over = {source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in rest if level * rest[name] > 3 * sizes[name]}
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over

@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 from collections import Counter
@@ -19,6 +20,8 @@ from tests.llm.corpora import documents
 
 @pytest.fixture(scope="module")
 def tokenizer() -> Tokenizer:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of vocabularies")
     return Tokenizer.from_file()
 
 
@@ -42,7 +45,8 @@ def shard_bytes(root) -> list[bytes]:
 def test_shards_hold_every_document_and_do_not_depend_on_the_partitions(
     spark, tokenizer, encoding, tmp_path
 ):
-    rows, root, shape = odd_rows(), tmp_path / "a b", {"sequence_length": 64, "shard_sequences": 100}
+    rows, root = odd_rows(), tmp_path / "a b"
+    shape = {"sequence_length": 64, "shard_sequences": 100}
     docs = documents(spark, rows).withColumns({"ids": F.lit(1), "slot": F.lit(2)})
     layout = write_token_shards(docs, str(root), tokenizer, key=5, waves=2, **shape)
     by_slot = np.array(list(read_sequences(str(root))))
@@ -81,7 +85,8 @@ def test_a_large_vocabulary_takes_four_bytes_per_id(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_gives_only_end_ids(spark, tokenizer, tmp_path, rows):
     write_token_shards(documents(spark, rows), str(tmp_path), tokenizer, sequence_length=1)
-    assert [own.tolist() for own in read_sequences(str(tmp_path))] == [[tokenizer.end_id]] * len(rows)
+    sequences = [own.tolist() for own in read_sequences(str(tmp_path))]
+    assert sequences == [[tokenizer.end_id]] * len(rows)
     assert read_index(spark, str(tmp_path)).count() == len(rows)
 
 
