@@ -22,7 +22,7 @@ def with_hour(rows: DataFrame, instant: str) -> DataFrame:
 
 
 def distinct_periods(rows: DataFrame, column: str) -> list[date] | list[int]:
-    """The days or hours in a column, ascending. The calendar, not the data, bounds their number."""
+    """The days or hours in a column, ascending. The calendar, not the data, bounds them."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 

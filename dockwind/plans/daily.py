@@ -58,7 +58,7 @@ def load_folder_day(
 
     Dimensions are rebuilt from what was loaded; facts gain the rows newer than they hold. Without
     `complete_days` those rows overwrite the UTC days they fall on. `full_refresh` loads every day
-    before `run_on` and replaces the facts. `strict` stops at a kind without files, a malformed
+    up to this one and replaces the facts. `strict` stops at a kind without files, a malformed
     file or an unreadable value; otherwise those are quarantined. Failed checks stop nothing.
     With a `database`, the tables are then offered there by name.
     """

@@ -243,4 +243,5 @@ def _within(partitions: Iterable[str], periods: Periods) -> list[str]:
 
 
 def _at_level(writes: list[str], level: int) -> int:
+    """How many of the writes have been merged so many times. A write's name ends in that number."""
     return sum(write.endswith(f"-{level}") for write in writes)

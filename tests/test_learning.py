@@ -207,8 +207,8 @@ def test_bias_drift_and_stuck_sensors_are_found_with_few_false_alarms(spark, tmp
         warmth = 25 if number == 3 else 24 + step / 18 + fault + random.gauss(0, 0.3)
         position = ("26.5" if number == 1 else f"{24 + number / 1000}", "120.6")
         at = utc("18 00:00") + timedelta(minutes=10 * step)
-        seen = station(f"W{number}", local_text(at), position=position, AirTemperature=f"{warmth:f}")
-        records.append(record(len(records), at, seen))
+        texts = {"position": position, "AirTemperature": f"{warmth:f}"}
+        records.append(record(len(records), at, station(f"W{number}", local_text(at), **texts)))
 
     readings = weather_readings(spark, write_tables(tmp_path / "tables", weather_records=records))
     alarms = set(values_of(find_anomalies(readings, store).where("is_anomaly"), "station_id"))

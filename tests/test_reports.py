@@ -82,7 +82,8 @@ def test_load_days_are_compared_across_gaps_in_the_calendar(report):
 
 
 def test_bike_keys_that_collide_are_not_duplicates(spark):
-    rows = snapshots(("18 01:00", entry(1), entry(2), entry(2)), ("18 01:17", entry(51516344449923941)))
+    colliding = ("18 01:17", entry(51516344449923941))
+    rows = snapshots(("18 01:00", entry(1), entry(2), entry(2)), colliding)
     fact = bike_fact(stage(BIKE, table(spark, BIKE.table, rows)))
     assert len(set(values_of(fact, "surrogate_key"))) == 2
     results = run_checks({"fact": fact}, {"fact": MODEL_SUITE[FACT_BIKE.name]})
