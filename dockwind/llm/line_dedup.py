@@ -54,7 +54,7 @@ class LineIndex:
     def admit(self, number: int, lines: DataFrame) -> DataFrame:
         """The run of a batch: each `line_hash` that no earlier one has, with its least `doc_id`."""
         if not self._files.exists(self._folder(0, number)):
-            fresh = self._merged(lines)
+            fresh = self._bucketed(lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id")))
             for level, place in self.runs_before(number):
                 fresh = fresh.join(self._run(level, place).hint("merge"), "line_hash", "left_anti")
             self._write(0, number, fresh)
@@ -68,13 +68,19 @@ class LineIndex:
             number, level = number // self.fanout, level + 1
         return runs
 
-    def _run(self, level: int, place: int) -> DataFrame:
+    def _compacted(self, level: int, place: int) -> str:
+        """The folder of a run, which is merged from those of the level below when first needed."""
         folder = self._folder(level, place)
         if not self._files.exists(folder):
             if level == 0:
                 raise LookupError(f"batch {place} has not been added to {self.root}")
-            parts = [self._run(level - 1, place * self.fanout + k) for k in range(self.fanout)]
-            self._write(level, place, self._merged(reduce(DataFrame.union, parts)))
+            below = range(place * self.fanout, (place + 1) * self.fanout)
+            parts = self.spark.read.parquet(*(self._compacted(level - 1, k) for k in below))
+            self._write(level, place, self._bucketed(parts))
+        return folder
+
+    def _run(self, level: int, place: int) -> DataFrame:
+        folder = self._compacted(level, place)
         with self._table_name() as name:
             location = folder.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
@@ -100,9 +106,8 @@ class LineIndex:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _merged(self, lines: DataFrame) -> DataFrame:
-        firsts = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
-        return firsts.repartition(self.buckets, "line_hash")
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, "line_hash")
 
     def _folder(self, level: int, place: int) -> str:
         return f"{self.root}/level-{level}-run-{place:08d}"
