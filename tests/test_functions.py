@@ -18,7 +18,7 @@ from dockwind.functions.forms import (
     nearest_integer,
 )
 from dockwind.functions.geo import distance_m
-from dockwind.functions.keys import row_key, stable_uuid, unique_uuid
+from dockwind.functions.keys import row_key, stable_uuid
 from dockwind.functions.paths import file_kind, folder_day, landing_path
 from tests.builders import frame, utc
 from tests.compare import evaluate, rows_of
@@ -141,12 +141,9 @@ def test_only_exact_paths_are_day_files(spark):
 
 def test_keys(spark):
     pairs = frame(spark, "a bigint, b bigint", [(1, 23), (1, 23), (12, 3), (None, 3)])
-    keys = rows_of(
-        pairs.select(row_key("a", "b"), stable_uuid("a", "b"), unique_uuid("a", "b")).toDF(*"rsu")
-    )
+    keys = rows_of(pairs.select(row_key("a", "b"), stable_uuid("a", "b")).toDF(*"rs"))
     assert keys[0]["r"] == keys[1]["r"] != keys[2]["r"] and keys[3]["r"] is None
     assert keys[0]["s"] == keys[1]["s"] != keys[2]["s"]
-    assert len({row["u"] for row in keys}) == 4
 
 
 def test_distances(spark):
