@@ -1,8 +1,9 @@
 """Group embeddings that point almost the same way, found in the leaves of a projection forest.
 
-Equal vectors are indexed once. Within a leaf, all cosines are computed in double precision, tile by
-tile, so even a huge cluster is spread over tasks of bounded size. A pair counts only in the first
-leaf that it shares, and a task hands on a count and a root per vector, never the pairs.
+Equal vectors are indexed once, and the core of a large cluster is linked without comparisons. All
+other cosines within a leaf are computed in double precision, tile by tile, so every task is of
+bounded size. A pair counts only in its core or else in the first leaf that it shares, and a task
+hands on a count and a root per vector, never the pairs.
 """
 
 import math
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwind.llm.arrays import places
+from dockwind.llm.cores import find_cores, links_within
 from dockwind.llm.projection_forest import Forest, with_norms
 from dockwind.operators.components import connected_components
-from dockwind.workspace import scratch, written
+from dockwind.workspace import Keep, lookup, scratch, written
 
 THRESHOLD = 0.98
 
@@ -55,7 +57,7 @@ def embedding_groups(
             .withColumn("root", F.xxhash64("label", F.size("embedding")))
             .withColumn("sides", forest.sides(F.col("embedding"), threshold))
         )
-        found = keep(_compare_in_leaves(points, forest.leaves(points, keep), threshold))
+        found = keep(_links(points, forest, threshold, keep))
         counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
         components = connected_components(found.selectExpr("vec_id AS source", "root AS target"))
         by_digest = keep(
@@ -82,14 +84,54 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _compare_in_leaves(points: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of tiles and vector with new links there: their number, and a `root` they reach."""
-    own_leaves = leaves.groupBy("vec_id").agg(F.collect_set(F.struct("leaf", "tiles")).alias("own"))
-    dealt = (
-        points.join(own_leaves, "vec_id")
-        .select("*", F.inline("own"))
-        .withColumn("tile", F.pmod(F.xxhash64("vec_id"), "tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+def _links(points: DataFrame, forest: Forest, threshold: float, keep: Keep) -> DataFrame:
+    """Rows of a `vec_id`, a number of its `links`, and a `root` that those reach."""
+    leaves = forest.leaves(points, keep)
+    crowds = leaves.where("crowd IS NOT NULL").groupBy("vec_id").agg(F.min("crowd").alias("crowd"))
+    cores = find_cores(points.join(crowds, "vec_id"), threshold, keep)
+    dealt = deal_to_tiles(points, leaves, cores, forest.leaf_size, keep)
+    return _compare_in_leaves(dealt, threshold).union(links_within(cores, keep))
+
+
+def deal_to_tiles(
+    points: DataFrame, leaves: DataFrame, cores: DataFrame, tile_size: int, keep: Keep
+) -> DataFrame:
+    """Each point once for every pair of tiles, `low` and `high`, in which it is to be compared.
+
+    A leaf is one tile unless it is crowded. Then its largest core fills inner tiles, which meet the
+    outer tiles but never each other. `earlier` lists where else a pair may have been counted.
+    """
+    cores = cores.select("vec_id", "core")
+    layouts = keep(
+        leaves.where("crowd IS NOT NULL")
+        .join(cores, "vec_id", "left")
+        .groupBy("leaf", "core")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.expr("max(if(core IS NULL, NULL, struct(count, core))) AS main"),
+            F.sum("count").alias("size"),
+        )
+        .selectExpr(
+            "leaf",
+            "main.core AS main_core",
+            f"int(ceil(zeroifnull(main.count) / {tile_size})) AS inner_tiles",
+            f"int(ceil((size - zeroifnull(main.count)) / {tile_size})) AS outer_tiles",
+        )
+    )
+    inner, outer, draw = F.col("inner_tiles"), F.col("outer_tiles"), F.xxhash64("vec_id")
+    is_inner = F.col("core") == F.col("main_core")
+    tile = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    met = F.when(is_inner, outer).otherwise(outer + inner)
+    earlier = F.array_append(F.filter("own", lambda leaf: leaf < F.col("leaf")), F.col("core"))
+    return (
+        points.join(leaves.groupBy("vec_id").agg(F.collect_set("leaf").alias("own")), "vec_id")
+        .join(cores, "vec_id", "left")
+        .withColumn("leaf", F.explode("own"))
+        .join(lookup(layouts), "leaf", "left")
+        .fillna({"inner_tiles": 0, "outer_tiles": 1})
+        .withColumn("tile", tile)
+        .withColumn("other_tile", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
         .select(
             "root",
             "leaf",
@@ -99,10 +141,14 @@ def _compare_in_leaves(points: DataFrame, leaves: DataFrame, threshold: float) -
             "vec_id",
             "copies",
             "embedding",
-            F.filter("own.leaf", lambda leaf: leaf < F.col("leaf")).alias("earlier"),
+            F.array_compact(earlier).alias("earlier"),
         )
     )
 
+
+def _compare_in_leaves(dealt: DataFrame, threshold: float) -> DataFrame:
+    """Per pair of tiles and vector with new links there: their number, and a `root` they reach."""
+
     def compare(tiles: pa.Table) -> pa.Table:
         return _compare_tiles(tiles.sort_by("vec_id"), threshold)
 

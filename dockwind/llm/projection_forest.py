@@ -56,11 +56,11 @@ class Forest:
         return masks(vector)
 
     def leaves(self, points: DataFrame, keep: Keep) -> DataFrame:
-        """A row for each `vec_id` and each `leaf` that it lies in, with the leaf's `tiles`.
+        """A row for each `vec_id` and each `leaf` that it lies in, with the leaf's `crowd`.
 
         Points have a `root`, which all trees share, and their `sides`. Nodes above the leaf size
         split again, by as many levels at once as their size calls for. One that cannot be thinned
-        becomes a leaf of several tiles, each of the leaf size.
+        becomes a crowded leaf. Its `crowd` is its least id; that of any other leaf is null.
         """
         pending = points.select(
             "vec_id",
@@ -73,14 +73,15 @@ class Forest:
         splits = (size <= _STUCK_SHARE * F.col("ancestor_size")) & (depth < LEVELS)
         step = F.greatest(F.ceil(F.log2(size / self.leaf_size)) + 1, F.lit(_LEAST_STEP))
         deeper = F.least(depth + step, F.lit(LEVELS)).cast("int")
-        tiles = F.coalesce(F.ceil(size / self.leaf_size), F.lit(1)).cast("int")
+        census = F.count("*").alias("count"), F.min("vec_id").alias("crowd")
 
         leaves = []
         while True:
-            crowded = keep(pending.groupBy("tree", "node").count().where(size > self.leaf_size))
+            nodes = pending.groupBy("tree", "node").agg(*census)
+            crowded = keep(nodes.where(size > self.leaf_size))
             sized = pending.join(lookup(crowded), ["tree", "node"], "left")
             settled = sized.where(size.isNull() | ~splits).withColumnRenamed("node", "leaf")
-            leaves.append(settled.select("vec_id", "leaf", tiles.alias("tiles")))
+            leaves.append(settled.select("vec_id", "leaf", "crowd"))
             if crowded.isEmpty():
                 return reduce(DataFrame.union, leaves)
             pending = keep(

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dockwind.llm.embedding_dedup import embedding_groups
+from dockwind.llm.cores import find_cores
+from dockwind.llm.embedding_dedup import deal_to_tiles, embedding_groups
 from dockwind.llm.projection_forest import Forest
+from dockwind.workspace import written
 from tests.builders import frame
-from tests.compare import rows_of, tuples_of
+from tests.compare import rows_of, tuples_of, values_of
 from tests.llm.corpora import least_reached
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -52,6 +54,24 @@ def test_a_tiled_cluster_and_exact_copies_count_each_link_once(spark):
     assert found.tolist() == true.tolist()
 
 
+def test_a_core_ends_at_half_the_linking_angle_whatever_the_lengths(spark):
+    half = math.acos(0.98) / 2
+    polar = [(1e300, 0.999 * half), (1e-300, -0.999 * half), (1, 1.001 * half), (1, -1.001 * half)]
+    rows = [(k, [r * math.cos(a), r * math.sin(a)], 1, 0) for k, (r, a) in enumerate(polar)]
+    cancelling = [(4, [1.0, 0.0], 1, 4), (5, [-1.0, 0.0], 1, 4)]
+    columns = "vec_id bigint, embedding array<double>, copies bigint, crowd bigint"
+    cores = find_cores(frame(spark, columns, rows + cancelling), 0.98, written)
+    assert values_of(cores, "vec_id") == [0, 1]
+
+
+def test_the_members_of_a_core_meet_only_the_outsiders_of_their_leaf(spark):
+    ids = spark.range(1001).toDF("vec_id")
+    points = ids.selectExpr("*", "0L AS root", "1L AS copies", "array(1D) AS embedding")
+    leaves = ids.selectExpr("*", "7L AS leaf", "0L AS crowd")
+    cores = ids.where("vec_id > 0").selectExpr("*", "0L AS core")
+    assert deal_to_tiles(points, leaves, cores, 10, written).count() == 1000 + 101
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(20 + k, vector, 1) for k, vector in enumerate(unusable * 2)]
