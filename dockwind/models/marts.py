@@ -1,17 +1,31 @@
 """Each feed's star: its staging table, its station dimension and its fact."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dockwind.functions.clock import local_day
-from dockwind.models.dimensions import DIM_BIKE, DIM_WEATHER, bike_dimension, weather_dimension
-from dockwind.models.facts import FACT_BIKE, FACT_WEATHER, bike_fact, weather_fact
+from dockwind.models.dimensions import (
+    BIKE_ATTRIBUTES,
+    DIM_BIKE,
+    DIM_WEATHER,
+    WEATHER_ATTRIBUTES,
+    bike_dimension,
+    weather_dimension,
+)
+from dockwind.models.facts import (
+    BIKE_MEASURES,
+    FACT_BIKE,
+    FACT_WEATHER,
+    WEATHER_MEASURES,
+    bike_fact,
+    weather_fact,
+)
 from dockwind.models.feeds import BIKE, WEATHER, Feed
-from dockwind.models.staging import read_staged
-from dockwind.sources.tables import landing_days
+from dockwind.models.staging import stage
 from dockwind.store import Store, Table
 from dockwind.workspace import concurrently
 
@@ -20,10 +34,12 @@ from dockwind.workspace import concurrently
 class Mart:
     """A feed's tables, and the functions that make their rows from its staged rows.
 
-    Summaries average the fact's `main_measure` and group by the dimension's `area`.
+    They need only the feed's keys and `fields`. Summaries average the fact's `main_measure` and
+    group by the dimension's `area`.
     """
 
     feed: Feed
+    fields: tuple[str, ...]
     staging: Table
     dimension: Table
     dimension_rows: Callable[[DataFrame], DataFrame]
@@ -37,6 +53,7 @@ class Mart:
 MARTS = (
     Mart(
         feed=BIKE,
+        fields=(*BIKE_ATTRIBUTES, *BIKE_MEASURES, "city"),
         staging=Table("bike_staging"),
         dimension=DIM_BIKE,
         dimension_rows=bike_dimension,
@@ -48,6 +65,7 @@ MARTS = (
     ),
     Mart(
         feed=WEATHER,
+        fields=(*WEATHER_ATTRIBUTES, *WEATHER_MEASURES),
         staging=Table("weather_staging"),
         dimension=DIM_WEATHER,
         dimension_rows=weather_dimension,
@@ -60,19 +78,25 @@ MARTS = (
 )
 
 
-def build_models(spark: SparkSession, data_dir: str, root: str) -> Store:
-    """Publish the six models of the raw tables: facts of all days, dimensions of the last one."""
+def build_models(
+    spark: SparkSession, data_dir: str, root: str, without: Collection[Table] = ()
+) -> Store:
+    """Publish the models of the raw tables: facts of all days, and dimensions of the last one.
+
+    Each raw table is read once, and staging stores only the fields that the other models need.
+    `without` names dimensions or facts to leave out.
+    """
 
     def build(store: Store, mart: Mart) -> None:
-        feed = mart.feed
-        store.replace(mart.staging, read_staged(spark, data_dir, feed, *feed.labels))
+        feed, landed = mart.feed, Observation()
+        raw = feed.read(spark, data_dir).observe(landed, F.max(local_day("landed_at")).alias("day"))
+        needed = (*feed.lineage(raw), feed.place, *feed.keys, *mart.fields)
+        store.replace(mart.staging, stage(feed, raw).select(*needed))
         staged = store.read(mart.staging)
-        is_last = local_day("landed_at").isin(landing_days(spark, data_dir, feed.table)[-1:])
-        concurrently(
-            spark,
-            lambda: store.replace(mart.dimension, mart.dimension_rows(staged.where(is_last))),
-            lambda: store.replace(mart.fact, mart.fact_rows(staged)),
-        )
+        last_load = staged.where(local_day("landed_at") == F.lit(landed.get["day"]))
+        models = {mart.dimension: mart.dimension_rows(last_load), mart.fact: mart.fact_rows(staged)}
+        wanted = (table for table in models if table not in without)
+        concurrently(spark, *(partial(store.replace, table, models[table]) for table in wanted))
 
     with Store(spark, root) as store:
         concurrently(spark, *(partial(build, store, mart) for mart in MARTS))

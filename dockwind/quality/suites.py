@@ -79,13 +79,10 @@ def source_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(Table("source_check_failures"), counted)
 
 
-def _built_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return build_models(spark, data_dir, new_folder(spark, "warehouse")).tables(MODEL_SUITE)
-
-
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the six models, run their 22 checks and store the results."""
-    results = run_checks(_built_models(spark, data_dir), MODEL_SUITE)
+    store = build_models(spark, data_dir, new_folder(spark, "warehouse"))
+    results = run_checks(store.tables(MODEL_SUITE), MODEL_SUITE)
     results = results.withColumnRenamed("table_name", "model_name")
     return publish_table(Table("model_checks"), results)
 
@@ -95,8 +92,10 @@ def station_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     suite = {
         name: [check for check in checks if check.column != "surrogate_key"]
         for name, checks in MODEL_SUITE.items()
+        if name != FACT_BIKE.name
     }
-    failures = failing_keys(_built_models(spark, data_dir), suite).selectExpr(
+    store = build_models(spark, data_dir, new_folder(spark, "warehouse"), without=[FACT_BIKE])
+    failures = failing_keys(store.tables(suite), suite).selectExpr(
         "table_name AS model_name", "test_name", "value AS station_id", "row_count"
     )
     return publish_table(Table("station_key_failures"), failures)

@@ -9,6 +9,7 @@ from dockwind.catalog import all_queries
 from dockwind.models.dimensions import DIM_WEATHER, stations_in_county, weather_dimension
 from dockwind.models.facts import FACT_BIKE, bike_fact, weather_fact
 from dockwind.models.feeds import BIKE, WEATHER
+from dockwind.models.marts import MARTS, build_models
 from dockwind.models.staging import stage
 from dockwind.quality.checks import run_checks
 from dockwind.quality.suites import MODEL_SUITE
@@ -81,6 +82,15 @@ def test_load_days_are_compared_across_gaps_in_the_calendar(report):
     assert orphans == [(12, "2", 1), (13, "2", 1), (20, "1", 4)]
 
 
+def test_a_last_load_without_readable_rows_leaves_the_dimension_empty(spark, tmp_path):
+    rows = snapshots(("18 01:00", entry(1)), ("19 01:00", entry(2)))
+    rows[-1]["updated_at"] = "unreadable"
+    tables = write_tables(tmp_path / "tables", bike_snapshots=rows)
+    store = build_models(spark, tables, str(tmp_path / "store"), without=[FACT_BIKE])
+    assert values_of(store.read(MARTS[0].staging), "station_id") == [1]
+    assert store.read(MARTS[0].dimension).isEmpty() and FACT_BIKE not in store
+
+
 def test_bike_keys_that_collide_are_not_duplicates(spark):
     colliding = ("18 01:17", entry(51516344449923941))
     rows = snapshots(("18 01:00", entry(1), entry(2), entry(2)), colliding)
