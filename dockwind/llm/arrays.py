@@ -77,3 +77,14 @@ def hashed_words(data: bytes, offsets: np.ndarray, kinds: bytes) -> tuple[np.nda
     content = eights[piece_starts] << (64 - 8 * np.minimum(left, 8))
     hashes = np.add.reduceat(mixed(mixed(content) + left), np.cumsum(pieces) - pieces)
     return hashes, np.diff(np.searchsorted(starts, offsets))
+
+
+def least_reached(rows: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each row the least row that the pairs connect it to."""
+    roots = np.arange(rows)
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

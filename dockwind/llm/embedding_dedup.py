@@ -1,9 +1,10 @@
 """Group embeddings that point almost the same way, found in the leaves of a projection forest.
 
-Equal vectors are indexed once, and the core of a large cluster is linked without comparisons. All
-other cosines within a leaf are computed in double precision, tile by tile, so every task is of
-bounded size. A pair counts only in its core or else in the first leaf that it shares, and a task
-hands on a count and a root per vector, never the pairs.
+Equal vectors are indexed once, sketches clear the leaves of vectors without a neighbour, and the
+core of a large cluster is linked without comparisons. All other cosines within a leaf are computed
+in double precision, tile by tile, so every task is of bounded size. A pair counts only in its core
+or else in the first leaf that it shares, and a task hands on a count and a root per vector, never
+the pairs.
 """
 
 import math
@@ -13,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwind.llm.arrays import places
+from dockwind.llm.arrays import least_reached, places
 from dockwind.llm.cores import find_cores, links_within
 from dockwind.llm.projection_forest import Forest, with_norms
+from dockwind.llm.screening import screen, sketch
 from dockwind.operators.components import connected_components
 from dockwind.workspace import Keep, lookup, scratch, written
 
@@ -56,6 +58,7 @@ def embedding_groups(
             .join(firsts, ["vec_id", "digest"])
             .withColumn("root", F.xxhash64("label", F.size("embedding")))
             .withColumn("sides", forest.sides(F.col("embedding"), threshold))
+            .withColumn("sketch", sketch(F.col("embedding"), forest.seed))
         )
         found = keep(_links(points, forest, threshold, keep))
         counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
@@ -87,9 +90,12 @@ def _is_comparable() -> Column:
 def _links(points: DataFrame, forest: Forest, threshold: float, keep: Keep) -> DataFrame:
     """Rows of a `vec_id`, a number of its `links`, and a `root` that those reach."""
     leaves = forest.leaves(points, keep)
-    crowds = leaves.where("crowd IS NOT NULL").groupBy("vec_id").agg(F.min("crowd").alias("crowd"))
+    crowded = leaves.where("crowd IS NOT NULL").drop("sketch")
+    crowds = crowded.groupBy("vec_id").agg(F.min("crowd").alias("crowd"))
     cores = find_cores(points.join(crowds, "vec_id"), threshold, keep)
-    dealt = deal_to_tiles(points, leaves, cores, forest.leaf_size, keep)
+    screened = screen(leaves.where("crowd IS NULL"), threshold)
+    candidates = crowded.unionByName(screened, allowMissingColumns=True)
+    dealt = deal_to_tiles(points, candidates, cores, forest.leaf_size, keep)
     return _compare_in_leaves(dealt, threshold).union(links_within(cores, keep))
 
 
@@ -124,8 +130,9 @@ def deal_to_tiles(
     tile = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     met = F.when(is_inner, outer).otherwise(outer + inner)
     earlier = F.array_append(F.filter("own", lambda leaf: leaf < F.col("leaf")), F.col("core"))
+    own_leaves = keep(leaves.groupBy("vec_id").agg(F.collect_set("leaf").alias("own")))
     return (
-        points.join(leaves.groupBy("vec_id").agg(F.collect_set("leaf").alias("own")), "vec_id")
+        points.join(lookup(own_leaves, 8 * F.size("own")), "vec_id")
         .join(cores, "vec_id", "left")
         .withColumn("leaf", F.explode("own"))
         .join(lookup(layouts), "leaf", "left")
@@ -171,7 +178,7 @@ def _compare_tiles(tiles: pa.Table, threshold: float) -> pa.Table:
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, one, copies[other])
     np.add.at(links, other, copies[one])
-    roots = ids[_least_reached(len(ids), one, other)]
+    roots = ids[least_reached(len(ids), one, other)]
     return pa.table({"vec_id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
@@ -191,14 +198,3 @@ def _meeting_first(
         new = ~lies_in[other, nth_leaf[one]]
         one, other = one[new], other[new]
     return one, other
-
-
-def _least_reached(rows: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each row the least row that the pairs connect it to."""
-    roots = np.arange(rows)
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -42,28 +42,23 @@ class Forest:
 
         @F.pandas_udf("array<array<bigint>>")
         def masks(vectors: pd.Series) -> pd.Series:
-            found = np.zeros((len(vectors), trees, 2), np.int64)
-            lengths = vectors.map(len).to_numpy()
-            for length in set(lengths):
-                rows = lengths == length
-                normals = np.random.default_rng(seed).standard_normal((length, trees * LEVELS))
-                matrix, norms = with_norms(np.stack(vectors[rows].to_numpy()))
-                heights = (matrix @ normals / norms[:, None]).reshape(-1, trees, LEVELS)
-                goes = np.stack([heights < margin, heights >= -margin], axis=2)
-                found[rows] = goes @ (1 << np.arange(LEVELS))
-            return pd.Series(found.tolist())
+            above = heights(vectors, trees * LEVELS, seed).reshape(-1, trees, LEVELS)
+            goes = np.stack([above < margin, above >= -margin], axis=2)
+            return pd.Series((goes @ (1 << np.arange(LEVELS))).tolist())
 
         return masks(vector)
 
     def leaves(self, points: DataFrame, keep: Keep) -> DataFrame:
         """A row for each `vec_id` and each `leaf` that it lies in, with the leaf's `crowd`.
 
-        Points have a `root`, which all trees share, and their `sides`. Nodes above the leaf size
-        split again, by as many levels at once as their size calls for. One that cannot be thinned
-        becomes a crowded leaf. Its `crowd` is its least id; that of any other leaf is null.
+        Points have a `root`, which all trees share, their `sides`, and a `sketch` that they keep.
+        Nodes above the leaf size split again, by as many levels at once as their size calls for.
+        One that cannot be thinned becomes a crowded leaf. Its `crowd` is its least id; that of any
+        other leaf is null.
         """
         pending = points.select(
             "vec_id",
+            "sketch",
             F.col("root").alias("node"),
             F.posexplode("sides").alias("tree", "sides"),
             F.lit(0).alias("depth"),
@@ -81,12 +76,13 @@ class Forest:
             crowded = keep(nodes.where(size > self.leaf_size))
             sized = pending.join(lookup(crowded), ["tree", "node"], "left")
             settled = sized.where(size.isNull() | ~splits).withColumnRenamed("node", "leaf")
-            leaves.append(settled.select("vec_id", "leaf", "crowd"))
+            leaves.append(settled.select("vec_id", "sketch", "leaf", "crowd"))
             if crowded.isEmpty():
                 return reduce(DataFrame.union, leaves)
             pending = keep(
                 sized.where(splits).select(
                     "vec_id",
+                    "sketch",
                     F.explode(_descendants(F.sequence(depth, deeper - 1))).alias("node"),
                     "tree",
                     "sides",
@@ -96,6 +92,18 @@ class Forest:
             )
 
 
+def heights(vectors: pd.Series, planes: int, seed: int | tuple[int, ...]) -> np.ndarray:
+    """How far each vector, scaled to length 1, lies above each of some random hyperplanes."""
+    found = np.zeros((len(vectors), planes))
+    lengths = vectors.map(len).to_numpy()
+    for length in set(lengths):
+        rows = lengths == length
+        normals = np.random.default_rng(seed).standard_normal((length, planes))
+        matrix, norms = with_norms(np.stack(vectors[rows].to_numpy()))
+        found[rows] = matrix @ normals / norms[:, None]
+    return found
+
+
 def with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors as doubles, and their norms. Scaling by powers of two prevents any overflow."""
     vectors = vectors.astype(np.float64)

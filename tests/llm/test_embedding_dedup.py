@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from dockwind.llm.cores import find_cores
 from dockwind.llm.embedding_dedup import deal_to_tiles, embedding_groups
 from dockwind.llm.projection_forest import Forest
+from dockwind.llm.screening import screen, sketch, tolerated_bits
 from dockwind.workspace import written
 from tests.builders import frame
 from tests.compare import rows_of, tuples_of, values_of
@@ -72,6 +73,21 @@ def test_the_members_of_a_core_meet_only_the_outsiders_of_their_leaf(spark):
     assert deal_to_tiles(points, leaves, cores, 10, written).count() == 1000 + 101
 
 
+def test_screening_names_a_pair_once_for_all_its_leaves_and_drops_lone_vectors(spark):
+    draw = np.random.default_rng(9)
+    base = draw.normal(size=(300, 64))
+    vectors = np.vstack([base, turned(base[:100], 0.98, draw)])
+    given = frame(spark, SCHEMA, [(k, vector.tolist(), 0) for k, vector in enumerate(vectors)])
+    sketched = given.withColumn("sketch", sketch(F.col("embedding"), seed=0))
+    leaves = sketched.selectExpr("*", "explode(array(1L, 2L, 3L)) AS leaf")
+    groups = screen(leaves, 0.98).groupBy("leaf").agg(F.expr("sort_array(collect_set(vec_id)) ids"))
+    assert sorted(row.ids for row in groups.collect()) == [[k, 300 + k] for k in range(100)]
+
+
+def test_sketches_may_differ_more_the_lower_the_threshold():
+    assert 0 == tolerated_bits(1) < tolerated_bits(0.98) < tolerated_bits(0.5) < 128
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(20 + k, vector, 1) for k, vector in enumerate(unusable * 2)]
