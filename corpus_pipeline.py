@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwind.llm import queries
+from dockwind.llm.batches import in_small_batches
 from dockwind.llm.decontamination import drop_contaminated
 from dockwind.llm.jaccard_join import drop_near_duplicates
 from dockwind.llm.mixing import mix_sources, repeating_weights
@@ -24,7 +25,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each row is judged by its text alone, a null text as an empty one.
     """
-    return drop_low_quality(docs, queries.trained_quality_model(spark, sf_dir))
+    docs = in_small_batches(docs)
+    return drop_low_quality(docs, queries.trained_quality_model(docs.sparkSession, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words, and rows without an id, are copies of nothing and stay.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

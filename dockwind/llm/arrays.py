@@ -1,7 +1,7 @@
 """NumPy helpers for tasks that handle whole Arrow batches of text, with no loop over words."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 SLICE_BYTES = 4 * 2**20
+# Hashing takes some thirty times the memory of the text.
+_HASHED_AT_ONCE = 2**18
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -36,9 +38,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of about so many bytes, to bound working memory. No text is cut."""
-    offsets = _offsets(texts.cast(pa.large_binary()))
-    starts = run_starts(offsets[:-1] // slice_bytes).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    return starmap(slice, _ranges(_offsets(texts.cast(pa.large_binary())), slice_bytes))
+
+
+def _ranges(offsets: np.ndarray, range_bytes: int) -> Iterator[tuple[int, int]]:
+    return pairwise([*run_starts(offsets[:-1] // range_bytes).tolist(), len(offsets) - 1])
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -61,6 +65,15 @@ def hashed_words(data: bytes, offsets: np.ndarray, kinds: bytes) -> tuple[np.nda
     `kinds` gives each of the 256 byte values a kind. A word is a longest run of bytes of one kind;
     kind 0 only separates words.
     """
+    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(offsets) - 1, np.int64)
+    for first, end in _ranges(offsets, _HASHED_AT_ONCE):
+        own = offsets[first : end + 1]
+        some, counts[first:end] = _hashed_range(data[own[0] : own[-1]], own - own[0], kinds)
+        hashes.append(some)
+    return np.concatenate(hashes), counts
+
+
+def _hashed_range(data: bytes, offsets: np.ndarray, kinds: bytes) -> tuple[np.ndarray, np.ndarray]:
     kind = np.frombuffer(data.translate(kinds), np.uint8)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kind[1:] != kind[:-1]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwind.files import FileSystem
+from dockwind.llm.batches import SMALL_BATCHES
 from dockwind.llm.columns import hash_range, uniform_hash
 from dockwind.llm.feistel import Permutation
 from dockwind.llm.groups import map_sorted_groups
@@ -35,13 +36,10 @@ from dockwind.workspace import Keep, moved_to, own_session, scratch, shuffle_par
 INDEX_SCHEMA = (
     "slot bigint, shard int, byte_offset bigint, sequence bigint, n_tokens int, crc32 bigint"
 )
-_SETTINGS = {
+_SETTINGS = SMALL_BATCHES | {
     # Each step ends in files, so its shuffle need not wait for a garbage collection to go.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # An isolated session would start Python workers of its own beside the idle ones of others.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
