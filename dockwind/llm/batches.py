@@ -1,9 +1,13 @@
-"""Send texts to Python in small batches.
+"""Keep Python workers small: send them texts in small batches, and free what a task has used.
 
 By default an Arrow batch takes up to 64 MB, and the JVM and the worker each hold several copies of
 it outside the heap. Their allocators keep that memory long after the task.
 """
 
+import ctypes
+import platform
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dockwind.workspace import moved_to, own_session
@@ -18,3 +22,10 @@ SMALL_BATCHES = {
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """The same rows in a session of their own, in which all that derives from them then runs."""
     return moved_to(own_session(rows.sparkSession, SMALL_BATCHES), rows)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a worker outlives its task and may idle for long."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -7,6 +7,8 @@ from operator import attrgetter
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from dockwind.llm.batches import release_memory
+
 _RESULT_ROWS = 10_000
 
 
@@ -27,5 +29,6 @@ def map_sorted_groups(
         results = chain.from_iterable(function(group) for _, group in groupby(records, group_of))
         while some := list(islice(results, _RESULT_ROWS)):
             yield pd.DataFrame(some)
+        release_memory()
 
     return rows.sortWithinPartitions(*order).mapInPandas(each_partition, schema)

@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockwind.llm.batches import release_memory
 from dockwind.llm.columns import packed, unpacked
 from dockwind.llm.network import Network, fit_network
 from dockwind.llm.word_vectors import WordSpace, fit_word_vectors, pooled
@@ -34,6 +35,7 @@ class QualityModel:
         def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 yield pa.array(self.network.probabilities(pooled(texts, self.vectors.value)))
+            release_memory()
 
         return quality(text.cast("string"))
 

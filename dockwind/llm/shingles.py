@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwind.llm.arrays import GOLDEN_GAMMA, hashed_words, mixed, places, run_starts, slices, utf8
+from dockwind.llm.batches import release_memory
 from dockwind.llm.columns import WHITE_SPACE
 from dockwind.workspace import shuffle_partitions
 
@@ -114,7 +115,9 @@ def shared_lists(
             np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64)
             for name in ("shingles", "doc_ids")
         )
-        return _inverted(shingles, doc_ids, *dealt.value)
+        lists = _inverted(shingles, doc_ids, *dealt.value)
+        release_memory()
+        return lists
 
     return (
         _texts(docs)
@@ -131,7 +134,8 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    yield from (batch[part] for batch in batches for part in slices(batch["text"]))
+    release_memory()
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwind.llm.arrays import hashed_words, slices, utf8
+from dockwind.llm.batches import release_memory
 
 # Runs of punctuation and of line breaks are words too, and case is kept: junk shows in all three.
 _KIND_OF = dict.fromkeys(string.whitespace, 0) | dict.fromkeys(string.punctuation, 2) | {"\n": 3}
@@ -53,6 +54,7 @@ def fit_word_vectors(docs: DataFrame, space: WordSpace = WordSpace()) -> np.ndar
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _context_sums((batch["text"] for batch in batches), space)
+        release_memory()
         seen = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([seen, *np.ascontiguousarray(table[seen].T)], ["word", *names])
 
