@@ -1,62 +1,110 @@
-"""Walk JSON documents of any depth level by level, with built-in expressions only."""
+"""Count what lies under each path of JSON documents of any depth, parsing each document once."""
 
-from functools import reduce
+import json
+import re
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from dockwind.workspace import written
+from pyspark.sql.types import StructType
 
 OBJECT, LIST = CONTAINERS = ["object", "list"]
 LIST_STEP = "[]"
-# So many levels are opened in one stage. Deeper documents take further passes.
-_LEVELS_PER_PASS = 12
-
-# A repeated key's last value counts. Hardly any object has one, so few are searched for it.
-_ENTRIES = """if(
-    size(array_distinct(map_keys(members))) = size(members),
-    map_entries(members),
-    filter(map_entries(members),
-           (e, i) -> array_position(reverse(map_keys(members)), e.key) = size(members) - i))"""
-_OPENED = f"""CASE substr(value, 1, 1)
-    WHEN '{{' THEN array_append(
-        transform({_ENTRIES}, e -> (array_append(steps, '.' || e.key) AS steps, e.value AS value)),
-        (steps, '{OBJECT}' AS value))
-    WHEN '[' THEN array_append(
-        transform(from_json(value, 'array<string>'),
-                  v -> (array_append(steps, '{LIST_STEP}') AS steps, v AS value)),
-        (steps, '{LIST}' AS value))
-    ELSE array((steps, value)) END"""
-
-
-def count_shapes(documents: DataFrame, leaf_shape: Column) -> DataFrame:
+
+# Tasks then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def count_shapes(
+    documents: DataFrame,
+    leaf_shapes: Mapping[str, str],
+    only: Iterable[Sequence[str]] | None = None,
+) -> DataFrame:
     """The `count` of non-null values per `steps`, `shape` and the documents' other columns.
 
-    `value` holds a document whose strings are marked, so that none passes for anything else. A step
-    is a dot and a key, or LIST_STEP. A shape is OBJECT, LIST, or the `leaf_shape` of a `value`.
+    `value` holds valid JSON. A step is a dot and a key, or LIST_STEP. A shape is OBJECT, LIST, or
+    the first of `leaf_shapes` whose pattern matches a leaf: a bare value as spelled, a string's
+    content after one quote. `only` lists the shapes to count, each followed by its steps.
+
+    Summed over the rows of a `dotted` path, `holders` is the number of documents with a leaf there.
     """
     kept = [name for name in documents.columns if name != "value"]
-    members = "if(startswith(value, '{'), from_json(value, 'map<string, string>'), NULL) AS members"
-    value = F.col("value")
-    is_closed = F.substring(value, 1, 1).isin("{", "[")
-    shape = F.when(value.isin(CONTAINERS), value).when(~is_closed, leaf_shape)
-
-    pending = documents.selectExpr("*", "cast(array() AS array<string>) AS steps", "1L AS count")
-    counted = []
-    while not counted or not pending.isEmpty():
-        for _ in range(_LEVELS_PER_PASS):
-            parsed = pending.selectExpr("*", members)
-            pending = parsed.selectExpr(*kept, "count", f"inline({_OPENED})")
-        reached = written(
-            pending.where(value.isNotNull())
-            .groupBy(*kept, "steps", shape.alias("shape"), F.when(is_closed, value).alias("value"))
-            .agg(F.sum("count").alias("count"))
-        )
-        counted.append(reached.where(value.isNull()).drop("value"))
-        pending = reached.where(value.isNotNull())
-    return reduce(DataFrame.unionByName, counted)
+    wanted = None if only is None else {(_path(*steps), shape) for shape, *steps in only}
+
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        walk, joined = _walker(leaf_shapes), cache(lambda path: "".join(json.loads(f'[{path}""]')))
+        counts, holders, member = defaultdict(Counter), defaultdict(Counter), {}
+        groups = zip(batch["value"], *(batch[name].to_pylist() for name in kept))
+        for number, row in enumerate(groups):
+            found, group = walk(row[0].as_py()), row[1:]
+            if wanted is not None:
+                found = [one for one in found if one in wanted]
+            leaves = {joined(p): (p, s) for p, s in dict.fromkeys(found) if s not in CONTAINERS}
+            counts[group].update(found)
+            holders[group].update(leaves.values())
+            member[group] = number
+        rows = [
+            (member[group], *one, count, holders[group][one])
+            for group in counts
+            for one, count in counts[group].items()
+        ]
+        if rows:
+            members, *figures = map(pa.array, zip(*rows))
+            yield pa.record_batch([*(batch[name].take(members) for name in kept), *figures], names)
+
+    figures = StructType.fromDDL("path string, shape string, count bigint, holders bigint")
+    schema = StructType([*documents.select(*kept).schema, *figures])
+    names = schema.names
+    steps = F.from_json(F.expr("concat('[', trim(TRAILING ',' FROM path), ']')"), "array<string>")
+    return (
+        documents.select(*kept, F.make_valid_utf8("value").alias("value"))
+        .mapInArrow(lambda batches: (out for batch in batches for out in tally(batch)), schema)
+        .groupBy(*kept, "path", "shape")
+        .agg(F.sum("count").alias("count"), F.sum("holders").alias("holders"))
+        .select(*kept, steps.alias("steps"), "shape", "count", "holders")
+    )
 
 
 def dotted(steps: Column | str) -> Column:
     """Steps from an object as a path, such as `retVal[].sno`."""
     return F.substr(F.array_join(steps, ""), F.lit(2))
+
+
+def _path(*steps: str) -> str:
+    """Steps as one text, which is cheaper to count by: JSON strings, each followed by a comma."""
+    return "".join(f"{json.dumps(step)}," for step in steps)
+
+
+def _walker(leaf_shapes: Mapping[str, str]) -> Callable[[str], list[tuple[str, str]]]:
+    """A function from a document to the `_path` and shape of each of its non-null values."""
+    forms = "|".join(f"(?P<{shape}>{pattern})" for shape, pattern in leaf_shapes.items())
+    match = re.compile(forms, re.ASCII | re.DOTALL).fullmatch
+    # As bytes, bare numbers keep their spelling and differ from strings.
+    parse = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode).decode
+    below, element = cache(lambda path, key: path + _path(f".{key}")), _path(LIST_STEP)
+
+    @cache
+    def shape_of(leaf: str | bytes | bool) -> str:
+        if isinstance(leaf, bool):
+            return match(json.dumps(leaf)).lastgroup
+        return match(f'"{leaf}' if isinstance(leaf, str) else leaf.decode()).lastgroup
+
+    def walk(document: str) -> list[tuple[str, str]]:
+        found, reached = [], [("", parse(document))]
+        for path, value in reached:
+            if type(value) is dict:
+                found.append((path, OBJECT))
+                reached += [(below(path, key), inner) for key, inner in value.items()]
+            elif type(value) is list:
+                found.append((path, LIST))
+                reached += [(path + element, inner) for inner in value]
+            elif value is not None:
+                found.append((path, shape_of(value)))
+        return found
+
+    return walk

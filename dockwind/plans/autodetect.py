@@ -16,9 +16,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from dockwind.errors import MalformedFileError, ShapeConflictError
 from dockwind.functions.forms import INSTANT, INTEGER, NUMBER
-from dockwind.functions.json_text import nest, with_marked_leaves
+from dockwind.functions.json_text import is_well_formed, nest, with_marked_leaves
 from dockwind.models.feeds import BIKE, FEEDS
-from dockwind.models.raw import malformed, well_formed
 from dockwind.operators.incremental import distinct_periods
 from dockwind.operators.json_walk import CONTAINERS, LIST, LIST_STEP, OBJECT, count_shapes, dotted
 from dockwind.plans.loading import malformed_table
@@ -29,6 +28,13 @@ from dockwind.store import Store, Table
 from dockwind.workspace import concurrently, new_folder, own_session, written
 
 _MARK, _LEAF = "s", "leaf"
+_LEAF_TYPES = {
+    "bigint": f'"{_MARK}{INTEGER.pattern}',
+    "double": f'"{_MARK}{NUMBER.pattern}',
+    "timestamp_ltz": f'"{_MARK}{INSTANT.pattern}',
+    "boolean": f'"{_MARK}(?:true|false)',
+    "string": ".*",
+}
 _FIGURES = (
     "kind string, load_day date, field_path string, stored_type string, row_count bigint,"
     " value_count bigint, distinct_count bigint, min_number double, max_number double"
@@ -107,24 +113,25 @@ def load_detected(files: DataFrame, kind: str, day: date, store: Store, strict=F
 
     Malformed files are quarantined and lost values recorded; if `strict`, either stops the load.
     """
-    store.replace_partitions(malformed_table(kind), malformed(files), [day])
+    opened = written(_opened(files, kind))
+    malformed = opened.where("NOT is_well_formed").select(*files.columns)
+    store.replace_partitions(malformed_table(kind), malformed, [day])
     if strict and (bad := store.read(malformed_table(kind), [day]).drop("body").first()):
         raise MalformedFileError(f"{bad.file_path} of feed {bad.feed_id} is malformed")
 
-    rows = written(_marked_rows(well_formed(files), kind))
-    shapes = count_shapes(rows.select("file_id", "value"), _leaf_type())
+    rows = opened.select("file_id", "feed_id", "landed_at", F.explode("rows").alias("value"))
+    shapes = count_shapes(rows.select("value"), _LEAF_TYPES)
     root = _Field()
-    for steps, shape, count in shapes.groupBy("steps", "shape").sum("count").collect():
+    for steps, shape, count in shapes.select("steps", "shape", "count").collect():
         reduce(lambda outer, step: outer.below[step], steps, root).shapes[shape] = count
 
     losers = list(root.losers())
     if strict and losers:
         raise ShapeConflictError(f"{''.join(losers[0][1:])[1:]} has several shapes in {kind} files")
     if losers or day in store.days(conflicts_table(kind)):
-        listed = F.lit(losers).cast("array<array<string>>")
-        lost = shapes.where(F.array_contains(listed, F.array_prepend("steps", F.col("shape"))))
+        lost = count_shapes(rows.select("file_id", "value"), _LEAF_TYPES, only=losers)
         lost = lost.withColumns({"field_path": dotted("steps"), "folder_day": F.lit(day)})
-        store.replace_partitions(conflicts_table(kind), lost.drop("steps"), [day])
+        store.replace_partitions(conflicts_table(kind), lost.drop("steps", "holders"), [day])
     if root.holds_values:
         rows = rows.withColumn("content", root.read(F.col("value")))
     store.replace(detected_table(kind), rows.drop("value"))
@@ -168,24 +175,24 @@ def autodetect_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(_FIGURES).parquet(*bikes, *weather)
 
 
-def _marked_rows(files: DataFrame, kind: str) -> DataFrame:
-    """One `value` per bike file or weather station object, with all its leaves as marked text."""
-    origin, marked = ("file_id", "feed_id", "landed_at"), with_marked_leaves("body", _MARK)
+def _opened(files: DataFrame, kind: str) -> DataFrame:
+    """Each file with its marked `rows` if it `is_well_formed`, and else with its body."""
+    # One day's files lie side by side, in too few splits to keep all cores busy.
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    good = F.col("is_well_formed")
+    return dealt.withColumn("is_well_formed", is_well_formed("body")).withColumns(
+        {"rows": F.when(good, _marked_rows(kind)), "body": F.when(~good, F.col("body"))}
+    )
+
+
+def _marked_rows(kind: str) -> Column:
+    """A list of the bike file or of the weather station objects, all leaves as marked text."""
+    marked = with_marked_leaves("body", _MARK)
     if kind == BIKE.kind:
-        return files.select(*origin, F.ltrim(marked, F.lit(" \t\r\n")).alias("value"))
+        return F.array(F.ltrim(marked, F.lit(" \t\r\n")))
     answer = F.from_json(marked, nest(WEATHER_STATIONS_PATH, ArrayType(StringType())))
     stations = reduce(lambda outer, key: outer[key], WEATHER_STATIONS_PATH.split("."), answer)
-    return files.select(*origin, F.explode(stations).alias("value")).where("startswith(value, '{')")
-
-
-def _leaf_type() -> Column:
-    text = "substr(value, 2)"
-    return F.expr(
-        f"""CASE WHEN {INTEGER.matches_sql(text)} THEN 'bigint'
-                 WHEN {NUMBER.matches_sql(text)} THEN 'double'
-                 WHEN {INSTANT.matches_sql(text)} THEN 'timestamp_ltz'
-                 WHEN {text} IN ('true', 'false') THEN 'boolean' ELSE 'string' END"""
-    )
+    return F.filter(stations, lambda station: station.startswith("{"))
 
 
 def _leaves(values: Column, data_type: DataType, path: str) -> Iterator[tuple[Column, str, str]]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockwind.functions.json_text import with_marked_strings
 from dockwind.models.raw import well_formed
 from dockwind.operators.json_walk import CONTAINERS, count_shapes, dotted
 from dockwind.sources.landing_zone import day_files, with_folder
@@ -11,6 +10,7 @@ from dockwind.sources.tables import read_table, scan_table
 from dockwind.workspace import checkpointed
 
 LOAD = ["feed_id", "kind", "folder_day"]
+_LEAF_TYPES = {"string": '".*', "boolean": "true|false", "integer": r"-?\d+", "float": ".*"}
 
 
 def manifest(files: DataFrame) -> DataFrame:
@@ -30,18 +30,11 @@ def manifest(files: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """The type and frequency of every leaf path per load, plus a row with a null path per load."""
-    leaf_type = F.expr(
-        r"""CASE WHEN startswith(value, 's') THEN 'string'
-                 WHEN value IN ('true', 'false') THEN 'boolean'
-                 WHEN value RLIKE r'\A-?\d+\z' THEN 'integer' ELSE 'float' END"""
-    )
-    documents = well_formed(day_files(files)).select(
-        *LOAD, "file_id", F.ltrim(with_marked_strings("body", "s"), F.lit(" \t\r\n")).alias("value")
-    )
+    documents = well_formed(day_files(files)).select(*LOAD, "file_id", F.col("body").alias("value"))
     widest = """CASE WHEN min(shape) = max(shape) THEN min(shape)
                      WHEN every(shape IN ('integer', 'float')) THEN 'float' ELSE 'string' END"""
     return (
-        count_shapes(documents, leaf_type)
+        count_shapes(documents, _LEAF_TYPES)
         .where(~F.col("shape").isin(CONTAINERS) | (F.size("steps") == 0))
         .groupBy(*LOAD, F.when(F.size("steps") > 0, dotted("steps")).alias("field_path"))
         .agg(
