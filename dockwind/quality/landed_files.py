@@ -7,7 +7,7 @@ from dockwind.models.raw import well_formed
 from dockwind.operators.json_walk import CONTAINERS, count_shapes, dotted
 from dockwind.sources.landing_zone import day_files, with_folder
 from dockwind.sources.tables import read_table, scan_table
-from dockwind.workspace import checkpointed
+from dockwind.workspace import checkpointed, lookup, written
 
 LOAD = ["feed_id", "kind", "folder_day"]
 _LEAF_TYPES = {"string": '".*', "boolean": "true|false", "integer": r"-?\d+", "float": ".*"}
@@ -30,7 +30,21 @@ def manifest(files: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """The type and frequency of every leaf path per load, plus a row with a null path per load."""
-    documents = well_formed(day_files(files)).select(*LOAD, "file_id", F.col("body").alias("value"))
+    # Files are summed up per load as they are read. Only those that share an id are kept apart,
+    # so that they count as one file.
+    ids = files.groupBy(F.col("file_id").alias("shared_id")).count()
+    shared = lookup(written(ids.where("count > 1").select("shared_id")))
+    documents = (
+        well_formed(day_files(files))
+        .join(shared, F.col("file_id") == F.col("shared_id"), "left")
+        .selectExpr(
+            *LOAD,
+            "shared_id",
+            "file_id IS NOT NULL AND shared_id IS NULL AS has_own_id",
+            "body AS value",
+        )
+    )
+    file_count = F.expr("sum(if(has_own_id, holders, 0)) + count(DISTINCT shared_id)")
     widest = """CASE WHEN min(shape) = max(shape) THEN min(shape)
                      WHEN every(shape IN ('integer', 'float')) THEN 'float' ELSE 'string' END"""
     return (
@@ -40,7 +54,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .agg(
             F.expr(widest).alias("inferred_type"),
             F.sum("count").alias("value_count"),
-            F.count_distinct("file_id").alias("file_count"),
+            file_count.alias("file_count"),
         )
     )
 
