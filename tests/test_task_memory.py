@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from dockwind.quality.landed_files import infer_schemas
+from dockwind.quality.landed_files import infer_schemas, schema_changes
 from tests.builders import landed_file, table, utc
 from tests.compare import tuples_of
 
@@ -61,3 +61,12 @@ def test_a_file_counts_once_for_a_path_however_often_it_comes(spark):
     files = table(spark, "landed_files", [landed_file(n, "bike", AT, body) for n, body in bodies])
     fields = infer_schemas(files).where("field_path IS NOT NULL")
     assert tuples_of(fields, "field_path", "value_count", "file_count") == [("a.b", 4, 2)]
+
+
+def test_schema_drift_keeps_no_entry_per_file_and_field(spark, recorded_tasks):
+    fields = {f"k{n}": n for n in range(20)}
+    days = [(AT, json.dumps(fields)), (utc("19 01:00"), json.dumps(fields | {"k0": "x"}))]
+    files = table(spark, "landed_files", [landed_file(n, "bike", *days[n % 2]) for n in range(900)])
+    with recorded_tasks() as tasks:
+        assert tuples_of(schema_changes(files), "field_path", "change_type") == [("k0", "retyped")]
+    assert 0 < shuffled_rows(tasks) < 2 * 900
