@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockwind.files import FileSystem
 from dockwind.sources.schemas import table_schema
 from dockwind.sources.tables import read_table, scan_table
-from dockwind.workspace import concurrently, new_folder
+from dockwind.workspace import concurrently, new_folder, own_session
 
 BATCHES = 3
 ARRIVAL = {
@@ -24,6 +24,10 @@ ARRIVAL = {
     "bike_snapshots": "landed_at",
     "weather_records": "landed_at",
 }
+_SETTINGS = {
+    # With a file open for every span, a task need not sort its rows by span before it writes.
+    "spark.sql.maxConcurrentOutputFileWriters": str(BATCHES + 1),
+}
 
 Tables = Mapping[str, list[str] | None]
 
@@ -46,6 +50,7 @@ def replay(spark: SparkSession, data_dir: str, tables: Tables, job: Callable[...
 
     The job is started anew for every span, and so resumes from its saved progress each time.
     """
+    spark = own_session(spark, _SETTINGS)
     folder = new_folder(spark, "replay")
     files = FileSystem(spark, folder)
     cut = partial(_cut_into_spans, spark, data_dir, f"{folder}/waiting")

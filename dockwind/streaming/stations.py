@@ -13,7 +13,7 @@ from dockwind.operators.series import Running, runs, with_running
 from dockwind.sources.replay import replay
 from dockwind.store import Store, Table
 from dockwind.streaming.batches import consume, wait_for
-from dockwind.workspace import checkpointed, concurrently
+from dockwind.workspace import Keep, checkpointed, concurrently, lookup, scratch
 
 STATION_STATUS = Table("station_status")
 OPEN_RUNS = Table("station_open_runs")
@@ -33,6 +33,19 @@ _RUN_COLUMNS = (
 )
 
 
+def _newest_rows(batch: DataFrame, keep: Keep) -> DataFrame:
+    """The rows of each station's newest instant, with the station's least `first_seen_at`.
+
+    Merging sorts all the rows it is given. Finding the instants takes one entry per station.
+    """
+    instants = batch.groupBy("station_id").agg(
+        F.max("api_request_at").alias("api_request_at"),
+        F.min("first_seen_at").alias("first_seen_at"),
+    )
+    newest = batch.drop("first_seen_at").join(lookup(keep(instants)), list(BIKE.keys))
+    return newest.select(*batch.columns)
+
+
 def track_status(snapshots: DataFrame, root: str, every: str | None = None) -> None:
     """Keep one row per station with its newest status, from snapshots in any order."""
     statuses = stage(_STATUS_FEED, snapshots, required=BIKE.keys).selectExpr(
@@ -52,7 +65,8 @@ def track_status(snapshots: DataFrame, root: str, every: str | None = None) -> N
     )
 
     def apply(batch: DataFrame, store: Store) -> None:
-        upsert(store, STATION_STATUS, batch, _NEWEST_STATUS)
+        with scratch(store.spark) as keep:
+            upsert(store, STATION_STATUS, _newest_rows(batch, keep), _NEWEST_STATUS)
 
     wait_for(consume(statuses, root, "station_status", apply, every))
 

@@ -6,8 +6,11 @@ from contextlib import contextmanager
 
 import pytest
 
+from dockwind.operators.latest import MergeRule
 from dockwind.quality.landed_files import infer_schemas, schema_changes
-from tests.builders import landed_file, table, utc
+from dockwind.sources.replay import replay
+from dockwind.streaming.stations import stream_station_latest
+from tests.builders import entry, landed_file, local_text, snapshot, table, utc, write_tables
 from tests.compare import tuples_of
 
 AT = utc("18 01:00")
@@ -70,3 +73,28 @@ def test_schema_drift_keeps_no_entry_per_file_and_field(spark, recorded_tasks):
     with recorded_tasks() as tasks:
         assert tuples_of(schema_changes(files), "field_path", "change_type") == [("k0", "retyped")]
     assert 0 < shuffled_rows(tasks) < 2 * 900
+
+
+def test_a_replay_cuts_its_spans_without_sorting(spark, tmp_path, recorded_tasks):
+    rows = [snapshot(n, utc(f"18 0{n % 9}:00"), None, [entry()]) for n in range(90)]
+    data_dir = write_tables(tmp_path, bike_snapshots=rows)
+    with recorded_tasks() as tasks:
+        replay(spark, data_dir, {"bike_snapshots": None}, lambda stream, root: None)
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert sum(task["Output Metrics"]["Records Written"] for task in writers) == 90
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+
+
+def test_only_a_stations_newest_rows_are_merged_into_its_status(spark, tmp_path, monkeypatch):
+    times = [utc(f"18 00:{minute:02d}") for minute in (*range(40), 39)]
+    rows = [snapshot(n, AT, local_text(at), [entry(sbi=n)]) for n, at in enumerate(times)]
+    merged, merge = [], MergeRule.merge
+
+    def counting(rule, given):
+        merged.append(given.count())
+        return merge(rule, given)
+
+    monkeypatch.setattr(MergeRule, "merge", counting)
+    status = stream_station_latest(spark, write_tables(tmp_path, bike_snapshots=rows))
+    assert tuples_of(status, "available_bikes", "first_seen_at") == [(40, times[0])]
+    assert merged == [2]
