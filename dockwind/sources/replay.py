@@ -24,9 +24,13 @@ ARRIVAL = {
     "bike_snapshots": "landed_at",
     "weather_records": "landed_at",
 }
+# A split holds whole row groups, so these have to be smaller than it.
+_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 _SETTINGS = {
     # With a file open for every span, a task need not sort its rows by span before it writes.
     "spark.sql.maxConcurrentOutputFileWriters": str(BATCHES + 1),
+    # Jobs sort what they unnest from a split, which takes many times the split's size on disk.
+    "spark.sql.files.maxPartitionBytes": "8m",
 }
 
 Tables = Mapping[str, list[str] | None]
@@ -79,4 +83,5 @@ def _cut_into_spans(
         return
     length = (last - first) // BATCHES + 1
     span = F.expr(f"(unix_micros({ARRIVAL[name]}) - {first}L) div {length}L")
-    rows.withColumn("span", span).write.partitionBy("span").parquet(f"{folder}/{name}")
+    writer = rows.withColumn("span", span).write.options(**_ROW_GROUPS)
+    writer.partitionBy("span").parquet(f"{folder}/{name}")

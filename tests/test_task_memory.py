@@ -5,10 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockwind.operators.latest import MergeRule
 from dockwind.quality.landed_files import infer_schemas, schema_changes
 from dockwind.sources.replay import replay
+from dockwind.streaming.batches import consume, wait_for
 from dockwind.streaming.stations import stream_station_latest
 from tests.builders import entry, landed_file, local_text, snapshot, table, utc, write_tables
 from tests.compare import tuples_of
@@ -98,3 +100,25 @@ def test_only_a_stations_newest_rows_are_merged_into_its_status(spark, tmp_path,
     status = stream_station_latest(spark, write_tables(tmp_path, bike_snapshots=rows))
     assert tuples_of(status, "available_bikes", "first_seen_at") == [(40, times[0])]
     assert merged == [2]
+
+
+def test_a_large_batch_reaches_its_job_in_small_splits(spark, tmp_path):
+    # About 50 MB of station names that do not compress, all landed at once.
+    name = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 256)), '')"
+    spark.range(50_000).selectExpr(
+        "id AS snapshot_id",
+        "1L AS feed_id",
+        "timestamp(0) AS landed_at",
+        f"array(named_struct('sna', {name})) AS retval",
+    ).write.parquet(f"{tmp_path}/bike_snapshots.parquet")
+    sizes = []
+
+    def measure(batch, store) -> None:
+        sizes.extend(count for _, count in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    def job(stream, root: str) -> None:
+        wait_for(consume(stream, root, "sizes", measure))
+
+    replay(spark, str(tmp_path), {"bike_snapshots": None}, job)
+    assert sum(sizes) == 50_000
+    assert max(sizes) < 15_000
