@@ -5,7 +5,7 @@ import re
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +24,7 @@ def count_shapes(
     documents: DataFrame,
     leaf_shapes: Mapping[str, str],
     only: Iterable[Sequence[str]] | None = None,
+    identity: str | None = None,
 ) -> DataFrame:
     """The `count` of non-null values per `steps`, `shape` and the documents' other columns.
 
@@ -32,19 +33,33 @@ def count_shapes(
     content after one quote. `only` lists the shapes to count, each followed by its steps.
 
     Summed over the rows of a `dotted` path, `holders` is the number of documents with a leaf there.
+    `identity` names a column that is not counted by. Successive rows of a partition that agree in
+    it and in the other columns are one holder.
     """
-    kept = [name for name in documents.columns if name != "value"]
+    kept = [name for name in documents.columns if name not in ("value", identity)]
     wanted = None if only is None else {(_path(*steps), shape) for shape, *steps in only}
 
-    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def tally_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only the latest holder's paths are remembered. Its rows may go on in the next batch.
+        held_by = lru_cache(maxsize=1)(lambda group, name: set())
+        for batch in batches:
+            yield from tally(batch, held_by)
+
+    def tally(batch: pa.RecordBatch, held_by: Callable[..., set]) -> Iterator[pa.RecordBatch]:
         walk, joined = _walker(leaf_shapes), cache(lambda path: "".join(json.loads(f'[{path}""]')))
         counts, holders, member = defaultdict(Counter), defaultdict(Counter), {}
         groups = zip(batch["value"], *(batch[name].to_pylist() for name in kept))
+        identities = batch[identity].to_pylist() if identity else None
         for number, row in enumerate(groups):
             found, group = walk(row[0].as_py()), row[1:]
             if wanted is not None:
                 found = [one for one in found if one in wanted]
             leaves = {joined(p): (p, s) for p, s in dict.fromkeys(found) if s not in CONTAINERS}
+            if identity:
+                held = held_by(group, identities[number])
+                for path in held.intersection(leaves):
+                    del leaves[path]
+                held.update(leaves)
             counts[group].update(found)
             holders[group].update(leaves.values())
             member[group] = number
@@ -62,8 +77,8 @@ def count_shapes(
     names = schema.names
     steps = F.from_json(F.expr("concat('[', trim(TRAILING ',' FROM path), ']')"), "array<string>")
     return (
-        documents.select(*kept, F.make_valid_utf8("value").alias("value"))
-        .mapInArrow(lambda batches: (out for batch in batches for out in tally(batch)), schema)
+        documents.withColumn("value", F.make_valid_utf8("value"))
+        .mapInArrow(tally_all, schema)
         .groupBy(*kept, "path", "shape")
         .agg(F.sum("count").alias("count"), F.sum("holders").alias("holders"))
         .select(*kept, steps.alias("steps"), "shape", "count", "holders")

@@ -11,6 +11,9 @@ from dockwind.workspace import checkpointed, lookup, written
 
 LOAD = ["feed_id", "kind", "folder_day"]
 _LEAF_TYPES = {"string": '".*', "boolean": "true|false", "integer": r"-?\d+", "float": ".*"}
+# Bytes of bodies that a task sorts, and the most files of one id that are brought into one task.
+_SORTED_BYTES = 32 * 2**20
+_MOST_DELIVERIES = 100
 
 
 def manifest(files: DataFrame) -> DataFrame:
@@ -30,25 +33,19 @@ def manifest(files: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """The type and frequency of every leaf path per load, plus a row with a null path per load."""
-    # Files are summed up per load as they are read. Only those that share an id are kept apart,
-    # so that they count as one file.
-    ids = files.groupBy(F.col("file_id").alias("shared_id")).count()
-    shared = lookup(written(ids.where("count > 1").select("shared_id")))
-    documents = (
-        well_formed(day_files(files))
-        .join(shared, F.col("file_id") == F.col("shared_id"), "left")
-        .selectExpr(
-            *LOAD,
-            "shared_id",
-            "file_id IS NOT NULL AND shared_id IS NULL AS has_own_id",
-            "body AS value",
-        )
+    # Files are summed up per load as they are read. Those that share an id count as one file.
+    documents = well_formed(_deliveries_together(day_files(files))).selectExpr(
+        *LOAD,
+        "file_id",
+        "crowded_id",
+        "file_id IS NOT NULL AND crowded_id IS NULL AS is_together",
+        "body AS value",
     )
-    file_count = F.expr("sum(if(has_own_id, holders, 0)) + count(DISTINCT shared_id)")
+    file_count = F.expr("sum(if(is_together, holders, 0)) + count(DISTINCT crowded_id)")
     widest = """CASE WHEN min(shape) = max(shape) THEN min(shape)
                      WHEN every(shape IN ('integer', 'float')) THEN 'float' ELSE 'string' END"""
     return (
-        count_shapes(documents, _LEAF_TYPES)
+        count_shapes(documents, _LEAF_TYPES, identity="file_id")
         .where(~F.col("shape").isin(CONTAINERS) | (F.size("steps") == 0))
         .groupBy(*LOAD, F.when(F.size("steps") > 0, dotted("steps")).alias("field_path"))
         .agg(
@@ -104,3 +101,31 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feed's fields changed between daily loads, before that breaks the models."""
     return schema_changes(read_table(spark, data_dir, "landed_files"))
+
+
+def _deliveries_together(files: DataFrame) -> DataFrame:
+    """Day files in an order in which those of a load that share an id follow each other.
+
+    Only loads with such files are moved. Files without an id stay where they are, and so do those
+    of an id that is too frequent for one task, which carry it as `crowded_id`.
+    """
+    files = files.withColumn("load", F.xxhash64(*LOAD))
+    ids = files.where("file_id IS NOT NULL").groupBy("load", "file_id").count()
+    shared = written(ids.where("count > 1"))
+    if shared.isEmpty():
+        return files.withColumn("crowded_id", F.lit(None).cast(files.schema["file_id"].dataType))
+
+    crowded = shared.where(F.col("count") > _MOST_DELIVERIES).selectExpr("file_id AS crowded_id")
+    sizes = files.groupBy("load").agg(F.sum(F.zeroifnull(F.octet_length("body"))).alias("bytes"))
+    sizes = written(sizes.join(shared.select("load").distinct(), "load"))
+    files = files.join(lookup(sizes), "load", "left").join(
+        lookup(written(crowded.distinct())), F.col("file_id") == F.col("crowded_id"), "left"
+    )
+    moves = F.expr("bytes IS NOT NULL AND file_id IS NOT NULL AND crowded_id IS NULL")
+    # A small load stays whole, so that a task meets few loads. A large one is cut up by id, into
+    # pieces small enough to fill the tasks evenly.
+    piece = F.expr(f"pmod(xxhash64(file_id), bytes div {_SORTED_BYTES // 8} + 1)")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sizes.agg(F.sum("bytes")).first()[0] // _SORTED_BYTES)
+    moved = files.where(moves).repartition(tasks, "load", piece)
+    return files.where(~moves).unionByName(moved.sortWithinPartitions(*LOAD, "file_id"))

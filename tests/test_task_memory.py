@@ -12,6 +12,7 @@ from dockwind.quality.landed_files import infer_schemas, schema_changes
 from dockwind.sources.replay import replay
 from dockwind.streaming.batches import consume, wait_for
 from dockwind.streaming.stations import stream_station_latest
+from dockwind.workspace import own_session
 from tests.builders import entry, landed_file, local_text, snapshot, table, utc, write_tables
 from tests.compare import tuples_of
 
@@ -77,6 +78,34 @@ def test_schema_drift_keeps_no_entry_per_file_and_field(spark, recorded_tasks):
     assert 0 < shuffled_rows(tasks) < 2 * 900
 
 
+def test_schema_drift_keeps_no_entry_per_redelivered_file_and_field(spark, recorded_tasks):
+    fields = {f"k{n}": n for n in range(20)}
+    days = [(AT, json.dumps(fields)), (utc("19 01:00"), json.dumps(fields | {"k0": "x"}))]
+    rows = [landed_file(n, "bike", *days[n % 2]) for n in range(900)] * 2
+    with recorded_tasks() as tasks:
+        changes = schema_changes(table(spark, "landed_files", rows))
+        assert tuples_of(changes, "field_path", "change_type") == [("k0", "retyped")]
+    assert 0 < shuffled_rows(tasks) < 3 * len(rows)
+
+
+def test_redelivered_files_count_once_per_load_across_batches_and_tasks(spark):
+    session = own_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    thrice = [(n, body) for body in ('{"a": 1}', '{"b": 1}', '{"a": 2, "b": 2}') for n in range(9)]
+    crowded, unnamed = [(9, '{"a": 1}'), (9, '{"c": 1}')] * 75, [(10, '{"a": 1, "d": 1}')] * 2
+    rows = [landed_file(n, "bike", AT, body) for n, body in [*thrice, *crowded, *unnamed, (0, "{")]]
+    rows += [landed_file(n, "bike", utc("19 01:00"), '{"a": 1}') for n in (8, 9)]
+    files = table(session, "landed_files", rows).repartition(3)
+    fields = infer_schemas(files.withColumn("file_id", F.expr("nullif(file_id, 10)")))
+    fields = fields.where("field_path IS NOT NULL").withColumn("day", F.dayofmonth("folder_day"))
+    assert tuples_of(fields, "day", "field_path", "value_count", "file_count") == [
+        (18, "a", 95, 10),
+        (18, "b", 18, 9),
+        (18, "c", 75, 1),
+        (18, "d", 2, 0),
+        (19, "a", 2, 2),
+    ]
+
+
 def test_a_replay_cuts_its_spans_without_sorting(spark, tmp_path, recorded_tasks):
     rows = [snapshot(n, utc(f"18 0{n % 9}:00"), None, [entry()]) for n in range(90)]
     data_dir = write_tables(tmp_path, bike_snapshots=rows)
