@@ -26,6 +26,7 @@ from dockwind.models.facts import (
 )
 from dockwind.models.feeds import BIKE, WEATHER, Feed
 from dockwind.models.staging import stage
+from dockwind.operators.incremental import with_landing_day
 from dockwind.store import Store, Table
 from dockwind.workspace import concurrently
 
@@ -91,9 +92,10 @@ def build_models(
         feed, landed = mart.feed, Observation()
         raw = feed.read(spark, data_dir).observe(landed, F.max(local_day("landed_at")).alias("day"))
         needed = (*feed.lineage(raw), feed.place, *feed.keys, *mart.fields)
-        store.replace(mart.staging, stage(feed, raw).select(*needed))
+        store.replace(mart.staging, with_landing_day(stage(feed, raw).select(*needed)))
         staged = store.read(mart.staging)
-        last_load = staged.where(local_day("landed_at") == F.lit(landed.get["day"]))
+        # As the day is a stored column, Parquet's statistics let the scan skip the earlier ones.
+        last_load = staged.where(F.col("landing_day") == F.lit(landed.get["day"]))
         models = {mart.dimension: mart.dimension_rows(last_load), mart.fact: mart.fact_rows(staged)}
         wanted = (table for table in models if table not in without)
         concurrently(spark, *(partial(store.replace, table, models[table]) for table in wanted))

@@ -1,12 +1,14 @@
 """Declarative data checks: not null, between, unique and relationships.
 
-All row-level checks of a table share one scan. All checks on keys share one shuffle, and count per
-key before it.
+All checks of a table share one scan. All checks on keys share one shuffle, and count per key
+before it.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import partial, reduce
+from functools import reduce
+from itertools import starmap
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -116,10 +118,16 @@ LABELS = ("table_name", "column_name", "test_name")
 
 def run_checks(tables: Mapping[str, DataFrame], suite: Suite, *by: str) -> DataFrame:
     """Per check of the suite and value of `by`, how many values it `checked` and its `failures`."""
-    results = [_scan(tables[name], name, checks, by) for name, checks in suite.items()]
-    if _key_checks(suite):
-        failing = failing_keys(tables, suite, *by)
-        results.append(failing.selectExpr(*by, *LABELS, "0 AS checked", "failures"))
+    keyed = {name: suite[name] for name, _ in _key_checks(suite)}
+    # The scan that counts a table's keys answers its other checks too. Such a table adds only
+    # zeros here, so that its checks are listed even if it is empty.
+    results = [
+        _scan(tables[name].limit(0) if name in keyed else tables[name], name, checks, by)
+        for name, checks in suite.items()
+    ]
+    if keyed:
+        counts = failing_keys(tables, keyed, *by, with_rest=True)
+        results.append(counts.selectExpr(*by, *LABELS, "row_count AS checked", "failures"))
     return total_results(reduce(DataFrame.unionByName, results), *by)
 
 
@@ -132,40 +140,38 @@ def total_results(results: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def failing_keys(tables: Mapping[str, DataFrame], suite: Suite, *by: str) -> DataFrame:
-    """Each duplicated or orphaned `value`, as text, with its `row_count` and its `failures`."""
-    declared = _key_checks(suite)
-    # Values keep their type, each type in a column of its own, so that all share one shuffle.
-    seen, types = [], set()
-    for number, (name, check) in enumerate(declared):
-        data_type = tables[name].selectExpr(check.source_sql).dtypes[0][1]
-        types.add(f"`{data_type}`")
-        sources = [(name, check.source_sql, check.checked_sql)]
-        if isinstance(check, Relationship):
-            sources.append((check.parent, check.parent_column, "0"))
-        seen += [
-            tables[table].selectExpr(
-                *by, f"{number} AS number", f"{value} AS `{data_type}`", f"{rows} AS rows"
-            )
-            for table, value, rows in sources
-        ]
+def failing_keys(
+    tables: Mapping[str, DataFrame], suite: Suite, *by: str, with_rest: bool = False
+) -> DataFrame:
+    """Each duplicated or orphaned `value`, as text, with its `row_count` and its `failures`.
+
+    `with_rest` adds the values that pass and, without a value, the totals of each row check.
+    """
+    declared = _all_checks(suite) if with_rest else _key_checks(suite)
+    entries, values = _entries(tables, declared, by)
     labels = ", ".join(f"named_struct({_labels_sql(name, check)})" for name, check in declared)
-    failures = f"if(test_name = '{Unique.test_name}', int(row_count > 1), if(known, 0, row_count))"
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seen)
-        .groupBy(*by, "number", *sorted(types))
-        .agg(F.expr("sum(rows) AS row_count"), F.expr("min(rows) = 0 AS known"))
+    failures = (
+        f"CASE WHEN {' AND '.join(f'{value} IS NULL' for value in values)} THEN hits"
+        f" WHEN test_name = '{Unique.test_name}' THEN int(row_count > 1)"
+        " ELSE if(hits > 0, 0, row_count) END"
+    )
+    counts = (
+        entries.groupBy(*by, "number", *values)
+        .agg(F.sum("rows").alias("row_count"), F.sum("hits").alias("hits"))
         .withColumn("labels", F.expr(f"array({labels})[number]"))
+        .select(*by, "labels.*", *values, "row_count", "hits")
         .selectExpr(
             *by,
-            "labels.*",
-            f"coalesce({', '.join(f'string({column})' for column in sorted(types))}) AS value",
+            *LABELS,
+            f"coalesce({', '.join(f'string({value})' for value in values)}) AS value",
             "row_count",
-            "known",
+            f"{failures} AS failures",
         )
-        .selectExpr(*by, *LABELS, "value", "row_count", f"{failures} AS failures")
-        .where("failures > 0 AND value IS NOT NULL")
     )
+    if with_rest:
+        # A value that only the parent holds was not checked.
+        return counts.where(f"row_count > 0 OR test_name != '{Relationship.test_name}'")
+    return counts.where("failures > 0 AND value IS NOT NULL")
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[RowCheck], *keep: str) -> DataFrame:
@@ -192,9 +198,45 @@ def require(rows: DataFrame, checks: Sequence[RowCheck | Unique]) -> None:
         raise VerificationError(f"failed checks: {', '.join(failed)}")
 
 
+def _all_checks(suite: Suite) -> list[tuple[str, Check]]:
+    return [(name, check) for name, checks in suite.items() for check in checks]
+
+
 def _key_checks(suite: Suite) -> list[tuple[str, Unique | Relationship]]:
-    declared = ((name, check) for name, checks in suite.items() for check in checks)
-    return [(name, check) for name, check in declared if not isinstance(check, RowCheck)]
+    return [(name, check) for name, check in _all_checks(suite) if not isinstance(check, RowCheck)]
+
+
+def _entries(
+    tables: Mapping[str, DataFrame], declared: Sequence[tuple[str, Check]], by: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """An entry per row and check, from one scan of each table, and the columns that hold values.
+
+    An entry has its check's `number`, the `rows` that it stands for, and `hits`: the failures of a
+    row check, which has no value, or 1 for a value that a parent table holds.
+    """
+    wanted, columns = defaultdict(list), set()
+    for number, (name, check) in enumerate(declared):
+        if isinstance(check, RowCheck):
+            wanted[name].append((number, {}, check.checked_sql, check.failures_sql))
+            continue
+        # Values keep their type, each type in a column of its own, so that all share one shuffle.
+        column = f"`{tables[name].selectExpr(check.source_sql).dtypes[0][1]}`"
+        columns.add(column)
+        wanted[name].append((number, {column: check.source_sql}, check.checked_sql, "0"))
+        if isinstance(check, Relationship):
+            held = f"int({check.parent_column} IS NOT NULL)"
+            wanted[check.parent].append((number, {column: check.parent_column}, "0", held))
+    values = sorted(columns)
+
+    def entry_sql(number: int, value: Mapping[str, str], rows: str, hits: str) -> str:
+        typed = ", ".join(f"{value.get(column, 'NULL')} AS {column}" for column in values)
+        return f"struct({number} AS number, {typed}, {rows} AS rows, {hits} AS hits)"
+
+    scans = (
+        tables[name].selectExpr(*by, f"inline(array({', '.join(starmap(entry_sql, entries))}))")
+        for name, entries in wanted.items()
+    )
+    return reduce(DataFrame.unionByName, scans), values
 
 
 def _labels_sql(name: str, check: Check) -> str:

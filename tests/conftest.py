@@ -1,4 +1,7 @@
+import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -53,3 +56,33 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def recorded_tasks(spark, tmp_path_factory):
+    """A block that gives a list, which afterwards holds the metrics of the block's tasks."""
+
+    @contextmanager
+    def record() -> Iterator[list[dict]]:
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield (tasks := [])
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+        tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return record
