collector_folder_load: clean each weather file in the pass that judges it

Symptom: Loading a collector's folders cost 4,292 CPU seconds per input GB (JVM 2,963, Python 1,186, GC 121).
Evidence: Every raw weather file was read and cut into station lines twice, once only to see whether it had any, and each file went from Python to Spark in an Arrow batch of its own.
Fix: One pass now judges a file and writes its cleaned lines, with small files handed over 256 KB at a time; a strict load looks for malformed files first, so it still stops before writing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1948 -> 1625 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 11922 -> 8398 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 107 -> 88 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 2037 -> 1519 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -15,7 +15,7 @@ from dockwind.files import FileSystem
 from dockwind.functions.json_text import is_well_formed, list_elements, parse
 from dockwind.functions.paths import cleaned_path
 from dockwind.models.feeds import BIKE, FEEDS, WEATHER
-from dockwind.models.raw import raw_rows, weather_rows
+from dockwind.models.raw import malformed, raw_rows, weather_rows
 from dockwind.plans.loading import raw_table
 from dockwind.sources.answer_files import day_folder
 from dockwind.sources.landing_zone import day_files, load_day
@@ -44,28 +44,17 @@ def load_collector_day(root: str, store: Store, day: date, strict: bool = False)
         body = file_content(uri, _in_feed(path)).cast("string")
         return some.withColumn("body", F.explode(F.array(body)))
 
-    stations, is_weather = list_elements("body", WEATHER_STATIONS_PATH), F.expr("kind = 'weather'")
-    outcome = (
-        F.when(~is_well_formed("body"), "malformed")
-        .when(is_weather & (F.zeroifnull(F.array_size(stations)) == 0), "no_stations")
-        .otherwise("loaded")
-    )
-    is_loaded = F.col("outcome") == "loaded"
-    files = checkpointed(
-        with_body(_listed(store, root, day))
-        .withColumns({"outcome": outcome, "file_bytes": F.octet_length("body").cast("bigint")})
-        .withColumn("cleaned_path", F.when(is_weather & is_loaded, cleaned_path("file_path")))
-        .drop("body")
-    )
+    listed = _listed(store, root, day)
+    if strict:
+        listed = checkpointed(listed)
+        if bad := malformed(with_body(listed)).select("feed_id", "file_path").first():
+            raise MalformedFileError(f"{bad.file_path} of feed {bad.feed_id} is malformed")
+    files = write_files(uri, _cleaned(with_body(listed)), keep=checkpointed)
+    is_weather, is_loaded = F.expr("kind = 'weather'"), F.expr("outcome = 'loaded'")
     broken = files.where("outcome = 'malformed'")
-    if strict and (bad := broken.select("feed_id", "file_path").first()):
-        raise MalformedFileError(f"{bad.file_path} of feed {bad.feed_id} is malformed")
 
     def load_weather() -> None:
         cleaned = files.where(is_weather & is_loaded)
-        content = F.concat(F.array_join(stations, "\n"), F.lit("\n")).cast("binary")
-        target = {"path": _in_feed("cleaned_path"), "content": content}
-        write_files(uri, with_body(cleaned).withColumns(target))
         lines = F.array_remove(F.split("body", "\n"), "")
         parsed = F.transform(lines, _as_station)
         rows = with_body(cleaned, "cleaned_path").select("*", F.posexplode(parsed))
@@ -88,6 +77,29 @@ def load_collector_day(root: str, store: Store, day: date, strict: bool = False)
     return written(report)
 
 
+def _cleaned(files: DataFrame) -> DataFrame:
+    """Each file's outcome, and the `path` and `content` of its cleaned file if it gets one.
+
+    Cutting the stations out of a body is the costly step, and is done once for both.
+    """
+    is_weather, has_stations = F.expr("kind = 'weather'"), F.expr("array_size(stations) > 0")
+    stations = F.when(is_weather & F.col("sound"), list_elements("body", WEATHER_STATIONS_PATH))
+    outcome = (
+        F.when(~F.col("sound"), "malformed")
+        .when(~is_weather | has_stations, "loaded")
+        .otherwise("no_stations")
+    )
+    content = F.concat(F.array_join("stations", "\n"), F.lit("\n")).cast("binary")
+    return (
+        files.withColumn("sound", is_well_formed("body"))
+        .withColumn("stations", stations)
+        .withColumns({"outcome": outcome, "file_bytes": F.octet_length("body").cast("bigint")})
+        .withColumn("cleaned_path", F.when(has_stations, cleaned_path("file_path")))
+        .withColumns({"path": _in_feed("cleaned_path"), "content": F.when(has_stations, content)})
+        .drop("body", "sound", "stations")
+    )
+
+
 def _in_feed(path: str) -> Column:
     return F.concat_ws("/", "feed_folder", path)
 

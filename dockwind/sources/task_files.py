@@ -6,7 +6,7 @@ URI that every executor can reach, and paths are relative to it.
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,9 +14,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockwind.workspace import Keep
+
 # Tasks then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Handing a batch from Python to Spark costs more than reading a small file does.
+BATCH_BYTES = 256 * 2**10
+
 
 def file_names(root: str, folder: Column) -> Column:
     """The names of the files directly in a folder; none if it is missing."""
@@ -33,35 +38,56 @@ def file_names(root: str, folder: Column) -> Column:
 
 
 def file_content(root: str, path: Column) -> Column:
-    """The bytes of a file. A task holds one file at a time."""
+    """The bytes of a file. A task holds one file at a time, and under BATCH_BYTES of others."""
 
     @F.arrow_udf("binary")
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, base = _opened(root)
         for paths in batches:
-            for name in paths.to_pylist():
-                with system.open_input_file(f"{base}/{name}") as file:
-                    yield pa.array([file.read()], pa.binary())
+            yield from read_in_batches(system, (f"{base}/{name}" for name in paths.to_pylist()))
 
     return content(path)
 
 
-def write_files(root: str, files: DataFrame) -> None:
-    """Write each binary `content` to its `path`, by a rename, so a retried task does no harm."""
+def read_in_batches(system: fs.FileSystem, paths: Iterable[str]) -> Iterator[pa.Array]:
+    """The bytes of each file, in order. A batch ends with the file that fills BATCH_BYTES."""
+    contents, size = [], 0
+    for path in paths:
+        with system.open_input_file(path) as file:
+            contents.append(file.read())
+        size += len(contents[-1])
+        if size >= BATCH_BYTES:
+            yield pa.array(contents, pa.binary())
+            contents, size = [], 0
+    if contents:
+        yield pa.array(contents, pa.binary())
+
+
+def write_files(root: str, files: DataFrame, keep: Keep | None = None) -> DataFrame | None:
+    """Write each binary `content` to its `path`, by a rename, so a retried task does no harm.
+
+    A null content writes nothing. With `keep`, the same pass stores the other columns of all rows,
+    and they are returned.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _opened(root)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if not content.is_valid:
+                    continue
                 folder = f"{base}/{path}".rpartition("/")[0]
                 system.create_dir(folder)
                 with system.open_output_stream(draft := f"{folder}/_{uuid.uuid4().hex}") as file:
                     file.write(content.as_py())
                 system.move(draft, f"{base}/{path}")
-            yield batch.select(["path"])
+            yield batch.drop_columns("content")
 
+    if keep:
+        return keep(files.mapInArrow(write, files.drop("content").schema).drop("path"))
     written = files.select("path", "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("overwrite").save()
+    return None
 
 
 def _opened(root: str) -> tuple[fs.FileSystem, str]:
