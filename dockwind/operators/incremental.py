@@ -90,17 +90,25 @@ def upsert(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> Non
     store.replace(table, rule.merge(known))
 
 
-def upsert_periods(store: Store, table: Table, batch: DataFrame, rule: MergeRule) -> None:
+def upsert_periods(
+    store: Store, table: Table, batch: DataFrame, rule: MergeRule, *, by_arrival: bool = False
+) -> None:
     """Merge a batch into the days or hours that it changes; all others keep their files.
 
-    The batch has one row per key and is read several times, so it should be stored.
+    The batch has one row per key and is read several times, so it should be stored. `by_arrival`
+    tells that the rule's order starts with the instant at which a row arrived. A period whose
+    stored rows all arrived before the batch is then sure to change, and is not compared with it.
     """
     if not store.days(table):
         store.replace(table, batch)
         return
     period = table.partition_by[-1]
-    touched = store.read(table, distinct_periods(batch, period))
-    changed = distinct_periods(rule.changes(batch, touched), period)
+    if by_arrival:
+        sure, unsure = _split_by_arrival(store, table, batch, rule.order[0])
+        compared = batch.where(F.col(period).isin(unsure))
+    else:
+        sure, unsure, compared = [], distinct_periods(batch, period), batch
+    changed = sure + distinct_periods(rule.changes(compared, store.read(table, unsure)), period)
     if not changed:
         return
     known = store.read(table, changed).unionByName(batch.where(F.col(period).isin(changed)))
@@ -111,6 +119,25 @@ def upsert_periods(store: Store, table: Table, batch: DataFrame, rule: MergeRule
     store.replace_partitions(replace(table, cluster_by=()), merged)
 
 
+def _split_by_arrival(
+    store: Store, table: Table, batch: DataFrame, arrived_at: str
+) -> tuple[list, list]:
+    """The batch's periods in which all stored rows arrived before its first, and its other ones.
+
+    Parquet's statistics find the former without reading rows, unless instants are stored as INT96.
+    """
+    period = table.partition_by[-1]
+    all_timed = F.count(arrived_at) == F.count("*")
+    periods, first = batch.agg(
+        F.sort_array(F.collect_set(period)), F.when(all_timed, F.unix_micros(F.min(arrived_at)))
+    ).first()
+    if first is None:
+        return [], periods
+    since = store.read(table, periods).where(F.col(arrived_at) >= F.timestamp_micros(F.lit(first)))
+    unsure = distinct_periods(since, period)
+    return [value for value in periods if value not in unsure], unsure
+
+
 def refresh_by_day(
     store: Store, fact: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -31,7 +31,7 @@ from dockwind.operators.incremental import (
 from dockwind.operators.latest import MergeRule
 from dockwind.sources.tables import read_table
 from dockwind.store import Store, Table
-from dockwind.workspace import new_folder, written
+from dockwind.workspace import moved_to, new_folder, own_session, written
 
 FACT_WEATHER_MERGED = Table(
     "fact_weather_merged", partition_by=("utc_day",), cluster_by=OBSERVATION_KEY
@@ -41,6 +41,8 @@ LAST_RECORD = MergeRule(
     order=("landed_at", "record_id", "coordinate_no"),
     least=("first_landed_at",),
 )
+# Spark's default, INT96, has no min/max statistics by which a merge could skip stored rows.
+_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def increment_daily(
@@ -98,7 +100,7 @@ def merge_weather_daily(store: Store, records: DataFrame) -> DataFrame:
     )
 
     def merge(batch: DataFrame) -> None:
-        upsert_periods(store, FACT_WEATHER_MERGED, batch, LAST_RECORD)
+        upsert_periods(store, FACT_WEATHER_MERGED, batch, LAST_RECORD, by_arrival=True)
 
     apply_daily(store, FACT_WEATHER_MERGED, LAST_RECORD.within("landing_day").merge(rows), merge)
     return store.read(FACT_WEATHER_MERGED).drop("landed_at", "coordinate_no", "utc_day")
@@ -106,8 +108,9 @@ def merge_weather_daily(store: Store, records: DataFrame) -> DataFrame:
 
 def fact_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather fact with one row per observation, late records and corrections included."""
-    store = Store(spark, new_folder(spark, "warehouse"))
-    return merge_weather_daily(store, read_table(spark, data_dir, WEATHER.table))
+    store = Store(own_session(spark, _TIME_STATISTICS), new_folder(spark, "warehouse"))
+    fact = merge_weather_daily(store, read_table(spark, data_dir, WEATHER.table))
+    return moved_to(spark, fact)
 
 
 def repair_days(store: Store, table: Table, source: DataFrame) -> list[date]:

@@ -7,7 +7,7 @@ from dockwind.quality.checks import NotNull, Relationship, Unique, failing_keys,
 from dockwind.quality.suites import model_checks
 from dockwind.workspace import written
 from tests.builders import entry, frame, local_text, snapshot, utc, write_tables
-from tests.compare import tuples_of, values_of
+from tests.compare import rows_read, tuples_of, values_of
 
 SUITE = {
     "child": [NotNull("id"), Unique("id"), Relationship("parent_id", "parent", "id")],
@@ -15,10 +15,6 @@ SUITE = {
 }
 
 
-def rows_read(tasks: list[dict]) -> int:
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
-
-
 def test_each_table_is_read_once_whatever_its_checks(spark, recorded_tasks):
     children = [(1, "a"), (1, "b"), (None, "b"), (None, None), (2, "")]
     parents = [("a",), ("a",), ("unused",), (None,), (None,)]

@@ -11,11 +11,17 @@ from dockwind.models.feeds import WEATHER
 from dockwind.models.staging import stage
 from dockwind.operators.incremental import load_newer, upsert_periods
 from dockwind.operators.latest import MergeRule
-from dockwind.plans.increments import increment_daily, merge_weather_daily, repair_days
+from dockwind.plans.increments import (
+    fact_weather_merge,
+    increment_daily,
+    merge_weather_daily,
+    repair_days,
+)
 from dockwind.sources.tables import scan_table
 from dockwind.store import Store, Table
-from tests.builders import frame, record, station, table, utc
-from tests.compare import assert_same_rows, expected, rows_of, tuples_of, values_of
+from dockwind.workspace import own_session
+from tests.builders import frame, record, station, table, utc, write_tables
+from tests.compare import assert_same_rows, expected, rows_of, rows_read, tuples_of, values_of
 
 FACT = Table("fact", partition_by=("utc_day",), cluster_by=("id",))
 TIMES = {0: None, 1: utc("17 23:00"), 2: utc("18 05:00"), 3: utc("18 20:00"), 4: utc("19 01:00")}
@@ -94,6 +100,47 @@ def test_an_upsert_rewrites_only_the_days_that_change(spark, store):
     assert store.read(FACT, [date(2026, 5, 17)]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize(
+    ("stored", "arriving", "replaced"),
+    [
+        pytest.param((1, 5), (2, 0), True, id="later"),
+        pytest.param((2, 0), (1, 5), False, id="earlier"),
+        pytest.param((1, 5), (1, 5), False, id="replayed"),
+        pytest.param((1, 5), (1, 6), True, id="tied"),
+        pytest.param((1, 5), ("NULL", 6), False, id="arrives without an instant"),
+        pytest.param(("NULL", 5), (1, 0), True, id="stored without an instant"),
+    ],
+)
+def test_an_upsert_by_arrival_rewrites_only_what_changes(spark, store, stored, arriving, replaced):
+    rule, day = MergeRule(keys=("id",), order=("landed_at", "turn")), [date(2026, 5, 17)]
+
+    def delivery(ids, second, turn):
+        landed_at = f"timestamp_seconds(int({second})) AS landed_at"
+        return batch(spark, ids).selectExpr("*", landed_at, f"{turn} AS turn")
+
+    store.replace(FACT, delivery([1], *stored))
+    folders = store.folders(FACT, day)
+    rows = delivery([1], *arriving).union(delivery([4], 9, 9))
+    upsert_periods(store, FACT, rows, rule, by_arrival=True)
+    _, turn = arriving if replaced else stored
+    assert tuples_of(store.read(FACT), "id", "turn") == [(1, turn), (4, 9)]
+    assert (store.folders(FACT, day) != folders) == replaced
+
+
+def test_a_later_batch_reads_the_stored_weather_only_to_merge_it(spark, tmp_path, recorded_tasks):
+    stored = [record(n, utc("17 21:05"), station(f"W{n}")) for n in range(20)]
+    correction = record(20, utc("18 21:05"), station("W0", AirTemperature=None))
+    records = [*stored, correction, correction, record(21, utc("18 21:05"), station(None))]
+    session = own_session(spark, {"spark.sql.parquet.outputTimestampType": "INT96"})
+    with recorded_tasks() as tasks:
+        fact = fact_weather_merge(session, write_tables(tmp_path, weather_records=records))
+    assert fact.sparkSession is session
+    assert values_of(fact, "record_id") == list(range(1, 21))
+    # Records go to the quarantine and to staging. The first batch is loaded and read back once,
+    # and the second is summed up and merged.
+    assert rows_read(tasks) <= 2 * (len(records) + len(stored) + 1)
+
+
 def test_a_correction_replaces_the_values_and_keeps_the_key(spark, store):
     records = [
         record(1, utc("17 21:05"), station(AirTemperature="25.0")),
